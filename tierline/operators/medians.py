@@ -1,0 +1,71 @@
+"""Exact medians of a few named series, each of any length.
+
+Spark's ``median`` gathers all distinct values of a series in one task. Clamping a series to any
+interval around its middle values leaves its median as it is, so long series are first narrowed to
+a short interval. Each narrowing pass is a histogram that shuffles only its bins.
+"""
+
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tierline.functions.frames import aggregate, derive, small_frame
+
+VALUES_PER_TASK = 200_000
+BINS = 4096
+
+
+class _Bracket(NamedTuple):
+    """An interval that holds ``size`` values, among them the middle ones at the given ranks."""
+
+    low: float
+    high: float
+    size: int
+    middle_ranks: tuple[int, int]
+
+
+def _narrow(bracket: _Bracket, bins: Sequence[Row]) -> _Bracket:
+    bins = sorted(bins, key=lambda entry: entry.low)
+    starts = [0, *accumulate(entry.size for entry in bins)]
+    lower, upper = (bisect_right(starts, rank) - 1 for rank in bracket.middle_ranks)
+    if lower != upper:
+        return _Bracket(bins[lower].high, bins[upper].low, 2, (0, 1))
+    first, second = (rank - starts[lower] for rank in bracket.middle_ranks)
+    return _Bracket(bins[lower].low, bins[lower].high, bins[lower].size, (first, second))
+
+
+def _with_brackets(values: DataFrame, brackets: Mapping[str, _Bracket]) -> DataFrame:
+    bounds = [(series, bracket.low, bracket.high) for series, bracket in brackets.items()]
+    table = small_frame(values.sparkSession, bounds, "series string, low double, high double")
+    return values.join(F.broadcast(table), "series", "left")
+
+
+def with_clamped_values(values: DataFrame, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
+    """To rows of ``series`` and a finite or null ``value``, add ``clamped``.
+
+    Per series, ``clamped`` has the median of ``value`` and at most ``values_per_task`` distinct
+    values.
+    """
+    extent = {"low": "min(value)", "high": "max(value)", "size": "count(value)"}
+    brackets = {
+        row.series: _Bracket(row.low, row.high, row.size, ((row.size - 1) // 2, row.size // 2))
+        for row in aggregate(values.groupBy("series"), **extent).where("size > 0").collect()
+    }
+    while wide := {
+        series: bracket
+        for series, bracket in brackets.items()
+        if bracket.size > max(values_per_task, 2) and bracket.low < bracket.high
+    }:
+        inside = _with_brackets(values, wide).where("value BETWEEN low AND high")
+        binned = derive(inside, bin=f"width_bucket(value, low, high, {BINS})")
+        histograms = defaultdict(list)
+        for row in aggregate(binned.groupBy("series", "bin"), **extent).collect():
+            histograms[row.series].append(row)
+        brackets |= {series: _narrow(wide[series], bins) for series, bins in histograms.items()}
+    clamped = "CASE WHEN value < low THEN low WHEN value > high THEN high ELSE value END"
+    return derive(_with_brackets(values, brackets), clamped=clamped).drop("low", "high")
