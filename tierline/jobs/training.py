@@ -22,11 +22,10 @@ MODEL = "model"
 METRICS = "metrics.json"
 
 
-def _train_and_save(
-    featured: DataFrame, split: TimeSplit, kind: str, output_dir: str
-) -> training.RiskModel:
+def _save_with_metrics(
+    model: training.RiskModel, featured: DataFrame, split: TimeSplit, output_dir: str
+) -> None:
     spark = featured.sparkSession
-    model = training.train(featured, split, kind)
     training.save_model(spark, model, f"{output_dir}/{MODEL}")
     metrics = {
         "kind": model.kind,
@@ -34,7 +33,6 @@ def _train_and_save(
         "splits": evaluation.metrics_by_split(model.predict(featured), split),
     }
     storage.write_json(spark, f"{output_dir}/{METRICS}", metrics)
-    return model
 
 
 def train_from_table(
@@ -51,7 +49,9 @@ def train_from_table(
     if target not in TARGETS.values():
         raise ValueError(f"unknown target {target!r}; choose one of {', '.join(TARGETS.values())}")
     reports = read_reports(spark, reports_path)
-    model = _train_and_save(with_features(reports), TimeSplit.of(reports, target), kind, output_dir)
+    featured, split = with_features(reports), TimeSplit.of(reports, target)
+    model = training.train(featured, split, kind)
+    _save_with_metrics(model, featured, split, output_dir)
     decisions = training.decide(newest_week_rows(reports), model)
     latest = portfolio.present(decisions, portfolio.LATEST_COLUMNS)
     write_csv(latest.orderBy(*portfolio.best_first()), f"{output_dir}/{LATEST_SCORES_FILE}")
@@ -96,14 +96,15 @@ def multi_horizon_risk(
     output_dir = output_dir or storage.new_folder(spark, "multi-horizon")
     featured = inputs.featured_reports(spark, data_dir)
     splits = concurrently(spark, lambda target: TimeSplit.of(featured, target), TARGETS.values())
-    models = concurrently(
-        spark,
-        lambda split: _train_and_save(featured, split, kind, f"{output_dir}/{split.target}"),
-        splits,
-    )
+    models = dict(zip(splits, training.train_all(featured, splits, kind), strict=True))
+
+    def save(split: TimeSplit) -> None:
+        _save_with_metrics(models[split], featured, split, f"{output_dir}/{split.target}")
+
+    concurrently(spark, save, splits)
     assessed = featured
-    for weeks, split, model in zip(TARGETS, splits, models, strict=True):
-        assessed = model.predict(split.label(assessed, f"split_{weeks}w"), f"risk_{weeks}w")
+    for weeks, split in zip(TARGETS, splits, strict=True):
+        assessed = models[split].predict(split.label(assessed, f"split_{weeks}w"), f"risk_{weeks}w")
     return assessed.selectExpr(
         *COMPANY_WEEK, *(f"{name}_{weeks}w" for name in ("split", "risk") for weeks in TARGETS)
     )

@@ -8,8 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.model.features import ALL_INPUTS
-from tierline.model.preprocessing import Census, Preprocessing
+from tierline.model.preprocessing import Preprocessing
 from tierline.model.split import TRAIN, VALIDATION, TimeSplit
 from tierline.operators.scoring import RISK
 from tierline.operators.weeks import COMPANY_WEEK
@@ -39,15 +38,14 @@ class BoostedModel:
     @classmethod
     def fit(cls, featured: DataFrame, split: TimeSplit) -> "BoostedModel":
         """Grow trees on the training rows; the validation rows only decide how many are kept."""
-        training = split.rows(featured, TRAIN)
-        census = Census.of(training, split.target)
-        census.require_both_outcomes()
-        preprocessing = Preprocessing.fit(training, census, ALL_INPUTS)
+        training = split.training_set(featured)
+        training.require_both_outcomes()
+        (preprocessing,) = Preprocessing.fit_all(featured, [training])
         # Candidate thresholds are sampled by position. Placing rows by key makes the model
         # independent of how the input is stored, and of which tasks had to be run again.
         arranged = (
             split.rows(featured, TRAIN, VALIDATION)
-            .repartition(1 + census.rows // ROWS_PER_PARTITION, *COMPANY_WEEK)
+            .repartition(1 + training.rows // ROWS_PER_PARTITION, *COMPANY_WEEK)
             .sortWithinPartitions(*COMPANY_WEEK)
         )
         examples = arranged.select(

@@ -58,10 +58,14 @@ def risk_metrics(
 
 
 def metrics_by_split(assessed: DataFrame, split: TimeSplit) -> dict[str, dict[str, Any]]:
-    """Each split's weeks, size and ``risk_metrics``, in time order, as a document."""
-    metrics = {row.split: row for row in risk_metrics(split.rows(assessed), target=split.target).collect()}
-    spans = sorted(split.describe(assessed).collect(), key=lambda span: span.week_min)
-    return {span.split: span.asDict() | metrics[span.split].asDict() for span in spans}
+    """Each split's first and last week and its ``risk_metrics``, in time order, as a document."""
+    document = {
+        name: {"week_min": weeks[0], "week_max": weeks[-1]} for name, weeks in split.parts.items()
+    }
+    for row in risk_metrics(split.rows(assessed), target=split.target).collect():
+        metrics = row.asDict()
+        document[metrics.pop("split")].update(metrics)
+    return document
 
 
 def calibration(assessed: DataFrame) -> DataFrame:

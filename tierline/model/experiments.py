@@ -1,12 +1,14 @@
-"""Studies that fit several logistic models. The fits are independent and run side by side."""
+"""Studies that fit several logistic models, all in the same passes over the reports."""
 
-from datetime import date, timedelta
+from dataclasses import replace
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline import policy
+from tierline.functions.frames import derive
 from tierline.model.evaluation import risk_metrics
 from tierline.model.features import (
     ALL_INPUTS,
@@ -16,10 +18,8 @@ from tierline.model.features import (
     is_trainable,
 )
 from tierline.model.logistic import LogisticModel
-from tierline.model.preprocessing import Census
-from tierline.model.split import TEST, TRAIN, VALIDATION, TimeSplit
+from tierline.model.split import TEST, VALIDATION, TimeSplit, training_sets
 from tierline.operators.scoring import RISK
-from tierline.session import concurrently
 
 FEATURE_SETS = {
     "financial": Inputs(FINANCIAL_FEATURES, segment=False),
@@ -30,18 +30,16 @@ FEATURE_SETS = {
 
 def compare_feature_sets(featured: DataFrame, split: TimeSplit) -> DataFrame:
     """Validation and test metrics of one model per feature set."""
-    training = split.rows(featured, TRAIN)
-    held_out = split.rows(featured, VALIDATION, TEST)
-    census = Census.of(training, split.target)
-
-    def assess(name: str) -> DataFrame:
-        model = LogisticModel.fit(training, census, FEATURE_SETS[name])
-        return model.predict(held_out).withColumn("feature_set", F.lit(name))
-
-    assessed = concurrently(featured.sparkSession, assess, FEATURE_SETS)
-    return risk_metrics(
-        reduce(DataFrame.unionByName, assessed), ["feature_set", "split"], split.target
+    training = split.training_set(featured)
+    models = LogisticModel.fit_all(
+        featured, [replace(training, inputs=inputs) for inputs in FEATURE_SETS.values()]
     )
+    held_out = split.rows(featured, VALIDATION, TEST)
+    for name, model in zip(FEATURE_SETS, models, strict=True):
+        held_out = model.predict(held_out, f"risk_{name}")
+    risks = ", ".join(f"'{name}', risk_{name}" for name in FEATURE_SETS)
+    assessed = held_out.selectExpr("*", f"stack({len(models)}, {risks}) AS (feature_set, {RISK})")
+    return risk_metrics(assessed, ["feature_set", "split"], split.target)
 
 
 def walk_forward(featured: DataFrame, split: TimeSplit) -> DataFrame:
@@ -50,22 +48,22 @@ def walk_forward(featured: DataFrame, split: TimeSplit) -> DataFrame:
     An outcome is known a full horizon after its report. The risk is null for a week whose known
     outcomes are all alike.
     """
-    trainable = featured.where(is_trainable(split.target))
+    trainable = is_trainable(split.target)
+    cutoffs = {week: week - timedelta(weeks=policy.PRIMARY_HORIZON) for week in split.parts[TEST]}
+    known = training_sets(
+        featured,
+        [(f"({trainable} AND week_start <= DATE '{day}')", split.target) for day in cutoffs.values()],
+    )
+    learnable = [training for training in known if training.has_both_outcomes]
+    models = dict(zip(learnable, LogisticModel.fit_all(featured, learnable), strict=True))
 
-    def replay(week: date) -> DataFrame:
-        cutoff = week - timedelta(weeks=policy.PRIMARY_HORIZON)
-        known = trainable.where(f"week_start <= DATE '{cutoff}'")
-        census = Census.of(known, split.target)
+    replayed = []
+    for (week, cutoff), training in zip(cutoffs.items(), known, strict=True):
         newest_known = max((past for past in split.weeks if past <= cutoff), default=None)
-        reports = trainable.where(f"week_start = DATE '{week}'").withColumns(
-            {
-                "training_rows": F.lit(census.rows).cast("bigint"),
-                "trained_through": F.lit(newest_known).cast("date"),
-            }
-        )
-        if not census.has_both_outcomes:
-            return reports.withColumn(RISK, F.lit(None).cast("double"))
-        return LogisticModel.fit(known, census).predict(reports)
-
-    weeks = concurrently(featured.sparkSession, replay, split.test_weeks)
-    return reduce(DataFrame.unionByName, weeks)
+        reports = derive(
+            featured.where(f"{trainable} AND week_start = DATE '{week}'"),
+            training_rows=f"{training.rows}L",
+            **{RISK: "double(NULL)"},
+        ).withColumn("trained_through", F.lit(newest_known).cast("date"))
+        replayed.append(models[training].predict(reports) if training in models else reports)
+    return reduce(DataFrame.unionByName, replayed)

@@ -70,7 +70,7 @@ def is_trainable(target: str = PRIMARY_TARGET) -> str:
     return f"({target} IS NOT NULL AND {PRIMARY_TARGET} IS NOT NULL AND {HAS_REVENUE})"
 
 
-def feature_values(featured: DataFrame, names: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+def feature_values(featured: DataFrame) -> DataFrame:
     """One row per report and feature: its name as ``series``, and its ``value`` if finite."""
-    numbers = featured.selectExpr(*(f"double({name}) AS {name}" for name in names))
+    numbers = featured.selectExpr(*(f"double({name}) AS {name}" for name in NUMERIC_FEATURES))
     return derive(numbers.unpivot([], None, "series", "value"), value=finite("value"))

@@ -1,22 +1,23 @@
-"""The logistic risk model: fitted by Spark ML, kept as a readable table of terms.
+"""The logistic risk model: a weight per term, which can be kept as a readable table.
 
 Scoring is one arithmetic expression over a report's own columns, so it needs no join, no vector
 and no Python.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.frames import derive, small_frame
 from tierline.functions.numeric import clip, double
-from tierline.model.features import ALL_INPUTS, NUMERIC_FEATURES, PRIMARY_TARGET, Inputs
-from tierline.model.preprocessing import Census, Preprocessing, Scale
+from tierline.model import newton
+from tierline.model.features import NUMERIC_FEATURES, PRIMARY_TARGET
+from tierline.model.preprocessing import Preprocessing, Scale
+from tierline.model.split import TrainingSet
 from tierline.operators.scoring import RISK
 from tierline.sources.schemas import MODEL_TERMS
 
@@ -46,26 +47,24 @@ class LogisticModel:
     segment_weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, training: DataFrame, census: Census, inputs: Inputs = ALL_INPUTS) -> "LogisticModel":
-        """Minimise the penalised loss over the training rows, to convergence."""
-        census.require_both_outcomes()
-        preprocessing = Preprocessing.fit(training, census, inputs)
-        examples = training.select(
-            preprocessing.vector().alias("features"), F.expr(f"double({census.target}) AS label")
-        )
-        # Spark halves its penalty, and would rescale the segment entries if it standardised.
-        fitted = LogisticRegression(
-            regParam=2 * WEIGHT_PENALTY, standardization=False, maxIter=1000, tol=1e-8
-        ).fit(examples)
-        coefficients = fitted.coefficients.toArray().tolist()
-        numeric = len(preprocessing.scales)
-        return cls(
-            census.target,
-            preprocessing,
-            fitted.intercept,
-            dict(zip(preprocessing.scales, coefficients[:numeric], strict=True)),
-            dict(zip(preprocessing.segments, coefficients[numeric:], strict=True)),
-        )
+    def fit_all(cls, featured: DataFrame, trainings: Sequence[TrainingSet]) -> list["LogisticModel"]:
+        """One model per training set, each minimising the penalised loss over its rows."""
+        if not trainings:
+            return []
+        for training in trainings:
+            training.require_both_outcomes()
+        preprocessings = Preprocessing.fit_all(featured, trainings)
+        solutions = newton.minimise(featured, trainings, preprocessings, WEIGHT_PENALTY)
+        return [
+            cls(
+                training.target,
+                inputs,
+                intercept,
+                dict(zip(inputs.scales, weights)),
+                dict(zip(inputs.segments, weights[len(inputs.scales) :], strict=True)),
+            )
+            for training, inputs, (intercept, *weights) in zip(trainings, preprocessings, solutions)
+        ]
 
     @classmethod
     def from_terms(cls, terms: DataFrame) -> "LogisticModel":

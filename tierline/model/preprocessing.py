@@ -10,38 +10,10 @@ from pyspark.sql import functions as F
 
 from tierline.functions.frames import aggregate, derive
 from tierline.functions.numeric import double, is_finite
-from tierline.model.features import NUMERIC_FEATURES, Inputs, feature_values
-from tierline.model.split import InsufficientDataError
+from tierline.model.features import feature_values
+from tierline.model.split import TrainingSet
 from tierline.operators import medians
-
-
-class Census(NamedTuple):
-    """What a set of training rows holds."""
-
-    target: str
-    rows: int
-    positives: int
-    segments: tuple[str, ...]
-
-    @classmethod
-    def of(cls, training: DataFrame, target: str) -> "Census":
-        counts = aggregate(
-            training.groupBy("company_segment"), rows="count(*)", positives=f"count_if({target})"
-        ).collect()
-        return cls(
-            target,
-            sum(row.rows for row in counts),
-            sum(row.positives for row in counts),
-            tuple(sorted(row.company_segment for row in counts)),
-        )
-
-    @property
-    def has_both_outcomes(self) -> bool:
-        return 0 < self.positives < self.rows
-
-    def require_both_outcomes(self) -> None:
-        if not self.has_both_outcomes:
-            raise InsufficientDataError(f"the training rows lack an outcome of {self.target}")
+from tierline.session import concurrently
 
 
 class Scale(NamedTuple):
@@ -53,17 +25,14 @@ class Scale(NamedTuple):
 
 
 def feature_scales(
-    training: DataFrame,
-    row_count: int,
-    names: Sequence[str] = NUMERIC_FEATURES,
-    values_per_task: int = medians.VALUES_PER_TASK,
+    training: DataFrame, row_count: int, values_per_task: int = medians.VALUES_PER_TASK
 ) -> DataFrame:
     """Per feature: its missing values, its exact median, and its mean and spread once filled.
 
     The filled values all equal the median, so their effect on mean and variance follows from
     their count, and the data need not be read again.
     """
-    values = feature_values(training, names)
+    values = feature_values(training)
     if row_count > values_per_task:
         values = medians.with_clamped_values(values, values_per_task)
     else:
@@ -95,13 +64,22 @@ class Preprocessing:
     segments: Sequence[str]
 
     @classmethod
-    def fit(cls, training: DataFrame, census: Census, inputs: Inputs) -> "Preprocessing":
-        fitted = {
-            row.feature: Scale(row.fill_value, row.center, row.spread)
-            for row in feature_scales(training, census.rows, inputs.numeric).collect()
-        }
-        scales = {name: fitted[name] for name in inputs.numeric}
-        return cls(scales, census.segments if inputs.segment else ())
+    def fit_all(cls, featured: DataFrame, trainings: Sequence[TrainingSet]) -> list["Preprocessing"]:
+        """One preprocessing per training set. Sets with the same rows share their statistics."""
+        row_counts = {training.condition: training.rows for training in trainings}
+
+        def measure(condition: str) -> dict[str, Scale]:
+            rows = feature_scales(featured.where(condition), row_counts[condition]).collect()
+            return {row.feature: Scale(row.fill_value, row.center, row.spread) for row in rows}
+
+        scales = dict(zip(row_counts, concurrently(featured.sparkSession, measure, row_counts)))
+        return [
+            cls(
+                {name: scales[training.condition][name] for name in training.inputs.numeric},
+                training.segments if training.inputs.segment else (),
+            )
+            for training in trainings
+        ]
 
     def standardised(self, name: str) -> str:
         """The expression for one feature, filled and standardised; never null."""

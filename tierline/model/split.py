@@ -1,12 +1,13 @@
-"""Splitting reports by time, so that a model is always judged on weeks after those it learned."""
+"""Choosing reports by time, so that a model is always judged on weeks after those it learned."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tierline.functions.frames import aggregate, derive
-from tierline.model.features import PRIMARY_TARGET, is_trainable
+from tierline.model.features import ALL_INPUTS, PRIMARY_TARGET, Inputs, is_trainable
 
 TRAIN, VALIDATION, TEST, UNUSED = "train", "validation", "test", "unused"
 
@@ -20,6 +21,47 @@ class InsufficientDataError(ValueError):
     """The reports are too few, or too uniform, to learn from."""
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """The reports that meet a condition, what they hold, and what a model is to learn from them."""
+
+    condition: str
+    target: str
+    rows: int
+    positives: int
+    segments: tuple[str, ...]
+    inputs: Inputs = ALL_INPUTS
+
+    @property
+    def has_both_outcomes(self) -> bool:
+        return 0 < self.positives < self.rows
+
+    def require_both_outcomes(self) -> None:
+        if not self.has_both_outcomes:
+            raise InsufficientDataError(f"the training rows lack an outcome of {self.target}")
+
+
+def training_sets(featured: DataFrame, choices: Sequence[tuple[str, str]]) -> list[TrainingSet]:
+    """One training set per pair of condition and target, all counted in a single scan."""
+    counts = aggregate(
+        featured.groupBy("company_segment"),
+        rows="array({})".format(", ".join(f"count_if({chosen})" for chosen, _ in choices)),
+        positives="array({})".format(
+            ", ".join(f"count_if({chosen} AND {target})" for chosen, target in choices)
+        ),
+    ).collect()
+    return [
+        TrainingSet(
+            condition,
+            target,
+            sum(segment.rows[number] for segment in counts),
+            sum(segment.positives[number] for segment in counts),
+            tuple(sorted(segment.company_segment for segment in counts if segment.rows[number])),
+        )
+        for number, (condition, target) in enumerate(choices)
+    ]
+
+
 @dataclass(frozen=True)
 class TimeSplit:
     """The ascending weeks with trainable reports, cut into train, validation and test."""
@@ -40,36 +82,37 @@ class TimeSplit:
         return cls(target, tuple(sorted(row.week_start for row in rows)))
 
     @property
-    def last_train_week(self) -> date:
-        return self.weeks[int(len(self.weeks) * TRAIN_END)]
-
-    @property
-    def last_validation_week(self) -> date:
-        return self.weeks[int(len(self.weeks) * VALIDATION_END)]
-
-    @property
-    def test_weeks(self) -> list[date]:
-        return [week for week in self.weeks if week > self.last_validation_week]
-
-    def _spans(self) -> dict[str, str]:
-        first, second = f"DATE '{self.last_train_week}'", f"DATE '{self.last_validation_week}'"
+    def parts(self) -> dict[str, tuple[date, ...]]:
+        """The weeks of each split. A week at a cut belongs to the earlier side."""
+        first, second = (int(len(self.weeks) * share) + 1 for share in (TRAIN_END, VALIDATION_END))
         return {
-            TRAIN: f"week_start <= {first}",
-            VALIDATION: f"week_start > {first} AND week_start <= {second}",
-            TEST: f"week_start > {second}",
+            TRAIN: self.weeks[:first],
+            VALIDATION: self.weeks[first:second],
+            TEST: self.weeks[second:],
         }
 
+    def _span(self, name: str) -> str:
+        weeks = self.parts[name]
+        return f"week_start >= DATE '{weeks[0]}' AND week_start <= DATE '{weeks[-1]}'"
+
+    def condition(self, *names: str) -> str:
+        """Whether a report is in one of the named splits, or in any."""
+        spans = " OR ".join(map(self._span, names or self.parts))
+        return f"({is_trainable(self.target)} AND ({spans}))"
+
     def label(self, reports: DataFrame, column: str = "split") -> DataFrame:
         """Add each report's split; "unused" if it is not trainable."""
-        spans = " ".join(f"WHEN {span} THEN '{name}'" for name, span in self._spans().items())
+        spans = " ".join(f"WHEN {self._span(name)} THEN '{name}'" for name in self.parts)
         name = f"if({is_trainable(self.target)}, CASE {spans} END, '{UNUSED}')"
         return derive(reports, **{column: name})
 
     def rows(self, reports: DataFrame, *names: str) -> DataFrame:
         """The labelled reports of the named splits, or of all three."""
-        spans = self._spans()
-        wanted = " OR ".join(spans[name] for name in names or spans)
-        return self.label(reports.where(f"{is_trainable(self.target)} AND ({wanted})"))
+        return self.label(reports.where(self.condition(*names)))
+
+    def training_set(self, featured: DataFrame) -> TrainingSet:
+        """The reports of the training weeks."""
+        return training_sets(featured, [(self.condition(TRAIN), self.target)])[0]
 
     def describe(self, reports: DataFrame) -> DataFrame:
         """One row per split: its size, its share of bad outcomes and its weeks."""

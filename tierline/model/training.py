@@ -1,14 +1,18 @@
 """Training, saving, loading and applying a risk model of either kind."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.model.boosted import BoostedModel
 from tierline.model.features import with_features
 from tierline.model.logistic import LogisticModel
-from tierline.model.preprocessing import Census, Preprocessing, Scale
-from tierline.model.split import TRAIN, TimeSplit
+from tierline.model.preprocessing import Preprocessing, Scale
+from tierline.model.split import TRAIN, TimeSplit, training_sets
 from tierline.operators.scoring import with_decision
+from tierline.session import concurrently
 from tierline.sources import storage
 from tierline.sources.schemas import MODEL_TERMS
 from tierline.sources.tables import read_path
@@ -19,16 +23,21 @@ MODEL_KINDS = (BoostedModel.kind, LogisticModel.kind)
 _DESCRIPTION = "model.json"
 
 
-def train(featured: DataFrame, split: TimeSplit, kind: str) -> RiskModel:
-    """Fit a model of the given kind for the split's target."""
+def train_all(featured: DataFrame, splits: Sequence[TimeSplit], kind: str) -> Sequence[RiskModel]:
+    """Fit a model of the given kind for each split's target."""
     if kind == BoostedModel.kind:
-        return BoostedModel.fit(featured, split)
+        return concurrently(featured.sparkSession, partial(BoostedModel.fit, featured), splits)
     if kind == LogisticModel.kind:
-        training = split.rows(featured, TRAIN)
-        return LogisticModel.fit(training, Census.of(training, split.target))
+        choices = [(split.condition(TRAIN), split.target) for split in splits]
+        return LogisticModel.fit_all(featured, training_sets(featured, choices))
     raise ValueError(f"unknown model kind {kind!r}; choose one of {', '.join(MODEL_KINDS)}")
 
 
+def train(featured: DataFrame, split: TimeSplit, kind: str) -> RiskModel:
+    """Fit one model of the given kind for the split's target."""
+    return train_all(featured, [split], kind)[0]
+
+
 def decide(reports: DataFrame, model: RiskModel) -> DataFrame:
     """Add to each weekly report its rule scores, its risk and the blended credit decision."""
     return with_decision(model.predict(with_features(reports)))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.model import evaluation, experiments, training
 from tierline.model.boosted import BoostedModel
-from tierline.model.features import ALL_INPUTS, PRIMARY_TARGET, is_trainable
+from tierline.model.features import PRIMARY_TARGET, is_trainable
 from tierline.model.logistic import LogisticModel
-from tierline.model.preprocessing import Census, Preprocessing, feature_scales
+from tierline.model.preprocessing import Preprocessing, feature_scales
 from tierline.model.split import TRAIN, TimeSplit
 from tierline.operators.scoring import RISK
 from tierline.operators.weeks import COMPANY_WEEK
@@ -32,8 +32,7 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report filled, standardised and one-hot encoded as the training weeks dictate."""
     featured = inputs.featured_reports(spark, data_dir)
     split = TimeSplit.of(featured)
-    rows = split.rows(featured, TRAIN)
-    preprocessing = Preprocessing.fit(rows, Census.of(rows, split.target), ALL_INPUTS)
+    (preprocessing,) = Preprocessing.fit_all(featured, [split.training_set(featured)])
     encoded = split.label(featured).withColumn("segment_vector", preprocessing.segment_vector())
     return encoded.selectExpr(
         *COMPANY_WEEK,
