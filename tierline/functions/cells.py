@@ -25,7 +25,7 @@ def text(cell: str) -> str:
 
 def number_or_null(cell: str) -> str:
     """The finite decimal number in the cell, else null."""
-    return f"if({cell} RLIKE r'{_DECIMAL}', {finite(f'try_cast({cell} AS double)')}, NULL)"
+    return finite(f"double(if({cell} RLIKE r'{_DECIMAL}', {cell}, NULL))")
 
 
 def number(cell: str) -> str:

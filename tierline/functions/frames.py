@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,13 +19,16 @@ def aggregate(groups: GroupedData | DataFrame, /, **measures: str) -> DataFrame:
     return groups.agg(*(F.expr(f"{value} AS {name}") for name, value in measures.items()))
 
 
-def derive_once(frame: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add or replace a column that is costly to compute and is filtered on afterwards.
+def derive_apart(frame: DataFrame, name: str, value: Column | str) -> DataFrame:
+    """Add or replace a costly column in a step of its own, by generating its single value.
 
-    Spark pushes a filter below a projection by copying the projected expression into it, which
-    would parse every row once per mention. Filters do not pass a generator.
+    In a plain projection, Spark would copy the expression into every later filter on it, and
+    compile it into one method with its neighbours, which the JVM only interprets beyond 8 KB. The
+    price is that the column is computed even if nothing uses it.
     """
-    return frame.withColumn(name, F.expr(f"explode(array({expression}))"))
+    return frame.withColumn(
+        name, F.explode(F.array(F.expr(value) if isinstance(value, str) else value))
+    )
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Arithmetic that is safe for nulls, NaN, infinities and zero divisors, ANSI mode or not."""
 
+import math
 from collections.abc import Mapping
 
 from tierline import policy
 
 
 def double(number: float) -> str:
-    """A finite Python number as a double literal; without the suffix it would be a decimal."""
-    return f"{float(number)!r}D"
+    """A Python number as a double literal; without the suffix it would be a decimal."""
+    return f"{float(number)!r}D" if math.isfinite(number) else f"double('{number}')"
 
 
 def is_finite(value: str) -> str:
@@ -55,7 +56,12 @@ def trend_change(value: str, base: str) -> str:
 
 
 def cents(amount: str) -> str:
-    """An amount of money as a whole number of cents, which doubles add without error."""
+    """An amount of money as a whole number of cents.
+
+    Doubles add whole numbers without error up to 2**53, some 90 trillion in money, which is also
+    where a double stops telling cents apart. They cannot overflow, and sum far faster than wide
+    decimals.
+    """
     return f"rint({amount} * 100)"
 
 

@@ -1,16 +1,21 @@
 """Times and weeks. All times are UTC without a zone, so the session's zone never matters."""
 
-_DATE_AND_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
-_FRACTION = r"(\.\d{1,6})?"
+_DATE_AND_TIME = r"^(?!0000)\d\d\d\d-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_FRACTION = r"(?:\.\d{1,6})?"
 
 
-def strict_timestamp(text: str, *, fraction: bool = False) -> str:
-    """The time written exactly ``yyyy-MM-dd HH:mm:ss``; null for other text and impossible times.
+def is_valid_time(text: str, *, fraction: bool = False) -> str:
+    """Whether the text is a real time written exactly ``yyyy-MM-dd HH:mm:ss``; never null.
 
     With ``fraction``, a dot and one to six digits may follow.
     """
     pattern = _DATE_AND_TIME + (_FRACTION if fraction else "") + r"\z"
-    return f"if({text} RLIKE r'{pattern}', try_cast({text} AS timestamp_ntz), NULL)"
+    return f"({text} RLIKE r'{pattern}' AND try_cast({text} AS date) IS NOT NULL)"
+
+
+def to_time(valid_text: str) -> str:
+    """The time in a text that passed ``is_valid_time``."""
+    return f"try_cast({valid_text} AS timestamp_ntz)"
 
 
 def from_epoch_seconds(seconds: str) -> str:
@@ -19,8 +24,8 @@ def from_epoch_seconds(seconds: str) -> str:
 
 
 def monday_of(time: str) -> str:
-    """The Monday on or before a time or date."""
-    return f"trunc(CAST({time} AS date), 'week')"
+    """The Monday on or before a time, a date or a valid time's text."""
+    return f"trunc(try_cast({time} AS date), 'week')"
 
 
 def month_of(day: str) -> str:

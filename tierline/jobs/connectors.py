@@ -48,7 +48,7 @@ def connect_events(
 ) -> DataFrame:
     """Map raw product events, as a table or CSV files, to weekly signals with provenance."""
     settings = configs.resolve_settings(read_configs(spark, config_path))
-    events = usage.counted_events(read_events(spark, events_path, settings))
+    events = read_events(spark, events_path, settings)
     signals = usage.weekly_signals(usage.classify(events, settings))
     return _deliver(signals, settings, output_dir, identity_note)
 
@@ -62,9 +62,10 @@ def connect_exports(
 ) -> DataFrame:
     """Map both vendors' export lines to weekly signals, and report how many were unreadable."""
     settings = configs.resolve_settings(read_configs(spark, config_path))
-    parsed = exports.parse_lines_with_duration(read_exports(spark, exports_path), settings)
+    lines = read_exports(spark, exports_path)
+    parsed = exports.parse_lines_with_duration(lines, settings, *usage.USAGE_SETTINGS)
     # Unreadable lines are tallied too, under a null week, so the JSON is parsed only once.
-    classified = usage.classify(derive(parsed, week_start=monday_of("event_time")), settings)
+    classified = usage.with_roles(derive(parsed, week_start=monday_of("event_time")))
     by_vendor = {f"{vendor}_events": f"count_if(vendor = '{vendor}')" for vendor in exports.VENDORS}
     totals = storage.checkpoint(usage.weekly_totals(usage.user_tallies(classified, **by_vendor)))
 

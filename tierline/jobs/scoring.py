@@ -1,12 +1,13 @@
 """Weekly jobs that score with a model already in service, and hand the decisions on."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.functions.frames import derive
 from tierline.model import training
 from tierline.operators import portfolio, revenue
 from tierline.operators.configs import SIGNAL_COLUMNS
-from tierline.operators.weeks import COMPANY_WEEK, newest_week_rows
+from tierline.operators.weeks import COMPANY_WEEK, newest_week_rows, newest_weeks
 from tierline.plans import behavior, billing, inputs
 from tierline.session import concurrently
 from tierline.sources import feeds, schemas, storage
@@ -58,14 +59,16 @@ def publish_handoff_marts(
     behaviour for its ten best companies. The dashboard job reads them under the same names.
     """
     output_dir = output_dir or storage.new_folder(spark, "handoff")
+    reports = inputs.reports(spark, data_dir)
+    recent = newest_weeks(reports, portfolio.RECENT_WEEKS)
     decisions = derive(
-        training.decide(inputs.reports(spark, data_dir), _model(spark, data_dir, model_path)),
+        training.decide(reports, _model(spark, data_dir, model_path)),
         scoring_date="week_start",
         data_sources="'weekly_reports,risk_model'",
     )
-    leaders = storage.checkpoint(portfolio.leaders_history(decisions))
+    leaders = storage.checkpoint(portfolio.leaders_history(decisions, recent))
     latest = portfolio.present(
-        newest_week_rows(decisions),
+        decisions.where(F.col("week_start").isin(recent[:1])),
         ("company_id", "scoring_date", *portfolio.SCORECARD_COLUMNS, "data_sources"),
     )
     files = {

@@ -38,6 +38,9 @@ BEHAVIORAL_FEATURES = (
 SCORE_FEATURES = (*policy.RULE_SCORE_WEIGHTS, "capital_ready_rule_score")
 NUMERIC_FEATURES = (*FINANCIAL_FEATURES, *BEHAVIORAL_FEATURES, *SCORE_FEATURES)
 
+# The name of the feature whose position is the row's ``series``.
+SERIES_NAME = "array({})[series]".format(", ".join(f"'{name}'" for name in NUMERIC_FEATURES))
+
 TARGETS = {weeks: f"bad_outcome_{weeks}w" for weeks in policy.HORIZONS}
 PRIMARY_TARGET = TARGETS[policy.PRIMARY_HORIZON]
 
@@ -71,6 +74,7 @@ def is_trainable(target: str = PRIMARY_TARGET) -> str:
 
 
 def feature_values(featured: DataFrame) -> DataFrame:
-    """One row per report and feature: its name as ``series``, and its ``value`` if finite."""
-    numbers = featured.selectExpr(*(f"double({name}) AS {name}" for name in NUMERIC_FEATURES))
-    return derive(numbers.unpivot([], None, "series", "value"), value=finite("value"))
+    """One row per report and feature: its position as ``series``, and its ``value`` if finite."""
+    numbers = ", ".join(f"double({name})" for name in NUMERIC_FEATURES)
+    values = featured.selectExpr(f"posexplode(array({numbers})) AS (series, value)")
+    return derive(values, value=finite("value"))

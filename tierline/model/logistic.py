@@ -12,7 +12,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.functions.frames import derive, small_frame
+from tierline.functions.frames import derive, derive_apart, small_frame
 from tierline.functions.numeric import clip, double
 from tierline.model import newton
 from tierline.model.features import NUMERIC_FEATURES, PRIMARY_TARGET
@@ -106,10 +106,7 @@ class LogisticModel:
 
     def predict(self, featured: DataFrame, column: str = RISK) -> DataFrame:
         """Add each report's probability of a bad outcome."""
-        products = (
-            f"{double(weight)} * {self.preprocessing.standardised(name)}"
-            for name, weight in self.weights.items()
-        )
+        products = (self.preprocessing.weighted(*term) for term in self.weights.items())
         logit = F.expr(" + ".join([double(self.intercept), *products]))
         if self.segment_weights:
             entries = (F.lit(part) for entry in self.segment_weights.items() for part in entry)
@@ -117,4 +114,4 @@ class LogisticModel:
                 F.try_element_at(F.create_map(*entries), "company_segment"), F.lit(0.0)
             )
         probability = f"1 / (1 + exp(-{clip(column, -LOGIT_LIMIT, LOGIT_LIMIT)}))"
-        return derive(featured.withColumn(column, logit), **{column: probability})
+        return derive(derive_apart(featured, column, logit), **{column: probability})

@@ -8,11 +8,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.frames import aggregate, derive
+from tierline.functions.frames import aggregate, small_frame
 from tierline.functions.numeric import double, is_finite
-from tierline.model.features import feature_values
+from tierline.model.features import SCORE_FEATURES, SERIES_NAME, feature_values
 from tierline.model.split import TrainingSet
-from tierline.operators import medians
+from tierline.operators.medians import VALUES_PER_TASK, Bracket, exact_medians
 from tierline.session import concurrently
 
 
@@ -24,35 +24,36 @@ class Scale(NamedTuple):
     spread: float
 
 
-def feature_scales(
-    training: DataFrame, row_count: int, values_per_task: int = medians.VALUES_PER_TASK
-) -> DataFrame:
+def feature_scales(training: DataFrame, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
     """Per feature: its missing values, its exact median, and its mean and spread once filled.
 
     The filled values all equal the median, so their effect on mean and variance follows from
     their count, and the data need not be read again.
     """
     values = feature_values(training)
-    if row_count > values_per_task:
-        values = medians.with_clamped_values(values, values_per_task)
-    else:
-        values = derive(values, clamped="value")
-    present = aggregate(
+    moments = aggregate(
         values.groupBy("series"),
-        rows="count(*)",
+        present="count(value)",
         missing="count_if(value IS NULL)",
-        middle="coalesce(median(clamped), 0D)",
+        low="min(value)",
+        high="max(value)",
         mean="avg(value)",
-        squares="var_pop(value) * count(value)",
-        varies="min(value) < max(value)",
+        variance="var_pop(value)",
     )
-    squares = "squares + (rows - missing) * (missing / rows) * pow(mean - middle, 2)"
-    return present.selectExpr(
-        "series AS feature",
+    known = sorted(moments.collect())
+    brackets = [Bracket.whole(row.low, row.high, row.present) for row in known]
+    both = exact_medians(values, brackets, values_per_task).join(
+        small_frame(training.sparkSession, known, moments.schema.toDDL()), "series"
+    )
+    filled_share = "(missing / (present + missing))"
+    squares = f"present * (variance + {filled_share} * pow(mean - median, 2))"
+    deviation = f"sqrt(try_divide({squares}, present + missing - 1))"
+    return both.selectExpr(
+        f"{SERIES_NAME} AS feature",
         "missing AS missing_count",
-        "middle AS fill_value",
-        "if(varies, mean + (middle - mean) * (missing / rows), middle) AS center",
-        f"if(varies AND {squares} > 0, sqrt(try_divide({squares}, rows - 1)), 1D) AS spread",
+        "median AS fill_value",
+        f"if(low < high, mean + (median - mean) * {filled_share}, median) AS center",
+        f"if(low < high AND {deviation} > 0, {deviation}, 1D) AS spread",
     )
 
 
@@ -66,13 +67,13 @@ class Preprocessing:
     @classmethod
     def fit_all(cls, featured: DataFrame, trainings: Sequence[TrainingSet]) -> list["Preprocessing"]:
         """One preprocessing per training set. Sets with the same rows share their statistics."""
-        row_counts = {training.condition: training.rows for training in trainings}
+        conditions = list(dict.fromkeys(training.condition for training in trainings))
 
         def measure(condition: str) -> dict[str, Scale]:
-            rows = feature_scales(featured.where(condition), row_counts[condition]).collect()
+            rows = feature_scales(featured.where(condition)).collect()
             return {row.feature: Scale(row.fill_value, row.center, row.spread) for row in rows}
 
-        scales = dict(zip(row_counts, concurrently(featured.sparkSession, measure, row_counts)))
+        scales = dict(zip(conditions, concurrently(featured.sparkSession, measure, conditions)))
         return [
             cls(
                 {name: scales[training.condition][name] for name in training.inputs.numeric},
@@ -81,10 +82,21 @@ class Preprocessing:
             for training in trainings
         ]
 
+    def filled(self, name: str) -> str:
+        """The expression for one feature with missing values filled; never null."""
+        if name in SCORE_FEATURES:
+            return name
+        return f"if({is_finite(f'double({name})')}, {name}, {double(self.scales[name].fill_value)})"
+
     def standardised(self, name: str) -> str:
-        """The expression for one feature, filled and standardised; never null."""
-        fill_value, center, spread = map(double, self.scales[name])
-        return f"((if({is_finite(f'double({name})')}, {name}, {fill_value}) - {center}) / {spread})"
+        """The expression for one feature, filled and standardised."""
+        _, center, spread = self.scales[name]
+        return f"(({self.filled(name)} - {double(center)}) / {double(spread)})"
+
+    def weighted(self, name: str, weight: float) -> str:
+        """``standardised`` times a weight, with the division done here instead of on every row."""
+        _, center, spread = self.scales[name]
+        return f"({self.filled(name)} - {double(center)}) * {double(weight / spread)}"
 
     def segment_vector(self) -> Column:
         """One 0/1 entry per training segment; all zeros for a segment unseen in training."""
@@ -92,6 +104,6 @@ class Preprocessing:
         return F.array(*(own == segment for segment in self.segments)).cast("array<int>")
 
     def vector(self) -> Column:
-        """The standardised features followed by the segment entries, as a Spark ML vector."""
-        numbers = F.expr(f"array({', '.join(map(self.standardised, self.scales))})")
+        """The filled features followed by the segment entries, as a Spark ML vector."""
+        numbers = F.expr(f"array({', '.join(map(self.filled, self.scales))})")
         return array_to_vector(F.concat(numbers, self.segment_vector().cast("array<double>")))

@@ -76,14 +76,18 @@ def resolve_settings(configs: DataFrame) -> DataFrame:
 
 
 def with_settings(
-    rows: DataFrame, settings: DataFrame, names: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame,
+    settings: DataFrame,
+    names: Sequence[str],
+    spread_by: Sequence[str],
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the named settings of each row's company, or the defaults if it has none.
 
-    ``spread_by`` names columns that vary within a company, by which a hot one can be split.
+    ``spread_by`` and ``sized_like`` are those of ``join_lookup``.
     """
     wanted = settings.selectExpr("company_id", *names)
-    joined = join_lookup(rows, wanted, ["company_id"], spread_by)
+    joined = join_lookup(rows, wanted, ["company_id"], spread_by, sized_like=sized_like)
     return derive(joined, **{name: f"coalesce({name}, {DEFAULTS[name]})" for name in names})
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from tierline.functions.frames import aggregate, derive, derive_once
+from tierline.functions.frames import aggregate, derive, derive_apart
 from tierline.functions.numeric import finite
-from tierline.functions.times import from_epoch_seconds, strict_timestamp
+from tierline.functions.times import from_epoch_seconds, is_valid_time, to_time
 from tierline.operators.configs import with_settings
 
 AMPLITUDE = "amplitude"
@@ -34,7 +34,7 @@ def _with_document(lines: DataFrame) -> DataFrame:
     put in an array before its own hash, which is the second element only if nothing came between.
     """
     sealed = derive(lines, seal="xxhash64(payload)")
-    return derive_once(sealed, "document", "try_parse_json(concat('[', payload, ',', seal, ']'))")
+    return derive_apart(sealed, "document", "try_parse_json(concat('[', payload, ',', seal, ']'))")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -48,13 +48,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is_epoch = (
         f"schema_of_variant({epoch}) = 'BIGINT' AND {seconds} BETWEEN 0 AND {_LAST_SECOND_OF_9999}"
     )
+    written = _text("event_time")
     time = _by_vendor(
         mixpanel=f"if({is_epoch}, {from_epoch_seconds(seconds)}, NULL)",
-        amplitude=strict_timestamp(_text("event_time"), fraction=True),
+        amplitude=f"if({is_valid_time(written, fraction=True)}, {to_time(written)}, NULL)",
     )
     is_whole = "try_variant_get(document, '$[1]', 'bigint') = seal"
     return derive(
-        derive_once(_with_document(lines), "event_time", f"if({is_whole}, {time}, NULL)"),
+        derive_apart(_with_document(lines), "event_time", f"if({is_whole}, {time}, NULL)"),
         user_id=_by_vendor(
             mixpanel=_text("properties.distinct_id"),
             amplitude=f"coalesce({_text('user_id')}, {_text('amplitude_id')})",
@@ -63,13 +64,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines_with_duration(lines: DataFrame, settings: DataFrame) -> DataFrame:
+def parse_lines_with_duration(lines: DataFrame, settings: DataFrame, *also: str) -> DataFrame:
     """``parse_lines``, plus ``duration_seconds`` from the property that each company names.
 
     The name is one literal key, dots and all, and only a JSON number under it is a duration.
-    Amplitude lines carry none.
+    Amplitude lines carry none. ``also`` names further settings to attach in the same join.
     """
-    named = with_settings(lines, settings, ["duration_property"], spread_by=["payload"])
+    named = with_settings(lines, settings, ["duration_property", *also], spread_by=["payload"])
     properties = "try_variant_get(document, '$[0].properties', 'map<string, variant>')"
     found = derive(
         parse_lines(named),

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from tierline.functions.frames import aggregate, derive, derive_once
-from tierline.functions.times import monday_of, strict_timestamp
+from tierline.functions.frames import aggregate, derive
+from tierline.functions.numeric import cents
+from tierline.functions.times import is_valid_time, monday_of, to_time
 
 KEPT = "kept"
 
@@ -17,30 +18,35 @@ REJECT_REASONS = {
     "missing_price": "unit_price IS NULL",
     "missing_quantity": "quantity IS NULL",
     "price_not_positive": "unit_price <= 0",
-    "bad_date": f"{strict_timestamp('invoice_date')} IS NULL",
+    "bad_date": f"NOT {is_valid_time('invoice_date')}",
 }
 
+_LINE_CENTS = f"(quantity * {cents('double(unit_price)')})"
+
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Keep lines with a customer, a quantity, a positive price and a valid time, and price them.
 
-    Amounts stay decimal, so sums of them are exact in any order. A line is a cancellation if its
-    quantity is negative or its invoice number starts with "C". Repeated lines all count.
+    A line is a cancellation if its quantity is negative or its invoice number starts with "C".
+    Repeated lines all count. Amounts are whole cents, so their sums are exact in any order.
     """
-    complete = lines.where("customer_id IS NOT NULL AND quantity IS NOT NULL AND unit_price > 0")
-    dated = derive_once(complete, "invoice_date", strict_timestamp("invoice_date"))
+    usable = lines.where(
+        "customer_id IS NOT NULL AND quantity IS NOT NULL AND unit_price > 0"
+        f" AND {is_valid_time('invoice_date')}"
+    )
     invoice_no = f"coalesce(invoice_no, '{UNNUMBERED_INVOICE}')"
     priced = derive(
-        dated.where("invoice_date IS NOT NULL"),
+        usable,
         invoice_no=invoice_no,
+        invoice_date=to_time("invoice_date"),
         week_start=monday_of("invoice_date"),
-        line_revenue="quantity * unit_price",
+        net_cents=_LINE_CENTS,
         is_cancellation=f"quantity < 0 OR startswith({invoice_no}, 'C')",
     )
     return derive(
         priced,
-        gross_line_revenue="if(quantity > 0, line_revenue, 0)",
-        cancellation_line_amount="if(is_cancellation, abs(line_revenue), 0)",
+        gross_cents="greatest(net_cents, 0D)",
+        cancelled_cents="if(is_cancellation, abs(net_cents), 0D)",
     )
 
 
@@ -56,5 +62,5 @@ def outcome_report(judged_lines: DataFrame) -> DataFrame:
         judged_lines.groupBy("company_id", "outcome"),
         line_count="count(*)",
         line_share="count(*) / sum(count(*)) OVER (PARTITION BY company_id)",
-        absolute_amount="coalesce(double(sum(abs(quantity * unit_price))), 0D)",
+        absolute_amount=f"coalesce(sum(abs({_LINE_CENTS})), 0D) / 100",
     )

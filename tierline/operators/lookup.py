@@ -26,6 +26,7 @@ def join_lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    sized_like: DataFrame | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Join ``lookup`` to ``facts`` without ever sending all rows of a hot key to one task.
@@ -34,12 +35,15 @@ def join_lookup(
     shards by a hash of ``spread_by``, and only those keys' lookup rows are repeated, once per
     shard. Adaptive skew handling is not enough here: it stands aside when the lookup is itself an
     aggregate by the key, or when a later aggregate would reuse the join's partitioning.
+
+    Hot keys are found by counting ``facts``, or ``sized_like`` if that is cheaper to read, such as
+    the same rows before cleaning. The counts only affect speed.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    sizes = facts.groupBy(keys).count().where(f"count > {rows_per_shard}")
+    sizes = (sized_like or facts).groupBy(keys).count().where(f"count > {rows_per_shard}")
     hottest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     shards = F.broadcast(
         checkpoint(hottest.selectExpr(*keys, f"ceil(count / {rows_per_shard}) AS _shards"))
@@ -51,5 +55,6 @@ def join_lookup(
     repeated = derive(
         lookup.join(shards, keys, "left"), _shard="explode(sequence(0L, coalesce(_shards, 1) - 1))"
     )
-    joined = split.drop("_shards").join(repeated.drop("_shards"), [*keys, "_shard"], how)
-    return joined.drop("_shard")
+    # Hashing the evenly spread lookup spares the facts a sort.
+    hashed = repeated.drop("_shards").hint("shuffle_hash")
+    return split.drop("_shards").join(hashed, [*keys, "_shard"], how).drop("_shard")

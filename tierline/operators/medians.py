@@ -1,71 +1,100 @@
-"""Exact medians of a few named series, each of any length.
+"""Exact medians of a few numbered series, each of any length.
 
-Spark's ``median`` gathers all distinct values of a series in one task. Clamping a series to any
-interval around its middle values leaves its median as it is, so long series are first narrowed to
-a short interval. Each narrowing pass is a histogram that shuffles only its bins.
+Spark's ``median`` gathers all distinct values of a series in one task. Here a long series is first
+narrowed to a short interval around its middle, by histograms that shuffle only their bins. Each
+pass shrinks the interval some thousand times, so a few passes do for any table.
 """
 
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 
 from tierline.functions.frames import aggregate, derive, small_frame
+from tierline.functions.numeric import double
 
-VALUES_PER_TASK = 200_000
-BINS = 4096
+VALUES_PER_TASK = 1_000_000
+BINS = 1024
 
 
-class _Bracket(NamedTuple):
-    """An interval that holds ``size`` values, among them the middle ones at the given ranks."""
+class Bracket(NamedTuple):
+    """An interval that holds ``size`` values of a series, with the middle ones at these ranks."""
 
     low: float
     high: float
     size: int
-    middle_ranks: tuple[int, int]
+    lower_rank: int
+    upper_rank: int
 
+    @classmethod
+    def whole(cls, low: float | None, high: float | None, size: int) -> "Bracket":
+        """The bracket of a whole series. One without values has the median 0."""
+        return cls(low, high, size, (size - 1) // 2, size // 2) if size else cls(0.0, 0.0, 0, 0, 0)
 
-def _narrow(bracket: _Bracket, bins: Sequence[Row]) -> _Bracket:
-    bins = sorted(bins, key=lambda entry: entry.low)
-    starts = [0, *accumulate(entry.size for entry in bins)]
-    lower, upper = (bisect_right(starts, rank) - 1 for rank in bracket.middle_ranks)
-    if lower != upper:
-        return _Bracket(bins[lower].high, bins[upper].low, 2, (0, 1))
-    first, second = (rank - starts[lower] for rank in bracket.middle_ranks)
-    return _Bracket(bins[lower].low, bins[lower].high, bins[lower].size, (first, second))
+    def narrowed(self, bins: pd.DataFrame) -> "Bracket":
+        """The part that holds the middle, given the extent and size of each of its bins."""
+        bins = bins.sort_values("low")
+        lows, highs, sizes = (bins[name].tolist() for name in ("low", "high", "size"))
+        ends = np.cumsum(sizes)
+        lower, upper = np.searchsorted(ends, [self.lower_rank, self.upper_rank], side="right")
+        if lower != upper:
+            middle = highs[lower] / 2 + lows[upper] / 2
+            return Bracket(middle, middle, 0, 0, 0)
+        before = int(ends[lower]) - sizes[lower]
+        ranks = self.lower_rank - before, self.upper_rank - before
+        return Bracket(lows[lower], highs[lower], sizes[lower], *ranks)
 
 
-def _with_brackets(values: DataFrame, brackets: Mapping[str, _Bracket]) -> DataFrame:
-    bounds = [(series, bracket.low, bracket.high) for series, bracket in brackets.items()]
-    table = small_frame(values.sparkSession, bounds, "series string, low double, high double")
-    return values.join(F.broadcast(table), "series", "left")
+def per_series(numbers: list[float | int | None]) -> str:
+    """An expression that picks the number at the position of the row's ``series``."""
+    literals = (
+        "NULL" if number is None else f"{number}L" if isinstance(number, int) else double(number)
+        for number in numbers
+    )
+    return f"array({', '.join(literals)})[series]"
 
 
-def with_clamped_values(values: DataFrame, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
-    """To rows of ``series`` and a finite or null ``value``, add ``clamped``.
+def _inside(brackets: list[Bracket | None]) -> tuple[str, str]:
+    """The low and high ends by series; null for a series that needs no values."""
+    return (
+        per_series([bracket and bracket.low for bracket in brackets]),
+        per_series([bracket and bracket.high for bracket in brackets]),
+    )
 
-    Per series, ``clamped`` has the median of ``value`` and at most ``values_per_task`` distinct
-    values.
+
+def exact_medians(
+    values: DataFrame, brackets: list[Bracket], values_per_task: int = VALUES_PER_TASK
+) -> DataFrame:
+    """The ``median`` per ``series``, from rows of ``series`` and a finite or null ``value``.
+
+    Series are numbered from 0, and ``brackets`` has the whole bracket of each in that order. No
+    task receives more than ``values_per_task`` values of a series.
     """
-    extent = {"low": "min(value)", "high": "max(value)", "size": "count(value)"}
-    brackets = {
-        row.series: _Bracket(row.low, row.high, row.size, ((row.size - 1) // 2, row.size // 2))
-        for row in aggregate(values.groupBy("series"), **extent).where("size > 0").collect()
-    }
-    while wide := {
-        series: bracket
-        for series, bracket in brackets.items()
-        if bracket.size > max(values_per_task, 2) and bracket.low < bracket.high
-    }:
-        inside = _with_brackets(values, wide).where("value BETWEEN low AND high")
-        binned = derive(inside, bin=f"width_bucket(value, low, high, {BINS})")
-        histograms = defaultdict(list)
-        for row in aggregate(binned.groupBy("series", "bin"), **extent).collect():
-            histograms[row.series].append(row)
-        brackets |= {series: _narrow(wide[series], bins) for series, bins in histograms.items()}
-    clamped = "CASE WHEN value < low THEN low WHEN value > high THEN high ELSE value END"
-    return derive(_with_brackets(values, brackets), clamped=clamped).drop("low", "high")
+
+    def undecided(larger_than: int) -> list[Bracket | None]:
+        return [b if b.low < b.high and b.size > larger_than else None for b in brackets]
+
+    brackets = list(brackets)
+    while any(wide := undecided(values_per_task)):
+        low, high = _inside(wide)
+        binned = derive(
+            values.where(f"value >= {low} AND value <= {high}"),
+            bin=f"width_bucket(value, {low}, {high}, {BINS})",
+        )
+        histograms = aggregate(
+            binned.groupBy("series", "bin"), low="min(value)", high="max(value)", size="count(*)"
+        )
+        for series, bins in histograms.toArrow().to_pandas().groupby("series"):
+            brackets[series] = brackets[series].narrowed(bins)
+
+    low, high = _inside(undecided(0))
+    candidates = aggregate(
+        values.where(f"value >= {low} AND value <= {high}").groupBy("series"),
+        ordered="sort_array(collect_list(value))",
+    )
+    lower = per_series([bracket.lower_rank for bracket in brackets])
+    upper = per_series([bracket.upper_rank for bracket in brackets])
+    picked = candidates.selectExpr("series", f"ordered[{lower}] / 2 + ordered[{upper}] / 2 AS median")
+    known = [(series, b.low) for series, b in enumerate(brackets) if b.low == b.high]
+    return picked.unionByName(small_frame(values.sparkSession, known, "series int, median double"))

@@ -1,6 +1,7 @@
 """Marts and portfolio analytics over weekly reports with credit decisions."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tierline.functions.numeric import double, finite, is_finite, nan_to_null, r
 from tierline.operators.configs import SIGNAL_COLUMNS
 from tierline.operators.ranking import with_position
 from tierline.operators.scoring import BLEND_COLUMNS, DECISION_COLUMNS, RISK
-from tierline.operators.weeks import COMPANY_WEEK, newest_weeks, rows_earlier, weeks_away
+from tierline.operators.weeks import COMPANY_WEEK, rows_earlier, weeks_away
 
 TOP_COMPANIES = 10
 RECENT_WEEKS = 8
@@ -81,13 +82,14 @@ def ranked(decisions: DataFrame) -> DataFrame:
 
 
 def leaders_history(
-    decisions: DataFrame, companies: int = TOP_COMPANIES, weeks: int = RECENT_WEEKS
+    decisions: DataFrame, recent: Sequence[date], companies: int = TOP_COMPANIES
 ) -> DataFrame:
-    """The recent decisions of the newest week's best companies, with their ``score_rank`` there.
+    """The best companies' decisions in the ``recent`` weeks, which are given newest first.
 
-    The few leaders and weeks become literals, so the last scan scores only the rows it returns.
+    Companies are chosen, and get their ``score_rank``, by the newest week. The few leaders and
+    weeks become literals, so the last scan scores only the rows that it returns.
     """
-    recent = newest_weeks(decisions, weeks)
+    recent = list(recent)
     newest = decisions.where(F.col("week_start").isin(recent[:1]))
     best = newest.orderBy(*best_first()).select("company_id").take(companies)
     leaders = [row.company_id for row in best]

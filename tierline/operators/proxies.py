@@ -25,13 +25,16 @@ def check_company_count(company_count: int) -> None:
 
 
 def _ranked_customers(lines: DataFrame) -> DataFrame:
-    revenue = aggregate(lines.groupBy("customer_id"), gross_revenue="sum(gross_line_revenue)")
-    return with_position(revenue, "place", [F.desc("gross_revenue"), "customer_id"])
+    revenue = aggregate(lines.groupBy("customer_id"), cents="sum(gross_cents)")
+    return with_position(revenue, "place", [F.desc("cents"), "customer_id"])
 
 
 def _named(placed: DataFrame) -> DataFrame:
     return placed.selectExpr(
-        "customer_id", "gross_revenue", "format_string('company_%03d', company) AS proxy_company_id"
+        "customer_id",
+        "cents",
+        "cents / 100 AS gross_revenue",
+        "format_string('company_%03d', company) AS proxy_company_id",
     )
 
 
@@ -57,7 +60,7 @@ def _block_placer(loads: Mapping[int, int]) -> Callable[[pd.DataFrame], pd.DataF
             load, company = lightest_first[0]
             heapq.heapreplace(lightest_first, (load + int(cents), company))
             chosen.append(company)
-        return block[["customer_id", "gross_revenue"]].assign(company=chosen)
+        return block[["customer_id", "cents"]].assign(company=chosen)
 
     return place
 
@@ -77,15 +80,11 @@ def place_customers(
     check_company_count(company_count)
     spark = lines.sparkSession
     folder = storage.new_folder(spark, "customer-placement")
-    ranked = derive(
-        _ranked_customers(lines),
-        cents="CAST(gross_revenue * 100 AS decimal(38, 0))",
-        block=f"(place - 1) DIV {customers_per_block}",
-    )
+    ranked = derive(_ranked_customers(lines), block=f"(place - 1) DIV {customers_per_block}")
     queue = write_parquet(ranked, f"{folder}/queue", partition_by="block")
     block_count = max(1, -(-queue.count() // customers_per_block))
 
-    schema = "customer_id bigint, gross_revenue decimal(38, 2), company int"
+    schema = "customer_id bigint, cents double, company int"
     loads = Counter(dict.fromkeys(range(company_count), 0))
     for block in range(block_count):
         waiting = queue.where(f"block = {block}").groupBy("block")
@@ -93,14 +92,14 @@ def place_customers(
             waiting.applyInPandas(_block_placer(loads), schema), f"{folder}/placed/block={block}"
         )
         if block + 1 < block_count:
-            gains = aggregate(placed.groupBy("company"), cents="sum(gross_revenue) * 100")
+            gains = aggregate(placed.groupBy("company"), cents="sum(CAST(cents AS decimal(38)))")
             loads.update({row.company: int(row.cents) for row in gains.collect()})
     return _named(spark.read.schema(schema).parquet(f"{folder}/placed"))
 
 
 def with_company_load(assignment: DataFrame) -> DataFrame:
     """Add to each customer the total revenue of its proxy company."""
-    loads = aggregate(assignment.groupBy("proxy_company_id"), company_load="sum(gross_revenue)")
+    loads = aggregate(assignment.groupBy("proxy_company_id"), company_load="sum(cents) / 100")
     # One row per proxy company, however many customers there are.
     return assignment.join(F.broadcast(loads), "proxy_company_id")
 

@@ -115,19 +115,25 @@ def score_order() -> list:
 
 def scores(score_lines: DataFrame, names: DataFrame) -> DataFrame:
     """The latest scores as records with their ``score_rank``."""
-    records = with_names(latest_lines(score_lines), names).selectExpr(*_SCORE_FIELDS)
-    return with_position(records, "score_rank", score_order())
+    lines = latest_lines(score_lines)
+    # Only the sort keys go through the ranking, so the other cells are parsed and moved once.
+    ranks = with_position(lines.select("row_no", "capital_ready_score"), "score_rank", score_order())
+    records = with_names(lines, names).selectExpr(*_SCORE_FIELDS)
+    return records.join(ranks.select("row_no", "score_rank"), "row_no")
 
 
 def trends(score_lines: DataFrame, names: DataFrame) -> DataFrame:
     """Score history as records, numbered per company in week order.
 
-    Lines can repeat and all lines without an id share one, so a company's are not few for certain.
+    Lines can repeat and all lines without an id share one, so a company may have very many.
     """
-    records = with_names(trend_lines(score_lines), names).selectExpr(
+    lines = trend_lines(score_lines)
+    order = ["week_start", "row_no"]
+    points = with_position(lines.select("company_id", *order), "point_no", order, "company_id")
+    records = with_names(lines, names).selectExpr(
         *_SCORE_FIELDS, "week_start", "week_label", "risk_percent"
     )
-    return with_position(records, "point_no", ["week_start", "row_no"], within="company_id")
+    return records.join(points.select("row_no", "point_no"), "row_no")
 
 
 def applications(lines: DataFrame, score_lines: DataFrame, names: DataFrame) -> DataFrame:

@@ -38,9 +38,9 @@ REVENUE_LEVEL = "rint(rolling_4w_revenue * 1200)"
 
 _SUBTOTAL_KEYS = (*COMPANY_WEEK, "customer_id", "invoice_no")
 _LINE_SUMS = {
-    "gross_revenue": "sum(gross_line_revenue)",
-    "net_revenue": "sum(line_revenue)",
-    "cancellation_amount": "sum(cancellation_line_amount)",
+    "gross_cents": "sum(gross_cents)",
+    "net_cents": "sum(net_cents)",
+    "cancelled_cents": "sum(cancelled_cents)",
     "cancellation_count": "count_if(is_cancellation)",
     "units_sold": "sum(quantity)",
 }
@@ -67,14 +67,14 @@ def weekly_totals(parts: DataFrame, **extra_measures: str) -> DataFrame:
     of_customers = "FILTER (WHERE customer_id IS NOT NULL)"
     return aggregate(
         parts.groupBy(*COMPANY_WEEK),
-        gross_revenue=f"double(sum(gross_revenue) {of_customers})",
-        net_revenue=f"double(sum(net_revenue) {of_customers})",
-        cancellation_amount=f"double(sum(cancellation_amount) {of_customers})",
+        gross_revenue=f"sum(gross_cents) {of_customers} / 100",
+        net_revenue=f"sum(net_cents) {of_customers} / 100",
+        cancellation_amount=f"sum(cancelled_cents) {of_customers} / 100",
         invoice_count="count(invoice_no)",
         cancellation_count=f"sum(cancellation_count) {of_customers}",
         active_customers="count(customer_id)",
         units_sold=f"sum(units_sold) {of_customers}",
-        top_customer_revenue=f"double(max(gross_revenue) {of_customers})",
+        top_customer_revenue=f"max(gross_cents) {of_customers} / 100",
         **extra_measures,
     )
 
@@ -85,12 +85,12 @@ def _per_customer(lines: DataFrame) -> DataFrame:
 
 def top_customers(lines: DataFrame) -> DataFrame:
     """Each company-week's largest customer (the smallest id on ties) and its share of revenue."""
-    largest = "min_by(customer_id, struct(-gross_revenue, customer_id))"
+    largest = "min_by(customer_id, struct(-gross_cents, customer_id))"
     weekly = aggregate(
         _per_customer(lines).groupBy(*COMPANY_WEEK),
-        gross_revenue="double(sum(gross_revenue))",
-        top_customer_id=f"{largest} FILTER (WHERE gross_revenue > 0)",
-        top_customer_revenue="double(max(gross_revenue))",
+        gross_revenue="sum(gross_cents) / 100",
+        top_customer_id=f"{largest} FILTER (WHERE gross_cents > 0)",
+        top_customer_revenue="max(gross_cents) / 100",
     )
     return derive(weekly, top_customer_concentration=_CONCENTRATION)
 
@@ -137,8 +137,8 @@ def revenue_history(lines: DataFrame) -> DataFrame:
     """The part of ``financial_features`` that trends and labels need; it counts no invoices."""
     totals = aggregate(
         _per_customer(lines).groupBy(*COMPANY_WEEK),
-        gross_revenue="double(sum(gross_revenue))",
-        cancellation_amount="double(sum(cancellation_amount))",
+        gross_revenue="sum(gross_cents) / 100",
+        cancellation_amount="sum(cancelled_cents) / 100",
         active_customers="count(*)",
     )
     return with_trend(fill_silent_weeks(totals))

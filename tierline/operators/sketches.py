@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline import policy
-from tierline.functions.frames import aggregate
+from tierline.functions.frames import aggregate, derive
 from tierline.operators.weeks import COMPANY_WEEK
 
 # 2**14 registers: a standard error of 0.8%, in at most 16 KB. Small sets take far less.
@@ -17,11 +17,18 @@ def _sketch(value: str) -> str:
     return f"hll_sketch_agg({value}, {SKETCH_BITS})"
 
 
+def _per_company_week(rows: DataFrame, **measures: str) -> DataFrame:
+    # Spark sorts the rows to build sketches. Ids tend to share their first bytes, which is all
+    # that the sort compares quickly, so a hash of the key goes in front.
+    groups = derive(rows, _hash="xxhash64(company_id, week_start)").groupBy("_hash", *COMPANY_WEEK)
+    return aggregate(groups, **measures).drop("_hash")
+
+
 def user_sketches(events: DataFrame) -> DataFrame:
     """Per company and week of counted events: their number, and a sketch of their users."""
     # A sketch ignores empty text, which is a user like any other, so it is given hashes.
     user = "if(user_id IS NULL, NULL, xxhash64(user_id))"
-    return aggregate(events.groupBy(*COMPANY_WEEK), total_events="count(*)", users=_sketch(user))
+    return _per_company_week(events, total_events="count(*)", users=_sketch(user))
 
 
 def trailing_users(sketches: DataFrame) -> DataFrame:
@@ -46,10 +53,10 @@ def users_between(sketches: DataFrame, first_week: date, last_week: date) -> Dat
 
 def customer_reach(lines: DataFrame) -> DataFrame:
     """Estimated customers and invoices per company, per week and in all, from one pass."""
-    weekly = aggregate(
-        lines.groupBy(*COMPANY_WEEK),
+    weekly = _per_company_week(
+        lines,
         line_count="count(*)",
-        gross_revenue="sum(gross_line_revenue)",
+        gross_cents="sum(gross_cents)",
         customers=_sketch("customer_id"),
         invoices=_sketch("xxhash64(company_id, invoice_no)"),
     )
@@ -61,7 +68,7 @@ def customer_reach(lines: DataFrame) -> DataFrame:
         ),
         scope_value="coalesce(company_id, string(week_start), 'all')",
         line_count="sum(line_count)",
-        gross_revenue="double(sum(gross_revenue))",
+        gross_revenue="sum(gross_cents) / 100",
         customers="hll_sketch_estimate(hll_union_agg(customers))",
         invoices="hll_sketch_estimate(hll_union_agg(invoices))",
     ).drop(*COMPANY_WEEK)

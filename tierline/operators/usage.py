@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline import policy
-from tierline.functions.frames import aggregate, derive, derive_once
+from tierline.functions.frames import aggregate, derive
 from tierline.functions.numeric import finite, ratio, trend_change
-from tierline.functions.times import monday_of, strict_timestamp
+from tierline.functions.times import is_valid_time, monday_of, to_time
 from tierline.operators.configs import MISSING_FIELDS, with_settings
 from tierline.operators.weeks import COMPANY_WEEK, HISTORY, fill_calendar, rows_earlier
 from tierline.sources.storage import checkpoint
@@ -25,6 +25,7 @@ _NAME_SETTINGS = (
     "accepted_output_events",
     "rejected_output_events",
 )
+USAGE_SETTINGS = (*_NAME_SETTINGS, "champion_min_sessions")
 
 # What an event name can mean to a company. Names match exactly, and one may hold several roles.
 _ROLES = {
@@ -54,9 +55,8 @@ _USER_WEEK = (*COMPANY_WEEK, "user_id")
 
 def counted_events(events: DataFrame) -> DataFrame:
     """Raw events that have a company and a valid time, with that time parsed and its week."""
-    owned = events.where("company_id IS NOT NULL")
-    timed = derive_once(owned, "event_time", strict_timestamp("event_time"))
-    return derive(timed.where("event_time IS NOT NULL"), week_start=monday_of("event_time"))
+    usable = events.where(f"company_id IS NOT NULL AND {is_valid_time('event_time')}")
+    return derive(usable, event_time=to_time("event_time"), week_start=monday_of("event_time"))
 
 
 def company_events(events: DataFrame, company_id: str, start: datetime, end: datetime) -> DataFrame:
@@ -78,12 +78,16 @@ def company_events(events: DataFrame, company_id: str, start: datetime, end: dat
     )
 
 
+def with_roles(events: DataFrame) -> DataFrame:
+    """Flag events that carry their company's ``USAGE_SETTINGS`` with the roles of their names."""
+    return derive(events, **_ROLES)
+
+
 def classify(events: DataFrame, settings: DataFrame) -> DataFrame:
-    """Flag each counted event with the roles that its company's settings give its name."""
-    named = with_settings(
-        events, settings, [*_NAME_SETTINGS, "champion_min_sessions"], spread_by=["event_time"]
+    """The counted ones of raw events, each with the roles that its company gives its name."""
+    return with_roles(
+        with_settings(counted_events(events), settings, USAGE_SETTINGS, ["event_time"], events)
     )
-    return derive(named, **_ROLES)
 
 
 def weekly_tallies(classified: DataFrame) -> DataFrame:
@@ -243,7 +247,7 @@ def mapping_coverage(events: DataFrame, settings: DataFrame) -> DataFrame:
             " accepted_output_events, rejected_output_events))"
         ),
     )
-    roles = derive(listed, **_ROLES).selectExpr("company_id", "event_name", *_ROLES)
+    roles = with_roles(listed).selectExpr("company_id", "event_name", *_ROLES)
     names = sent.unionByName(roles, allowMissingColumns=True).where("event_name IS NOT NULL")
     return aggregate(
         names.groupBy("company_id", "event_name"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.functions.frames import derive, small_frame
+from tierline.functions.frames import small_frame
 from tierline.operators import invoices, labels, proxies, revenue
 from tierline.operators.weeks import COMPANY_WEEK
 from tierline.plans import inputs
@@ -29,10 +29,10 @@ def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "week_start",
         "quantity",
         "double(unit_price) AS unit_price",
-        "double(line_revenue) AS line_revenue",
+        "net_cents / 100 AS line_revenue",
         "is_cancellation",
-        "double(gross_line_revenue) AS gross_line_revenue",
-        "double(cancellation_line_amount) AS cancellation_line_amount",
+        "gross_cents / 100 AS gross_line_revenue",
+        "cancelled_cents / 100 AS cancellation_line_amount",
     )
 
 
@@ -115,7 +115,7 @@ def assign_customers_greedy(
 ) -> DataFrame:
     """Each customer's proxy company, when the next largest always joins the lightest one."""
     assignment = proxies.place_customers(inputs.kept_lines(spark, data_dir), company_count)
-    return derive(assignment, gross_revenue="double(gross_revenue)")
+    return assignment.drop("cents")
 
 
 def balance_customer_buckets(
@@ -123,9 +123,6 @@ def balance_customer_buckets(
 ) -> DataFrame:
     """Proxy companies of nearly equal revenue, for more customers than can be placed in turn."""
     assignment = proxies.deal_customers(inputs.kept_lines(spark, data_dir), company_count)
-    return proxies.with_company_load(assignment).selectExpr(
-        "customer_id",
-        "double(gross_revenue) AS gross_revenue",
-        "proxy_company_id",
-        "double(company_load) AS company_load",
+    return proxies.with_company_load(assignment).select(
+        "customer_id", "gross_revenue", "proxy_company_id", "company_load"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.functions.frames import aggregate
 from tierline.model import evaluation
-from tierline.model.features import feature_values, is_trainable
+from tierline.model.features import SERIES_NAME, feature_values, is_trainable
 from tierline.model.split import TRAIN, TimeSplit
 from tierline.operators import sketches
 from tierline.plans import inputs
@@ -40,7 +40,11 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
         cuts=f"approx_percentile(value, array(0.05D, 0.5D, 0.95D), {evaluation.QUANTILE_ACCURACY})",
     )
     return summaries.selectExpr(
-        "series AS feature", "value_count", "cuts[0] AS p05", "cuts[1] AS p50", "cuts[2] AS p95"
+        f"{SERIES_NAME} AS feature",
+        "value_count",
+        "cuts[0] AS p05",
+        "cuts[1] AS p50",
+        "cuts[2] AS p95",
     )
 
 

@@ -21,15 +21,15 @@ def settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return configs.resolve_settings(read_table(spark, data_dir, schemas.CONNECTOR_CONFIGS))
 
 
-def counted_events(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
+def counted_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product events with a company and a valid time."""
-    table = schemas.PRODUCT_EVENTS.requiring(*required)
-    return usage.counted_events(read_table(spark, data_dir, table))
+    return usage.counted_events(read_table(spark, data_dir, schemas.PRODUCT_EVENTS))
 
 
 def classified_events(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
     """Counted events with the roles of their names."""
-    return usage.classify(counted_events(spark, data_dir, *required), settings(spark, data_dir))
+    events = read_table(spark, data_dir, schemas.PRODUCT_EVENTS.requiring(*required))
+    return usage.classify(events, settings(spark, data_dir))
 
 
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:

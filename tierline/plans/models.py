@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.functions.frames import derive_apart
 from tierline.model import evaluation, experiments, training
 from tierline.model.boosted import BoostedModel
 from tierline.model.features import PRIMARY_TARGET, is_trainable
@@ -24,8 +25,7 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median, mean and spread of each numeric feature over the training weeks."""
     featured = inputs.featured_reports(spark, data_dir)
-    rows = TimeSplit.of(featured).rows(featured, TRAIN)
-    return feature_scales(rows, rows.count())
+    return feature_scales(TimeSplit.of(featured).rows(featured, TRAIN))
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     featured = inputs.featured_reports(spark, data_dir)
     split = TimeSplit.of(featured)
     (preprocessing,) = Preprocessing.fit_all(featured, [split.training_set(featured)])
-    encoded = split.label(featured).withColumn("segment_vector", preprocessing.segment_vector())
+    encoded = derive_apart(split.label(featured), "segment_vector", preprocessing.segment_vector())
     return encoded.selectExpr(
         *COMPANY_WEEK,
         "split",

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.functions.numeric import is_finite
 from tierline.model.features import NUMERIC_FEATURES
+from tierline.model.training import decide
 from tierline.operators import portfolio, scoring
-from tierline.operators.weeks import COMPANY_WEEK, newest_week_rows
+from tierline.operators.weeks import COMPANY_WEEK, newest_week_rows, newest_weeks
 from tierline.plans import inputs
 
 
@@ -31,21 +32,26 @@ def blended_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All companies that reported in the newest week, ranked by their credit decision."""
-    newest = newest_week_rows(inputs.decisions(spark, data_dir))
+    reports = newest_week_rows(inputs.reports(spark, data_dir))
+    newest = decide(reports, inputs.stored_model(spark, data_dir))
     ranked = portfolio.ranked(portfolio.present(newest, portfolio.LATEST_COLUMNS))
     return ranked.selectExpr("score_rank", *portfolio.LATEST_COLUMNS)
 
 
+def _leaders_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    reports = inputs.reports(spark, data_dir)
+    decisions = decide(reports, inputs.stored_model(spark, data_dir))
+    return portfolio.leaders_history(decisions, newest_weeks(reports, portfolio.RECENT_WEEKS))
+
+
 def top_companies_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight weeks of scores and signals for the ten best companies of the newest week."""
-    history = portfolio.leaders_history(inputs.decisions(spark, data_dir))
-    return portfolio.present(history, portfolio.TREND_COLUMNS)
+    return portfolio.present(_leaders_history(spark, data_dir), portfolio.TREND_COLUMNS)
 
 
 def financial_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight weeks of revenue figures beside the credit decision, for the ten best companies."""
-    history = portfolio.leaders_history(inputs.decisions(spark, data_dir))
-    return portfolio.present(history, portfolio.FINANCE_COLUMNS)
+    return portfolio.present(_leaders_history(spark, data_dir), portfolio.FINANCE_COLUMNS)
 
 
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:

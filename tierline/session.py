@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 4
+MAX_CONCURRENT_ACTIONS = 8
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job compiles more than the default of 100 classes, and a stream repeats them each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

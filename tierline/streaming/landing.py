@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierline.functions.frames import derive, derive_once
+from tierline.functions.frames import derive
 from tierline.functions.numeric import nan_to_null
-from tierline.functions.times import monday_of, month_of, strict_timestamp
-from tierline.operators import exports
+from tierline.functions.times import is_valid_time, month_of
+from tierline.operators import exports, usage
 from tierline.plans import inputs
 from tierline.sources import schemas, storage
 from tierline.sources.incremental import SubtotalLog, UpsertTable, read_or_empty
 from tierline.sources.tables import replace_partitions, stream_table
 from tierline.streaming.runner import CATCH_UP, Pace, run_stream
 
+_UNUSABLE_REASON = f"""
+    CASE WHEN company_id IS NULL THEN 'missing_company'
+         WHEN event_time IS NULL THEN 'missing_time'
+         WHEN NOT {is_valid_time("event_time")} THEN 'bad_time' END
+"""
 _STORE_COLUMNS = """
     event_id bigint, company_id string, user_id string, event_name string,
     event_time timestamp_ntz, week_start date, duration_seconds double, received_at timestamp_ntz,
@@ -38,23 +43,12 @@ def stream_event_landing(
     store, schema = f"{output_dir}/events", StructType.fromDDL(_STORE_COLUMNS)
 
     def apply_batch(events: DataFrame, batch_id: int) -> None:
-        judged = derive(
-            derive_once(events, "parsed_time", strict_timestamp("event_time")),
-            reason=(
-                "CASE WHEN company_id IS NULL THEN 'missing_company'"
-                " WHEN event_time IS NULL THEN 'missing_time'"
-                " WHEN parsed_time IS NULL THEN 'bad_time' END"
-            ),
-            batch_id=f"{batch_id}L",
-        )
-        unusable = judged.where("reason IS NOT NULL").drop("parsed_time")
+        events = derive(events, batch_id=f"{batch_id}L")
+        unusable = derive(events, reason=_UNUSABLE_REASON).where("reason IS NOT NULL")
         replace_partitions(unusable, f"{output_dir}/quarantine", "batch_id")
 
         usable = derive(
-            judged.where("reason IS NULL"),
-            event_time="parsed_time",
-            week_start=monday_of("parsed_time"),
-            duration_seconds=nan_to_null("duration_seconds"),
+            usage.counted_events(events), duration_seconds=nan_to_null("duration_seconds")
         ).selectExpr(*schema.names)
         fresh = usable.distinct()
         if storage.exists(spark, store):

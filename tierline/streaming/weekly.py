@@ -54,7 +54,7 @@ def _line_subtotals(lines: DataFrame) -> DataFrame:
 
 
 def _event_tallies(events: DataFrame, settings: DataFrame) -> DataFrame:
-    return usage.user_tallies(usage.classify(usage.counted_events(events), settings))
+    return usage.user_tallies(usage.classify(events, settings))
 
 
 def stream_weekly_revenue(
@@ -109,7 +109,7 @@ def stream_revenue_with_usage(
         sales = _line_subtotals(rows.where("is_billing"))
         use = _event_tallies(rows.where("NOT is_billing"), settings)
         touched = log.add(batch_id, sales.unionByName(use, allowMissingColumns=True))
-        sold = touched.where("gross_revenue IS NOT NULL").selectExpr(*sales.columns)
+        sold = touched.where("gross_cents IS NOT NULL").selectExpr(*sales.columns)
         used = touched.where("total_events IS NOT NULL").selectExpr(*use.columns)
         both = revenue.weekly_totals(revenue.merge_subtotals(sold)).join(
             usage.weekly_totals(usage.merge_user_tallies(used)), list(COMPANY_WEEK), "full"
