@@ -49,6 +49,27 @@ def test_only_exactly_written_real_times_are_valid(spark, texts):
     assert evaluate(spark, parsed, texts, "string") == [python_time(text) for text in texts]
 
 
+def test_no_other_spelling_of_the_same_length_passes_for_a_time(spark):
+    spellings = product(
+        ("", " ", "\t", "+", "-", "0"),
+        ("2025-", "0000-", "025-", "12025-"),
+        ("1-2", "01-2", "1-02", "01-02"),
+        (" ", "T", "  "),
+        ("3:4", "03:4", "3:04", "03:04"),
+        (":5", ":05", ":", ""),
+        ("", " ", "\n", "Z", ".", ".1", ".12", "+1", "+01", ":12", "+1:00", " UT", "é"),
+    )
+    texts = [text for text in map("".join, spellings) if 19 in (len(text), len(text.encode()))]
+    valid = evaluate(spark, times.is_valid_time("x"), texts, "string")
+    assert valid == [python_time(text) is not None for text in texts]
+
+
+def test_a_precise_time_may_have_up_to_six_decimals(spark):
+    endings = {"": True, ".5": True, ".123456": True, ".": False, ".1234567": False, "Z": False}
+    texts = [f"2025-01-06 12:00:00{ending}" for ending in endings]
+    assert evaluate(spark, times.is_valid_precise_time("x"), texts, "string") == [*endings.values()]
+
+
 def test_a_week_runs_from_monday_to_the_last_second_of_sunday(spark):
     texts = ["2025-01-05 23:59:59", "2025-01-06 00:00:00", "2025-01-12 23:59:59"]
     mondays = [date(2024, 12, 30), date(2025, 1, 6), date(2025, 1, 6)]
@@ -66,7 +87,7 @@ def test_halves_round_toward_the_greater(spark):
 
 
 def test_number_cells_take_finite_decimals_only(spark):
-    readable = {"89.5": 89.5, "-3": -3, "+.5": 0.5, "5.": 5, "6.5E1": 65}
+    readable = {"89.5": 89.5, "-3": -3, "+.5": 0.5, "5.": 5, "6.5E1": 65, "\t7\x0b ": 7}
     unreadable = [None, "", "NaN", "Infinity", "1e999", "1,204.50", "12d", "0x1p3", "1\x00"]
     numbers = evaluate(spark, cells.number_or_null("x"), [*readable, *unreadable], "string")
     assert numbers == [*readable.values(), *[None] * len(unreadable)]

@@ -1,16 +1,15 @@
 """Typed values from the text cells of hand-edited files.
 
-A null cell means that the file lacked the column; a blank cell is empty text. Apart from
-``trimmed`` itself, these functions expect cells that are already trimmed.
+A null cell means that the file lacked the column; a blank cell is empty text. ASCII white space
+at either end of a cell never matters.
 """
 
 import string
 
 from tierline import policy
-from tierline.functions.numeric import finite
 
 # Stricter than a cast, which would also take "12d", "0x1p3" and "Infinity".
-_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+_DECIMAL = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 
 
 def trimmed(cell: str) -> str:
@@ -18,14 +17,16 @@ def trimmed(cell: str) -> str:
     return f"btrim({cell}, '{string.whitespace}')"
 
 
-def text(cell: str) -> str:
-    """The cell, empty if absent."""
-    return f"coalesce({cell}, '')"
+def text(cell: str, absent: str = "") -> str:
+    """The trimmed cell, or ``absent`` if the file lacked it."""
+    return f"coalesce({trimmed(cell)}, '{absent}')"
 
 
 def number_or_null(cell: str) -> str:
     """The finite decimal number in the cell, else null."""
-    return finite(f"double(if({cell} RLIKE r'{_DECIMAL}', {cell}, NULL))")
+    parsed = f"double(if({cell} RLIKE r'{_DECIMAL}', {cell}, NULL))"
+    # Infinity times 0 is NaN. Spark parses the cell once for this, but twice for a conditional.
+    return f"nanvl({parsed} + {parsed} * 0, NULL)"
 
 
 def number(cell: str) -> str:
@@ -35,21 +36,21 @@ def number(cell: str) -> str:
 
 def tier(cell: str) -> str:
     """The cell's number cut to a whole one; the worst tier unless that names a tier."""
-    value, worst = number(cell), policy.WORST_TIER.number
-    return f"if({value} >= 1 AND {value} < {worst}, try_cast({value} AS int), {worst})"
+    known = ", ".join(f"{each.number}L, {each.number}" for each in policy.TIERS)
+    named = f"try_element_at(map({known}), floor({number(cell)}))"
+    return f"coalesce({named}, {policy.WORST_TIER.number})"
 
 
 def action(cell: str) -> str:
     """The credit action as written, even if unknown; the worst tier's if absent."""
-    return f"coalesce({cell}, '{policy.WORST_TIER.action}')"
+    return text(cell, policy.WORST_TIER.action)
 
 
 def flag(cell: str) -> str:
     """True only for the word "true" in any case."""
-    return rf"coalesce({cell} RLIKE r'(?i)^true\z', false)"
+    return rf"coalesce({cell} RLIKE r'(?i)^\s*+true\s*+\z', false)"
 
 
 def comma_list(cell: str) -> str:
     """The trimmed, non-blank entries of a comma list, in order."""
-    entries = f"transform(split({text(cell)}, ','), entry -> {trimmed('entry')})"
-    return f"array_remove({entries}, '')"
+    return rf"regexp_extract_all(coalesce({cell}, ''), r'[^,\s](?:[^,]*[^,\s])?', 0)"

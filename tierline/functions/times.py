@@ -1,20 +1,34 @@
 """Times and weeks. All times are UTC without a zone, so the session's zone never matters."""
 
-_DATE_AND_TIME = r"^(?!0000)\d\d\d\d-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_FRACTION = r"(?:\.\d{1,6})?"
+_FRACTION = r"^(\.\d{1,6})?\z"
 
 
-def is_valid_time(text: str, *, fraction: bool = False) -> str:
+def is_valid_time(text: str) -> str:
     """Whether the text is a real time written exactly ``yyyy-MM-dd HH:mm:ss``; never null.
 
-    With ``fraction``, a dot and one to six digits may follow.
+    The cast alone would also take padding, signs, short fields, a "T", fractions and zones. Fixing
+    the length and four characters leaves no room for those, at a fraction of a pattern's cost.
     """
-    pattern = _DATE_AND_TIME + (_FRACTION if fraction else "") + r"\z"
-    return f"({text} RLIKE r'{pattern}' AND try_cast({text} AS date) IS NOT NULL)"
+    checks = (
+        f"octet_length({text}) = 19",
+        f"substring({text}, 5, 1) = '-'",
+        f"substring({text}, 11, 1) = ' '",
+        f"substring({text}, 17, 1) = ':'",
+        f"contains('0123456789', substring({text}, 19, 1))",
+        f"NOT startswith({text}, '0000')",
+        f"{to_time(text)} IS NOT NULL",
+    )
+    return "(" + " AND ".join(checks) + ")"
+
+
+def is_valid_precise_time(text: str) -> str:
+    """Whether the text is a valid time, which a dot and one to six digits may follow."""
+    seconds = f"substring({text}, 1, 19)"
+    return f"({is_valid_time(seconds)} AND substring({text}, 20) RLIKE r'{_FRACTION}')"
 
 
 def to_time(valid_text: str) -> str:
-    """The time in a text that passed ``is_valid_time``."""
+    """The time in a text that was found valid."""
     return f"try_cast({valid_text} AS timestamp_ntz)"
 
 

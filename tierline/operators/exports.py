@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tierline.functions.frames import aggregate, derive, derive_apart
 from tierline.functions.numeric import finite
-from tierline.functions.times import from_epoch_seconds, is_valid_time, to_time
+from tierline.functions.times import from_epoch_seconds, is_valid_precise_time, to_time
 from tierline.operators.configs import with_settings
 
 AMPLITUDE = "amplitude"
@@ -15,7 +15,8 @@ EVENT_COLUMNS = ("line_id", "company_id", "user_id", "event_name", "event_time")
 TALLY_KEYS = ("company_id", "vendor", "landed_date")
 IS_MAPPED = "event_time IS NOT NULL"
 
-_LAST_SECOND_OF_9999 = 253_402_300_799
+# The end of the year 9999, in seconds since 1970.
+_LAST_SECOND = 253_402_300_799
 
 
 def _text(path: str) -> str:
@@ -43,19 +44,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``event_time`` is null for a line that is not exactly one JSON object with a readable time, or
     that comes from an unknown vendor. No line raises an error.
     """
-    epoch = "try_variant_get(document, '$[0].properties.time')"
-    seconds = f"try_cast({epoch} AS bigint)"
-    is_epoch = (
-        f"schema_of_variant({epoch}) = 'BIGINT' AND {seconds} BETWEEN 0 AND {_LAST_SECOND_OF_9999}"
+    stated = derive(
+        _with_document(lines),
+        epoch=_by_vendor(mixpanel="try_variant_get(document, '$[0].properties.time')"),
+        written=_by_vendor(amplitude=_text("event_time")),
     )
-    written = _text("event_time")
+    seconds = "try_cast(epoch AS bigint)"
+    is_epoch = f"schema_of_variant(epoch) = 'BIGINT' AND {seconds} BETWEEN 0 AND {_LAST_SECOND}"
     time = _by_vendor(
         mixpanel=f"if({is_epoch}, {from_epoch_seconds(seconds)}, NULL)",
-        amplitude=f"if({is_valid_time(written, fraction=True)}, {to_time(written)}, NULL)",
+        amplitude=f"if({is_valid_precise_time('written')}, {to_time('written')}, NULL)",
     )
     is_whole = "try_variant_get(document, '$[1]', 'bigint') = seal"
     return derive(
-        derive_apart(_with_document(lines), "event_time", f"if({is_whole}, {time}, NULL)"),
+        derive_apart(stated, "event_time", f"if({is_whole}, {time}, NULL)"),
         user_id=_by_vendor(
             mixpanel=_text("properties.distinct_id"),
             amplitude=f"coalesce({_text('user_id')}, {_text('amplitude_id')})",

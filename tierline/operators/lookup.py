@@ -43,18 +43,21 @@ def join_lookup(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    sizes = (sized_like or facts).groupBy(keys).count().where(f"count > {rows_per_shard}")
+    def keyed(rows: DataFrame) -> DataFrame:
+        # A hash also stands for a null key, which is often the hottest of all.
+        return derive(rows, _key=f"xxhash64({', '.join(keys)})")
+
+    sizes = keyed(sized_like or facts).groupBy("_key").count().where(f"count > {rows_per_shard}")
     hottest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     shards = F.broadcast(
-        checkpoint(hottest.selectExpr(*keys, f"ceil(count / {rows_per_shard}) AS _shards"))
-    )
-    split = derive(
-        facts.join(shards, keys, "left"),
-        _shard=f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_shards, 1))",
-    )
-    repeated = derive(
-        lookup.join(shards, keys, "left"), _shard="explode(sequence(0L, coalesce(_shards, 1) - 1))"
+        checkpoint(hottest.selectExpr("_key", f"ceil(count / {rows_per_shard}) AS _shards"))
     )
+
+    def sharded(rows: DataFrame, shard: str) -> DataFrame:
+        counted = derive(keyed(rows).join(shards, "_key", "left"), _shards="coalesce(_shards, 1)")
+        return derive(counted, _shard=shard).drop("_key", "_shards")
+
+    split = sharded(facts, f"pmod(xxhash64({', '.join(spread_by)}), _shards)")
+    repeated = sharded(lookup, "explode(sequence(0L, _shards - 1))")
     # Hashing the evenly spread lookup spares the facts a sort.
-    hashed = repeated.drop("_shards").hint("shuffle_hash")
-    return split.drop("_shards").join(hashed, [*keys, "_shard"], how).drop("_shard")
+    return split.join(repeated.hint("shuffle_hash"), [*keys, "_shard"], how).drop("_shard")

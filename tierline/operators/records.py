@@ -3,7 +3,7 @@
 No line is dropped or merged: a cell that cannot be read takes a harmless default instead.
 """
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +40,14 @@ _FINANCE_NUMBERS = (
     "top_customer_concentration",
 )
 
-# How each cell is read, in whichever file it appears. Names stay as they are, absent or not.
+# How each cell is read, in whichever file it appears. Names stay null if absent.
 _READERS = {
     **dict.fromkeys((*SCORECARD_COLUMNS, *SIGNAL_COLUMNS, *_FINANCE_NUMBERS), cells.number),
     **dict.fromkeys(
         ("company_identity_note", "scoring_date", "week_start", "submission_date"), cells.text
     ),
-    "company_id": lambda cell: f"coalesce({cell}, '{UNKNOWN_ID}')",
+    **dict.fromkeys(("company_name", "company_category"), cells.trimmed),
+    "company_id": partial(cells.text, absent=UNKNOWN_ID),
     "sentiment_score": cells.number_or_null,
     "final_tier": cells.tier,
     "final_credit_action": cells.action,
@@ -55,20 +56,17 @@ _READERS = {
 }
 
 
-def _trim(lines: DataFrame) -> DataFrame:
-    text_columns = [name for name, kind in lines.dtypes if kind == "string"]
-    return derive(lines, **{name: cells.trimmed(name) for name in text_columns})
-
-
-def typed(lines: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
-    """Trim and type the cells of a feed. ``extra`` columns see the cells trimmed but untyped."""
+def typed(lines: DataFrame, /, **extra: str) -> DataFrame:
+    """Type the cells of a feed. ``extra`` columns are computed from the cells as written."""
     values = {name: _READERS[name](name) for name in lines.columns if name in _READERS}
-    return derive(_trim(lines), **(values | dict(extra or {})))
+    return derive(lines, **(values | extra))
 
 
 def name_lookup(name_lines: DataFrame) -> DataFrame:
     """One display name and category per company, from its last line that has a name."""
-    named = _trim(name_lines).where("company_id != '' AND company_name != ''")
+    columns = ("company_id", "company_name", "company_category")
+    trimmed = derive(name_lines, **{name: cells.trimmed(name) for name in columns})
+    named = trimmed.where("company_id != '' AND company_name != ''")
     return aggregate(
         named.groupBy("company_id"),
         company_name="max_by(company_name, row_no)",
@@ -101,7 +99,7 @@ def trend_lines(score_lines: DataFrame) -> DataFrame:
     """The typed lines of score history, not yet named, with what a trend chart plots."""
     dated = typed(
         score_lines.where(f"feed = '{TREND_FEED}'"),
-        {"week_start": "coalesce(week_start, scoring_date, '')"},
+        week_start=cells.text("coalesce(week_start, scoring_date)"),
     )
     return derive(
         dated, week_label="substring(week_start, 6)", risk_percent=round_half_up(f"{RISK} * 100")
@@ -145,7 +143,7 @@ def applications(lines: DataFrame, score_lines: DataFrame, names: DataFrame) ->
     best = aggregate(
         latest_lines(score_lines).groupBy("company_id"), score=f"min_by({terms}, {SCORE_STANDING})"
     )
-    named = with_names(typed(lines, {"states_company": "company_id != ''"}), names)
+    named = with_names(typed(lines, states_company=f"{cells.text('company_id')} != ''"), names)
     matched = join_lookup(named, best, ["company_id"], spread_by=["row_no"])
     return derive(matched, score="if(states_company, score, NULL)").selectExpr(
         *_IDENTITY,

@@ -20,23 +20,46 @@ REQUIRED_HEADINGS = {
 }
 
 # One heading with the comma before it: quoted, with inner quotes doubled, or plain.
-_HEADING = ',("(?:[^"]|"")*+"|[^,]*)'
+_HEADING = r',("(?:[^"]|"")*+"|[^,\r]*)'
 
 
 def _read_headings(spark: SparkSession, path: str) -> DataFrame:
-    """The headings of each file, found by the executors from the start of the file alone."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    opening = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").selectExpr(
-        "_metadata.file_path AS file", "value", "monotonically_increasing_id() AS line"
+    """The headings of each file, found by the executors from the file's first block alone."""
+    lines = spark.read.text(path, recursiveFileLookup=True, lineSep="\n")
+    # A line without any required heading reads as blank, so a file has only a few distinct lines.
+    has_heading = " OR ".join(f"contains(value, '{heading}')" for heading in REQUIRED_HEADINGS)
+    opening = lines.where(r"_metadata.file_block_start = 0 AND trim(value) NOT IN ('', '\r')")
+    numbered = opening.selectExpr(
+        "_metadata.file_path AS file",
+        f"if({has_heading}, value, '') AS text",
+        "monotonically_increasing_id() AS line",
     )
-    headers = aggregate(opening.groupBy("file"), header="min_by(value, line)")
+    texts = aggregate(numbered.groupBy("file", "text"), line="min(line)")
+    headers = aggregate(texts.groupBy("file"), header="min_by(text, line)")
     unquoted = """if(h LIKE '"%"', replace(substring(h, 2, length(h) - 2), '""', '"'), h)"""
     written = f"regexp_extract_all(',' || header, '{_HEADING}')"
-    return headers.selectExpr("file", f"transform({written}, h -> {unquoted}) AS headings")
+    return headers.selectExpr(
+        "file",
+        f"transform({written}, h -> {unquoted}) AS headings",
+        r"endswith(header, '\r') AS has_returns",
+    )
+
+
+def _read_cells(spark: SparkSession, path: str, layouts: DataFrame, places: range) -> DataFrame:
+    """Every row as ``cell_1``, ``cell_2`` and so on, beside the layout of its file.
+
+    Left to detect Windows line ends, the parser would also rewrite those inside quoted cells. So
+    rows end at the line feed, and the return before it is taken off the last cell here.
+    """
+    reader = csv_reader(spark).schema(", ".join(f"cell_{at} string" for at in places))
+    rows = reader.load(path, recursiveFileLookup=True, lineSep="\n")
+    laid_out = join_lookup(derive(rows, file="_metadata.file_path"), layouts, ["file"], rows.columns)
 
+    def without_return(cell: str, place: int) -> str:
+        ends_row = rf"has_returns AND size(headings) = {place} AND endswith({cell}, '\r')"
+        return f"if({ends_row}, nullif(left({cell}, length({cell}) - 1), ''), {cell})"
 
-def _cell_under(heading: str) -> str:
-    return f"get(cells, int(array_position(headings, {heading})) - 1)"
+    return derive(laid_out, **{f"cell_{at}": without_return(f"cell_{at}", at) for at in places})
 
 
 def read_event_files(spark: SparkSession, path: str, settings: DataFrame) -> DataFrame:
@@ -46,29 +69,30 @@ def read_event_files(spark: SparkSession, path: str, settings: DataFrame) -> Dat
     if the file has none. However many layouts there are, all files are read in one scan, as cells
     by position, which each file's own headings then give their meaning.
     """
-    layouts = write_parquet(_read_headings(spark, path), storage.new_folder(spark, "headings"))
-    is_complete = " AND ".join(f"array_contains(headings, '{name}')" for name in REQUIRED_HEADINGS)
+    found = {f"{name}_at": f"array_position(headings, '{name}')" for name in REQUIRED_HEADINGS}
+    layouts = write_parquet(
+        derive(_read_headings(spark, path), **found), storage.new_folder(spark, "headings")
+    )
     overview = aggregate(
         layouts,
         width="coalesce(max(size(headings)), 1)",
-        faulty=f"min(struct(file, headings)) FILTER (WHERE NOT ({is_complete}))",
+        faulty=f"min(struct(file, headings)) FILTER (WHERE 0 IN ({', '.join(found)}))",
     ).first()
     if overview.faulty:
         require_columns(overview.faulty.headings, REQUIRED_HEADINGS, overview.faulty.file)
+    places = range(1, overview.width + 1)
+
+    def cell_at(place: str) -> str:
+        return f"CASE {place} {' '.join(f'WHEN {at} THEN cell_{at}' for at in places)} END"
 
-    positions = [f"cell_{index}" for index in range(overview.width)]
-    reader = csv_reader(spark).schema(", ".join(f"{cell} string" for cell in positions))
-    lines = reader.load(path, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file", f"array({', '.join(positions)}) AS cells"
-    )
     events = derive(
-        join_lookup(lines, layouts, ["file"], spread_by=["cells"]),
-        **{column: _cell_under(f"'{heading}'") for heading, column in REQUIRED_HEADINGS.items()},
+        _read_cells(spark, path, layouts, places),
+        **{column: cell_at(f"{heading}_at") for heading, column in REQUIRED_HEADINGS.items()},
     )
-    timed = derive(
-        with_settings(events, settings, ["duration_property"], spread_by=["cells"]),
-        duration=cells.trimmed(_cell_under("duration_property")),
+    located = derive(
+        with_settings(events, settings, ["duration_property"], spread_by=["event_time"]),
+        duration_at="array_position(headings, duration_property)",
     )
-    return timed.selectExpr(
+    return derive(located, duration=cell_at("duration_at")).selectExpr(
         *REQUIRED_HEADINGS.values(), f"{cells.number_or_null('duration')} AS duration_seconds"
     )
