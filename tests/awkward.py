@@ -119,11 +119,19 @@ def _connector_configs() -> list[dict]:
     configs = [
         {"company_id": "hot", "mixpanel": {"session_start_event": "old"}, "output_contract": ["x"]},
         {"company_id": "hot", "mixpanel": usual, "analytics_sources": ["m", None, "a", "m"]},
-        {"company_id": None, "mixpanel": usual, "amplitude": {"champion_user_rule": "min. 02 of 9"}},
+        {
+            "company_id": None,
+            "mixpanel": usual,
+            "amplitude": {"champion_user_rule": "min. 02 of 9"},
+        },
         {
             "company_id": "b",
             "mixpanel": usual | {"session_start_event": "", "session_end_event": "never_sent"},
-            "amplitude": {"session_event": "Open", "champion_user_rule": "0", "active_user_event": ""},
+            "amplitude": {
+                "session_event": "Open",
+                "champion_user_rule": "0",
+                "active_user_event": "",
+            },
             "output_contract": [],
         },
         {
@@ -146,7 +154,8 @@ def _vendor_exports(dice: _Dice) -> Iterator[dict]:
         company = dice.choice(COMPANIES)
         moment = dice.moment(company)
         seconds = int((moment - datetime(1970, 1, 1)).total_seconds())
-        name, user = dice.mostly(dice.choice(NAMES), (None, "é😀")), dice.choice(("7", "u", "", None))
+        name = dice.mostly(dice.choice(NAMES), (None, "é😀"))
+        user = dice.choice(("7", "u", "", None))
         durations = {
             key: dice.mostly(dice.choice((60, 90.5)), (None, "60", True, [1], 1e22, 0), 0.3)
             for key in ("timing.total", "Time 'Spent'", "duration_seconds")

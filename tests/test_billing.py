@@ -78,7 +78,8 @@ def test_labels_at_their_thresholds(spark):
         "cancelled 12%": ([(1, 100, 1)], [(1, 100, 1), (1, 12, -1)], 1),
         "cancelled less": ([(1, 100, 1)], [(1, 100, 1), (1, "11.99", -1)], 0),
     }
-    table = labelled(spark, [row for name, case in cases.items() for row in company(name, *case[:2])])
+    lines = [row for name, case in cases.items() for row in company(name, *case[:2])]
+    table = labelled(spark, lines)
     outcomes = {name: table[name, week(0)].bad_outcome_4w for name in cases}
     assert outcomes == {name: case[2] for name, case in cases.items()}
     assert not any(row.bad_outcome_8w or row.is_trainable_8w for row in table.values())
@@ -111,7 +112,7 @@ def spending():
 
 
 def ledger(spark, spending):
-    lines = [line(0, 1, amount or -1, customer_id=customer) for customer, amount in spending.items()]
+    lines = [line(0, 1, amount or -1, customer_id=buyer) for buyer, amount in spending.items()]
     return cleaned(spark, lines)
 
 

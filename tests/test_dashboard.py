@@ -45,19 +45,17 @@ def feeds(spark, tmp_path_factory):
         WEAK | {"feed": "trend", "company_id": "a", "scoring_date": "2026-02-16"},
     ]
     write_table(folder, SCORE_FEED, [line | {"row_no": n} for n, line in enumerate(lines)])
-    names = [(" a", "Old"), ("a", "100% Labs"), ("a", " ")]
-    write_table(
-        folder,
-        COMPANY_NAMES,
-        [{"row_no": n, "company_id": key, "company_name": name} for n, (key, name) in enumerate(names)],
-    )
+    names = [(0, " a", "Old"), (1, "a", "100% Labs"), (2, "a", " ")]
+    columns = ("row_no", "company_id", "company_name")
+    write_table(folder, COMPANY_NAMES, [dict(zip(columns, row)) for row in names])
     return str(folder)
 
 
 def test_score_lines_become_named_ranked_records(spark, feeds):
     strong, weak = dashboard.score_records(spark, feeds).orderBy("score_rank").collect()
     assert (strong.company_name, strong.company_category) == ("100% Labs", "Demo company")
-    assert (strong.capital_ready_score, strong.final_tier, strong.sentiment_score) == (89.5, 1, None)
+    assert (strong.capital_ready_score, strong.final_tier) == (89.5, 1)
+    assert strong.sentiment_score is None
     assert strong.data_sources == ["billing", "events"]
     assert (weak.company_name, weak.score_rank) == ("b", 2)
 

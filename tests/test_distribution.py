@@ -1,5 +1,6 @@
 """The steps that split large groups over many tasks give the same results as doing it in one."""
 
+import math
 import statistics
 from collections import Counter
 from random import Random
@@ -14,8 +15,8 @@ from tierline.functions.frames import derive, small_frame
 from tierline.model.preprocessing import feature_scales
 from tierline.model.split import TRAIN, TimeSplit
 from tierline.operators.lookup import fits_broadcast, join_lookup
-from tierline.operators.medians import Bracket, exact_medians
 from tierline.operators.ranking import with_position, with_running_totals
+from tierline.operators.summaries import SUBSETS_PER_SCAN, summarise
 from tierline.plans import (
     behavior,
     behavior_sql,
@@ -78,13 +79,24 @@ NUMBERS = st.one_of(st.floats(-1e300, 1e300), st.floats(0, 1), st.sampled_from([
 def test_narrowed_medians_are_exact(spark, drawn):
     series = [*drawn, [], [3.0] * 50, [1.0, 9.0] * 20, [1e-9 * n for n in range(3001)] + [1e12]]
     rows = [(number, value) for number, values in enumerate(series) for value in (*values, None)]
-    brackets = [Bracket.whole(min(s, default=None), max(s, default=None), len(s)) for s in series]
-    values = small_frame(spark, rows, "series int, value double")
-    found = [median for _, median in sorted(exact_medians(values, brackets, 3).collect())]
+    table = small_frame(spark, rows, "series int, x double")
+    subsets = [f"series = {number}" for number in range(len(series))]
+    found = [summary["x"].median for summary in summarise(table, ["x"], subsets, 3)]
     expected = [statistics.median(values) if values else 0.0 for values in series]
     assert found == pytest.approx(expected, rel=1e-15, abs=1e-320)
 
 
+def test_overlapping_subsets_are_summarised_each_on_its_own(spark):
+    dice = Random(2)
+    values = [dice.choice([dice.gauss(-5, 9), 1e9 + dice.random(), math.inf]) for _ in range(300)]
+    table = small_frame(spark, enumerate(values), "id int, x double")
+    ends = range(20, 24 + SUBSETS_PER_SCAN)
+    for end, summary in zip(ends, summarise(table, ["x"], [f"id < {end}" for end in ends])):
+        own = [value for value in values[:end] if math.isfinite(value)]
+        moments = statistics.mean(own), statistics.pvariance(own), statistics.median(own)
+        assert summary["x"] == pytest.approx((len(own), end - len(own), *moments), rel=1e-12)
+
+
 def test_feature_statistics_do_not_depend_on_what_one_task_may_hold(spark, sample_dir):
     featured = inputs.featured_reports(spark, sample_dir)
     scales = feature_scales(TimeSplit.of(featured).rows(featured, TRAIN), values_per_task=5)
@@ -94,7 +106,7 @@ def test_feature_statistics_do_not_depend_on_what_one_task_may_hold(spark, sampl
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
-        pytest.param(behavior.weekly_champion_users, behavior_sql.WEEKLY_CHAMPION_USERS, id="users"),
+        pytest.param(behavior.weekly_champion_users, behavior_sql.WEEKLY_CHAMPION_USERS, id="use"),
         pytest.param(behavior.ingest_mixpanel_export, behavior_sql.MIXPANEL_EVENTS, id="exports"),
         pytest.param(dashboard.trend_records, dashboard_sql.TREND_RECORDS, id="trends"),
         pytest.param(dashboard.search_scores, dashboard_sql.SAVED_SEARCH_RESULTS, id="search"),

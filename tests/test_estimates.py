@@ -23,7 +23,8 @@ def data_dir(request):
 def paired(result, sql, data_dir):
     """Estimated and exact rows side by side; both begin with their key."""
     with database(data_dir) as connection:
-        return list(zip(sorted(result.collect()), sorted(connection.sql(sql).fetchall()), strict=True))
+        exact = connection.sql(sql).fetchall()
+    return list(zip(sorted(result.collect()), sorted(exact), strict=True))
 
 
 def about(counts):
@@ -65,7 +66,8 @@ def test_without_lines_there_is_no_portfolio_row(spark, empty_dir):
 def test_feature_quantiles_are_occurring_values_of_nearly_the_right_rank(spark, data_dir):
     sql = f"""SELECT feature, coalesce(list(value) FILTER (value IS NOT NULL), [])
               FROM ({models_sql.TRAINING_FEATURE_VALUES}) GROUP BY feature"""
-    for row, (name, values) in paired(estimates.approx_feature_medians(spark, data_dir), sql, data_dir):
+    result = estimates.approx_feature_medians(spark, data_dir)
+    for row, (name, values) in paired(result, sql, data_dir):
         assert row[:2] == (name, len(values))
         for share, estimate in zip((0.05, 0.5, 0.95), row[2:], strict=True):
             assert estimate in values if values else estimate is None
@@ -89,9 +91,8 @@ def test_the_auc_estimate_holds_for_clustered_tied_and_lopsided_risks(spark):
         "lopsided": (np.arange(len(bad)) < 3, signal / 20 + 0.5),
     }
     rows = [(name, bool(y), float(p)) for name, case in cases.items() for y, p in zip(*case)]
-    assessed = small_frame(
-        spark, [*rows, ("uniform", True, 0.5)], f"name string, bad_outcome_8w boolean, {RISK} double"
-    )
+    rows.append(("uniform", True, 0.5))
+    assessed = small_frame(spark, rows, f"name string, bad_outcome_8w boolean, {RISK} double")
     found = {row.name: row.roc_auc for row in evaluation.estimated_auc(assessed, "name").collect()}
     expected = {name: roc_auc(*case) for name, case in cases.items()} | {"uniform": None}
     assert found == pytest.approx(expected, abs=AUC_ERROR)

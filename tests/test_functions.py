@@ -151,7 +151,8 @@ def test_every_combination_of_grades_gives_the_exact_rule_score(spark):
         total = sum(Fraction(share * points[grade], 100) for (share, _), grade in graded)
         rows.append([float(total), *(levels[grade] for (_, levels), grade in graded)])
     weekly = small_frame(spark, rows, ", ".join(f"{name} double" for name in ("exact", *shares)))
-    assert scoring.with_rule_scores(weekly).where("capital_ready_rule_score = exact").count() == 4096
+    scored = scoring.with_rule_scores(weekly)
+    assert scored.where("capital_ready_rule_score = exact").count() == 4096
 
 
 def test_the_final_tier_follows_the_score_as_shown(spark):

@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import stopping_after
 from tests.tables import frame, line, week
+from tierline import storage
 from tierline.functions.frames import small_frame
 from tierline.jobs import refresh
 from tierline.jobs.results_sql import REFRESHED_FINANCIALS
-from tierline.sources import incremental
 from tierline.sources.incremental import UpsertTable
 from tierline.sources.schemas import INVOICE_LINES
 
@@ -41,7 +41,7 @@ def test_a_partition_lost_in_mid_swap_is_restored_by_the_next_writer(spark, tabl
             file.unlink()
         raise RuntimeError("stopped on purpose")
 
-    with patch.object(incremental, "replace_partitions", lose_partition):
+    with patch.object(storage, "replace_partitions", lose_partition):
         with pytest.raises(RuntimeError, match="on purpose"):
             table.upsert(small_frame(spark, [(2, "new")], COLUMNS))
     table.upsert(small_frame(spark, [(12, "new")], COLUMNS))
@@ -53,16 +53,17 @@ def test_a_late_line_restates_later_trends_and_earlier_labels_once(spark, tmp_pa
     steady = frame(spark, INVOICE_LINES, [line(number, 100) for number in range(10)])
     late = frame(spark, INVOICE_LINES, [line(4, 100, invoice_no="C4"), line(9, 5, company_id="b")])
     assert refresh.apply_delivery(steady, 1, store)
-    with stopping_after(incremental, "replace_partitions"):
+    with stopping_after(storage, "replace_partitions"):
         refresh.apply_delivery(late, 2, store)
-    with stopping_after(incremental.storage, "write_json"):
+    with stopping_after(storage, "write_json"):
         refresh.apply_delivery(late, 2, store)
     assert refresh.apply_delivery(late, 2, store)
 
     stored = refresh.weekly_table(store).read(spark).collect()
     rows = {(row.company_id, row.week_start): row for row in stored}
     own_week = rows["a", week(4)]
-    assert (own_week.gross_revenue, own_week.active_customers, own_week.last_delivery) == (200, 1, 2)
+    assert (own_week.gross_revenue, own_week.active_customers) == (200, 1)
+    assert own_week.last_delivery == 2
     assert (rows["a", week(7)].rolling_4w_revenue, rows["a", week(7)].last_delivery) == (125, 1)
     assert rows["a", week(0)].bad_outcome_4w == 1
     assert (rows["b", week(0)].gross_revenue, rows["b", week(0)].last_delivery) == (0, None)

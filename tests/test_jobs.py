@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.compare import assert_matches_sql, database
-from tests.tables import line, read_rows, week, write_table
+from tests.tables import event, line, read_rows, week, write_table
 from tierline import cli
 from tierline.jobs import results_sql
 from tierline.plans import behavior_sql, billing_sql, dashboard_sql, scores, scores_sql
@@ -55,9 +55,10 @@ def test_the_dataset_job_replaces_its_own_outputs_and_nothing_else(spark, run, o
     assert (out / "notes.txt").read_text() == "kept"
 
     written = spark.read.parquet(f"{out}/weekly_dataset.parquet")
-    assert {"mrr_change_next_12w", "financial_feature_source", "score_version"} < set(written.columns)
+    beyond_result = {"mrr_change_next_12w", "financial_feature_source", "score_version"}
+    assert beyond_result < set(written.columns)
     metadata = json.loads((out / "metadata.json").read_text())
-    ((rows, companies, first, last, trainable, rate),) = fetch(billing_sql.DATASET_METADATA, tiny_dir)
+    rows, companies, first, last, trainable, rate = fetch(billing_sql.DATASET_METADATA, tiny_dir)[0]
     assert written.count() == metadata["row_count"] == rows
     assert (metadata["week_min"], metadata["week_max"]) == (str(first), str(last))
     assert (metadata["companies"], metadata["trainable_rows_8w"]) == (companies, trainable)
@@ -78,7 +79,8 @@ def test_a_missing_column_stops_a_job_before_it_writes(spark, run, out, tmp_path
 def test_the_proxy_dataset_from_a_csv_ledger(run, out, tmp_path):
     ledger = tmp_path / "ledger.csv"
     sales = [f"{n},2,{week(n % 3)} 09:30:00,{n}.25,{n}.0,FR" for n in range(1, 10)]
-    ledger.write_text("\n".join(["InvoiceNo,Quantity,InvoiceDate,UnitPrice,CustomerID,Country", *sales]))
+    header = "InvoiceNo,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+    ledger.write_text("\n".join([header, *sales]))
     run("build-proxy-dataset", ledger, "--companies", 1, status=1)
     run("build-proxy-dataset", ledger, "--companies", 4, "--method", "dealt")
     table = read_csv(out / "proxy_dataset.csv")
@@ -107,6 +109,19 @@ def test_the_event_connector_from_a_config_document_and_a_csv_file(run, out, tmp
     assert refused[["company_id", "missing_field"]].to_numpy().tolist() == [["b", "seat_count"]]
 
 
+def test_one_config_may_serve_every_company(run, out, tmp_path):
+    mapping = {"session_start_event": "open", "duration_property": "length"}
+    (tmp_path / "config.json").write_text(json.dumps({"company_id": "demo", "mixpanel": mapping}))
+    rows = [f"{company},u,open,{week(n)} 10:00:00,{n + 4}" for company in "ab" for n in range(5)]
+    header = "company_id,user_id,event_name,timestamp,length"
+    (tmp_path / "events.csv").write_text("\n".join([header, *rows]))
+    options = ["--config", tmp_path / "config.json", "--shared-config"]
+    run("connect-events", tmp_path / "events.csv", *options)
+    signals = read_csv(out / "behavioral_signals.csv").sort_values(["company_id", "week_start"])
+    assert list(signals.session_count) == ["1"] * 10
+    assert list(signals.session_duration_change_pct) == ["0.0", "0.0", "0.0", "0.0", "1.0"] * 2
+
+
 def test_the_export_connector_reports_skipped_lines_and_refusals(run, out, awkward_dir):
     configs = f"{awkward_dir}/connector_configs.parquet"
     run("connect-exports", f"{awkward_dir}/vendor_exports.parquet", "--config", configs)
@@ -132,7 +147,9 @@ def test_weekly_scoring_keeps_one_decision_per_company_and_week(spark, run, out,
     assert history() == [(week(0), "a", 8), (week(1), "a", 16), (week(1), "b", 2)]
 
 
-def test_published_files_hold_the_marts_and_feed_the_dashboard(spark, run, out, sample_dir, tmp_path):
+def test_published_files_hold_the_marts_and_feed_the_dashboard(
+    spark, run, out, sample_dir, tmp_path
+):
     run("publish", sample_dir)
     for name, query, sql in (
         ("score_trend.csv", scores.top_companies_trend, scores_sql.TOP_COMPANIES_TREND),
@@ -142,7 +159,8 @@ def test_published_files_hold_the_marts_and_feed_the_dashboard(spark, run, out,
         assert_matches_sql(written, sql, sample_dir)
     latest, trend = read_csv(out / "latest_scores.csv"), read_csv(out / "score_trend.csv")
     signals = read_csv(out / "behavioral_signals.csv")
-    assert sorted(signals.company_id + signals.week_start) == sorted(trend.company_id + trend.week_start)
+    company_weeks = sorted(trend.company_id + trend.week_start)
+    assert sorted(signals.company_id + signals.week_start) == company_weeks
 
     company = latest.company_id.iloc[0]
     (out / "company_names.csv").write_text(f"company_id,company_name\n{company},Some Labs\n")
@@ -160,7 +178,7 @@ def test_published_files_hold_the_marts_and_feed_the_dashboard(spark, run, out,
     assert not {"ein", "email"} & set(application.asDict())
 
 
-def test_the_dashboard_marts_hold_the_records_of_the_last_run(spark, run, out, tiny_dir, awkward_dir):
+def test_the_dashboard_marts_hold_the_last_runs_records(spark, run, out, tiny_dir, awkward_dir):
     run("load-dashboard", tiny_dir)
     run("load-dashboard", awkward_dir)
     for name, sql in {
@@ -180,3 +198,22 @@ def test_named_queries_and_streams_run_by_name(spark, run, out, tiny_dir):
     assert json.loads((out / "metadata.json").read_text())["row_count"] == result.first().row_count
     run("stream stream_current_scores", tiny_dir, "--files-per-batch", 5)
     assert not spark.read.parquet(f"{out}/current_scores/current").isEmpty()
+
+
+def test_lookups_print_their_rows(spark, tmp_path, capsys):
+    def shown(*arguments):
+        assert cli.main([*arguments, "--input", str(tmp_path)], spark) == 0
+        return capsys.readouterr().out
+
+    companies = [{"company_id": "low lab", "arr": "1"}, {"company_id": "top lab", "arr": "2"}]
+    lines = [{"row_no": number, "feed": "latest"} | row for number, row in enumerate(companies)]
+    write_table(tmp_path, schemas.SCORE_FEED, lines)
+    write_table(tmp_path, schemas.COMPANY_NAMES, [])
+    write_table(tmp_path, schemas.PRODUCT_EVENTS, [event(0, "early"), event(1, "later")])
+
+    matches = shown("search", "--text", "LAB", "--sort-by", "arr", "--descending")
+    assert matches.index("top lab") < matches.index("low lab")
+    scorecard = shown("scorecard", "--company", "low lab")
+    assert "low lab" in scorecard and "top lab" not in scorecard
+    events = shown("events", "--company", "a", "--start", str(week(1)), "--end", str(week(2)))
+    assert "later" in events and "early" not in events

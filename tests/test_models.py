@@ -37,7 +37,9 @@ def bare_reports(weeks, is_bad=lambda number: number % 2 == 0):
     ]
 
 
-@pytest.mark.parametrize(("weeks", "sizes"), [(10, [8, 1, 1]), (46, [33, 7, 6]), (90, [63, 14, 13])])
+@pytest.mark.parametrize(
+    ("weeks", "sizes"), [(10, [8, 1, 1]), (46, [33, 7, 6]), (90, [63, 14, 13])]
+)
 def test_the_week_at_a_cut_belongs_to_the_earlier_split(spark, weeks, sizes):
     split = TimeSplit.of(frame(spark, WEEKLY_REPORTS, bare_reports(weeks)))
     assert [len(part) for part in split.parts.values()] == sizes
@@ -148,7 +150,7 @@ def boosted_run(spark, sample_dir, tmp_path_factory):
     return folder, training_jobs.train_and_score(spark, sample_dir, str(folder)).toPandas()
 
 
-def test_boosted_trees_meet_the_quality_bar_that_their_metrics_report(spark, sample_dir, boosted_run):
+def test_boosted_trees_have_the_quality_that_their_metrics_report(spark, sample_dir, boosted_run):
     folder, _ = boosted_run
     table = brute_force.reports(sample_dir).join(predictions(spark, folder / "model", sample_dir))
     assert table[RISK].between(0, 1).all()

@@ -65,8 +65,10 @@ STATED_IN_SQL = {
     scores.stored_model_risk: scores_sql.STORED_MODEL_RISK,
     scores.blended_scores: scores_sql.BLENDED_SCORES,
     scores.latest_scores: scores_sql.LATEST_SCORES,
+    scores.risk_reasons: scores_sql.RISK_REASONS,
     scores.top_companies_trend: scores_sql.TOP_COMPANIES_TREND,
     scores.financial_metrics_mart: scores_sql.FINANCIAL_METRICS_MART,
+    scores.behavioral_signals_mart: scores_sql.BEHAVIORAL_SIGNALS_MART,
     scores.tier_migration: scores_sql.TIER_MIGRATION,
     scores.tier_outcome_backtest: scores_sql.TIER_OUTCOME_BACKTEST,
     scores.portfolio_history: scores_sql.PORTFOLIO_HISTORY,

@@ -12,10 +12,11 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import frame, line
+from tierline import storage
 from tierline.functions.frames import small_frame
 from tierline.operators import configs, exports
 from tierline.plans import behavior, billing, inputs
-from tierline.sources import schemas, storage
+from tierline.sources import schemas
 from tierline.sources.connectors import read_configs, read_exports
 from tierline.sources.csv_files import read_written_csv, write_csv
 from tierline.sources.feeds import read_feed_csv
@@ -52,14 +53,15 @@ def settings(spark):
 
 def test_all_missing_columns_are_named(spark, tmp_path):
     lines = frame(spark, schemas.INVOICE_LINES, [line(0, 1)])
-    lines.drop("quantity", "unit_price", "country").write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    incomplete = lines.drop("quantity", "unit_price", "country")
+    incomplete.write.parquet(f"{tmp_path}/invoice_lines.parquet")
     with pytest.raises(MissingColumnsError, match="quantity, unit_price$"):
         billing.clean_invoice_lines(spark, str(tmp_path))
 
 
 def test_a_ledger_saved_from_a_spreadsheet(spark, tmp_path):
     rows = [
-        ["Country", "CustomerID", "Stock.Code", "InvoiceNo", "Quantity", "InvoiceDate", "Unit Price"],
+        ["Country", "CustomerID", "Item.No", "InvoiceNo", "Quantity", "InvoiceDate", "Unit Price"],
         ["FR", "17850.0", "x", "C12", "-2", NOON, "2.55"],
         ["FR", "", "x", "13", "many", NOON, "free"],
     ]
@@ -129,6 +131,12 @@ def test_an_event_file_without_a_required_column_is_named(spark, settings, tmp_p
         behavior.ingest_event_files(spark, str(tmp_path), settings)
 
 
+def test_an_event_file_without_a_header_is_named(spark, settings, tmp_path):
+    write_rows(tmp_path / "bare.csv", [["a", "1", "open", NOON]])
+    with pytest.raises(MissingColumnsError, match="bare.csv lacks required columns: company_id"):
+        behavior.ingest_event_files(spark, str(tmp_path), settings)
+
+
 def test_the_newest_config_document_wins(spark, tmp_path):
     for age, name in enumerate(["new", "old"]):
         path = tmp_path / f"{name}.json"

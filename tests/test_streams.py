@@ -7,9 +7,10 @@ import pytest
 from tests.compare import assert_matches_sql, assert_same_rows, database, rows_of
 from tests.faults import stopping_after
 from tests.tables import event, read_rows, week, write_table
+from tierline import storage
 from tierline.jobs.results_sql import EXPORTED_EVENTS
 from tierline.plans.behavior_sql import COUNTED_EVENTS
-from tierline.sources import incremental, schemas
+from tierline.sources import schemas
 from tierline.streaming import decisions, landing, results_sql, weekly
 from tierline.streaming.runner import Pace
 
@@ -18,8 +19,8 @@ ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 LINES, EVENTS, REPORTS = schemas.INVOICE_LINES, schemas.PRODUCT_EVENTS, schemas.WEEKLY_REPORTS
 
 
-def run_in_pieces(spark, stream, tables, source_dir, folder, writer=incremental):
-    """Deliver the tables shuffled in three files, and cut the stream off inside the second batch."""
+def run_in_pieces(spark, stream, tables, source_dir, folder):
+    """Deliver the tables shuffled in three files, and cut the stream off in the second batch."""
     for static in (schemas.CONNECTOR_CONFIGS, schemas.MODEL_TERMS):
         write_table(folder, static, read_rows(source_dir, static))
     shuffled = [read_rows(source_dir, table) for table in tables]
@@ -38,7 +39,7 @@ def run_in_pieces(spark, stream, tables, source_dir, folder, writer=incremental)
     deliver(1)
     deliver(2)
     writes = 1 if tables == [REPORTS] else 2
-    with stopping_after(writer, "replace_partitions", writes):
+    with stopping_after(storage, "replace_partitions", writes):
         run()
     return run()
 
@@ -55,13 +56,12 @@ def run_in_pieces(spark, stream, tables, source_dir, folder, writer=incremental)
     ids=["revenue", "signals", "revenue_with_usage", "current_scores", "downgrades"],
 )
 def test_an_interrupted_stream_of_shuffled_rows(spark, awkward_dir, tmp_path, stream, tables, sql):
-    assert_matches_sql(run_in_pieces(spark, stream, tables, awkward_dir, tmp_path), sql, awkward_dir)
+    final_table = run_in_pieces(spark, stream, tables, awkward_dir, tmp_path)
+    assert_matches_sql(final_table, sql, awkward_dir)
 
 
 def test_events_land_once_by_week_and_unusable_ones_aside(spark, awkward_dir, tmp_path):
-    store = run_in_pieces(
-        spark, landing.stream_event_landing, [EVENTS], awkward_dir, tmp_path, writer=landing
-    )
+    store = run_in_pieces(spark, landing.stream_event_landing, [EVENTS], awkward_dir, tmp_path)
     assert_matches_sql(store, results_sql.LANDED_EVENTS, awkward_dir)
     one_week = spark.read.parquet(f"{tmp_path}/out/events/week_start=2025-11-03")
     assert one_week.count() == store.where("week_start = '2025-11-03'").count() > 0

@@ -4,18 +4,20 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline import storage
 from tierline.jobs import connectors, datasets, refresh, scoring, training
 from tierline.jobs.dashboard import load_dashboard
 from tierline.model.features import TARGETS
 from tierline.model.training import MODEL_KINDS
+from tierline.operators.dashboard import SORT_COLUMNS, Search
 from tierline.plans import behavior, billing, dashboard, estimates, models, scores
 from tierline.session import build_session
-from tierline.sources.tables import write_parquet
 from tierline.streaming import decisions, landing, weekly
 from tierline.streaming.runner import CATCH_UP, Pace
 
@@ -41,6 +43,10 @@ QUERIES = _over_data_folder(billing, behavior, scores, models, dashboard, estima
 STREAMS = _over_data_folder(weekly, landing, decisions)
 
 
+def _writes(function: Callable) -> bool:
+    return "output_dir" in inspect.signature(function).parameters
+
+
 def run_query(
     spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -48,9 +54,8 @@ def run_query(
     query = QUERIES[name]
     if output_dir is None:
         return query(spark, data_dir)
-    writes_more = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, data_dir, output_dir) if writes_more else query(spark, data_dir)
-    return write_parquet(result, f"{output_dir}/{name}.parquet")
+    result = query(spark, data_dir, output_dir) if _writes(query) else query(spark, data_dir)
+    return storage.write_parquet(result, f"{output_dir}/{name}.parquet")
 
 
 def run_named_stream(
@@ -65,8 +70,26 @@ def run_named_stream(
     return STREAMS[name](spark, data_dir, output_dir, Pace(files_per_batch, interval))
 
 
+def search(spark: SparkSession, data_dir: str, **options: str | bool) -> DataFrame:
+    """Search the latest scores by text, keep one credit action and sort the matches."""
+    return dashboard.search_scores(spark, data_dir, [Search(**options)]).orderBy("result_no")
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierline", description="Weekly credit scoring on Spark.")
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a Spark setting, which overrides the library's own",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable, source: str, source_help: str) -> Callable:
@@ -76,11 +99,11 @@ def _parser() -> argparse.ArgumentParser:
             name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
         )
         options.set_defaults(job=job)
-        options.add_argument("--input", dest=source, required=True, help=source_help)
-        options.add_argument(
-            "--output", dest="output_dir", required=job is not run_query, help="folder to write in"
-        )
-        return options.add_argument
+        option = options.add_argument
+        option("--input", dest=source, required=True, help=source_help)
+        if _writes(job):
+            option("--output", dest="output_dir", required=job is not run_query, help="a folder")
+        return option
 
     folder = ("data_dir", "data folder")
     command("build-dataset", datasets.build_weekly_dataset, *folder)
@@ -97,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     ):
         option = command(name, job, *source)
         option("--config", dest="config_path", required=True, help="table or JSON documents")
+        option("--shared-config", action="store_true", help="apply one config to every company")
         option("--identity-note", help="text to put on every row")
 
     option = command("train", training.train_from_table, "reports_path", "Parquet or CSV table")
@@ -118,6 +142,20 @@ def _parser() -> argparse.ArgumentParser:
 
     command("load-dashboard", load_dashboard, "data_dir", "folder of feed tables or CSV files")
 
+    option = command("search", search, *folder)
+    option("--text", help="part of a name, category, id or action, in any case")
+    option("--action", help="the credit action to keep (default all)")
+    option("--sort-by", choices=SORT_COLUMNS, help="order of the matches (default score)")
+    option("--descending", action="store_true", help="put the greatest first")
+
+    option = command("scorecard", dashboard.company_scorecard, *folder)
+    option("--company", dest="company_id", required=True)
+
+    option = command("events", behavior.fetch_company_events, *folder)
+    option("--company", dest="company_id", required=True)
+    for bound in ("--start", "--end"):
+        option(bound, type=datetime.fromisoformat, required=True, help="a date or a time, in UTC")
+
     option = command("query", run_query, *folder)
     option("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
 
@@ -131,9 +169,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and show the first rows of its result. Returns the exit status."""
     options = vars(_parser().parse_args(arguments))
-    job = options.pop("job")
+    job, settings = options.pop("job"), dict(options.pop("conf"))
     try:
-        job(spark or build_session(), **options).show(PREVIEW_ROWS)
+        job(spark or build_session(settings), **options).show(PREVIEW_ROWS, truncate=False)
     except (ValueError, AnalysisException) as error:
         print(f"tierline: {error}", file=sys.stderr)
         return 1

@@ -7,6 +7,7 @@ at either end of a cell never matters.
 import string
 
 from tierline import policy
+from tierline.functions.numeric import is_finite
 
 # Stricter than a cast, which would also take "12d", "0x1p3" and "Infinity".
 _DECIMAL = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
@@ -25,8 +26,9 @@ def text(cell: str, absent: str = "") -> str:
 def number_or_null(cell: str) -> str:
     """The finite decimal number in the cell, else null."""
     parsed = f"double(if({cell} RLIKE r'{_DECIMAL}', {cell}, NULL))"
-    # Infinity times 0 is NaN. Spark parses the cell once for this, but twice for a conditional.
-    return f"nanvl({parsed} + {parsed} * 0, NULL)"
+    # With a lambda, Spark parses the cell once, and does not compile a whole record's parsing
+    # into a single method that is too large for the JVM to optimise.
+    return f"get(filter(array({parsed}), number -> {is_finite('number')}), 0)"
 
 
 def number(cell: str) -> str:

@@ -19,6 +19,16 @@ def aggregate(groups: GroupedData | DataFrame, /, **measures: str) -> DataFrame:
     return groups.agg(*(F.expr(f"{value} AS {name}") for name, value in measures.items()))
 
 
+def aggregate_sorted(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
+    """``aggregate`` for measures that Spark sorts the rows for: sketches, lists, texts, structs.
+
+    Ids tend to share their first bytes, which is all that the sort compares quickly, so a hash of
+    the keys goes in front.
+    """
+    groups = derive(rows, _hash=f"xxhash64({', '.join(keys)})").groupBy("_hash", *keys)
+    return aggregate(groups, **measures).drop("_hash")
+
+
 def derive_apart(frame: DataFrame, name: str, value: Column | str) -> DataFrame:
     """Add or replace a costly column in a step of its own, by generating its single value.
 

@@ -7,14 +7,16 @@ def is_valid_time(text: str) -> str:
     """Whether the text is a real time written exactly ``yyyy-MM-dd HH:mm:ss``; never null.
 
     The cast alone would also take padding, signs, short fields, a "T", fractions and zones. Fixing
-    the length and four characters leaves no room for those, at a fraction of a pattern's cost.
+    the length and four bytes leaves no room for those, at less than half of a pattern's cost.
     """
+
+    def byte(place: int) -> str:
+        return f"substring(binary({text}), {place}, 1)"
+
     checks = (
         f"octet_length({text}) = 19",
-        f"substring({text}, 5, 1) = '-'",
-        f"substring({text}, 11, 1) = ' '",
-        f"substring({text}, 17, 1) = ':'",
-        f"contains('0123456789', substring({text}, 19, 1))",
+        *(f"{byte(place)} = binary('{mark}')" for place, mark in ((5, "-"), (11, " "), (17, ":"))),
+        f"{byte(19)} >= binary('0') AND {byte(19)} <= binary('9')",
         f"NOT startswith({text}, '0000')",
         f"{to_time(text)} IS NOT NULL",
     )

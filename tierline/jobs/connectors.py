@@ -2,16 +2,20 @@
 
 A company whose output contract asks for a field that the connector lacks gets no signals, and is
 listed in ``refused_companies.csv``. It does not hold up the others.
+
+Each company's events are read by its own newest config. With ``shared_config``, the newest config
+of all applies to every company, whichever company it names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline import storage
 from tierline.functions.frames import aggregate, derive
 from tierline.functions.times import monday_of
 from tierline.operators import configs, exports, usage
 from tierline.operators.configs import SIGNAL_COLUMNS
 from tierline.operators.weeks import COMPANY_WEEK
-from tierline.sources import schemas, storage
+from tierline.sources import schemas
 from tierline.sources.connectors import read_configs, read_events, read_exports
 from tierline.sources.csv_files import read_written_csv, write_csv
 from tierline.sources.feeds import SIGNALS_FILE
@@ -30,6 +34,11 @@ _SIGNAL_LAYOUT = (
 )
 
 
+def _settings(spark: SparkSession, config_path: str, shared_config: bool) -> DataFrame:
+    resolve = configs.shared_settings if shared_config else configs.resolve_settings
+    return resolve(read_configs(spark, config_path))
+
+
 def _deliver(
     signals: DataFrame, settings: DataFrame, output_dir: str, identity_note: str, *extra: str
 ) -> DataFrame:
@@ -45,9 +54,10 @@ def connect_events(
     events_path: str,
     output_dir: str,
     identity_note: str = "",
+    shared_config: bool = False,
 ) -> DataFrame:
     """Map raw product events, as a table or CSV files, to weekly signals with provenance."""
-    settings = configs.resolve_settings(read_configs(spark, config_path))
+    settings = _settings(spark, config_path, shared_config)
     events = read_events(spark, events_path, settings)
     signals = usage.weekly_signals(usage.classify(events, settings))
     return _deliver(signals, settings, output_dir, identity_note)
@@ -59,9 +69,10 @@ def connect_exports(
     exports_path: str,
     output_dir: str,
     identity_note: str = "",
+    shared_config: bool = False,
 ) -> DataFrame:
     """Map both vendors' export lines to weekly signals, and report how many were unreadable."""
-    settings = configs.resolve_settings(read_configs(spark, config_path))
+    settings = _settings(spark, config_path, shared_config)
     lines = read_exports(spark, exports_path)
     parsed = exports.parse_lines_with_duration(lines, settings, *usage.USAGE_SETTINGS)
     # Unreadable lines are tallied too, under a null week, so the JSON is parsed only once.

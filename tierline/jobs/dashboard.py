@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline import storage
 from tierline.functions.frames import aggregate, small_frame
 from tierline.operators import dashboard, records
 from tierline.session import concurrently
-from tierline.sources import schemas, storage
+from tierline.sources import schemas
 from tierline.sources.feeds import read_feed
-from tierline.sources.tables import write_parquet
 
 SUMMARY = "summary.json"
 
@@ -48,7 +48,7 @@ def load_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None =
     names = records.name_lookup(name_lines)
 
     def write(mart: DataFrame, name: str) -> DataFrame:
-        return write_parquet(mart, f"{output_dir}/{name}.parquet")
+        return storage.write_parquet(mart, f"{output_dir}/{name}.parquet")
 
     def load_scores() -> DataFrame:
         mart = write(records.scores(scores, names), "score_records")

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline import storage
 from tierline.functions.frames import derive
 from tierline.model.features import PRIMARY_TARGET
 from tierline.operators import features, invoices, labels, proxies, revenue, scoring, usage
 from tierline.operators.weeks import COMPANY_WEEK
 from tierline.plans import behavior, billing
-from tierline.sources import schemas, storage
+from tierline.sources import schemas
 from tierline.sources.csv_files import read_written_csv, write_csv
-from tierline.sources.tables import read_path, table_path, write_parquet
+from tierline.sources.tables import read_path, table_path
 
 WEEKLY_DATASET = "weekly_dataset.parquet"
 PROXY_DATASET = "proxy_dataset.csv"
@@ -49,7 +50,9 @@ def build_weekly_dataset(
         behavioral_feature_source=f"'{usage.FEATURE_SOURCE}'",
         score_version=f"'{scoring.SCORE_VERSION}'",
     )
-    dataset = write_parquet(tagged, f"{output_dir}/{WEEKLY_DATASET}", partition_by="week_start")
+    dataset = storage.write_parquet(
+        tagged, f"{output_dir}/{WEEKLY_DATASET}", partition_by="week_start"
+    )
     _write_metadata(dataset, data_dir, output_dir, WEEKLY_DATASET)
     return dataset.selectExpr(
         *COMPANY_WEEK, *features.FEATURE_COLUMNS, *scoring.RULE_COLUMNS, *labels.LABEL_COLUMNS
@@ -69,7 +72,7 @@ def build_ledger_dataset(
     """
     proxies.check_company_count(company_count)
     lines = invoices.clean_lines(read_path(spark, ledger_path, schemas.LEDGER))
-    assignment = write_parquet(
+    assignment = storage.write_parquet(
         ASSIGNMENT_METHODS[method](lines, company_count), f"{output_dir}/assignment.parquet"
     )
     totals = revenue.weekly_totals(revenue.subtotals(proxies.regroup_lines(lines, assignment)))

@@ -12,10 +12,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tierline import storage
+from tierline.functions.frames import derive
 from tierline.functions.times import month_of
 from tierline.operators import invoices, labels, revenue
 from tierline.operators.weeks import COMPANY_WEEK
-from tierline.sources import schemas, storage
+from tierline.sources import schemas
 from tierline.sources.incremental import SubtotalLog, UpsertTable
 from tierline.sources.tables import read_path, read_table
 
@@ -56,12 +58,12 @@ def apply_delivery(lines: DataFrame, delivery: int, store_dir: str) -> bool:
     receipt = f"{store_dir}/applied_deliveries/{delivery}.json"
     if storage.exists(spark, receipt):
         return False
-    log = SubtotalLog(f"{store_dir}/subtotals", COMPANY_WEEK)
-    touched = log.add(delivery, revenue.subtotals(invoices.clean_lines(lines)))
-    totals = revenue.weekly_totals(
-        revenue.merge_subtotals(touched, last_delivery="int(max(batch_id))"),
-        last_delivery="max(last_delivery)",
+    log = SubtotalLog(
+        f"{store_dir}/subtotals", COMPANY_WEEK, revenue.SUBTOTAL_DETAILS, {"last_delivery": "max"}
     )
+    subtotals = revenue.subtotals(invoices.clean_lines(lines))
+    touched = log.add(delivery, derive(subtotals, last_delivery=f"int({delivery})"))
+    totals = revenue.weekly_totals(touched, last_delivery="max(last_delivery)")
     weekly_table(store_dir).restate(totals, _with_trends_and_labels)
     storage.write_json(spark, receipt, {"delivery": delivery})
     return True

@@ -1,16 +1,15 @@
 """Weekly jobs that score with a model already in service, and hand the decisions on."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tierline import storage
 from tierline.functions.frames import derive
 from tierline.model import training
 from tierline.operators import portfolio, revenue
-from tierline.operators.configs import SIGNAL_COLUMNS
-from tierline.operators.weeks import COMPANY_WEEK, newest_week_rows, newest_weeks
+from tierline.operators.weeks import COMPANY_WEEK, in_weeks, newest_weeks
 from tierline.plans import behavior, billing, inputs
 from tierline.session import concurrently
-from tierline.sources import feeds, schemas, storage
+from tierline.sources import feeds, schemas
 from tierline.sources.csv_files import read_written_csv, write_csv
 from tierline.sources.incremental import UpsertTable
 from tierline.sources.tables import table_path
@@ -36,7 +35,8 @@ def score_connected_companies(
     output_dir = output_dir or storage.new_folder(spark, "connected-scores")
     model = _model(spark, data_dir, model_path)
     financials = revenue.financial_features(billing.weekly_totals(spark, data_dir))
-    reports = behavior.with_usage_and_support(spark, data_dir, newest_week_rows(financials))
+    newest = newest_weeks(financials, 1)
+    reports = behavior.with_usage_and_support(spark, data_dir, in_weeks(financials, newest), newest)
     decisions = storage.checkpoint(
         portfolio.present(training.decide(reports, model), portfolio.LATEST_COLUMNS)
     )
@@ -68,7 +68,7 @@ def publish_handoff_marts(
     )
     leaders = storage.checkpoint(portfolio.leaders_history(decisions, recent))
     latest = portfolio.present(
-        decisions.where(F.col("week_start").isin(recent[:1])),
+        in_weeks(decisions, recent[:1]),
         ("company_id", "scoring_date", *portfolio.SCORECARD_COLUMNS, "data_sources"),
     )
     files = {
@@ -76,7 +76,7 @@ def publish_handoff_marts(
         feeds.SCORE_TREND_FILE: portfolio.present(leaders, portfolio.TREND_COLUMNS),
         feeds.FINANCE_FILE: portfolio.present(leaders, portfolio.FINANCE_COLUMNS),
         feeds.SIGNALS_FILE: portfolio.present(
-            leaders, (*COMPANY_WEEK, *SIGNAL_COLUMNS, "data_sources")
+            leaders, (*portfolio.BEHAVIOR_COLUMNS, "data_sources")
         ),
     }
     concurrently(spark, lambda name: write_csv(files[name], f"{output_dir}/{name}"), files)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline import storage
 from tierline.jobs import datasets
 from tierline.model import evaluation, training
 from tierline.model.boosted import BoostedModel
@@ -12,7 +13,7 @@ from tierline.operators import portfolio
 from tierline.operators.weeks import COMPANY_WEEK, newest_week_rows
 from tierline.plans import inputs
 from tierline.session import concurrently
-from tierline.sources import schemas, storage
+from tierline.sources import schemas
 from tierline.sources.csv_files import read_written_csv, write_csv
 from tierline.sources.feeds import LATEST_SCORES_FILE
 from tierline.sources.reports import read_reports

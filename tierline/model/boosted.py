@@ -12,7 +12,7 @@ from tierline.model.preprocessing import Preprocessing
 from tierline.model.split import TRAIN, VALIDATION, TimeSplit
 from tierline.operators.scoring import RISK
 from tierline.operators.weeks import COMPANY_WEEK
-from tierline.sources.storage import checkpoint
+from tierline.storage import checkpoint
 
 MAX_TREES = 300
 MAX_DEPTH = 4
@@ -22,7 +22,13 @@ SEED = 42
 # Boosting stops once a tree improves the validation loss by less than this share.
 MIN_IMPROVEMENT = 0.001
 
-ROWS_PER_PARTITION = 250_000
+# Every level of every tree is a job, so tasks should fill the cluster once and not be trivial.
+MIN_ROWS_PER_TASK = 25_000
+MAX_ROWS_PER_TASK = 2_000_000
+
+
+def _task_count(rows: int, cores: int) -> int:
+    return max(min(cores, rows // MIN_ROWS_PER_TASK), 1 + rows // MAX_ROWS_PER_TASK)
 
 
 @dataclass(frozen=True)
@@ -41,11 +47,12 @@ class BoostedModel:
         training = split.training_set(featured)
         training.require_both_outcomes()
         (preprocessing,) = Preprocessing.fit_all(featured, [training])
+        tasks = _task_count(training.rows, featured.sparkSession.sparkContext.defaultParallelism)
         # Candidate thresholds are sampled by position. Placing rows by key makes the model
         # independent of how the input is stored, and of which tasks had to be run again.
         arranged = (
             split.rows(featured, TRAIN, VALIDATION)
-            .repartition(1 + training.rows // ROWS_PER_PARTITION, *COMPANY_WEEK)
+            .repartition(tasks, *COMPANY_WEEK)
             .sortWithinPartitions(*COMPANY_WEEK)
         )
         examples = arranged.select(

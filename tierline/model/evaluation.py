@@ -12,13 +12,13 @@ from tierline.model.features import PRIMARY_TARGET, SCORE_FEATURES
 from tierline.model.split import TimeSplit
 from tierline.operators.ranking import with_position, with_running_totals
 from tierline.operators.scoring import RISK
+from tierline.operators.sketches import QUANTILE_ACCURACY
 from tierline.operators.weeks import COMPANY_WEEK
 
 CALIBRATION_GROUPS = 10
 
-# Each outcome's risks are summarised by this many quantiles, at this sketch accuracy.
+# Each outcome's risks are summarised by this many quantiles.
 AUC_QUANTILES = 1000
-QUANTILE_ACCURACY = 10_000
 
 
 def risk_metrics(

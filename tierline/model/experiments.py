@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline import policy
+from tierline import policy, storage
 from tierline.functions.frames import derive
 from tierline.model.evaluation import risk_metrics
 from tierline.model.features import (
@@ -50,18 +50,19 @@ def walk_forward(featured: DataFrame, split: TimeSplit) -> DataFrame:
     """
     trainable = is_trainable(split.target)
     cutoffs = {week: week - timedelta(weeks=policy.PRIMARY_HORIZON) for week in split.parts[TEST]}
-    known = training_sets(
-        featured,
-        [(f"({trainable} AND week_start <= DATE '{day}')", split.target) for day in cutoffs.values()],
-    )
+    conditions = (f"({trainable} AND week_start <= DATE '{day}')" for day in cutoffs.values())
+    known = training_sets(featured, [(condition, split.target) for condition in conditions])
     learnable = [training for training in known if training.has_both_outcomes]
     models = dict(zip(learnable, LogisticModel.fit_all(featured, learnable), strict=True))
 
+    # Stored by week, so that each model reads only the reports that it is to predict.
+    folder = storage.new_folder(featured.sparkSession, "test-weeks")
+    tested = storage.write_parquet(split.rows(featured, TEST), folder, partition_by="week_start")
     replayed = []
     for (week, cutoff), training in zip(cutoffs.items(), known, strict=True):
         newest_known = max((past for past in split.weeks if past <= cutoff), default=None)
         reports = derive(
-            featured.where(f"{trainable} AND week_start = DATE '{week}'"),
+            tested.where(f"week_start = DATE '{week}'"),
             training_rows=f"{training.rows}L",
             **{RISK: "double(NULL)"},
         ).withColumn("trained_through", F.lit(newest_known).cast("date"))

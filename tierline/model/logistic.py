@@ -7,9 +7,9 @@ and no Python.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.frames import derive, derive_apart, small_frame
@@ -17,8 +17,9 @@ from tierline.functions.numeric import clip, double
 from tierline.model import newton
 from tierline.model.features import NUMERIC_FEATURES, PRIMARY_TARGET
 from tierline.model.preprocessing import Preprocessing, Scale
-from tierline.model.split import TrainingSet
+from tierline.model.split import MAX_SEGMENTS, TrainingSet
 from tierline.operators.scoring import RISK
+from tierline.operators.weeks import COMPANY_WEEK
 from tierline.sources.schemas import MODEL_TERMS
 
 INTERCEPT = "intercept"
@@ -27,9 +28,10 @@ SEGMENT_PREFIX = "segment="
 # The objective is mean logistic loss plus this factor times the sum of squared weights.
 WEIGHT_PENALTY = 0.01
 LOGIT_LIMIT = 35.0
+REASONS = 3
 
-# A model has a term per feature and segment; a longer table is not a model.
-MAX_TERMS = 10_000
+# A table with more terms than training can yield is not a model.
+MAX_TERMS = 1 + len(NUMERIC_FEATURES) + MAX_SEGMENTS
 
 _UNSCALED = Scale(0.0, 0.0, 1.0)
 
@@ -47,7 +49,7 @@ class LogisticModel:
     segment_weights: Mapping[str, float]
 
     @classmethod
-    def fit_all(cls, featured: DataFrame, trainings: Sequence[TrainingSet]) -> list["LogisticModel"]:
+    def fit_all(cls, featured: DataFrame, trainings: Sequence[TrainingSet]) -> list[Self]:
         """One model per training set, each minimising the penalised loss over its rows."""
         if not trainings:
             return []
@@ -67,7 +69,7 @@ class LogisticModel:
         ]
 
     @classmethod
-    def from_terms(cls, terms: DataFrame) -> "LogisticModel":
+    def from_terms(cls, terms: DataFrame) -> Self:
         """The model in a table of terms. Unknown terms and non-finite ones are ignored."""
         rows = terms.selectExpr(*MODEL_TERMS.columns).take(MAX_TERMS + 1)
         if len(rows) > MAX_TERMS:
@@ -94,9 +96,10 @@ class LogisticModel:
 
     def to_terms(self, spark: SparkSession) -> DataFrame:
         """The model as a table of terms."""
+        scales = self.preprocessing.scales
         rows = [
             (INTERCEPT, *_UNSCALED, self.intercept),
-            *((name, *self.preprocessing.scales[name], self.weights[name]) for name in self.weights),
+            *((name, *scales[name], weight) for name, weight in self.weights.items()),
             *(
                 (SEGMENT_PREFIX + segment, *_UNSCALED, weight)
                 for segment, weight in self.segment_weights.items()
@@ -104,14 +107,31 @@ class LogisticModel:
         ]
         return small_frame(spark, rows, MODEL_TERMS.ddl)
 
+    def _segment_weight(self) -> Column:
+        """The weight of the report's segment; 0 for one that the model does not know."""
+        entries = (F.lit(part) for entry in self.segment_weights.items() for part in entry)
+        weights = F.create_map(*entries).cast("map<string, double>")
+        return F.coalesce(F.try_element_at(weights, "company_segment"), F.lit(0.0))
+
     def predict(self, featured: DataFrame, column: str = RISK) -> DataFrame:
         """Add each report's probability of a bad outcome."""
         products = (self.preprocessing.weighted(*term) for term in self.weights.items())
-        logit = F.expr(" + ".join([double(self.intercept), *products]))
-        if self.segment_weights:
-            entries = (F.lit(part) for entry in self.segment_weights.items() for part in entry)
-            logit += F.coalesce(
-                F.try_element_at(F.create_map(*entries), "company_segment"), F.lit(0.0)
-            )
+        logit = F.expr(" + ".join([double(self.intercept), *products])) + self._segment_weight()
         probability = f"1 / (1 + exp(-{clip(column, -LOGIT_LIMIT, LOGIT_LIMIT)}))"
         return derive(derive_apart(featured, column, logit), **{column: probability})
+
+    def reasons(self, featured: DataFrame, count: int = REASONS) -> DataFrame:
+        """One row for each of the features that raise a report's risk most, by name on ties.
+
+        ``added_log_odds`` compares the report's value with the feature's ``center``. A report has
+        fewer than ``count`` rows if fewer of its features speak against it.
+        """
+        effects = ", ".join(
+            f"struct(-{self.preprocessing.weighted(name, weight)} AS relief, '{name}' AS feature)"
+            for name, weight in self.weights.items()
+        )
+        typed = f"CAST(array({effects}) AS array<struct<relief: double, feature: string>>)"
+        worst = f"slice(sort_array(filter({typed}, effect -> effect.relief < 0)), 1, {count})"
+        return featured.selectExpr(*COMPANY_WEEK, f"posexplode({worst})").selectExpr(
+            *COMPANY_WEEK, "pos + 1 AS reason_no", "col.feature", "-col.relief AS added_log_odds"
+        )

@@ -54,23 +54,34 @@ class _Search:
             self.weights = (self.weights + self.best_weights) / 2
             return
         self.best_weights, self.best_objective = self.weights, objective
-        # A row has one segment, so segments do not interact, and each meets itself as it meets
-        # the intercept.
-        dense, by_segment = np.vsplit(sums.curvature, [sums.curvature.shape[1]])
-        hessian = np.block([[dense, by_segment.T], [by_segment, np.diag(by_segment[:, 0])]])
-        step = np.linalg.solve(
-            hessian + np.diag(2 * self.penalties), sums.gradient + 2 * self.penalties * self.weights
-        )
+        step = self._newton_step(sums)
         self.weights = self.weights - step
         self.converged = np.abs(step).max() < LAST_STEP
 
+    def _newton_step(self, sums: _Sums) -> np.ndarray:
+        """Solve for the other terms first, so that the work grows only linearly with the segments.
+
+        A row has one segment, so segments do not interact, and each meets itself as it meets the
+        intercept.
+        """
+        first_segment = [sums.curvature.shape[1]]
+        dense, mixed = np.split(sums.curvature, first_segment)
+        ridge, segment_ridge = np.split(2 * self.penalties, first_segment)
+        gradient = sums.gradient + 2 * self.penalties * self.weights
+        slope, segment_slope = np.split(gradient, first_segment)
+        diagonal = mixed[:, 0] + segment_ridge
+        step = np.linalg.solve(
+            dense + np.diag(ridge) - (mixed.T / diagonal) @ mixed,
+            slope - (mixed.T / diagonal) @ segment_slope,
+        )
+        return np.r_[step, (segment_slope - mixed @ step) / diagonal]
+
 
 def _partition_summer(searches: dict[int, _Search]) -> Callable:
-    """What a task runs. It holds plain arrays only, so executors need not import this package."""
+    """What a task runs. It holds plain values only, so executors need not import this package."""
     models = {
         number: (
-            list(search.preprocessing.scales),
-            np.array(list(search.preprocessing.scales.values())).T,
+            {name: tuple(scale) for name, scale in search.preprocessing.scales.items()},
             pa.array(search.preprocessing.segments, pa.string()),
             search.weights,
         )
@@ -78,23 +89,24 @@ def _partition_summer(searches: dict[int, _Search]) -> Callable:
     }
 
     def batch_sums(batch: pa.RecordBatch, number: int) -> np.ndarray:
-        features, (fill, center, spread), segments, weights = models[number]
+        scales, segments, weights = models[number]
         rows = batch.filter(batch[f"label_{number}"].is_valid())
-        raw = np.column_stack([rows[name].to_numpy(zero_copy_only=False) for name in features])
-        design = np.c_[np.ones(len(rows)), (np.where(np.isfinite(raw), raw, fill) - center) / spread]
-        dense_weights, segment_weights = np.split(weights, [design.shape[1]])
-        logit = design @ dense_weights
+        design = np.ones((1 + len(scales), len(rows)))
+        for term, (name, (fill, center, spread)) in enumerate(scales.items(), start=1):
+            raw = rows[name].to_numpy(zero_copy_only=False)
+            design[term] = (np.where(np.isfinite(raw), raw, fill) - center) / spread
+        logit = weights[: len(design)] @ design
         if len(segments):
-            segment = pc.index_in(rows["company_segment"], segments).to_numpy()
-            logit += segment_weights[segment]
+            segment = pc.index_in(rows["company_segment"], segments).to_numpy().astype(np.intp)
+            logit += weights[len(design) + segment]
 
         label = rows[f"label_{number}"].to_numpy()
         softplus = np.logaddexp(0, logit)
         risk = np.exp(logit - softplus)
-        slopes = np.c_[risk - label, design * (risk * (1 - risk))[:, None]]
-        per_term = [design.T @ slopes]
+        slopes = np.vstack([risk - label, design * (risk * (1 - risk))])
+        per_term = [design @ slopes.T]
         if len(segments):
-            per_term += [np.transpose([np.bincount(segment, s, len(segments)) for s in slopes.T])]
+            per_term += [np.transpose([np.bincount(segment, s, len(segments)) for s in slopes])]
         return np.r_[(softplus - label * logit).sum(), np.vstack(per_term).ravel()]
 
     def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,19 +1,19 @@
 """Imputing, standardising and one-hot encoding, with statistics from training rows alone."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.frames import aggregate, small_frame
+from tierline.functions.frames import small_frame
 from tierline.functions.numeric import double, is_finite
-from tierline.model.features import SCORE_FEATURES, SERIES_NAME, feature_values
+from tierline.model.features import NUMERIC_FEATURES, SCORE_FEATURES
 from tierline.model.split import TrainingSet
-from tierline.operators.medians import VALUES_PER_TASK, Bracket, exact_medians
-from tierline.session import concurrently
+from tierline.operators.summaries import VALUES_PER_TASK, Summary, summarise
 
 
 class Scale(NamedTuple):
@@ -23,37 +23,27 @@ class Scale(NamedTuple):
     center: float
     spread: float
 
+    @classmethod
+    def of(cls, values: Summary) -> Self:
+        """The median, and the mean and sample deviation once it has filled the missing values.
+
+        The filled values are all equal, so their effect follows from their count, and the data
+        need not be read again. A feature that does not vary has the spread 1.
+        """
+        rows = values.present + values.missing
+        filled_share, shift = values.missing / max(rows, 1), values.median - values.mean
+        squares = values.present * (values.variance + filled_share * shift * shift)
+        deviation = math.sqrt(squares / max(rows - 1, 1))
+        return cls(values.median, values.mean + filled_share * shift, deviation or 1.0)
+
 
 def feature_scales(training: DataFrame, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
-    """Per feature: its missing values, its exact median, and its mean and spread once filled.
-
-    The filled values all equal the median, so their effect on mean and variance follows from
-    their count, and the data need not be read again.
-    """
-    values = feature_values(training)
-    moments = aggregate(
-        values.groupBy("series"),
-        present="count(value)",
-        missing="count_if(value IS NULL)",
-        low="min(value)",
-        high="max(value)",
-        mean="avg(value)",
-        variance="var_pop(value)",
-    )
-    known = sorted(moments.collect())
-    brackets = [Bracket.whole(row.low, row.high, row.present) for row in known]
-    both = exact_medians(values, brackets, values_per_task).join(
-        small_frame(training.sparkSession, known, moments.schema.toDDL()), "series"
-    )
-    filled_share = "(missing / (present + missing))"
-    squares = f"present * (variance + {filled_share} * pow(mean - median, 2))"
-    deviation = f"sqrt(try_divide({squares}, present + missing - 1))"
-    return both.selectExpr(
-        f"{SERIES_NAME} AS feature",
-        "missing AS missing_count",
-        "median AS fill_value",
-        f"if(low < high, mean + (median - mean) * {filled_share}, median) AS center",
-        f"if(low < high AND {deviation} > 0, {deviation}, 1D) AS spread",
+    """Per feature: its missing values, its exact median, and its mean and spread once filled."""
+    (summaries,) = summarise(training, NUMERIC_FEATURES, values_per_task=values_per_task)
+    return small_frame(
+        training.sparkSession,
+        [(name, values.missing, *Scale.of(values)) for name, values in summaries.items()],
+        "feature string, missing_count bigint, fill_value double, center double, spread double",
     )
 
 
@@ -65,21 +55,16 @@ class Preprocessing:
     segments: Sequence[str]
 
     @classmethod
-    def fit_all(cls, featured: DataFrame, trainings: Sequence[TrainingSet]) -> list["Preprocessing"]:
-        """One preprocessing per training set. Sets with the same rows share their statistics."""
+    def fit_all(cls, featured: DataFrame, trainings: Sequence[TrainingSet]) -> list[Self]:
+        """One preprocessing per training set, all from the same scans."""
         conditions = list(dict.fromkeys(training.condition for training in trainings))
-
-        def measure(condition: str) -> dict[str, Scale]:
-            rows = feature_scales(featured.where(condition)).collect()
-            return {row.feature: Scale(row.fill_value, row.center, row.spread) for row in rows}
-
-        scales = dict(zip(conditions, concurrently(featured.sparkSession, measure, conditions)))
+        summaries = dict(zip(conditions, summarise(featured, NUMERIC_FEATURES, conditions)))
         return [
             cls(
-                {name: scales[training.condition][name] for name in training.inputs.numeric},
-                training.segments if training.inputs.segment else (),
+                {name: Scale.of(summaries[each.condition][name]) for name in each.inputs.numeric},
+                each.segments if each.inputs.segment else (),
             )
-            for training in trainings
+            for each in trainings
         ]
 
     def filled(self, name: str) -> str:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,9 @@ TRAIN_END = 0.70
 VALIDATION_END = 0.85
 MIN_WEEKS = 10
 
+# A model has a term per segment. A column with more values than this holds ids, not segments.
+MAX_SEGMENTS = 100_000
+
 
 class InsufficientDataError(ValueError):
     """The reports are too few, or too uniform, to learn from."""
@@ -49,7 +53,9 @@ def training_sets(featured: DataFrame, choices: Sequence[tuple[str, str]]) -> li
         positives="array({})".format(
             ", ".join(f"count_if({chosen} AND {target})" for chosen, target in choices)
         ),
-    ).collect()
+    ).take(MAX_SEGMENTS + 1)
+    if len(counts) > MAX_SEGMENTS:
+        raise ValueError(f"the reports name more than {MAX_SEGMENTS} company segments")
     return [
         TrainingSet(
             condition,
@@ -70,7 +76,7 @@ class TimeSplit:
     weeks: tuple[date, ...]
 
     @classmethod
-    def of(cls, reports: DataFrame, target: str = PRIMARY_TARGET) -> "TimeSplit":
+    def of(cls, reports: DataFrame, target: str = PRIMARY_TARGET) -> Self:
         """Find the split of a table of reports. Only its distinct weeks are collected."""
         rows = reports.where(is_trainable(target)).select("week_start").distinct().collect()
         if not rows:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline import storage
 from tierline.model.boosted import BoostedModel
 from tierline.model.features import with_features
 from tierline.model.logistic import LogisticModel
@@ -13,7 +14,6 @@ from tierline.model.preprocessing import Preprocessing, Scale
 from tierline.model.split import TRAIN, TimeSplit, training_sets
 from tierline.operators.scoring import with_decision
 from tierline.session import concurrently
-from tierline.sources import storage
 from tierline.sources.schemas import MODEL_TERMS
 from tierline.sources.tables import read_path
 

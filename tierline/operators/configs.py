@@ -75,6 +75,14 @@ def resolve_settings(configs: DataFrame) -> DataFrame:
     )
 
 
+def shared_settings(configs: DataFrame) -> DataFrame:
+    """The settings of the newest config of all, without a ``company_id``: they apply to everyone.
+
+    This suits a partner whose product, and so whose event names, all of its companies share.
+    """
+    return resolve_settings(derive(configs, company_id="string(NULL)")).drop("company_id")
+
+
 def with_settings(
     rows: DataFrame,
     settings: DataFrame,
@@ -86,13 +94,14 @@ def with_settings(
 
     ``spread_by`` and ``sized_like`` are those of ``join_lookup``.
     """
-    wanted = settings.selectExpr("company_id", *names)
-    joined = join_lookup(rows, wanted, ["company_id"], spread_by, sized_like=sized_like)
+    if "company_id" in settings.columns:
+        wanted = settings.selectExpr("company_id", *names)
+        joined = join_lookup(rows, wanted, ["company_id"], spread_by, sized_like=sized_like)
+    else:
+        joined = rows.withColumns({name: settings.select(name).scalar() for name in names})
     return derive(joined, **{name: f"coalesce({name}, {DEFAULTS[name]})" for name in names})
 
 
 def contract_violations(settings: DataFrame) -> DataFrame:
     """One row per company and field that it expects but the connector does not deliver."""
-    return settings.selectExpr(
-        "company_id", "config_id", f"explode({MISSING_FIELDS}) AS missing_field"
-    )
+    return derive(settings, missing_field=f"explode({MISSING_FIELDS})").drop(*DEFAULTS)

@@ -85,7 +85,8 @@ def with_weakest_signals(latest: DataFrame, count: int = 2) -> DataFrame:
     """Add ``weakest``, the lowest known signals (display order on ties), and advice naming them."""
     known = f"filter({_SIGNAL_ARRAY}, signal -> signal.signal_value IS NOT NULL)"
     labels = " ".join(f"WHEN '{label}' THEN '{label.lower()}'" for _, _, label in SIGNALS)
-    topics = f"array_join(transform(weakest.signal_label, label -> CASE label {labels} END), ' and ')"
+    in_lower_case = f"transform(weakest.signal_label, label -> CASE label {labels} END)"
+    topics = f"array_join({in_lower_case}, ' and ')"
     return derive(
         derive(latest, weakest=f"slice(sort_array({known}), 1, {count})"),
         recommendation=f"concat('Improve ', {topics}, ' to move closer to Tier 1 terms.')",
@@ -206,5 +207,6 @@ def shortlist(applications: DataFrame, size: int = SHORTLIST_SIZE) -> DataFrame:
     )
     standing = "struct(final_tier, -capital_ready_score, company_id)"
     best = applicants.orderBy(F.expr(standing)).limit(size)
-    in_order = aggregate(best, entries=f"sort_array(collect_list(struct({standing}, struct(*) AS row)))")
+    entry = f"struct({standing}, struct(*) AS row)"
+    in_order = aggregate(best, entries=f"sort_array(collect_list({entry}))")
     return in_order.selectExpr("posexplode(entries.row)").selectExpr("pos + 1 AS place", "col.*")

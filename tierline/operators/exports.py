@@ -94,16 +94,3 @@ def daily_tally(parsed: DataFrame) -> DataFrame:
         first_event_time="min(event_time)",
         last_event_time="max(event_time)",
     )
-
-
-def merge_tallies(parts: DataFrame) -> DataFrame:
-    """Combine the ``daily_tally`` of several deliveries."""
-    return aggregate(
-        parts.groupBy(*TALLY_KEYS),
-        line_count="sum(line_count)",
-        mapped_lines="sum(mapped_lines)",
-        rejected_lines="sum(rejected_lines)",
-        lines_with_duration="sum(lines_with_duration)",
-        first_event_time="min(first_event_time)",
-        last_event_time="max(last_event_time)",
-    )

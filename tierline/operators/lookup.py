@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.frames import derive
-from tierline.sources.storage import checkpoint
+from tierline.storage import checkpoint
 
 ROWS_PER_SHARD = 500_000
 

@@ -12,7 +12,7 @@ from tierline.functions.numeric import double, finite, is_finite, nan_to_null, r
 from tierline.operators.configs import SIGNAL_COLUMNS
 from tierline.operators.ranking import with_position
 from tierline.operators.scoring import BLEND_COLUMNS, DECISION_COLUMNS, RISK
-from tierline.operators.weeks import COMPANY_WEEK, rows_earlier, weeks_away
+from tierline.operators.weeks import COMPANY_WEEK, in_weeks, rows_earlier, weeks_away
 
 TOP_COMPANIES = 10
 RECENT_WEEKS = 8
@@ -58,6 +58,7 @@ FINANCE_COLUMNS = (
     "top_customer_concentration",
     *DECISION_COLUMNS,
 )
+BEHAVIOR_COLUMNS = ("score_rank", *COMPANY_WEEK, *SIGNAL_COLUMNS)
 
 WARNING_SIGNALS = (*SIGNAL_COLUMNS, "frustration_score", "support_ticket_count")
 
@@ -89,11 +90,9 @@ def leaders_history(
     Companies are chosen, and get their ``score_rank``, by the newest week. The few leaders and
     weeks become literals, so the last scan scores only the rows that it returns.
     """
-    recent = list(recent)
-    newest = decisions.where(F.col("week_start").isin(recent[:1]))
-    best = newest.orderBy(*best_first()).select("company_id").take(companies)
-    leaders = [row.company_id for row in best]
-    history = decisions.where(F.col("week_start").isin(recent) & F.col("company_id").isin(leaders))
+    best = in_weeks(decisions, recent[:1]).orderBy(*best_first()).select("company_id")
+    leaders = [row.company_id for row in best.take(companies)]
+    history = in_weeks(decisions, recent).where(F.col("company_id").isin(leaders))
     places = F.lit(leaders).cast("array<string>")
     return history.withColumn("score_rank", F.array_position(places, F.col("company_id")))
 
@@ -143,7 +142,7 @@ def tier_outcomes(decisions: DataFrame) -> DataFrame:
 
 
 def tier_history(decisions: DataFrame) -> DataFrame:
-    """Size, mean score, revenue and possible advances per week, segment and tier, empty ones too."""
+    """Size, mean score, revenue and possible advances per week, segment and tier, even if empty."""
     measures = {
         "companies": "count(*)",
         "average_score": "avg(capital_ready_score)",

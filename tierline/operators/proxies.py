@@ -8,11 +8,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierline import storage
 from tierline.functions.frames import aggregate, derive
 from tierline.operators.lookup import join_lookup
 from tierline.operators.ranking import with_position
-from tierline.sources import storage
-from tierline.sources.tables import write_parquet
 
 DEFAULT_COMPANY_COUNT = 80
 CUSTOMERS_PER_BLOCK = 500_000
@@ -81,14 +80,14 @@ def place_customers(
     spark = lines.sparkSession
     folder = storage.new_folder(spark, "customer-placement")
     ranked = derive(_ranked_customers(lines), block=f"(place - 1) DIV {customers_per_block}")
-    queue = write_parquet(ranked, f"{folder}/queue", partition_by="block")
+    queue = storage.write_parquet(ranked, f"{folder}/queue", partition_by="block")
     block_count = max(1, -(-queue.count() // customers_per_block))
 
     schema = "customer_id bigint, cents double, company int"
     loads = Counter(dict.fromkeys(range(company_count), 0))
     for block in range(block_count):
         waiting = queue.where(f"block = {block}").groupBy("block")
-        placed = write_parquet(
+        placed = storage.write_parquet(
             waiting.applyInPandas(_block_placer(loads), schema), f"{folder}/placed/block={block}"
         )
         if block + 1 < block_count:

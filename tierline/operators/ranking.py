@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.frames import aggregate, derive
-from tierline.sources.storage import checkpoint
+from tierline.storage import checkpoint
 
 WHOLE_TABLE = "0"
 

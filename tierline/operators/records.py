@@ -115,7 +115,8 @@ def scores(score_lines: DataFrame, names: DataFrame) -> DataFrame:
     """The latest scores as records with their ``score_rank``."""
     lines = latest_lines(score_lines)
     # Only the sort keys go through the ranking, so the other cells are parsed and moved once.
-    ranks = with_position(lines.select("row_no", "capital_ready_score"), "score_rank", score_order())
+    keys = lines.select("row_no", "capital_ready_score")
+    ranks = with_position(keys, "score_rank", score_order())
     records = with_names(lines, names).selectExpr(*_SCORE_FIELDS)
     return records.join(ranks.select("row_no", "score_rank"), "row_no")
 

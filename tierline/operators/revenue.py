@@ -8,7 +8,7 @@ and maxima that combine before they shuffle.
 from pyspark.sql import DataFrame
 
 from tierline import policy
-from tierline.functions.frames import aggregate, derive
+from tierline.functions.frames import aggregate, aggregate_sorted, derive
 from tierline.functions.numeric import cents, double, ratio, trend_change
 from tierline.operators.weeks import COMPANY_WEEK, HISTORY, fill_calendar, rows_earlier
 
@@ -36,7 +36,8 @@ FINANCIAL_COLUMNS = (*TOTAL_COLUMNS, *RATIO_COLUMNS, *TREND_COLUMNS)
 # are taken from that number, which is proportional to mrr but free of rounding error.
 REVENUE_LEVEL = "rint(rolling_4w_revenue * 1200)"
 
-_SUBTOTAL_KEYS = (*COMPANY_WEEK, "customer_id", "invoice_no")
+SUBTOTAL_DETAILS = ("customer_id", "invoice_no")
+
 _LINE_SUMS = {
     "gross_cents": "sum(gross_cents)",
     "net_cents": "sum(net_cents)",
@@ -50,16 +51,10 @@ _CONCENTRATION = ratio(cents("top_customer_revenue"), cents("gross_revenue"))
 def subtotals(lines: DataFrame) -> DataFrame:
     """Sums per customer and per invoice of each company-week; the other of the two ids is null.
 
-    Subtotals of separate deliveries can be put together with ``merge_subtotals``.
+    The subtotals of separate deliveries add up.
     """
-    sets = [[*COMPANY_WEEK, "customer_id"], [*COMPANY_WEEK, "invoice_no"]]
-    return aggregate(lines.groupingSets(sets, *_SUBTOTAL_KEYS), **_LINE_SUMS)
-
-
-def merge_subtotals(parts: DataFrame, **extra_measures: str) -> DataFrame:
-    """Combine subtotals, so that a customer or invoice seen in several deliveries counts once."""
-    sums = {name: f"sum({name})" for name in _LINE_SUMS}
-    return aggregate(parts.groupBy(*_SUBTOTAL_KEYS), **sums, **extra_measures)
+    sets = [[*COMPANY_WEEK, detail] for detail in SUBTOTAL_DETAILS]
+    return aggregate(lines.groupingSets(sets, *COMPANY_WEEK, *SUBTOTAL_DETAILS), **_LINE_SUMS)
 
 
 def weekly_totals(parts: DataFrame, **extra_measures: str) -> DataFrame:
@@ -86,8 +81,9 @@ def _per_customer(lines: DataFrame) -> DataFrame:
 def top_customers(lines: DataFrame) -> DataFrame:
     """Each company-week's largest customer (the smallest id on ties) and its share of revenue."""
     largest = "min_by(customer_id, struct(-gross_cents, customer_id))"
-    weekly = aggregate(
-        _per_customer(lines).groupBy(*COMPANY_WEEK),
+    weekly = aggregate_sorted(
+        _per_customer(lines),
+        COMPANY_WEEK,
         gross_revenue="sum(gross_cents) / 100",
         top_customer_id=f"{largest} FILTER (WHERE gross_cents > 0)",
         top_customer_revenue="max(gross_cents) / 100",

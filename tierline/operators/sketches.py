@@ -1,34 +1,34 @@
-"""Distinct counts from HyperLogLog sketches: small summaries that can be stored and combined."""
+"""Distinct counts and quantiles from sketches: small summaries that can be combined."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline import policy
-from tierline.functions.frames import aggregate, derive
+from tierline.functions.frames import aggregate, aggregate_sorted
+from tierline.functions.numeric import double
+from tierline.operators.summaries import finite_values
 from tierline.operators.weeks import COMPANY_WEEK
 
 # 2**14 registers: a standard error of 0.8%, in at most 16 KB. Small sets take far less.
 SKETCH_BITS = 14
 
+# A quantile's rank is off by at most one part in this many.
+QUANTILE_ACCURACY = 10_000
+QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+
 
 def _sketch(value: str) -> str:
     return f"hll_sketch_agg({value}, {SKETCH_BITS})"
 
 
-def _per_company_week(rows: DataFrame, **measures: str) -> DataFrame:
-    # Spark sorts the rows to build sketches. Ids tend to share their first bytes, which is all
-    # that the sort compares quickly, so a hash of the key goes in front.
-    groups = derive(rows, _hash="xxhash64(company_id, week_start)").groupBy("_hash", *COMPANY_WEEK)
-    return aggregate(groups, **measures).drop("_hash")
-
-
 def user_sketches(events: DataFrame) -> DataFrame:
     """Per company and week of counted events: their number, and a sketch of their users."""
     # A sketch ignores empty text, which is a user like any other, so it is given hashes.
     user = "if(user_id IS NULL, NULL, xxhash64(user_id))"
-    return _per_company_week(events, total_events="count(*)", users=_sketch(user))
+    return aggregate_sorted(events, COMPANY_WEEK, total_events="count(*)", users=_sketch(user))
 
 
 def trailing_users(sketches: DataFrame) -> DataFrame:
@@ -53,8 +53,9 @@ def users_between(sketches: DataFrame, first_week: date, last_week: date) -> Dat
 
 def customer_reach(lines: DataFrame) -> DataFrame:
     """Estimated customers and invoices per company, per week and in all, from one pass."""
-    weekly = _per_company_week(
+    weekly = aggregate_sorted(
         lines,
+        COMPANY_WEEK,
         line_count="count(*)",
         gross_cents="sum(gross_cents)",
         customers=_sketch("customer_id"),
@@ -72,3 +73,19 @@ def customer_reach(lines: DataFrame) -> DataFrame:
         customers="hll_sketch_estimate(hll_union_agg(customers))",
         invoices="hll_sketch_estimate(hll_union_agg(invoices))",
     ).drop(*COMPANY_WEEK)
+
+
+def feature_quantiles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature: the number of its finite values, and estimates of their ``QUANTILES``."""
+    shares = ", ".join(map(double, QUANTILES.values()))
+    sketched = aggregate(
+        finite_values(rows, features).groupBy("position"),
+        value_count="count(value)",
+        cuts=f"approx_percentile(value, array({shares}), {QUANTILE_ACCURACY})",
+    )
+    names = ", ".join(f"'{name}'" for name in features)
+    return sketched.selectExpr(
+        f"array({names})[position] AS feature",
+        "value_count",
+        *(f"cuts[{place}] AS {name}" for place, name in enumerate(QUANTILES)),
+    )

@@ -4,18 +4,19 @@ Measures about users go through one row per company, week and user. That key spr
 company over the cluster, and makes exact user counts a matter of counting rows.
 """
 
-from datetime import datetime, timezone
+from collections.abc import Sequence
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline import policy
 from tierline.functions.frames import aggregate, derive
-from tierline.functions.numeric import finite, ratio, trend_change
+from tierline.functions.numeric import is_finite, ratio, trend_change
 from tierline.functions.times import is_valid_time, monday_of, to_time
 from tierline.operators.configs import MISSING_FIELDS, with_settings
 from tierline.operators.weeks import COMPANY_WEEK, HISTORY, fill_calendar, rows_earlier
-from tierline.sources.storage import checkpoint
+from tierline.storage import checkpoint
 
 FEATURE_SOURCE = "behavioral_connector_v1"
 
@@ -35,8 +36,7 @@ _ROLES = {
     "is_rejected": "coalesce(array_contains(rejected_output_events, event_name), false)",
 }
 
-_ANY_DURATION = finite("duration_seconds")
-_END_DURATION = f"if(is_session_end, {_ANY_DURATION}, NULL)"
+_IS_TIMED = is_finite("duration_seconds")
 
 # Tallies that add up across users and across deliveries.
 _TALLIES = {
@@ -45,18 +45,23 @@ _TALLIES = {
     "accepted_outputs": "count_if(is_accepted)",
     "regenerated_outputs": "count_if(is_rejected)",
     "session_ends": "count_if(is_session_end)",
-    "timed_session_ends": f"count({_END_DURATION})",
-    "session_end_seconds": f"sum({_END_DURATION})",
-    "timed_events": f"count({_ANY_DURATION})",
-    "event_seconds": f"sum({_ANY_DURATION})",
+    "timed_session_ends": f"count_if(is_session_end AND {_IS_TIMED})",
+    "session_end_seconds": f"sum(if(is_session_end AND {_IS_TIMED}, duration_seconds, 0D))",
+    "timed_events": f"count_if({_IS_TIMED})",
+    "event_seconds": f"sum(if({_IS_TIMED}, duration_seconds, 0D))",
 }
 _USER_WEEK = (*COMPANY_WEEK, "user_id")
 
 
+def timed_events(events: DataFrame) -> DataFrame:
+    """Raw events that have a valid time, with that time parsed and its week."""
+    timed = events.where(is_valid_time("event_time"))
+    return derive(timed, event_time=to_time("event_time"), week_start=monday_of("event_time"))
+
+
 def counted_events(events: DataFrame) -> DataFrame:
-    """Raw events that have a company and a valid time, with that time parsed and its week."""
-    usable = events.where(f"company_id IS NOT NULL AND {is_valid_time('event_time')}")
-    return derive(usable, event_time=to_time("event_time"), week_start=monday_of("event_time"))
+    """The ``timed_events`` that have a company; only these count toward signals."""
+    return timed_events(events.where("company_id IS NOT NULL"))
 
 
 def company_events(events: DataFrame, company_id: str, start: datetime, end: datetime) -> DataFrame:
@@ -105,22 +110,13 @@ def user_tallies(classified: DataFrame, **extra_tallies: str) -> DataFrame:
     )
 
 
-def _combined(tallies: DataFrame) -> dict[str, str]:
-    sums = {name: f"sum({name})" for name in tallies.columns if name not in _USER_WEEK}
-    return sums | {"champion_min_sessions": "max(champion_min_sessions)"}
-
-
-def merge_user_tallies(parts: DataFrame) -> DataFrame:
-    """Combine ``user_tallies``, so that a user seen in several deliveries counts once."""
-    return aggregate(parts.groupBy(*_USER_WEEK), **_combined(parts))
-
-
 def weekly_totals(tallies: DataFrame) -> DataFrame:
     """One row per company and week from its ``user_tallies``, with user counts and all rates."""
     has_sessions = "user_id IS NOT NULL AND session_count > 0"
+    sums = {name: f"sum({name})" for name in tallies.columns if name not in _USER_WEEK}
     totals = aggregate(
         tallies.groupBy(*COMPANY_WEEK),
-        **_combined(tallies),
+        **(sums | {"champion_min_sessions": "max(champion_min_sessions)"}),
         active_users="count(user_id)",
         users_with_sessions=f"count_if({has_sessions})",
         champion_users=f"count_if({has_sessions} AND session_count >= champion_min_sessions)",
@@ -181,6 +177,17 @@ def weekly_signals(classified: DataFrame) -> DataFrame:
     return with_duration_trend(weekly_totals(user_tallies(classified)))
 
 
+def signals_in(classified: DataFrame, weeks: Sequence[date]) -> DataFrame:
+    """The ``weekly_signals`` of the given weeks alone.
+
+    Other weeks only bear on the duration trend, so their users are not told apart, and they
+    shrink to one row per company and week before anything is shuffled.
+    """
+    is_wanted = F.col("week_start").isin(list(weeks))
+    blurred = classified.withColumn("user_id", F.when(is_wanted, F.col("user_id")))
+    return weekly_signals(blurred).where(is_wanted)
+
+
 def deliverable(signals: DataFrame, settings: DataFrame, identity_note: str = "") -> DataFrame:
     """The signals of companies whose output contract can be met, with provenance columns."""
     described = with_settings(

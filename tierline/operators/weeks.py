@@ -4,14 +4,14 @@ A window over one company's weekly rows is always safe: however many lines or ev
 has, the calendar bounds its weeks.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.frames import aggregate, derive
-from tierline.sources.storage import checkpoint
+from tierline.storage import checkpoint
 
 COMPANY_WEEK = ("company_id", "week_start")
 HISTORY = "PARTITION BY company_id ORDER BY week_start"
@@ -40,9 +40,14 @@ def newest_weeks(weekly: DataFrame, count: int) -> list[date]:
     return [row.week_start for row in weeks.take(count)]
 
 
+def in_weeks(weekly: DataFrame, weeks: Sequence[date]) -> DataFrame:
+    """The rows of the given weeks, selected by literals that the scan can prune on."""
+    return weekly.where(F.col("week_start").isin(list(weeks)))
+
+
 def newest_week_rows(weekly: DataFrame) -> DataFrame:
-    """The rows of the table's greatest week, selected by a literal that the scan can prune on."""
-    return weekly.where(F.col("week_start").isin(newest_weeks(weekly, 1)))
+    """The rows of the table's greatest week."""
+    return in_weeks(weekly, newest_weeks(weekly, 1))
 
 
 def fill_calendar(weekly: DataFrame, silent: Mapping[str, str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Queries over product events, vendor exports, connector configs and support tickets."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +42,7 @@ def fetch_company_events(
 
 def ingest_event_files(spark: SparkSession, folder: str, settings: DataFrame) -> DataFrame:
     """One typed event table from companies' CSV files, whatever each calls its duration column."""
-    events = usage.counted_events(read_event_files(spark, folder, settings))
+    events = usage.timed_events(read_event_files(spark, folder, settings))
     return events.selectExpr(*_EVENT_COLUMNS, "duration_seconds")
 
 
@@ -134,12 +135,18 @@ def weekly_support_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.with_band_scores(_weekly_tickets(spark, data_dir), "sentiment_score")
 
 
-def with_usage_and_support(spark: SparkSession, data_dir: str, financials: DataFrame) -> DataFrame:
-    """Add the data folder's usage signals, support signals and segments to financial rows."""
+def with_usage_and_support(
+    spark: SparkSession, data_dir: str, financials: DataFrame, weeks: Sequence[date] | None = None
+) -> DataFrame:
+    """Add the data folder's usage signals, support signals and segments to financial rows.
+
+    If those rows cover only a few ``weeks``, naming them spares most of the work on events.
+    """
     names = schemas.COMPANY_NAMES.requiring("company_id", "company_segment")
+    events = inputs.classified_events(spark, data_dir)
     return features.line_up(
         financials,
-        usage.weekly_signals(inputs.classified_events(spark, data_dir)),
+        usage.weekly_signals(events) if weeks is None else usage.signals_in(events, weeks),
         _weekly_tickets(spark, data_dir),
         features.company_segments(read_table(spark, data_dir, names)),
     )

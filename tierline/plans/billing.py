@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline import storage
 from tierline.functions.frames import small_frame
 from tierline.operators import invoices, labels, proxies, revenue
 from tierline.operators.weeks import COMPANY_WEEK
 from tierline.plans import inputs
-from tierline.sources import schemas, storage
-from tierline.sources.tables import read_table, write_parquet
+from tierline.sources import schemas
+from tierline.sources.tables import read_table
 
 
 def weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def invoice_reject_report(
     output_dir = output_dir or storage.new_folder(spark, "invoice-rejects")
     judged = invoices.with_outcome(read_table(spark, data_dir, schemas.INVOICE_LINES))
     dropped = judged.where(f"outcome != '{invoices.KEPT}'").withColumnRenamed("outcome", "reason")
-    write_parquet(dropped, f"{output_dir}/quarantine")
+    storage.write_parquet(dropped, f"{output_dir}/quarantine")
     return invoices.outcome_report(judged)
 
 

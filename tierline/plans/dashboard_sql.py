@@ -8,7 +8,8 @@ def _trimmed(table: str) -> str:
 
 
 def _number_or_null(cell: str) -> str:
-    return f"""CASE WHEN regexp_full_match({cell}, '[+-]?([0-9]+[.]?|[0-9]*[.][0-9]+)([eE][+-]?[0-9]+)?')
+    decimal = "[+-]?([0-9]+[.]?|[0-9]*[.][0-9]+)([eE][+-]?[0-9]+)?"
+    return f"""CASE WHEN regexp_full_match({cell}, '{decimal}')
                      AND isfinite(try_cast({cell} AS DOUBLE)) THEN try_cast({cell} AS DOUBLE) END"""
 
 
@@ -207,7 +208,8 @@ WITH applicants AS (
     SELECT *, count(*) OVER (PARTITION BY company_id) AS applications
     FROM ({APPLICATION_RECORDS}) WHERE has_score
     QUALIFY row_no = max(row_no) OVER (PARTITION BY company_id))
-SELECT (row_number() OVER (ORDER BY final_tier, capital_ready_score DESC, company_id))::INT AS place,
+SELECT (row_number() OVER (ORDER BY final_tier, capital_ready_score DESC, company_id))::INT
+       AS place,
        company_id, row_no, company_name, applications, arr, behavioral_consent, submission_date,
        capital_ready_score, final_tier, final_advance_rate
 FROM applicants QUALIFY place <= 12

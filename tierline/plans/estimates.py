@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.functions.frames import aggregate
+from tierline import storage
 from tierline.model import evaluation
-from tierline.model.features import SERIES_NAME, feature_values, is_trainable
+from tierline.model.features import NUMERIC_FEATURES, is_trainable
 from tierline.model.split import TRAIN, TimeSplit
 from tierline.operators import sketches
 from tierline.plans import inputs
-from tierline.sources import storage
-from tierline.sources.tables import write_parquet
 
 
 def approx_active_users(
@@ -22,7 +20,8 @@ def approx_active_users(
     """
     output_dir = output_dir or storage.new_folder(spark, "user-sketches")
     weekly = sketches.user_sketches(inputs.counted_events(spark, data_dir))
-    return sketches.trailing_users(write_parquet(weekly, f"{output_dir}/user_sketches.parquet"))
+    stored = storage.write_parquet(weekly, f"{output_dir}/user_sketches.parquet")
+    return sketches.trailing_users(stored)
 
 
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +32,8 @@ def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's median and outer quantiles over the training weeks, to 0.01% in rank."""
     featured = inputs.featured_reports(spark, data_dir)
-    values = feature_values(TimeSplit.of(featured).rows(featured, TRAIN))
-    summaries = aggregate(
-        values.groupBy("series"),
-        value_count="count(value)",
-        cuts=f"approx_percentile(value, array(0.05D, 0.5D, 0.95D), {evaluation.QUANTILE_ACCURACY})",
-    )
-    return summaries.selectExpr(
-        f"{SERIES_NAME} AS feature",
-        "value_count",
-        "cuts[0] AS p05",
-        "cuts[1] AS p50",
-        "cuts[2] AS p95",
-    )
+    training = TimeSplit.of(featured).rows(featured, TRAIN)
+    return sketches.feature_quantiles(training, NUMERIC_FEATURES)
 
 
 def approx_risk_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ GROUP BY 1, 2 HAVING total_events > 0
 
 EXACT_CUSTOMER_REACH = f"""
 SELECT scope, scope_value, count(*) AS line_count, sum(greatest(cents, 0)) / 100 AS gross_revenue,
-       count(DISTINCT customer_id) AS customers, count(DISTINCT (company_id, invoice_no)) AS invoices
+       count(DISTINCT customer_id) AS customers,
+       count(DISTINCT (company_id, invoice_no)) AS invoices
 FROM (SELECT *, unnest(['company', 'week', 'portfolio']) AS scope,
              unnest([company_id, week_start::VARCHAR, 'all']) AS scope_value FROM ({KEPT_LINES}))
 GROUP BY scope, scope_value

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline import storage
 from tierline.functions.frames import derive_apart
 from tierline.model import evaluation, experiments, training
 from tierline.model.boosted import BoostedModel
@@ -12,8 +13,6 @@ from tierline.model.split import TRAIN, TimeSplit
 from tierline.operators.scoring import RISK
 from tierline.operators.weeks import COMPANY_WEEK
 from tierline.plans import inputs
-from tierline.sources import storage
-from tierline.sources.tables import write_parquet
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +49,8 @@ def fit_model_terms(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or storage.new_folder(spark, "model-terms")
     featured = inputs.featured_reports(spark, data_dir)
     model = training.train(featured, TimeSplit.of(featured), LogisticModel.kind)
-    return write_parquet(model.to_terms(spark).coalesce(1), f"{output_dir}/fitted_terms.parquet")
+    terms = model.to_terms(spark).coalesce(1)
+    return storage.write_parquet(terms, f"{output_dir}/fitted_terms.parquet")
 
 
 def _train_and_predict(

@@ -38,6 +38,12 @@ def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.selectExpr("score_rank", *portfolio.LATEST_COLUMNS)
 
 
+def risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that most raise each company's model risk in the newest week."""
+    newest = newest_week_rows(inputs.featured_reports(spark, data_dir))
+    return inputs.stored_model(spark, data_dir).reasons(newest)
+
+
 def _leaders_history(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = inputs.reports(spark, data_dir)
     decisions = decide(reports, inputs.stored_model(spark, data_dir))
@@ -54,6 +60,11 @@ def financial_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.present(_leaders_history(spark, data_dir), portfolio.FINANCE_COLUMNS)
 
 
+def behavioral_signals_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight weeks of the six behaviour signals, for the ten best companies."""
+    return portfolio.present(_leaders_history(spark, data_dir), portfolio.BEHAVIOR_COLUMNS)
+
+
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many companies moved between each pair of tiers, week by week."""
     return portfolio.tier_moves(inputs.decisions(spark, data_dir))

@@ -72,17 +72,21 @@ FROM (SELECT company_id, week_start, unnest({FEATURES}) AS feature, unnest([{val
 """
 
 
+_USABLE_TERMS = """
+SELECT * FROM model_terms
+WHERE isfinite(fill_value) AND isfinite(center) AND isfinite(spread) AND isfinite(weight)
+"""
+_TERM_EFFECT = "(weight / if(spread = 0, 1, spread)) * (coalesce(value, fill_value) - center)"
+
+
 def with_decisions(reports: str = REPORTS) -> str:
     """The given reports with rule scores, the stored model's risk and the blended decision."""
     return f"""
 WITH scored AS ({with_rule_scores(reports)}),
-terms AS (
-    SELECT * FROM model_terms
-    WHERE isfinite(fill_value) AND isfinite(center) AND isfinite(spread) AND isfinite(weight)),
+terms AS ({_USABLE_TERMS}),
 sums AS (
     SELECT company_id, week_start, (count(*) - count(value))::INT AS missing_features,
-           sum(weight * (coalesce(value, fill_value) - center) / if(spread = 0, 1, spread)
-               ORDER BY feature) AS numeric_part
+           sum({_TERM_EFFECT} ORDER BY feature) AS numeric_part
     FROM ({feature_values("scored")}) LEFT JOIN terms ON term = feature GROUP BY ALL),
 logits AS (
     SELECT scored.*, missing_features,
@@ -126,6 +130,16 @@ FROM ({DECISIONS}) WHERE week_start = (SELECT max(week_start) FROM weekly_report
 
 LATEST_SCORES = f"SELECT score_rank, {LATEST_COLUMNS} FROM ({NEWEST_DECISIONS})"
 
+RISK_REASONS = f"""
+SELECT company_id, week_start,
+       (row_number() OVER (PARTITION BY company_id ORDER BY -{_TERM_EFFECT}, feature))::INT
+       AS reason_no,
+       feature, {_TERM_EFFECT} AS added_log_odds
+FROM ({feature_values(f"({with_rule_scores()})")}) JOIN ({_USABLE_TERMS}) ON term = feature
+WHERE week_start = (SELECT max(week_start) FROM weekly_reports) AND added_log_odds > 0
+QUALIFY reason_no <= 3
+"""
+
 _LEADERS_HISTORY = f"""
 SELECT * FROM ({DECISIONS})
 JOIN (SELECT company_id, score_rank FROM ({NEWEST_DECISIONS})) USING (company_id)
@@ -145,6 +159,13 @@ SELECT score_rank, company_id, week_start,
 FROM ({_LEADERS_HISTORY})
 """
 
+BEHAVIORAL_SIGNALS_MART = f"""
+SELECT score_rank, company_id, week_start, {without_nan("acceptance_rate")}, session_count,
+       {without_nan("session_duration_change_pct")}, active_users,
+       {without_nan("events_per_session", "champion_user_rate")}
+FROM ({_LEADERS_HISTORY})
+"""
+
 TIER_MIGRATION = f"""
 WITH decisions AS ({DECISIONS})
 SELECT b.week_start, a.final_tier AS from_tier, b.final_tier AS to_tier, count(*) AS companies,

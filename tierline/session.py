@@ -19,6 +19,14 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job compiles more than the default of 100 classes, and a stream repeats them each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets larger methods, which is slower than not fusing the operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Stream state has a row per company, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.ui.enabled": "false",
 }
 
 
@@ -35,7 +43,6 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "512k",
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
         }

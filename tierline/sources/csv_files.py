@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tierline.sources.schemas import Table, require_columns
@@ -15,11 +15,16 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.format("csv").options(header=True, multiLine=True, escape='"')
 
 
+def csv_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer for the dialect, which keeps white space at the ends of cells."""
+    return frame.write.format("csv").options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+
+
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a folder of CSV parts, each with the header, replacing an earlier run's."""
-    frame.write.options(
-        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    ).csv(path, mode="overwrite")
+    csv_writer(frame).save(path, mode="overwrite")
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline import storage
 from tierline.functions import cells
-from tierline.functions.frames import aggregate, derive
+from tierline.functions.frames import aggregate, derive, derive_apart
 from tierline.operators.configs import with_settings
 from tierline.operators.lookup import join_lookup
-from tierline.sources import storage
 from tierline.sources.csv_files import csv_reader
 from tierline.sources.schemas import require_columns
-from tierline.sources.tables import write_parquet
 
 # The standard event columns, by the heading that every file must give them.
 REQUIRED_HEADINGS = {
@@ -19,23 +18,24 @@ REQUIRED_HEADINGS = {
     "timestamp": "event_time",
 }
 
+_FILE = "_metadata.file_path"
+
 # One heading with the comma before it: quoted, with inner quotes doubled, or plain.
 _HEADING = r',("(?:[^"]|"")*+"|[^,\r]*)'
 
 
 def _read_headings(spark: SparkSession, path: str) -> DataFrame:
-    """The headings of each file, found by the executors from the file's first block alone."""
-    lines = spark.read.text(path, recursiveFileLookup=True, lineSep="\n")
-    # A line without any required heading reads as blank, so a file has only a few distinct lines.
+    """The headings of each file: its first line that names a required column, if there is one.
+
+    The executors look for it in the file's first block alone.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, lineSep="\n")
     has_heading = " OR ".join(f"contains(value, '{heading}')" for heading in REQUIRED_HEADINGS)
-    opening = lines.where(r"_metadata.file_block_start = 0 AND trim(value) NOT IN ('', '\r')")
-    numbered = opening.selectExpr(
-        "_metadata.file_path AS file",
-        f"if({has_heading}, value, '') AS text",
-        "monotonically_increasing_id() AS line",
-    )
-    texts = aggregate(numbered.groupBy("file", "text"), line="min(line)")
-    headers = aggregate(texts.groupBy("file"), header="min_by(text, line)")
+    lines = reader.text(path).where(f"_metadata.file_block_start = 0 AND ({has_heading})")
+    numbered = derive(lines, file=_FILE, line="monotonically_increasing_id()")
+    found = aggregate(numbered.groupBy("file"), header="min_by(value, line)")
+    files = reader.load(path, "binaryFile").where("length > 0").selectExpr(f"{_FILE} AS file")
+    headers = files.join(found, "file", "left").fillna("")
     unquoted = """if(h LIKE '"%"', replace(substring(h, 2, length(h) - 2), '""', '"'), h)"""
     written = f"regexp_extract_all(',' || header, '{_HEADING}')"
     return headers.selectExpr(
@@ -53,7 +53,8 @@ def _read_cells(spark: SparkSession, path: str, layouts: DataFrame, places: rang
     """
     reader = csv_reader(spark).schema(", ".join(f"cell_{at} string" for at in places))
     rows = reader.load(path, recursiveFileLookup=True, lineSep="\n")
-    laid_out = join_lookup(derive(rows, file="_metadata.file_path"), layouts, ["file"], rows.columns)
+    traced = derive(rows, file=_FILE)
+    laid_out = join_lookup(traced, layouts, ["file"], spread_by=rows.columns)
 
     def without_return(cell: str, place: int) -> str:
         ends_row = rf"has_returns AND size(headings) = {place} AND endswith({cell}, '\r')"
@@ -70,7 +71,7 @@ def read_event_files(spark: SparkSession, path: str, settings: DataFrame) -> Dat
     by position, which each file's own headings then give their meaning.
     """
     found = {f"{name}_at": f"array_position(headings, '{name}')" for name in REQUIRED_HEADINGS}
-    layouts = write_parquet(
+    layouts = storage.write_parquet(
         derive(_read_headings(spark, path), **found), storage.new_folder(spark, "headings")
     )
     overview = aggregate(
@@ -89,6 +90,7 @@ def read_event_files(spark: SparkSession, path: str, settings: DataFrame) -> Dat
         _read_cells(spark, path, layouts, places),
         **{column: cell_at(f"{heading}_at") for heading, column in REQUIRED_HEADINGS.items()},
     )
+    events = derive_apart(events, "event_time", "event_time")
     located = derive(
         with_settings(events, settings, ["duration_property"], spread_by=["event_time"]),
         duration_at="array_position(headings, duration_property)",

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline import storage
 from tierline.operators.ranking import with_position
 from tierline.operators.records import LATEST_FEED, TREND_FEED
-from tierline.sources import schemas, storage
+from tierline.sources import schemas
 from tierline.sources.csv_files import csv_reader
 from tierline.sources.schemas import Table
 from tierline.sources.tables import read_table, table_path

@@ -5,21 +5,19 @@ that it has rows for, and running a batch again gives the same table. Each has a
 """
 
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tierline.functions.frames import derive
+from tierline import storage
+from tierline.functions.frames import aggregate, derive
 from tierline.functions.times import month_of
 from tierline.operators.lookup import join_lookup
-from tierline.sources import storage
-from tierline.sources.tables import replace_partitions, write_parquet
 
 _PART = StructField("part", IntegerType())
-_BATCH = StructField("batch_id", LongType())
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -35,26 +33,40 @@ class SubtotalLog:
 
     Results that accept late data for ever cannot let go of their state. Keeping it here, by month
     of the last key column, means that a quiet month costs neither memory nor reads.
+
+    A batch has one row per value of ``keys`` and ``details``. Its other columns are summed across
+    batches, unless ``combine`` names another aggregate function for them.
     """
 
     path: str
     keys: Sequence[str]
+    details: Sequence[str] = ()
+    combine: Mapping[str, str] = field(default_factory=dict)
 
     def add(self, batch_id: int, subtotals: DataFrame) -> DataFrame:
-        """Log one batch, and return all logged rows, with ``batch_id``, of the keys that it has."""
+        """Log one batch, and return the subtotals over all batches of the keys that it has."""
         spark = subtotals.sparkSession
+        is_first = not storage.exists(spark, self.path)
         entries = derive(subtotals, part=month_of(self.keys[-1]), batch_id=f"{batch_id}L")
-        replace_partitions(entries, self.path, _PART.name, _BATCH.name)
+        storage.replace_partitions(entries, self.path, _PART.name, "batch_id", gather=False)
+
+        def read(folders: Sequence[str]) -> DataFrame:
+            return spark.read.schema(subtotals.schema).parquet(*folders, recursiveFileLookup=True)
 
         own = storage.matching_paths(spark, f"{self.path}/part=*/batch_id={batch_id}")
         if not own:
-            return entries.limit(0)
-        schema = StructType([*subtotals.schema, _PART, _BATCH])
-        months = [folder.rpartition("/")[0] for folder in own]
-        logged = spark.read.schema(schema).option("basePath", self.path).parquet(*months)
-        touched = logged.where(f"batch_id = {batch_id}").select(*self.keys).distinct()
-        detail = [name for name in subtotals.columns if name not in self.keys]
-        return join_lookup(logged, touched, self.keys, spread_by=detail, how="left_semi")
+            return subtotals.limit(0)
+        if is_first:
+            return read(own)
+        months = read([folder.rpartition("/")[0] for folder in own])
+        touched = read(own).select(*self.keys).distinct()
+        grain = [*self.keys, *self.details]
+        logged = join_lookup(months, touched, self.keys, spread_by=grain, how="left_semi")
+        measures = [name for name in subtotals.columns if name not in grain]
+        return aggregate(
+            logged.groupBy(*grain),
+            **{name: f"{self.combine.get(name, 'sum')}({name})" for name in measures},
+        )
 
 
 @dataclass(frozen=True)
@@ -81,13 +93,13 @@ class UpsertTable:
         self.recover(spark)
         rows = rows.selectExpr(*self.schema.names, f"{self.partition} AS {_PART.name}")
         if not storage.exists(spark, f"{self.folder}/current"):
-            replace_partitions(rows, f"{self.folder}/current", _PART.name)
+            storage.replace_partitions(rows, f"{self.folder}/current", _PART.name)
             return
         rows = storage.checkpoint(rows)
         parts = [row.part for row in rows.select(_PART.name).distinct().collect()]
         neighbours = self._read(spark, "current").where(F.col(_PART.name).isin(parts))
         merged = neighbours.join(rows, list(self.keys), "left_anti").unionByName(rows)
-        write_parquet(merged, f"{self.folder}/staged")
+        storage.write_parquet(merged, f"{self.folder}/staged")
         self._note(spark, swap_pending=True)
         self.recover(spark)
 
@@ -118,7 +130,8 @@ class UpsertTable:
     def recover(self, spark: SparkSession) -> None:
         """Finish the swap of staged partitions, if one is pending."""
         if self._swap_pending(spark):
-            replace_partitions(self._read(spark, "staged"), f"{self.folder}/current", _PART.name)
+            staged = self._read(spark, "staged")
+            storage.replace_partitions(staged, f"{self.folder}/current", _PART.name)
             self._note(spark, swap_pending=False)
 
     def _read(self, spark: SparkSession, copy: str) -> DataFrame:
@@ -129,8 +142,10 @@ class UpsertTable:
 
     def _swap_pending(self, spark: SparkSession) -> bool:
         journal = f"{self.folder}/journal.json"
+        if not storage.exists(spark, journal):
+            return False
         try:
-            return storage.exists(spark, journal) and storage.read_json(spark, journal)["swap_pending"]
+            return storage.read_json(spark, journal)["swap_pending"]
         except json.JSONDecodeError:
             # The journal is only written before a swap begins and after it has ended.
             return False

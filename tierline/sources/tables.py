@@ -1,8 +1,8 @@
-"""Declared tables on disk, read as a whole or as a stream, and Parquet output."""
+"""Declared tables on disk, read as a whole or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.sources import storage
+from tierline import storage
 from tierline.sources.csv_files import csv_reader, read_csv_table
 from tierline.sources.schemas import Table, require_columns
 
@@ -54,19 +54,3 @@ def stream_table(
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
-
-
-def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a table, replacing an earlier run's, and return it as read back."""
-    if partition_by is None:
-        writer = frame.write
-    else:
-        writer = frame.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
-
-
-def replace_partitions(frame: DataFrame, path: str, *partition_by: str) -> None:
-    """Write the partitions that ``frame`` has rows for, and leave all others as they are."""
-    writer = frame.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")

@@ -1,4 +1,4 @@
-"""The cluster's shared folder, and small documents on any file system that Spark can reach."""
+"""The cluster's shared folder, Parquet output and small documents, on any of Spark's stores."""
 
 import json
 import tempfile
@@ -38,6 +38,29 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a table, replacing an earlier run's, and return it as read back."""
+    if partition_by is None:
+        writer = frame.write
+    else:
+        writer = frame.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
+
+
+def replace_partitions(
+    frame: DataFrame, path: str, *partition_by: str, gather: bool = True
+) -> None:
+    """Write the partitions that ``frame`` has rows for, and leave all others as they are.
+
+    With ``gather``, a shuffle first brings each partition's rows together in few, full files.
+    """
+    if gather:
+        frame = frame.hint("rebalance", *partition_by)
+    writer = frame.write.partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tierline import storage
 from tierline.functions.frames import aggregate
 from tierline.functions.times import month_of
 from tierline.model.features import with_features
@@ -10,7 +11,7 @@ from tierline.operators import portfolio
 from tierline.operators.scoring import DECISION_COLUMNS, RISK, with_decision
 from tierline.operators.weeks import COMPANY_WEEK
 from tierline.plans import inputs
-from tierline.sources import schemas, storage
+from tierline.sources import schemas
 from tierline.sources.incremental import UpsertTable
 from tierline.sources.tables import stream_table
 from tierline.streaming.runner import CATCH_UP, Pace, run_stream

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierline import storage
 from tierline.functions.frames import derive
 from tierline.functions.numeric import nan_to_null
 from tierline.functions.times import is_valid_time, month_of
 from tierline.operators import exports, usage
 from tierline.plans import inputs
-from tierline.sources import schemas, storage
+from tierline.sources import schemas
 from tierline.sources.incremental import SubtotalLog, UpsertTable, read_or_empty
-from tierline.sources.tables import replace_partitions, stream_table
+from tierline.sources.tables import stream_table
 from tierline.streaming.runner import CATCH_UP, Pace, run_stream
 
 _UNUSABLE_REASON = f"""
@@ -45,7 +46,7 @@ def stream_event_landing(
     def apply_batch(events: DataFrame, batch_id: int) -> None:
         events = derive(events, batch_id=f"{batch_id}L")
         unusable = derive(events, reason=_UNUSABLE_REASON).where("reason IS NOT NULL")
-        replace_partitions(unusable, f"{output_dir}/quarantine", "batch_id")
+        storage.replace_partitions(unusable, f"{output_dir}/quarantine", "batch_id")
 
         usable = derive(
             usage.counted_events(events), duration_seconds=nan_to_null("duration_seconds")
@@ -57,7 +58,7 @@ def stream_event_landing(
                 F.col("week_start").isin(weeks) & (F.col("batch_id") < batch_id)
             )
             fresh = fresh.join(landed, "event_id", "left_anti")
-        replace_partitions(fresh, store, "week_start", "batch_id")
+        storage.replace_partitions(fresh, store, "week_start", "batch_id")
 
     table = schemas.PRODUCT_EVENTS.requiring("event_id")
     events = stream_table(spark, data_dir, table, pace.files_per_batch)
@@ -71,7 +72,8 @@ def stream_export_ingest(
     """Append both vendors' readable lines to ``events``, and keep a daily tally of all lines."""
     output_dir = output_dir or storage.new_folder(spark, "export-ingest")
     settings = inputs.settings(spark, data_dir)
-    log = SubtotalLog(f"{output_dir}/subtotals", exports.TALLY_KEYS)
+    span = {"first_event_time": "min", "last_event_time": "max"}
+    log = SubtotalLog(f"{output_dir}/subtotals", exports.TALLY_KEYS, combine=span)
     tally = UpsertTable(
         f"{output_dir}/daily_tally",
         StructType.fromDDL(_TALLY_COLUMNS),
@@ -86,8 +88,8 @@ def stream_export_ingest(
         parsed.persist()
         try:
             mapped = derive(parsed.where(exports.IS_MAPPED), batch_id=f"{batch_id}L")
-            replace_partitions(mapped, f"{output_dir}/events", "batch_id")
-            tally.upsert(exports.merge_tallies(log.add(batch_id, exports.daily_tally(parsed))))
+            storage.replace_partitions(mapped, f"{output_dir}/events", "batch_id")
+            tally.upsert(log.add(batch_id, exports.daily_tally(parsed)))
         finally:
             parsed.unpersist()
 

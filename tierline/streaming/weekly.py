@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tierline import storage
 from tierline.functions.frames import derive
 from tierline.functions.times import month_of
 from tierline.operators import invoices, revenue, usage
 from tierline.operators.configs import SIGNAL_COLUMNS
 from tierline.operators.weeks import COMPANY_WEEK
 from tierline.plans import inputs
-from tierline.sources import schemas, storage
+from tierline.sources import schemas
 from tierline.sources.incremental import SubtotalLog, UpsertTable
 from tierline.sources.tables import stream_table
 from tierline.streaming.runner import CATCH_UP, Pace, run_stream
@@ -39,6 +40,11 @@ def _weekly_table(folder: str, columns: str) -> UpsertTable:
     return UpsertTable(folder, StructType.fromDDL(columns), COMPANY_WEEK, month_of("week_start"))
 
 
+def _log(output_dir: str, *details: str) -> SubtotalLog:
+    threshold = {"champion_min_sessions": "max"}
+    return SubtotalLog(f"{output_dir}/subtotals", COMPANY_WEEK, details, threshold)
+
+
 def _line_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     lines = stream_table(spark, data_dir, schemas.INVOICE_LINES, pace.files_per_batch)
     return lines.selectExpr(*schemas.INVOICE_LINES.required)
@@ -62,12 +68,12 @@ def stream_weekly_revenue(
 ) -> DataFrame:
     """Keep weekly revenue, cancellation and concentration figures current as lines arrive."""
     output_dir = output_dir or storage.new_folder(spark, "revenue-stream")
-    log = SubtotalLog(f"{output_dir}/subtotals", COMPANY_WEEK)
+    log = _log(output_dir, *revenue.SUBTOTAL_DETAILS)
     table = _weekly_table(f"{output_dir}/weekly_revenue", _REVENUE_COLUMNS)
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
         touched = log.add(batch_id, _line_subtotals(lines))
-        table.upsert(revenue.with_ratios(revenue.weekly_totals(revenue.merge_subtotals(touched))))
+        table.upsert(revenue.with_ratios(revenue.weekly_totals(touched)))
 
     run_stream(_line_stream(spark, data_dir, pace), apply_batch, output_dir, pace)
     return table.read(spark)
@@ -79,14 +85,12 @@ def stream_weekly_signals(
     """Keep each company's weekly behaviour signals current as product events arrive."""
     output_dir = output_dir or storage.new_folder(spark, "signal-stream")
     settings = inputs.settings(spark, data_dir)
-    log = SubtotalLog(f"{output_dir}/subtotals", COMPANY_WEEK)
+    log = _log(output_dir, "user_id")
     table = _weekly_table(f"{output_dir}/weekly_signals", _SIGNAL_COLUMNS)
     own_columns = [name for name in table.schema.names if name != "session_duration_change_pct"]
 
     def apply_batch(events: DataFrame, batch_id: int) -> None:
-        tallies = _event_tallies(events, settings)
-        touched = log.add(batch_id, tallies).selectExpr(*tallies.columns)
-        totals = usage.weekly_totals(usage.merge_user_tallies(touched))
+        totals = usage.weekly_totals(log.add(batch_id, _event_tallies(events, settings)))
         table.restate(totals.selectExpr(*own_columns), usage.with_duration_trend, "company_id")
 
     run_stream(_event_stream(spark, data_dir, pace), apply_batch, output_dir, pace)
@@ -102,7 +106,7 @@ def stream_revenue_with_usage(
     """
     output_dir = output_dir or storage.new_folder(spark, "revenue-usage-stream")
     settings = inputs.settings(spark, data_dir)
-    log = SubtotalLog(f"{output_dir}/subtotals", COMPANY_WEEK)
+    log = _log(output_dir, *revenue.SUBTOTAL_DETAILS, "user_id")
     table = _weekly_table(f"{output_dir}/revenue_with_usage", _COMBINED_COLUMNS)
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
@@ -111,9 +115,7 @@ def stream_revenue_with_usage(
         touched = log.add(batch_id, sales.unionByName(use, allowMissingColumns=True))
         sold = touched.where("gross_cents IS NOT NULL").selectExpr(*sales.columns)
         used = touched.where("total_events IS NOT NULL").selectExpr(*use.columns)
-        both = revenue.weekly_totals(revenue.merge_subtotals(sold)).join(
-            usage.weekly_totals(usage.merge_user_tallies(used)), list(COMPANY_WEEK), "full"
-        )
+        both = revenue.weekly_totals(sold).join(usage.weekly_totals(used), [*COMPANY_WEEK], "full")
         coverage = (
             "CASE WHEN total_events IS NULL THEN 'billing_only'"
             " WHEN gross_revenue IS NULL THEN 'usage_only' ELSE 'both' END"
