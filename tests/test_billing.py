@@ -116,8 +116,7 @@ def ledger(spark, spending):
     return cleaned(spark, lines)
 
 
-@pytest.mark.parametrize("customers_per_block", [1000, 31])
-def test_greedy_placement_equals_placing_customers_one_by_one(spark, spending, customers_per_block):
+def assert_placed_as_one_by_one(spark, spending, customers_per_block):
     loads, expected = [0] * 7, {}
     for customer in sorted(spending, key=lambda customer: (-spending[customer], customer)):
         lightest = loads.index(min(loads))
@@ -127,6 +126,18 @@ def test_greedy_placement_equals_placing_customers_one_by_one(spark, spending, c
     assert {row.customer_id: row.proxy_company_id for row in placed.collect()} == expected
 
 
+@pytest.mark.parametrize("customers_per_block", [1000, 31])
+def test_greedy_placement_equals_placing_customers_one_by_one(spark, spending, customers_per_block):
+    assert_placed_as_one_by_one(spark, spending, customers_per_block)
+
+
+def test_long_runs_of_equal_customers_are_placed_exactly(wide_spark):
+    dice = Random(4)
+    runs = {dice.randrange(1, 400): dice.choice((1, 7, 8, 40, 300)) for _ in range(40)}
+    amounts = [90_000, 30_000, *Counter(runs).elements()]
+    assert_placed_as_one_by_one(wide_spark, dict(enumerate(amounts)), 250)
+
+
 def test_dealt_companies_differ_by_at_most_the_largest_customer(spark, sample_dir):
     rows = billing.balance_customer_buckets(spark, sample_dir).collect()
     customers = billing.clean_invoice_lines(spark, sample_dir).select("customer_id").distinct()

@@ -66,6 +66,14 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_keys(wide_spark, how):
     assert largest_task_share(joined) < 0.25
 
 
+def test_exact_copies_of_one_row_are_split_too(wide_spark):
+    copies = wide_spark.range(0, 6000, numPartitions=40).selectExpr("0L AS key", "'same' AS text")
+    lookup = wide_spark.range(400).selectExpr("id AS key", "id * 2 AS value")
+    joined = join_lookup(copies, lookup, ["key"], ["text"], rows_per_shard=50)
+    assert joined.where("value = 0").count() == 6000
+    assert largest_task_share(joined) < 0.3
+
+
 def test_only_lookups_within_the_sessions_limit_are_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

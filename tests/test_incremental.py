@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import stopping_after
-from tests.tables import frame, line, week
+from tests.tables import frame, line, week, write_table
 from tierline import storage
 from tierline.functions.frames import small_frame
 from tierline.jobs import refresh
@@ -17,6 +17,7 @@ from tierline.sources.incremental import UpsertTable
 from tierline.sources.schemas import INVOICE_LINES
 
 COLUMNS = "id int, value string"
+FULL_REBUILD = f"SELECT * EXCLUDE (last_delivery) FROM ({REFRESHED_FINANCIALS})"
 
 
 @pytest.fixture
@@ -73,8 +74,21 @@ def test_a_late_line_restates_later_trends_and_earlier_labels_once(spark, tmp_pa
     assert_same_rows(rows_of(refresh.weekly_table(store).read(spark)), stored)
 
 
+def test_a_recent_delivery_leaves_old_months_alone_but_fills_them_for_a_newcomer(spark, tmp_path):
+    def deliver(number, rows):
+        write_table(tmp_path, INVOICE_LINES, rows)
+        refresh.apply_delivery(frame(spark, INVOICE_LINES, rows), number, str(store))
+        stored = refresh.weekly_table(str(store)).read(spark).drop("last_delivery")
+        assert_matches_sql(stored, FULL_REBUILD, str(tmp_path))
+        return set((store / "weekly_financials" / "current" / "part=202501").iterdir())
+
+    store = tmp_path / "store"
+    january = deliver(1, [line(number, 100 + 37 * number % 90) for number in range(40)])
+    assert deliver(2, [line(35, 400, invoice_no="C35"), line(44, 10)]) == january
+    assert deliver(3, [line(70, 10, company_id="b")]) != january
+
+
 def test_other_cut_dates_change_only_the_last_delivery(spark, awkward_dir):
     cuts = [date(2020, 1, 1), date(2025, 11, 1)]
     table = refresh.refresh_weekly_financials(spark, awkward_dir, cuts=cuts).drop("last_delivery")
-    sql = f"SELECT * EXCLUDE (last_delivery) FROM ({REFRESHED_FINANCIALS})"
-    assert_matches_sql(table, sql, awkward_dir)
+    assert_matches_sql(table, FULL_REBUILD, awkward_dir)

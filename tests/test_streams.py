@@ -1,12 +1,13 @@
 """Streams reach the batch result whatever the arrival order, batch boundaries and restarts."""
 
+import os
 from random import Random
 
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, database, rows_of
 from tests.faults import stopping_after
-from tests.tables import event, read_rows, week, write_table
+from tests.tables import event, line, read_rows, week, write_table
 from tierline import storage
 from tierline.jobs.results_sql import EXPORTED_EVENTS
 from tierline.plans.behavior_sql import COUNTED_EVENTS
@@ -116,3 +117,15 @@ def test_one_source_may_run_ahead_and_a_batch_may_hold_nothing_usable(spark, tmp
     assert coverage() == [("usage_only", None, 1)]
     write_table(tmp_path, EVENTS, [event(0, "open", company_id=None)])
     assert coverage() == [("usage_only", None, 1)]
+
+
+def test_a_file_that_lands_with_an_old_modification_time_is_read(spark, tmp_path):
+    def revenue():
+        table = weekly.stream_weekly_revenue(spark, str(tmp_path), str(tmp_path / "out"))
+        return table.first().gross_revenue
+
+    write_table(tmp_path, LINES, [line(0, 1)])
+    assert revenue() == 1
+    folder = write_table(tmp_path, LINES, [line(0, 2)])
+    os.utime(f"{folder}/part-1.parquet", (1e9, 1e9))
+    assert revenue() == 3

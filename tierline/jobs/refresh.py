@@ -2,27 +2,32 @@
 
 Earlier deliveries' lines are never read again. Each delivery leaves its per-customer and
 per-invoice subtotals in a log, from which exactly the company-weeks that a new delivery touches
-are summed anew. Trends and labels are then restated on the weekly rows alone.
+are summed anew. Trends and labels are then restated for the weeks within reach of those, so a
+rerun's work does not grow with the length of the history.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierline import storage
-from tierline.functions.frames import derive
+from tierline import policy, storage
+from tierline.functions.frames import aggregate, derive
 from tierline.functions.times import month_of
 from tierline.operators import invoices, labels, revenue
-from tierline.operators.weeks import COMPANY_WEEK
+from tierline.operators.weeks import COMPANY_WEEK, in_weeks
 from tierline.sources import schemas
-from tierline.sources.incremental import SubtotalLog, UpsertTable
+from tierline.sources.incremental import SubtotalLog, UpsertTable, overlay
 from tierline.sources.tables import read_path, read_table
 
 DELIVERY_CUTS = (date(2026, 1, 5), date(2026, 2, 16))
 
+# A week's sales bear on the labels this far back, and its trends need this much history.
+_LABEL_REACH = timedelta(weeks=max(policy.HORIZONS))
+_TREND_HISTORY = timedelta(weeks=2 * policy.TREND_WEEKS - 1)
+
 _COLUMNS = """
     company_id string, week_start date, gross_revenue double, net_revenue double,
     cancellation_amount double, invoice_count bigint, cancellation_count bigint,
@@ -48,6 +53,35 @@ def _with_trends_and_labels(totals: DataFrame) -> DataFrame:
     return labels.with_labels(revenue.financial_features(totals))
 
 
+def _silent_weeks(companies: DataFrame, first: date, end: date, schema: StructType) -> DataFrame:
+    """Rows of zeros for the companies, from the first week up to but not including the end."""
+    measures = [each for each in schema if each.name not in (*COMPANY_WEEK, "last_delivery")]
+    return companies.selectExpr(
+        "company_id",
+        f"explode(sequence(DATE '{first}', DATE '{end}' - 7, INTERVAL 7 DAYS)) AS week_start",
+        *(f"CAST(0 AS {each.dataType.simpleString()}) AS {each.name}" for each in measures),
+    )
+
+
+def _restated_rows(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every row of the weekly table that new ``totals`` may add or change."""
+    totals = storage.checkpoint(totals)
+    first, last = aggregate(stored, first="min(week_start)", last="max(week_start)").first()
+    (earliest,) = aggregate(totals, earliest="min(week_start)").first()
+    if first is None or earliest is None:
+        return _with_trends_and_labels(totals)
+    if min(earliest, last) - first <= _LABEL_REACH + _TREND_HISTORY:
+        return _with_trends_and_labels(overlay(stored, totals, COMPANY_WEEK))
+
+    since = min(earliest, last) - _LABEL_REACH
+    recent = stored.where(f"week_start >= DATE '{since - _TREND_HISTORY}'")
+    merged = overlay(recent, totals, COMPANY_WEEK)
+    restated = _with_trends_and_labels(merged).where(f"week_start >= DATE '{since}'")
+    newcomers = totals.select("company_id").subtract(in_weeks(stored, [last]).select("company_id"))
+    backfill = _silent_weeks(newcomers, first, since, stored.schema)
+    return restated.unionByName(backfill, allowMissingColumns=True)
+
+
 def apply_delivery(lines: DataFrame, delivery: int, store_dir: str) -> bool:
     """Merge one numbered delivery of raw lines; false if that delivery was already applied.
 
@@ -64,7 +98,12 @@ def apply_delivery(lines: DataFrame, delivery: int, store_dir: str) -> bool:
     subtotals = revenue.subtotals(invoices.clean_lines(lines))
     touched = log.add(delivery, derive(subtotals, last_delivery=f"int({delivery})"))
     totals = revenue.weekly_totals(touched, last_delivery="max(last_delivery)")
-    weekly_table(store_dir).restate(totals, _with_trends_and_labels)
+    table = weekly_table(store_dir)
+    table.recover(spark)
+    if table.exists(spark):
+        table.upsert(_restated_rows(table.read(spark), totals))
+    else:
+        table.upsert(_with_trends_and_labels(totals))
     storage.write_json(spark, receipt, {"delivery": delivery})
     return True
 

@@ -57,7 +57,9 @@ def join_lookup(
         counted = derive(keyed(rows).join(shards, "_key", "left"), _shards="coalesce(_shards, 1)")
         return derive(counted, _shard=shard).drop("_key", "_shards")
 
-    split = sharded(facts, f"pmod(xxhash64({', '.join(spread_by)}), _shards)")
+    # The partition also parts rows that are exact copies, and is the same when a task is retried.
+    salt = f"xxhash64(spark_partition_id(), {', '.join(spread_by)})"
+    split = sharded(facts, f"pmod({salt}, _shards)")
     repeated = sharded(lookup, "explode(sequence(0L, _shards - 1))")
     # Hashing the evenly spread lookup spares the facts a sort.
     return split.join(repeated.hint("shuffle_hash"), [*keys, "_shard"], how).drop("_shard")

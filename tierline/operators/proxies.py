@@ -1,20 +1,20 @@
 """Proxy companies: groups of end customers that stand in for borrowers in a plain sales ledger."""
 
 import heapq
-from collections import Counter
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline import storage
 from tierline.functions.frames import aggregate, derive
 from tierline.operators.lookup import join_lookup
 from tierline.operators.ranking import with_position
 
 DEFAULT_COMPANY_COUNT = 80
-CUSTOMERS_PER_BLOCK = 500_000
+CUSTOMERS_PER_BLOCK = 100_000
 
 
 def check_company_count(company_count: int) -> None:
@@ -49,19 +49,38 @@ def deal_customers(lines: DataFrame, company_count: int = DEFAULT_COMPANY_COUNT)
     return _named(derive(_ranked_customers(lines), company=company))
 
 
-def _block_placer(loads: Mapping[int, int]) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    starting = sorted((load, company) for company, load in loads.items())
+def _loads_before_blocks(ranked: DataFrame, company_count: int) -> DataFrame:
+    """Per block: the heap of pairs of load and company that its first customer meets, as JSON.
 
-    def place(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("place")
-        lightest_first, chosen = list(starting), []
-        for cents in block["cents"]:
-            load, company = lightest_first[0]
-            heapq.heapreplace(lightest_first, (load + int(cents), company))
-            chosen.append(company)
-        return block[["customer_id", "cents"]].assign(company=chosen)
+    This is the sequential part. It reads only how many customers have each amount, and adds a
+    long run of equal amounts at once, by raising the lightest companies to a common level.
+    """
 
-    return place
+    def add_run(heap: list[list[int]], cents: int, customers: int) -> None:
+        if customers > len(heap):
+            sums = accumulate(sorted(load // cents for load, _ in heap))
+            level = min((customers + total) // count for count, total in enumerate(sums, start=1))
+            for entry in heap:
+                share = max(0, level - entry[0] // cents)
+                entry[0] += share * cents
+                customers -= share
+            heapq.heapify(heap)
+        for _ in range(customers):
+            heapq.heapreplace(heap, [heap[0][0] + cents, heap[0][1]])
+
+    def follow_loads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        heap, current = [[0, company] for company in range(company_count)], None
+        for batch in batches:
+            for block, cents, customers in batch.itertuples(index=False):
+                if block != current:
+                    current = block
+                    yield pd.DataFrame({"block": [block], "heap": [json.dumps(heap)]})
+                if cents:
+                    add_run(heap, int(cents), customers)
+
+    runs = ranked.groupBy("block", "cents").count()
+    in_order = runs.repartition(1).sortWithinPartitions("block", F.desc("cents"))
+    return in_order.mapInPandas(follow_loads, "block bigint, heap string")
 
 
 def place_customers(
@@ -71,29 +90,25 @@ def place_customers(
 ) -> DataFrame:
     """Give each customer, largest first, to the lightest company so far (the lowest on ties).
 
-    Every choice depends on all earlier ones, so only the summing and ranking are parallel. The
-    ranked customers are then placed one bounded block at a time, in a task that hands nothing to
-    the next but the companies' loads. Memory is flat, but time grows with the customers; beyond
-    some hundred million of them, use ``deal_customers``.
+    Every choice depends on all earlier ones, but only through the companies' loads. So one task
+    follows the loads through the distinct amounts, and then all blocks of ranked customers are
+    placed in parallel. That task's memory is flat and its time grows with the distinct amounts;
+    beyond some ten million of them, use ``deal_customers``.
     """
+
+    def place_block(customers: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+        customers, heap, chosen = customers.sort_values("place"), json.loads(start["heap"][0]), []
+        for cents in customers["cents"]:
+            load, company = heap[0]
+            heapq.heapreplace(heap, [load + int(cents), company])
+            chosen.append(company)
+        return customers[["customer_id", "cents"]].assign(company=chosen)
+
     check_company_count(company_count)
-    spark = lines.sparkSession
-    folder = storage.new_folder(spark, "customer-placement")
     ranked = derive(_ranked_customers(lines), block=f"(place - 1) DIV {customers_per_block}")
-    queue = storage.write_parquet(ranked, f"{folder}/queue", partition_by="block")
-    block_count = max(1, -(-queue.count() // customers_per_block))
-
-    schema = "customer_id bigint, cents double, company int"
-    loads = Counter(dict.fromkeys(range(company_count), 0))
-    for block in range(block_count):
-        waiting = queue.where(f"block = {block}").groupBy("block")
-        placed = storage.write_parquet(
-            waiting.applyInPandas(_block_placer(loads), schema), f"{folder}/placed/block={block}"
-        )
-        if block + 1 < block_count:
-            gains = aggregate(placed.groupBy("company"), cents="sum(CAST(cents AS decimal(38)))")
-            loads.update({row.company: int(row.cents) for row in gains.collect()})
-    return _named(spark.read.schema(schema).parquet(f"{folder}/placed"))
+    starts = _loads_before_blocks(ranked, company_count)
+    blocks = ranked.groupBy("block").cogroup(starts.groupBy("block"))
+    return _named(blocks.applyInPandas(place_block, "customer_id long, cents double, company int"))
 
 
 def with_company_load(assignment: DataFrame) -> DataFrame:

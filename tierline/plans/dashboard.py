@@ -111,9 +111,11 @@ def company_scorecard(
 ) -> DataFrame:
     """Each company's current decision with its score and risk history, or just one company's."""
     lines = inputs.score_lines(spark, data_dir)
-    named = records.with_names(records.latest_lines(lines), inputs.names(spark, data_dir))
-    cards = dashboard.scorecards(named, records.trend_lines(lines))
-    return cards if company_id is None else cards.where(F.col("company_id") == company_id)
+    latest, history = records.latest_lines(lines), records.trend_lines(lines)
+    if company_id is not None:
+        is_wanted = F.col("company_id") == company_id
+        latest, history = latest.where(is_wanted), history.where(is_wanted)
+    return dashboard.scorecards(records.with_names(latest, inputs.names(spark, data_dir)), history)
 
 
 def application_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], schema).limit(0)
 
 
+def overlay(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The new rows, and the old ones that they do not replace, in the new rows' columns."""
+    return new.unionByName(old.join(new, list(keys), "left_anti").selectExpr(*new.columns))
+
+
 @dataclass(frozen=True)
 class SubtotalLog:
     """Every batch's pre-aggregated rows, from which a key's totals can be restated at any time.
@@ -83,6 +88,10 @@ class UpsertTable:
     keys: Sequence[str]
     partition: str
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether anything was written yet."""
+        return storage.exists(spark, f"{self.folder}/current")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
         return self._read(spark, "current").drop(_PART.name)
@@ -92,39 +101,33 @@ class UpsertTable:
         spark = rows.sparkSession
         self.recover(spark)
         rows = rows.selectExpr(*self.schema.names, f"{self.partition} AS {_PART.name}")
-        if not storage.exists(spark, f"{self.folder}/current"):
+        if not self.exists(spark):
             storage.replace_partitions(rows, f"{self.folder}/current", _PART.name)
             return
         rows = storage.checkpoint(rows)
         parts = [row.part for row in rows.select(_PART.name).distinct().collect()]
         neighbours = self._read(spark, "current").where(F.col(_PART.name).isin(parts))
-        merged = neighbours.join(rows, list(self.keys), "left_anti").unionByName(rows)
-        storage.write_parquet(merged, f"{self.folder}/staged")
+        storage.write_parquet(overlay(neighbours, rows, self.keys), f"{self.folder}/staged")
         self._note(spark, swap_pending=True)
         self.recover(spark)
 
     def restate(
-        self,
-        rows: DataFrame,
-        complete: Callable[[DataFrame], DataFrame],
-        within: str | None = None,
+        self, rows: DataFrame, complete: Callable[[DataFrame], DataFrame], within: str
     ) -> None:
         """Upsert rows whose remaining columns depend on, and affect, other rows.
 
         ``complete`` computes all of the table's columns from those that ``rows`` has. It is given
-        the new and stored rows that share a value of ``within``, or else all of them. Only rows
-        that come out differently are written.
+        the new and stored rows that share a value of ``within``. Only rows that come out
+        differently are written.
         """
         spark = rows.sparkSession
         self.recover(spark)
-        if not storage.exists(spark, f"{self.folder}/current"):
+        if not self.exists(spark):
             self.upsert(complete(rows))
             return
-        rows, stored = storage.checkpoint(rows), self.read(spark)
-        if within:
-            stored = stored.join(rows.select(within).distinct(), within, "left_semi")
-        others = stored.join(rows, list(self.keys), "left_anti").selectExpr(*rows.columns)
-        restated = complete(others.unionByName(rows)).selectExpr(*self.schema.names)
+        rows = storage.checkpoint(rows)
+        stored = self.read(spark).join(rows.select(within).distinct(), within, "left_semi")
+        restated = complete(overlay(stored, rows, self.keys)).selectExpr(*self.schema.names)
         self.upsert(restated.exceptAll(stored.selectExpr(*self.schema.names)))
 
     def recover(self, spark: SparkSession) -> None:

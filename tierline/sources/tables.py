@@ -52,5 +52,6 @@ def stream_table(
     if storage.is_file(spark, path):
         # A file stream takes a folder or a pattern, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # By default Spark skips a file that was modified a week before the newest that it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(table.ddl).parquet(path)
