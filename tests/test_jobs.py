@@ -88,6 +88,16 @@ def test_the_proxy_dataset_from_a_csv_ledger(run, out, tmp_path):
     assert table.net_revenue.astype(float).sum() == 94.5
 
 
+def test_a_model_can_be_trained_on_a_proxy_dataset(run, out, sample_dir):
+    run("build-proxy-dataset", f"{sample_dir}/invoice_lines.parquet")
+    run("train", out / "proxy_dataset.csv", "--kind", "logistic", output=out / "training")
+    splits = json.loads((out / "training" / "metrics.json").read_text())["splits"]
+    trainable = json.loads((out / "metadata.json").read_text())["trainable_rows_8w"]
+    assert sum(split["row_count"] for split in splits.values()) == trainable
+    assert splits["test"]["roc_auc"] > 0.6
+    assert len(read_csv(out / "training" / "latest_scores.csv")) == 80
+
+
 def test_the_event_connector_from_a_config_document_and_a_csv_file(run, out, tmp_path):
     documents = [
         {"company_id": "a", "analytics_sources": ["mixpanel", "amplitude"]},

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -170,6 +171,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and show the first rows of its result. Returns the exit status."""
     options = vars(_parser().parse_args(arguments))
     job, settings = options.pop("job"), dict(options.pop("conf"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tierline").setLevel(logging.INFO)
     try:
         job(spark or build_session(settings), **options).show(PREVIEW_ROWS, truncate=False)
     except (ValueError, AnalysisException) as error:

@@ -7,6 +7,8 @@ Each company's events are read by its own newest config. With ``shared_config``,
 of all applies to every company, whichever company it names.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline import storage
@@ -21,6 +23,8 @@ from tierline.sources.csv_files import read_written_csv, write_csv
 from tierline.sources.feeds import SIGNALS_FILE
 from tierline.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
 REFUSALS_FILE = "refused_companies.csv"
 LINE_REPORT = "line_report.json"
 
@@ -84,8 +88,9 @@ def connect_exports(
         totals,
         lines="coalesce(sum(total_events), 0)",
         skipped_lines="coalesce(sum(total_events) FILTER (WHERE week_start IS NULL), 0)",
-    )
-    storage.write_json(spark, f"{output_dir}/{LINE_REPORT}", line_counts.first().asDict())
+    ).first()
+    storage.write_json(spark, f"{output_dir}/{LINE_REPORT}", line_counts.asDict())
+    logger.info("read %d export lines and skipped %d", *line_counts)
 
     seen = ", ".join(f"if({vendor}_events > 0, '{vendor}', NULL)" for vendor in exports.VENDORS)
     signals = derive(

@@ -1,5 +1,7 @@
 """Jobs that build a labelled weekly training table from raw data."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline import storage
@@ -12,6 +14,8 @@ from tierline.sources import schemas
 from tierline.sources.csv_files import read_written_csv, write_csv
 from tierline.sources.tables import read_path, table_path
 
+logger = logging.getLogger(__name__)
+
 WEEKLY_DATASET = "weekly_dataset.parquet"
 PROXY_DATASET = "proxy_dataset.csv"
 METADATA = "metadata.json"
@@ -29,6 +33,7 @@ def _write_metadata(dataset: DataFrame, source: str, output_dir: str, name: str)
         **labels.profile(dataset).first().asDict(),
     }
     storage.write_json(dataset.sparkSession, f"{output_dir}/{METADATA}", document)
+    logger.info("built a weekly table: %s", document)
 
 
 def build_weekly_dataset(
@@ -68,7 +73,8 @@ def build_ledger_dataset(
 ) -> DataFrame:
     """Group a ledger's customers into proxy companies and build their labelled weekly table.
 
-    Writes the table as CSV, its metadata, and which customer went to which company.
+    Writes the table as CSV, its metadata, and which customer went to which company. The written
+    table also tells which labels are known, so a model can be trained on its financial features.
     """
     proxies.check_company_count(company_count)
     lines = invoices.clean_lines(read_path(spark, ledger_path, schemas.LEDGER))
@@ -77,13 +83,14 @@ def build_ledger_dataset(
     )
     totals = revenue.weekly_totals(revenue.subtotals(proxies.regroup_lines(lines, assignment)))
     labelled = labels.with_labels(revenue.financial_features(totals))
+    columns = (*COMPANY_WEEK, *revenue.FINANCIAL_COLUMNS, *_FINANCIAL_SCORES, *labels.LABEL_COLUMNS)
     weekly = scoring.with_band_scores(labelled, *_FINANCIAL_SCORES).selectExpr(
-        *COMPANY_WEEK, *revenue.FINANCIAL_COLUMNS, *_FINANCIAL_SCORES, *labels.LABEL_COLUMNS
+        *columns, *labels.AVAILABILITY_COLUMNS
     )
     write_csv(weekly, f"{output_dir}/{PROXY_DATASET}")
     dataset = read_written_csv(spark, f"{output_dir}/{PROXY_DATASET}", weekly.schema)
     _write_metadata(dataset, ledger_path, output_dir, PROXY_DATASET)
-    return dataset
+    return dataset.selectExpr(*columns)
 
 
 def build_proxy_dataset(

@@ -6,6 +6,7 @@ are summed anew. Trends and labels are then restated for the weeks within reach
 rerun's work does not grow with the length of the history.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import pairwise
@@ -14,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierline import policy, storage
-from tierline.functions.frames import aggregate, derive
+from tierline.functions.frames import derive
 from tierline.functions.times import month_of
 from tierline.operators import invoices, labels, revenue
-from tierline.operators.weeks import COMPANY_WEEK, in_weeks
+from tierline.operators.weeks import COMPANY_WEEK, Span, in_weeks, week_span
+from tierline.session import concurrently
 from tierline.sources import schemas
 from tierline.sources.incremental import SubtotalLog, UpsertTable, overlay
 from tierline.sources.tables import read_path, read_table
 
+logger = logging.getLogger(__name__)
+
 DELIVERY_CUTS = (date(2026, 1, 5), date(2026, 2, 16))
 
 # A week's sales bear on the labels this far back, and its trends need this much history.
@@ -49,8 +53,8 @@ def weekly_table(store_dir: str) -> UpsertTable:
     )
 
 
-def _with_trends_and_labels(totals: DataFrame) -> DataFrame:
-    return labels.with_labels(revenue.financial_features(totals))
+def _with_trends_and_labels(totals: DataFrame, span: Span | None) -> DataFrame:
+    return labels.with_labels(revenue.financial_features(totals, span))
 
 
 def _silent_weeks(companies: DataFrame, first: date, end: date, schema: StructType) -> DataFrame:
@@ -66,18 +70,19 @@ def _silent_weeks(companies: DataFrame, first: date, end: date, schema: StructTy
 def _restated_rows(stored: DataFrame, totals: DataFrame) -> DataFrame:
     """Every row of the weekly table that new ``totals`` may add or change."""
     totals = storage.checkpoint(totals)
-    first, last = aggregate(stored, first="min(week_start)", last="max(week_start)").first()
-    (earliest,) = aggregate(totals, earliest="min(week_start)").first()
-    if first is None or earliest is None:
-        return _with_trends_and_labels(totals)
-    if min(earliest, last) - first <= _LABEL_REACH + _TREND_HISTORY:
-        return _with_trends_and_labels(overlay(stored, totals, COMPANY_WEEK))
-
-    since = min(earliest, last) - _LABEL_REACH
-    recent = stored.where(f"week_start >= DATE '{since - _TREND_HISTORY}'")
-    merged = overlay(recent, totals, COMPANY_WEEK)
-    restated = _with_trends_and_labels(merged).where(f"week_start >= DATE '{since}'")
-    newcomers = totals.select("company_id").subtract(in_weeks(stored, [last]).select("company_id"))
+    old, new = concurrently(totals.sparkSession, week_span, (stored, totals))
+    if old is None or new is None:
+        return _with_trends_and_labels(totals, new)
+
+    first = min(old.first, new.first)
+    since = max(min(new.first, old.last), first + _LABEL_REACH) - _LABEL_REACH
+    needed = Span(max(since, first + _TREND_HISTORY) - _TREND_HISTORY, max(old.last, new.last))
+    merged = overlay(stored.where(f"week_start >= DATE '{needed.first}'"), totals, COMPANY_WEEK)
+    restated = _with_trends_and_labels(merged, needed).where(f"week_start >= DATE '{since}'")
+    if since == first:
+        return restated
+    known = in_weeks(stored, [old.last]).select("company_id")
+    newcomers = totals.select("company_id").subtract(known)
     backfill = _silent_weeks(newcomers, first, since, stored.schema)
     return restated.unionByName(backfill, allowMissingColumns=True)
 
@@ -91,6 +96,7 @@ def apply_delivery(lines: DataFrame, delivery: int, store_dir: str) -> bool:
     spark = lines.sparkSession
     receipt = f"{store_dir}/applied_deliveries/{delivery}.json"
     if storage.exists(spark, receipt):
+        logger.info("delivery %d was applied before", delivery)
         return False
     log = SubtotalLog(
         f"{store_dir}/subtotals", COMPANY_WEEK, revenue.SUBTOTAL_DETAILS, {"last_delivery": "max"}
@@ -100,11 +106,9 @@ def apply_delivery(lines: DataFrame, delivery: int, store_dir: str) -> bool:
     totals = revenue.weekly_totals(touched, last_delivery="max(last_delivery)")
     table = weekly_table(store_dir)
     table.recover(spark)
-    if table.exists(spark):
-        table.upsert(_restated_rows(table.read(spark), totals))
-    else:
-        table.upsert(_with_trends_and_labels(totals))
+    table.upsert(_restated_rows(table.read(spark), totals))
     storage.write_json(spark, receipt, {"delivery": delivery})
+    logger.info("applied delivery %d", delivery)
     return True
 
 

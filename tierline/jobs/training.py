@@ -1,5 +1,7 @@
 """Jobs that train risk models, and save them with their metrics."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline import storage
@@ -8,8 +10,9 @@ from tierline.model import evaluation, training
 from tierline.model.boosted import BoostedModel
 from tierline.model.features import PRIMARY_TARGET, TARGETS, with_features
 from tierline.model.logistic import LogisticModel
-from tierline.model.split import TimeSplit
+from tierline.model.split import TEST, TimeSplit
 from tierline.operators import portfolio
+from tierline.operators.scoring import RISK
 from tierline.operators.weeks import COMPANY_WEEK, newest_week_rows
 from tierline.plans import inputs
 from tierline.session import concurrently
@@ -19,21 +22,18 @@ from tierline.sources.feeds import LATEST_SCORES_FILE
 from tierline.sources.reports import read_reports
 from tierline.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
 MODEL = "model"
 METRICS = "metrics.json"
+RISKS = "risks.parquet"
 
 
-def _save_with_metrics(
-    model: training.RiskModel, featured: DataFrame, split: TimeSplit, output_dir: str
-) -> None:
-    spark = featured.sparkSession
+def _save(spark: SparkSession, model: training.RiskModel, metrics: dict, output_dir: str) -> None:
     training.save_model(spark, model, f"{output_dir}/{MODEL}")
-    metrics = {
-        "kind": model.kind,
-        "target": model.target,
-        "splits": evaluation.metrics_by_split(model.predict(featured), split),
-    }
-    storage.write_json(spark, f"{output_dir}/{METRICS}", metrics)
+    document = {"kind": model.kind, "target": model.target, "splits": metrics}
+    storage.write_json(spark, f"{output_dir}/{METRICS}", document)
+    logger.info("saved a %s model of %s; on its test: %s", model.kind, model.target, metrics[TEST])
 
 
 def train_from_table(
@@ -52,7 +52,8 @@ def train_from_table(
     reports = read_reports(spark, reports_path)
     featured, split = with_features(reports), TimeSplit.of(reports, target)
     model = training.train(featured, split, kind)
-    _save_with_metrics(model, featured, split, output_dir)
+    metrics = evaluation.metrics_by_split(model.predict(featured), {RISK: split})
+    _save(spark, model, metrics[RISK], output_dir)
     decisions = training.decide(newest_week_rows(reports), model)
     latest = portfolio.present(decisions, portfolio.LATEST_COLUMNS)
     write_csv(latest.orderBy(*portfolio.best_first()), f"{output_dir}/{LATEST_SCORES_FILE}")
@@ -92,20 +93,22 @@ def multi_horizon_risk(
 ) -> DataFrame:
     """Each report's 4-week warning, 8-week underwriting and 12-week monitoring risk.
 
-    Every horizon has its own split and model, saved with its metrics under its target's name.
+    Every horizon has its own split and model, saved with its metrics under its target's name. The
+    risks are also written as ``risks.parquet``, beside the outcomes that are known so far.
     """
     output_dir = output_dir or storage.new_folder(spark, "multi-horizon")
     featured = inputs.featured_reports(spark, data_dir)
     splits = concurrently(spark, lambda target: TimeSplit.of(featured, target), TARGETS.values())
-    models = dict(zip(splits, training.train_all(featured, splits, kind), strict=True))
-
-    def save(split: TimeSplit) -> None:
-        _save_with_metrics(models[split], featured, split, f"{output_dir}/{split.target}")
-
-    concurrently(spark, save, splits)
+    models = training.train_all(featured, splits, kind)
+    parts, risks = ([f"{name}_{weeks}w" for weeks in TARGETS] for name in ("split", "risk"))
     assessed = featured
-    for weeks, split in zip(TARGETS, splits, strict=True):
-        assessed = models[split].predict(split.label(assessed, f"split_{weeks}w"), f"risk_{weeks}w")
-    return assessed.selectExpr(
-        *COMPANY_WEEK, *(f"{name}_{weeks}w" for name in ("split", "risk") for weeks in TARGETS)
+    for model, split, part, risk in zip(models, splits, parts, risks, strict=True):
+        assessed = model.predict(split.label(assessed, part), risk)
+    assessed = storage.write_parquet(
+        assessed.selectExpr(*COMPANY_WEEK, *parts, *risks, "mrr", *TARGETS.values()),
+        f"{output_dir}/{RISKS}",
     )
+    metrics = evaluation.metrics_by_split(assessed, dict(zip(risks, splits, strict=True)))
+    for model, risk in zip(models, risks, strict=True):
+        _save(spark, model, metrics[risk], f"{output_dir}/{model.target}")
+    return assessed.selectExpr(*COMPANY_WEEK, *parts, *risks)

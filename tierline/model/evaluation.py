@@ -1,6 +1,6 @@
 """How well risks and scores foretell bad outcomes. No measure sorts a whole split in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tierline.functions.frames import aggregate, derive
 from tierline.functions.numeric import double, round_score
 from tierline.model.features import PRIMARY_TARGET, SCORE_FEATURES
-from tierline.model.split import TimeSplit
+from tierline.model.split import UNUSED, TimeSplit
 from tierline.operators.ranking import with_position, with_running_totals
 from tierline.operators.scoring import RISK
 from tierline.operators.sketches import QUANTILE_ACCURACY
 from tierline.operators.weeks import COMPANY_WEEK
+from tierline.storage import checkpoint
 
 CALIBRATION_GROUPS = 10
 
@@ -57,15 +58,24 @@ def risk_metrics(
     )
 
 
-def metrics_by_split(assessed: DataFrame, split: TimeSplit) -> dict[str, dict[str, Any]]:
-    """Each split's first and last week and its ``risk_metrics``, in time order, as a document."""
-    document = {
-        name: {"week_min": weeks[0], "week_max": weeks[-1]} for name, weeks in split.parts.items()
+def metrics_by_split(
+    assessed: DataFrame, splits: Mapping[str, TimeSplit]
+) -> dict[str, dict[str, dict[str, Any]]]:
+    """Per risk column and part of its split, in time order: the weeks and the ``risk_metrics``."""
+    documents = {
+        column: {name: {"week_min": w[0], "week_max": w[-1]} for name, w in split.parts.items()}
+        for column, split in splits.items()
     }
-    for row in risk_metrics(split.rows(assessed), target=split.target).collect():
+    views = ", ".join(f"'{column}', {column}, {s.part}, {s.target}" for column, s in splits.items())
+    outcomes = assessed.where(" OR ".join(s.condition() for s in splits.values())).selectExpr(
+        *COMPANY_WEEK, f"stack({len(splits)}, {views}) AS (model, {RISK}, split, is_bad)"
+    )
+    # Ranking reads its input twice, and predicting is the costly part.
+    predicted = checkpoint(outcomes.where(f"split != '{UNUSED}'"))
+    for row in risk_metrics(predicted, ["model", "split"], "is_bad").collect():
         metrics = row.asDict()
-        document[metrics.pop("split")].update(metrics)
-    return document
+        documents[metrics.pop("model")][metrics.pop("split")].update(metrics)
+    return documents
 
 
 def calibration(assessed: DataFrame) -> DataFrame:

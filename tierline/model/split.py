@@ -106,11 +106,15 @@ class TimeSplit:
         spans = " OR ".join(map(self._span, names or self.parts))
         return f"({is_trainable(self.target)} AND ({spans}))"
 
-    def label(self, reports: DataFrame, column: str = "split") -> DataFrame:
-        """Add each report's split; "unused" if it is not trainable."""
+    @property
+    def part(self) -> str:
+        """The expression for a report's split; "unused" if it is not trainable."""
         spans = " ".join(f"WHEN {self._span(name)} THEN '{name}'" for name in self.parts)
-        name = f"if({is_trainable(self.target)}, CASE {spans} END, '{UNUSED}')"
-        return derive(reports, **{column: name})
+        return f"if({is_trainable(self.target)}, CASE {spans} END, '{UNUSED}')"
+
+    def label(self, reports: DataFrame, column: str = "split") -> DataFrame:
+        """Add each report's split."""
+        return derive(reports, **{column: self.part})
 
     def rows(self, reports: DataFrame, *names: str) -> DataFrame:
         """The labelled reports of the named splits, or of all three."""

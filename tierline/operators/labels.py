@@ -15,6 +15,7 @@ from tierline.operators.revenue import REVENUE_LEVEL
 from tierline.operators.weeks import COMPANY_WEEK, HISTORY, rows_later
 
 LABEL_COLUMNS = (*(f"bad_outcome_{weeks}w" for weeks in policy.HORIZONS), "is_trainable_8w")
+AVAILABILITY_COLUMNS = tuple(f"label_available_{weeks}w" for weeks in policy.HORIZONS)
 FORWARD_MEASURES = (
     "mrr_change_next",
     "active_customer_change_next",

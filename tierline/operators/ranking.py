@@ -39,7 +39,9 @@ def with_running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = sliced.withColumns(
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    one_per_task = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice")
+    local = one_per_task.withColumns(
         {name: F.expr(f"sum({amount})").over(so_far) for name, amount in amounts.items()}
     )
     totals = local.join(F.broadcast(carried), ["_slice", "_group"], "left")

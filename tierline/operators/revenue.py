@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tierline import policy
 from tierline.functions.frames import aggregate, aggregate_sorted, derive
 from tierline.functions.numeric import cents, double, ratio, trend_change
-from tierline.operators.weeks import COMPANY_WEEK, HISTORY, fill_calendar, rows_earlier
+from tierline.operators.weeks import COMPANY_WEEK, HISTORY, Span, fill_calendar, rows_earlier
 
 SALES_COLUMNS = (
     "gross_revenue",
@@ -100,9 +100,9 @@ def with_ratios(totals: DataFrame) -> DataFrame:
     )
 
 
-def fill_silent_weeks(totals: DataFrame) -> DataFrame:
+def fill_silent_weeks(totals: DataFrame, span: Span | None = None) -> DataFrame:
     """Put all companies on one gap-free calendar, with zeros for weeks without sales."""
-    return fill_calendar(totals, dict.fromkeys(TOTAL_COLUMNS, "0"))
+    return fill_calendar(totals, dict.fromkeys(TOTAL_COLUMNS, "0"), span)
 
 
 def with_trend(dense: DataFrame) -> DataFrame:
@@ -124,9 +124,9 @@ def with_trend(dense: DataFrame) -> DataFrame:
     )
 
 
-def financial_features(totals: DataFrame) -> DataFrame:
+def financial_features(totals: DataFrame, span: Span | None = None) -> DataFrame:
     """All financial measures for every company and calendar week, from ``weekly_totals``."""
-    return with_trend(with_ratios(fill_silent_weeks(totals)))
+    return with_trend(with_ratios(fill_silent_weeks(totals, span)))
 
 
 def revenue_history(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ has, the calendar bounds its weeks.
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ COMPANY_WEEK = ("company_id", "week_start")
 HISTORY = "PARTITION BY company_id ORDER BY week_start"
 
 
+class Span(NamedTuple):
+    """The weeks from one Monday to another, both included."""
+
+    first: date
+    last: date
+
+
 def rows_earlier(value: str, rows: int) -> str:
     """The value that many of the company's rows earlier, whatever weeks lie between."""
     return f"lag({value}, {rows}) OVER ({HISTORY})"
@@ -50,20 +58,32 @@ def newest_week_rows(weekly: DataFrame) -> DataFrame:
     return in_weeks(weekly, newest_weeks(weekly, 1))
 
 
-def fill_calendar(weekly: DataFrame, silent: Mapping[str, str]) -> DataFrame:
-    """Give every company a row for each week from the table's first to its last.
+def week_span(weekly: DataFrame) -> Span | None:
+    """A table's first and last week; none if it is empty."""
+    first, last = aggregate(weekly, first="min(week_start)", last="max(week_start)").first()
+    return first and Span(first, last)
+
+
+def fill_calendar(
+    weekly: DataFrame, silent: Mapping[str, str], span: Span | None = None
+) -> DataFrame:
+    """Give every company a row for each week of a span that covers the table, by default its own.
 
     Added rows take the ``silent`` expressions, and null in all other columns. Each row generates
     the silent weeks next to it, so there is no join with a calendar, and the shuffle by company
     is the one that later windows need anyway.
     """
-    weekly = checkpoint(weekly)
+    if span is None:
+        weekly = checkpoint(weekly)
+        span = week_span(weekly)
+    if span is None:
+        return weekly
     day = "unix_date(week_start)"
-    span = aggregate(weekly, first=f"nvl(min({day}), 0)", last=f"nvl(max({day}), 0)").first()
+    first, last = (f"unix_date(DATE '{week}')" for week in span)
     reach = derive(
         weekly,
-        _from=f"if({rows_earlier('week_start', 1)} IS NULL, {span.first}, {day})",
-        _to=f"coalesce({rows_later(day, 1)} - 7, {span.last})",
+        _from=f"if({rows_earlier('week_start', 1)} IS NULL, {first}, {day})",
+        _to=f"coalesce({rows_later(day, 1)} - 7, {last})",
     )
     return derive(reach, _day="explode(sequence(_from, _to, 7))").selectExpr(
         "company_id",

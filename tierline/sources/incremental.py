@@ -88,10 +88,6 @@ class UpsertTable:
     keys: Sequence[str]
     partition: str
 
-    def exists(self, spark: SparkSession) -> bool:
-        """Whether anything was written yet."""
-        return storage.exists(spark, f"{self.folder}/current")
-
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
         return self._read(spark, "current").drop(_PART.name)
@@ -101,7 +97,7 @@ class UpsertTable:
         spark = rows.sparkSession
         self.recover(spark)
         rows = rows.selectExpr(*self.schema.names, f"{self.partition} AS {_PART.name}")
-        if not self.exists(spark):
+        if not self._exists(spark):
             storage.replace_partitions(rows, f"{self.folder}/current", _PART.name)
             return
         rows = storage.checkpoint(rows)
@@ -122,7 +118,7 @@ class UpsertTable:
         """
         spark = rows.sparkSession
         self.recover(spark)
-        if not self.exists(spark):
+        if not self._exists(spark):
             self.upsert(complete(rows))
             return
         rows = storage.checkpoint(rows)
@@ -137,6 +133,9 @@ class UpsertTable:
             storage.replace_partitions(staged, f"{self.folder}/current", _PART.name)
             self._note(spark, swap_pending=False)
 
+    def _exists(self, spark: SparkSession) -> bool:
+        return storage.exists(spark, f"{self.folder}/current")
+
     def _read(self, spark: SparkSession, copy: str) -> DataFrame:
         return read_or_empty(spark, f"{self.folder}/{copy}", StructType([*self.schema, _PART]))
 

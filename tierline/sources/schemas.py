@@ -151,7 +151,8 @@ WEEKLY_REPORTS = Table(
     },
 )
 
-# What the dataset job writes: its labels are 0 or 1, with a flag for whether they are known yet.
+# What the dataset jobs write: labels are 0 or 1, with a flag for whether they are known yet. A
+# table of proxy companies has no segments and no behaviour.
 WEEKLY_DATASET = Table(
     "weekly_dataset",
     {
@@ -163,6 +164,17 @@ WEEKLY_DATASET = Table(
         "label_available_8w": "boolean",
         "label_available_12w": "boolean",
     },
+    optional=(
+        "company_segment",
+        "acceptance_rate",
+        "session_count",
+        "active_users",
+        "events_per_session",
+        "session_duration_change_pct",
+        "champion_user_rate",
+        "frustration_score",
+        "support_ticket_count",
+    ),
 )
 
 MODEL_TERMS = Table(
