@@ -115,7 +115,7 @@ def apply_delivery(lines: DataFrame, delivery: int, store_dir: str) -> bool:
 def apply_delivery_file(
     spark: SparkSession, lines_path: str, output_dir: str, delivery: int
 ) -> DataFrame:
-    """``apply_delivery`` on a Parquet or CSV table of invoice lines; returns the weekly table."""
+    """Merge a Parquet or CSV delivery of invoice lines into the weekly table, and return that."""
     apply_delivery(read_path(spark, lines_path, schemas.INVOICE_LINES), delivery, output_dir)
     return weekly_table(output_dir).read(spark)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline import policy
-from tierline.functions.frames import aggregate, aggregate_sorted
+from tierline.functions.frames import aggregate, aggregate_sorted, derive
 from tierline.functions.numeric import double
 from tierline.operators.summaries import finite_values
 from tierline.operators.weeks import COMPANY_WEEK
@@ -15,8 +15,9 @@ from tierline.operators.weeks import COMPANY_WEEK
 # 2**14 registers: a standard error of 0.8%, in at most 16 KB. Small sets take far less.
 SKETCH_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size misplaces a quantile by under 0.04% of the values, in some 200 KB.
+QUANTILE_SKETCH_SIZE = 8192
+SKETCHES_PER_TASK = 500
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
@@ -77,11 +78,20 @@ def customer_reach(lines: DataFrame) -> DataFrame:
 
 def feature_quantiles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: the number of its finite values, and estimates of their ``QUANTILES``."""
-    shares = ", ".join(map(double, QUANTILES.values()))
-    sketched = aggregate(
-        finite_values(rows, features).groupBy("position"),
+    values = derive(
+        finite_values(rows, features), bundle=f"spark_partition_id() DIV {SKETCHES_PER_TASK}"
+    )
+    bundles = aggregate(
+        values.groupBy("position", "bundle"),
         value_count="count(value)",
-        cuts=f"approx_percentile(value, array({shares}), {QUANTILE_ACCURACY})",
+        sketch=f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE})",
+    )
+    merged = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
+    shares = f"array({', '.join(map(double, QUANTILES.values()))})"
+    sketched = aggregate(
+        bundles.groupBy("position"),
+        cuts=f"if(sum(value_count) > 0, kll_sketch_get_quantile_double({merged}, {shares}), NULL)",
+        value_count="sum(value_count)",
     )
     names = ", ".join(f"'{name}'" for name in features)
     return sketched.selectExpr(

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline import storage
-from tierline.functions.frames import derive
+from tierline.functions.frames import aggregate, derive
 from tierline.functions.numeric import nan_to_null
 from tierline.functions.times import is_valid_time, month_of
 from tierline.operators import exports, usage
+from tierline.operators.weeks import in_weeks
 from tierline.plans import inputs
 from tierline.sources import schemas
 from tierline.sources.incremental import SubtotalLog, UpsertTable, read_or_empty
@@ -32,6 +33,14 @@ _TALLY_COLUMNS = """
 """
 
 
+def _within_reach(landed: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The landed events of the weeks and range of ids that arrived, so that the scan skips most."""
+    reach = aggregate(
+        arrived, weeks="collect_set(week_start)", low="min(event_id)", high="max(event_id)"
+    ).first()
+    return in_weeks(landed, reach.weeks).where(F.col("event_id").between(reach.low, reach.high))
+
+
 def stream_event_landing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -51,13 +60,11 @@ def stream_event_landing(
         usable = derive(
             usage.counted_events(events), duration_seconds=nan_to_null("duration_seconds")
         ).selectExpr(*schema.names)
-        fresh = usable.distinct()
+        fresh = usable.dropDuplicates(["event_id"])
         if storage.exists(spark, store):
-            weeks = [row.week_start for row in usable.select("week_start").distinct().collect()]
-            landed = read_or_empty(events.sparkSession, store, schema).where(
-                F.col("week_start").isin(weeks) & (F.col("batch_id") < batch_id)
-            )
-            fresh = fresh.join(landed, "event_id", "left_anti")
+            landed = read_or_empty(events.sparkSession, store, schema)
+            earlier = _within_reach(landed.where(f"batch_id < {batch_id}"), usable)
+            fresh = fresh.join(earlier, "event_id", "left_anti")
         storage.replace_partitions(fresh, store, "week_start", "batch_id")
 
     table = schemas.PRODUCT_EVENTS.requiring("event_id")
