@@ -50,7 +50,7 @@ def fetch(sql, data_dir):
 def test_the_dataset_job_replaces_its_own_outputs_and_nothing_else(spark, run, out, tiny_dir):
     out.mkdir()
     (out / "notes.txt").write_text("kept")
-    spark.range(3).write.parquet(f"{out}/weekly_dataset.parquet/week_start=1999-01-04")
+    spark.range(3).write.parquet(f"{out}/weekly_dataset.parquet")
     run("build-dataset", tiny_dir)
     assert (out / "notes.txt").read_text() == "kept"
 

@@ -55,9 +55,9 @@ def build_weekly_dataset(
         behavioral_feature_source=f"'{usage.FEATURE_SOURCE}'",
         score_version=f"'{scoring.SCORE_VERSION}'",
     )
-    dataset = storage.write_parquet(
-        tagged, f"{output_dir}/{WEEKLY_DATASET}", partition_by="week_start"
-    )
+    # In week order, Parquet's statistics let readers skip weeks, without a shuffle to partition.
+    in_week_order = tagged.sortWithinPartitions("week_start")
+    dataset = storage.write_parquet(in_week_order, f"{output_dir}/{WEEKLY_DATASET}")
     _write_metadata(dataset, data_dir, output_dir, WEEKLY_DATASET)
     return dataset.selectExpr(
         *COMPANY_WEEK, *features.FEATURE_COLUMNS, *scoring.RULE_COLUMNS, *labels.LABEL_COLUMNS

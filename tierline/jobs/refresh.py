@@ -2,8 +2,8 @@
 
 Earlier deliveries' lines are never read again. Each delivery leaves its per-customer and
 per-invoice subtotals in a log, from which exactly the company-weeks that a new delivery touches
-are summed anew. Trends and labels are then restated for the weeks within reach of those, so a
-rerun's work does not grow with the length of the history.
+are summed anew. Trends and labels are then restated for the weeks within reach of those. Older
+months are only rewritten to give a new company its silent weeks.
 """
 
 import logging

@@ -6,7 +6,7 @@ from tierline import storage
 from tierline.functions.frames import derive
 from tierline.model import training
 from tierline.operators import portfolio, revenue
-from tierline.operators.weeks import COMPANY_WEEK, in_weeks, newest_weeks
+from tierline.operators.weeks import COMPANY_WEEK, in_weeks, newest_weeks, week_span
 from tierline.plans import behavior, billing, inputs
 from tierline.session import concurrently
 from tierline.sources import feeds, schemas
@@ -34,9 +34,11 @@ def score_connected_companies(
     """
     output_dir = output_dir or storage.new_folder(spark, "connected-scores")
     model = _model(spark, data_dir, model_path)
-    financials = revenue.financial_features(billing.weekly_totals(spark, data_dir))
-    newest = newest_weeks(financials, 1)
-    reports = behavior.with_usage_and_support(spark, data_dir, in_weeks(financials, newest), newest)
+    totals = storage.checkpoint(billing.weekly_totals(spark, data_dir))
+    span = week_span(totals)
+    newest = [span.last] if span else []
+    financials = in_weeks(revenue.financial_features(totals, span), newest)
+    reports = behavior.with_usage_and_support(spark, data_dir, financials, newest)
     decisions = storage.checkpoint(
         portfolio.present(training.decide(reports, model), portfolio.LATEST_COLUMNS)
     )

@@ -71,13 +71,16 @@ def read_event_files(spark: SparkSession, path: str, settings: DataFrame) -> Dat
     by position, which each file's own headings then give their meaning.
     """
     found = {f"{name}_at": f"array_position(headings, '{name}')" for name in REQUIRED_HEADINGS}
-    layouts = storage.write_parquet(
-        derive(_read_headings(spark, path), **found), storage.new_folder(spark, "headings")
+    taken = f"({', '.join(found)})"
+    layouts = derive(
+        derive(_read_headings(spark, path), **found),
+        other_headings=f"transform(headings, (h, index) -> if(index + 1 IN {taken}, NULL, h))",
     )
+    layouts = storage.write_parquet(layouts, storage.new_folder(spark, "headings"))
     overview = aggregate(
         layouts,
         width="coalesce(max(size(headings)), 1)",
-        faulty=f"min(struct(file, headings)) FILTER (WHERE 0 IN ({', '.join(found)}))",
+        faulty=f"min(struct(file, headings)) FILTER (WHERE 0 IN {taken})",
     ).first()
     if overview.faulty:
         require_columns(overview.faulty.headings, REQUIRED_HEADINGS, overview.faulty.file)
@@ -90,10 +93,11 @@ def read_event_files(spark: SparkSession, path: str, settings: DataFrame) -> Dat
         _read_cells(spark, path, layouts, places),
         **{column: cell_at(f"{heading}_at") for heading, column in REQUIRED_HEADINGS.items()},
     )
+    # Each check of the time would otherwise look its cell up again.
     events = derive_apart(events, "event_time", "event_time")
     located = derive(
         with_settings(events, settings, ["duration_property"], spread_by=["event_time"]),
-        duration_at="array_position(headings, duration_property)",
+        duration_at="array_position(other_headings, duration_property)",
     )
     return derive(located, duration=cell_at("duration_at")).selectExpr(
         *REQUIRED_HEADINGS.values(), f"{cells.number_or_null('duration')} AS duration_seconds"
