@@ -1,6 +1,7 @@
-"""Jobs that train risk models, and save them with their metrics."""
+"""Jobs that train risk models, and save them with their metrics and every report's risk."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,12 @@ METRICS = "metrics.json"
 RISKS = "risks.parquet"
 
 
+def _write_risks(assessed: DataFrame, columns: Sequence[str], output_dir: str) -> DataFrame:
+    """Store predictions beside what evaluation needs, so that each is made only once."""
+    narrow = assessed.selectExpr(*COMPANY_WEEK, *columns, "mrr", *TARGETS.values())
+    return storage.write_parquet(narrow, f"{output_dir}/{RISKS}")
+
+
 def _save(spark: SparkSession, model: training.RiskModel, metrics: dict, output_dir: str) -> None:
     training.save_model(spark, model, f"{output_dir}/{MODEL}")
     document = {"kind": model.kind, "target": model.target, "splits": metrics}
@@ -52,8 +59,8 @@ def train_from_table(
     reports = read_reports(spark, reports_path)
     featured, split = with_features(reports), TimeSplit.of(reports, target)
     model = training.train(featured, split, kind)
-    metrics = evaluation.metrics_by_split(model.predict(featured), {RISK: split})
-    _save(spark, model, metrics[RISK], output_dir)
+    assessed = _write_risks(model.predict(split.label(featured)), ["split", RISK], output_dir)
+    _save(spark, model, evaluation.metrics_by_split(assessed, {RISK: split})[RISK], output_dir)
     decisions = training.decide(newest_week_rows(reports), model)
     latest = portfolio.present(decisions, portfolio.LATEST_COLUMNS)
     write_csv(latest.orderBy(*portfolio.best_first()), f"{output_dir}/{LATEST_SCORES_FILE}")
@@ -93,8 +100,7 @@ def multi_horizon_risk(
 ) -> DataFrame:
     """Each report's 4-week warning, 8-week underwriting and 12-week monitoring risk.
 
-    Every horizon has its own split and model, saved with its metrics under its target's name. The
-    risks are also written as ``risks.parquet``, beside the outcomes that are known so far.
+    Every horizon has its own split and model, saved with its metrics under its target's name.
     """
     output_dir = output_dir or storage.new_folder(spark, "multi-horizon")
     featured = inputs.featured_reports(spark, data_dir)
@@ -104,10 +110,7 @@ def multi_horizon_risk(
     assessed = featured
     for model, split, part, risk in zip(models, splits, parts, risks, strict=True):
         assessed = model.predict(split.label(assessed, part), risk)
-    assessed = storage.write_parquet(
-        assessed.selectExpr(*COMPANY_WEEK, *parts, *risks, "mrr", *TARGETS.values()),
-        f"{output_dir}/{RISKS}",
-    )
+    assessed = _write_risks(assessed, [*parts, *risks], output_dir)
     metrics = evaluation.metrics_by_split(assessed, dict(zip(risks, splits, strict=True)))
     for model, risk in zip(models, risks, strict=True):
         _save(spark, model, metrics[risk], f"{output_dir}/{model.target}")

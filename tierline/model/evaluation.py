@@ -13,7 +13,6 @@ from tierline.model.split import UNUSED, TimeSplit
 from tierline.operators.ranking import with_position, with_running_totals
 from tierline.operators.scoring import RISK
 from tierline.operators.weeks import COMPANY_WEEK
-from tierline.storage import checkpoint
 
 CALIBRATION_GROUPS = 10
 
@@ -70,9 +69,8 @@ def metrics_by_split(
     outcomes = assessed.where(" OR ".join(s.condition() for s in splits.values())).selectExpr(
         *COMPANY_WEEK, f"stack({len(splits)}, {views}) AS (model, {RISK}, split, is_bad)"
     )
-    # Ranking reads its input twice, and predicting is the costly part.
-    predicted = checkpoint(outcomes.where(f"split != '{UNUSED}'"))
-    for row in risk_metrics(predicted, ["model", "split"], "is_bad").collect():
+    trainable = outcomes.where(f"split != '{UNUSED}'")
+    for row in risk_metrics(trainable, ["model", "split"], "is_bad").collect():
         metrics = row.asDict()
         documents[metrics.pop("model")][metrics.pop("split")].update(metrics)
     return documents
