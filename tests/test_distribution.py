@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tierline import storage
 from tierline.functions.frames import derive, small_frame
 from tierline.model.preprocessing import feature_scales
 from tierline.model.split import TRAIN, TimeSplit
@@ -79,6 +80,13 @@ def test_only_lookups_within_the_sessions_limit_are_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark, tmp_path):
+    texts = spark.range(2000).selectExpr("id", "repeat('x', 1000) AS text")
+    stored = storage.write_parquet(texts, str(tmp_path / "texts"))
+    assert not fits_broadcast(stored, max_bytes=200_000)
+    assert fits_broadcast(stored.select("id"), max_bytes=200_000)
+
+
 NUMBERS = st.one_of(st.floats(-1e300, 1e300), st.floats(0, 1), st.sampled_from([0.0, 1.0]))
 
 

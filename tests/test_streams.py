@@ -1,6 +1,8 @@
 """Streams reach the batch result whatever the arrival order, batch boundaries and restarts."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -129,3 +131,23 @@ def test_a_file_that_lands_with_an_old_modification_time_is_read(spark, tmp_path
     folder = write_table(tmp_path, LINES, [line(0, 2)])
     os.utime(f"{folder}/part-1.parquet", (1e9, 1e9))
     assert revenue() == 3
+
+
+def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    write_table(tmp_path, LINES, [line(0, 1)])
+    waiting = write_table(tmp_path / "elsewhere", LINES, [line(0, 2)])
+    arguments = spark, str(tmp_path), str(tmp_path / "out"), Pace(interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(weekly.stream_weekly_revenue, *arguments)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            os.link(f"{waiting}/part-0.parquet", tmp_path / "invoice_lines.parquet" / "new.parquet")
+            # The first wait may end with a look for files that began before this one landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert running.result().first().gross_revenue == 3

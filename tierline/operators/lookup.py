@@ -13,11 +13,24 @@ ROWS_PER_SHARD = 500_000
 # Bounds the broadcast list of hot keys. A key beyond it holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
+MAX_BROADCAST_BYTES = 256 * 2**20
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+# A lookup is measured unless it could grow this many times over its estimate and still fit.
+UNPACKING_FACTOR = 100
+
+
+def fits_broadcast(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether Spark's estimate is within the session's limit, and the rows within ``max_bytes``.
+
+    The estimate starts from compressed files, so on its own it bounds only what is very small.
+    """
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate > frame.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return False
+    if estimate * UNPACKING_FACTOR <= max_bytes:
+        return True
+    (measured,) = frame.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()
+    return measured <= max_bytes
 
 
 def join_lookup(
