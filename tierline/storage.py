@@ -84,17 +84,21 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one small JSON document; dates become ISO text."""
-    content = json.dumps(document, indent=2, default=str) + "\n"
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     files, location = _locate(spark, path)
     stream = files.create(location, True)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one small JSON document; dates become ISO text."""
+    write_bytes(spark, path, (json.dumps(document, indent=2, default=str) + "\n").encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
     files, location = _locate(spark, path)
