@@ -97,7 +97,7 @@ class SuffixSorter:
             raise ValueError(f"fewer than {MAX_GROUPS} suffixes can be sorted at once")
         for done in range(0, self._depth, DIGIT_BYTES):
             unused_bits = np.uint64(64 - 8 * min(DIGIT_BYTES, self._depth - done))
-            digits = (self._eight_bytes[done:][starts] >> unused_bits).view(np.int64)
+            digits = (self._eight_bytes[done:][starts] >> unused_bits).astype(np.int64)
             keys = groups << 8 * DIGIT_BYTES | digits
             order = np.argsort(keys, kind="stable")
             opens_group = changes(keys[order])
