@@ -83,20 +83,28 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(context)
 
 
+def batch_maker(schema: str | StructType) -> Callable[[Sequence], pa.RecordBatch]:
+    """A function that makes a batch from Arrow arrays, NumPy arrays or lists, one per column."""
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+    def to_batch(columns: Sequence) -> pa.RecordBatch:
+        arrays = [
+            values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+            for values, kind in zip(columns, fields.types, strict=True)
+        ]
+        return pa.RecordBatch.from_arrays(arrays, schema=fields)
+
+    return to_batch
+
+
 def map_batches(frame: DataFrame, task: Task, schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for a task that yields each batch as columns in the order of ``schema``."""
     ship_package(frame.sparkSession)
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    fields = to_arrow_schema(struct)
+    to_batch = batch_maker(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in task(batches):
-            arrays = [
-                values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
-                for values, kind in zip(columns, fields.types, strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        yield from map(to_batch, task(batches))
         pa.default_memory_pool().release_unused()
 
     run.__name__ = task.__name__
-    return frame.mapInArrow(run, struct)
+    return frame.mapInArrow(run, schema)

@@ -6,12 +6,18 @@ Where an operator's output is bulky, the query reports sizes and checksums of it
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline import storage
-from tierline.llm import byte_bpe, packing, sharding, suffix_dedup, token_files
+from tierline.llm import byte_bpe, packing, sharding, simhash, suffix_dedup, token_files
 from tierline.llm.exact_dedup import DigestIndex
+from tierline.llm.quality_classifier import QualityClassifier
+from tierline.llm.quality_rules import apply_quality_rules
 from tierline.llm.tokenizing import TOKEN_ID, tokenizer_file
+from tierline.llm.toxicity import score_toxicity, train_toxicity
 
 N_SHARDS = 16
 
+# The fifth of the documents whose labels are kept back, to measure a classifier on.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
 _ID_BYTES = TOKEN_ID.itemsize
 
 
@@ -20,6 +26,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def weak_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a scorer that the corpus's own heuristic labels have trained."""
+    docs = read_documents(spark, data_dir)
+    return QualityClassifier.train(docs).score(docs)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the documents that differ only in white space stays, by a new digest index."""
     index = DigestIndex(spark, storage.new_folder(spark, "digest-index"))
@@ -55,6 +67,27 @@ def feistel_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def perplexity_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and perplexity, and whether the quality rules keep it."""
+    return apply_quality_rules(read_documents(spark, data_dir)).drop("text_key")
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group at a distance of two bits."""
+    return simhash.find_near_duplicates(read_documents(spark, data_dir)).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "kept"
+    )
+
+
+def string_kernel_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the table ``labels`` without its held-out rows."""
+    docs = read_documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(f"NOT {HELD_OUT}")
+    return score_toxicity(docs, train_toxicity(docs, labels)).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "predicted"
+    )
+
+
 def training_sequences(docs: DataFrame) -> DataFrame:
     """Documents packed into sequences of 2,048 word-level BPE tokens."""
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
