@@ -21,13 +21,19 @@ _PRIOR_TEXTS = 6
 
 @dataclass(frozen=True)
 class SvmSettings:
-    """``examples_per_round`` more sentences of each class, the hardest first, join per round."""
+    """How the machine is fitted.
+
+    Each round adds the ``examples_per_round`` hardest clean sentences. Its toxic examples are the
+    worst sentence of each toxic text, and up to that number of their other sentences that are
+    worse than the share ``clean_quantile`` of clean ones. Half of them count again in disguise.
+    """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
-    n_landmarks: int = 768
-    penalty: float = 1.0
-    rounds: int = 5
+    n_landmarks: int = 512
+    penalty: float = 10.0
+    rounds: int = 3
     examples_per_round: int = 1500
+    clean_quantile: float = 0.9999
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -68,6 +74,22 @@ def _suspicion(words: Texts, counts: np.ndarray, kernel: SubsequenceKernel) -> n
     return total / weight
 
 
+def _toxic_examples(
+    margins: np.ndarray, owner: np.ndarray, in_toxic: np.ndarray, settings: SvmSettings
+) -> np.ndarray:
+    ranked = np.lexsort([-margins, owner])
+    worst = ranked[changes(owner[ranked]) & in_toxic[ranked]]
+    beyond_clean = in_toxic & (margins > np.quantile(margins[~in_toxic], settings.clean_quantile))
+    return np.union1d(worst, np.flatnonzero(beyond_clean)[: settings.examples_per_round])
+
+
+def _with_inserted_byte(words: Texts) -> Texts:
+    """Each word with a stray byte somewhere in it, as a writer puts one to get past a filter."""
+    number = np.arange(len(words) + 1)
+    places = words.offsets[:-1] + 1 + number[:-1] % words.lengths
+    return Texts(np.insert(words.data, places, ord("*")), words.offsets + number)
+
+
 def fit_squared_hinge(features: np.ndarray, signs: np.ndarray, penalty: float) -> np.ndarray:
     """The weights, and last the bias, that minimise squared hinge loss plus ``penalty * |w|²``.
 
@@ -144,10 +166,13 @@ class SentenceSvm:
         landmarks = Landmarks(Texts.of(words.take(chosen)), kernel)
         whitening = landmarks.whitening()
 
-        def nystroem_features(examples: np.ndarray) -> np.ndarray:
+        def nystroem_features(examples: np.ndarray, disguised: bool = False) -> np.ndarray:
             sizes = np.diff(sentences.offsets)[examples]
-            members = words.take(sentences.word_ids[ranges(sentences.offsets[examples], sizes)])
-            return landmarks.kernel_rows(Texts.of(members), offsets_of(sizes)) @ whitening
+            word_ids = sentences.word_ids[ranges(sentences.offsets[examples], sizes)]
+            members = Texts.of(words.take(word_ids))
+            if disguised:
+                members = _with_inserted_byte(members)
+            return landmarks.kernel_rows(members, offsets_of(sizes)) @ whitening
 
         margins = np.maximum.reduceat(suspicion[sentences.word_ids], sentences.offsets[:-1])
         unused, clean = ~in_toxic, np.empty((0, whitening.shape[1]))
@@ -155,10 +180,10 @@ class SentenceSvm:
             hardest = _greatest(margins, np.flatnonzero(unused), settings.examples_per_round)
             unused[hardest] = False
             clean = np.vstack([clean, nystroem_features(hardest)])
-            ranked = np.lexsort([-margins, sentences.owner])
-            worst = ranked[changes(sentences.owner[ranked]) & in_toxic[ranked]]
-            features = np.vstack([clean, nystroem_features(worst)])
-            signs = np.repeat([-1.0, 1.0], [len(clean), len(worst)])
+            worst = _toxic_examples(margins, sentences.owner, in_toxic, settings)
+            disguised = nystroem_features(worst[::2], disguised=True)
+            features = np.vstack([clean, nystroem_features(worst), disguised])
+            signs = np.where(np.arange(len(features)) < len(clean), -1.0, 1.0)
             weights = fit_squared_hinge(features, signs, settings.penalty)
             machine = cls(landmarks, whitening @ weights[:-1], weights[-1])
             margins = machine.margins(sentences)

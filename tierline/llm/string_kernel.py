@@ -78,11 +78,11 @@ class Sentences:
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Counts subsequences of the given lengths that skip up to ``max_skipped`` bytes in all."""
+    """Counts subsequences of ``length`` bytes, from 2 to 7, that skip up to ``max_skipped``."""
 
-    lengths: tuple[int, ...] = (4, 5)
+    length: int = 5
     max_skipped: int = 2
-    decay: float = 0.5
+    decay: float = 0.8
 
     def features(self, words: Texts) -> Iterator[Features]:
         """For each pattern of gaps: the word, the bytes as a number and the weight of each match.
@@ -92,17 +92,17 @@ class SubsequenceKernel:
         framed = words.framed(b" ", b" ")
         owner = owners_of(framed.offsets)
         remaining = framed.offsets[owner + 1] - np.arange(len(owner))
-        for length in self.lengths:
-            for span in range(length, length + self.max_skipped + 1):
-                starts = np.flatnonzero(remaining >= span)
-                spanned = [framed.data[at:][starts] for at in range(span)]
-                weights = np.full(len(starts), self.decay ** (span - length))
-                for inner in combinations(range(1, span - 1), length - 2):
-                    codes = np.ones(len(starts), np.int64)
-                    for at in (0, *inner, span - 1):
-                        codes <<= 8
-                        codes |= spanned[at]
-                    yield owner[starts], codes, weights
+        for skipped in range(self.max_skipped + 1):
+            span = self.length + skipped
+            starts = np.flatnonzero(remaining >= span)
+            spanned = [framed.data[at:][starts] for at in range(span)]
+            owners, weights = owner[starts], np.full(len(starts), self.decay**skipped)
+            for inner in combinations(range(1, span - 1), self.length - 2):
+                codes = np.zeros(len(starts), np.int64)
+                for at in (0, *inner, span - 1):
+                    codes <<= 8
+                    codes |= spanned[at]
+                yield owners, codes, weights
 
 
 class Landmarks:
