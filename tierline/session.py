@@ -1,17 +1,28 @@
-"""Spark sessions, and running independent Spark actions side by side."""
+"""Spark sessions, sending code to their executors, and running actions side by side."""
 
+import io
+import threading
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tierline import storage
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_PACKAGE = Path(__file__).resolve().parent
+_shipping = threading.Lock()
+_contexts_with_package: weakref.WeakSet = weakref.WeakSet()
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -49,6 +60,22 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     )
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this library to the executors once, so that it need not be installed there."""
+    context = spark.sparkContext
+    with _shipping:
+        if context in _contexts_with_package or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for file in sorted(_PACKAGE.rglob("*.py")):
+                archive.writestr(file.relative_to(_PACKAGE.parent).as_posix(), file.read_bytes())
+        path = f"{storage.new_folder(spark, _PACKAGE.name)}.zip"
+        storage.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _contexts_with_package.add(context)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
