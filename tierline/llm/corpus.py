@@ -1,27 +1,21 @@
 """The Spark side that all corpus operators share: keys, intermediate tables and Python tasks."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierline import storage
+from tierline.session import ship_package
 
 # Names a document in a join. The checksum tells apart different texts that share an id.
 DOCUMENT_KEY = ["doc_id", "text_key"]
 
 Task = Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_contexts_with_package: weakref.WeakSet = weakref.WeakSet()
-
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -68,21 +62,6 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this library to the executors once, so that it need not be installed there."""
-    context = spark.sparkContext
-    if context in _contexts_with_package or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{storage.new_folder(spark, _PACKAGE.name)}.zip"
-    storage.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _contexts_with_package.add(context)
-
-
 def batch_maker(schema: str | StructType) -> Callable[[Sequence], pa.RecordBatch]:
     """A function that makes a batch from Arrow arrays, NumPy arrays or lists, one per column."""
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)

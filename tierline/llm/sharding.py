@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierline.llm.corpus import keyed, ship_package
+from tierline.llm.corpus import keyed
 from tierline.operators.ranking import with_running_totals
+from tierline.session import ship_package
 
 ROUNDS = 6
 
