@@ -84,9 +84,6 @@ class Vocabulary:
             ids += PrefixTable(self, match.encode(errors="surrogateescape")).ids()
         return ids
 
-    def encode_each(self, texts: list[bytes]) -> list[list[int]]:
-        return [self.encode(text) for text in texts]
-
 
 class PrefixTable:
     """The last token of every prefix of some bytes, kept right through appends and edits."""
@@ -150,7 +147,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     There are no special tokens, and an empty text has no ids.
     """
-    cache = WordCache(vocabulary.encode_each, may_cut=vocabulary.pattern.pattern == SPLIT_PATTERN)
+    cache = WordCache(vocabulary.encode, may_cut=vocabulary.pattern.pattern == SPLIT_PATTERN)
     encoder = docs.sparkSession.sparkContext.broadcast(cache)
 
     def encode(batches):

@@ -1,8 +1,10 @@
 """Encoding whole texts word by word, so that an executor encodes each distinct word once."""
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +19,7 @@ from tierline.llm.texts import Texts, byte_set, in_chunks, is_space
 TOKEN_ID = np.dtype("<u4")
 
 ENCODING_CHUNK_BYTES = 6 * 2**20
-CACHE_BYTES = 32 * 2**20
+CACHE_BYTES = 48 * 2**20
 
 _LETTERS = byte_set(bytes(range(ord("a"), ord("z") + 1)) + bytes(range(ord("A"), ord("Z") + 1)))
 
@@ -25,7 +27,11 @@ _LETTERS = byte_set(bytes(range(ord("a"), ord("z") + 1)) + bytes(range(ord("A"),
 _ENDS_WIDE_SPACE = byte_set(b"\xc2\x9a\x80\x81")
 
 # Has every kind of place at which texts are cut, between every kind of neighbour.
-_PROBE = "It's one, two.\nThree,four.  Five.\n\n 6 78\t(nine)\r\né ñ.'s   end. "
+_PROBE = "It's one, two.\nThree,four.  Five.\n\n 6 78\t(nine)\r\né ñ.'s \xa0 camelCase Éß end. "
+
+# A word of Latin letters, none of which combines with a neighbour, perhaps after a space.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x130)])))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,7 +40,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def cut_into_words(texts: Texts) -> tuple[Texts, np.ndarray]:
-    """Cut where white space begins, and between a letter and a full stop or comma.
+    """Cut where white space begins, after a lone line feed, and between a letter and "." or ",".
 
     No byte is dropped. Returns the parts and the offsets of each text's parts.
     """
@@ -47,39 +53,44 @@ def cut_into_words(texts: Texts) -> tuple[Texts, np.ndarray]:
     marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
     cuts[marks] = _LETTERS[data[marks - 1]]
     cuts[texts.offsets] = True
+    after_feed = np.flatnonzero(cuts[:-2] & (data[:-1] == ord("\n"))) + 1
+    cuts[after_feed] |= _LETTERS[data[after_feed]]
     offsets = np.flatnonzero(cuts)
     return Texts(data, offsets), np.searchsorted(offsets, texts.offsets)
 
 
 class WordCache:
-    """Encodes texts by ``encode_words``, and remembers up to ``max_bytes`` of words and their ids.
+    """Encodes texts by ``encode_word``, and remembers up to ``max_bytes`` of words and their ids.
 
     As the value of a broadcast it stays in a Python worker from one task to the next.
     """
 
     def __init__(
         self,
-        encode_words: Callable[[list[bytes]], list[list[int]]],
+        encode_word: Callable[[bytes], list[int]],
         may_cut: bool = True,
         max_bytes: int = CACHE_BYTES,
     ) -> None:
-        self._encode_words = encode_words
+        self._encode_word = encode_word
         self._may_cut = may_cut
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
+    def _encode_each(self, words: Texts) -> pa.Array:
+        data, ids, offsets = words.data.tobytes(), [], [0]
+        for start, stop in pairwise(words.offsets.tolist()):
+            ids += self._encode_word(data[start:stop])
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, np.array(ids, np.uint32))
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the offsets of each text's ids."""
         words, bounds = cut_into_words(texts) if self._may_cut else (texts, slice(None))
         known = len(self._words)
         found = pa.concat_arrays([self._words, words.to_arrow()]).dictionary_encode()
-        vocabulary, step = found.dictionary, 10_000
-        new_ids = (
-            pa.array(self._encode_words(vocabulary[at : at + step].to_pylist()), self._ids.type)
-            for at in range(known, len(vocabulary), step)
-        )
-        ids = pa.concat_arrays([self._ids, *new_ids])
+        vocabulary = found.dictionary
+        ids = pa.concat_arrays([self._ids, self._encode_each(Texts.of(vocabulary[known:]))])
         # Frequent words tend to turn up first, so the latest ones make room.
         keep = len(ids)
         while keep and vocabulary[:keep].nbytes + ids[:keep].nbytes > self._max_bytes:
@@ -113,31 +124,57 @@ class _DefinedTokenizer:
     def __init__(self, definition: str) -> None:
         self._definition = definition
 
+    def __reduce__(self) -> tuple:
+        return _DefinedTokenizer, (self._definition,)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_padding()
         tokenizer.no_truncation()
         return tokenizer
 
-    def __call__(self, words: list[bytes]) -> list[list[int]]:
-        texts = [word.decode(errors="replace") for word in words]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    @cached_property
+    def _apply_model(self) -> Callable:
+        return self._tokenizer.model.tokenize
+
+    def _prepared(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+        return text
+
+    @cached_property
+    def _prepared_characters(self) -> dict[int, str]:
+        """What each character of a plain word has become by the time it reaches the model."""
+        table = {letter: self._prepared(letter) for letter in _LATIN_LETTERS}
+        return str.maketrans(table | {" ": self._prepared(" a").removesuffix(table["a"])})
+
+    def encode_text(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+    def encode_word(self, word: bytes) -> list[int]:
+        """``encode_text``, but a plain word goes straight to the model, at a third of the cost."""
+        text = word.decode(errors="replace")
+        if not _PLAIN_WORD.fullmatch(text):
+            return self.encode_text(word)
+        return [token.id for token in self._apply_model(text.translate(self._prepared_characters))]
 
 
 def load_tokenizer(path: str) -> WordCache:
     """An encoder for a ``tokenizers`` file; a special token's name in a text is ordinary text.
 
-    A tokenizer whose tokens span words shows that on a probe text, and is given whole texts.
+    A tokenizer that does not split texts into words as the common BPE files do shows that on a
+    probe text, and is given whole texts.
     """
-    definition = Path(path).read_text(encoding="utf-8")
-    trial, probe = _DefinedTokenizer(definition), [_PROBE.encode()]
-    by_word, _ = WordCache(trial).encode(Texts.of(pa.array(probe)))
-    return WordCache(_DefinedTokenizer(definition), may_cut=[by_word.tolist()] == trial(probe))
+    tokenizer = _DefinedTokenizer(Path(path).read_text(encoding="utf-8"))
+    by_word, _ = WordCache(tokenizer.encode_word).encode(Texts.of(pa.array([_PROBE])))
+    if by_word.tolist() == tokenizer.encode_text(_PROBE.encode()):
+        return WordCache(tokenizer.encode_word)
+    return WordCache(tokenizer.encode_text, may_cut=False)
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
