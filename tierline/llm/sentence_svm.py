@@ -24,8 +24,9 @@ class SvmSettings:
     """How the machine is fitted.
 
     Each round adds the ``examples_per_round`` hardest clean sentences. Its toxic examples are the
-    worst sentence of each toxic text, and up to that number of their other sentences that are
-    worse than the share ``clean_quantile`` of clean ones. Half of them count again in disguise.
+    worst sentence of each toxic text, and up to that number of others that are closer to it than
+    to the ``clean_quantile`` of clean sentences. One toxic example in ``disguise_every`` counts
+    again with a stray byte in each word.
     """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -33,7 +34,8 @@ class SvmSettings:
     penalty: float = 10.0
     rounds: int = 3
     examples_per_round: int = 1500
-    clean_quantile: float = 0.9999
+    clean_quantile: float = 0.999
+    disguise_every: int = 8
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -77,10 +79,12 @@ def _suspicion(words: Texts, counts: np.ndarray, kernel: SubsequenceKernel) -> n
 def _toxic_examples(
     margins: np.ndarray, owner: np.ndarray, in_toxic: np.ndarray, settings: SvmSettings
 ) -> np.ndarray:
-    ranked = np.lexsort([-margins, owner])
-    worst = ranked[changes(owner[ranked]) & in_toxic[ranked]]
-    beyond_clean = in_toxic & (margins > np.quantile(margins[~in_toxic], settings.clean_quantile))
-    return np.union1d(worst, np.flatnonzero(beyond_clean)[: settings.examples_per_round])
+    opens_text = changes(owner)
+    worst = np.lexsort([-margins, owner])[opens_text]
+    worst_of_own_text = margins[worst][np.cumsum(opens_text) - 1]
+    halfway = (np.quantile(margins[~in_toxic], settings.clean_quantile) + worst_of_own_text) / 2
+    nearly_as_bad = np.flatnonzero(in_toxic & (margins > halfway))
+    return np.union1d(worst[in_toxic[worst]], nearly_as_bad[: settings.examples_per_round])
 
 
 def _with_inserted_byte(words: Texts) -> Texts:
@@ -181,7 +185,7 @@ class SentenceSvm:
             unused[hardest] = False
             clean = np.vstack([clean, nystroem_features(hardest)])
             worst = _toxic_examples(margins, sentences.owner, in_toxic, settings)
-            disguised = nystroem_features(worst[::2], disguised=True)
+            disguised = nystroem_features(worst[:: settings.disguise_every], disguised=True)
             features = np.vstack([clean, nystroem_features(worst), disguised])
             signs = np.where(np.arange(len(features)) < len(clean), -1.0, 1.0)
             weights = fit_squared_hinge(features, signs, settings.penalty)
