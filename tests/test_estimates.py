@@ -96,3 +96,16 @@ def test_the_auc_estimate_holds_for_clustered_tied_and_lopsided_risks(spark):
     found = {row.name: row.roc_auc for row in evaluation.estimated_auc(assessed, "name").collect()}
     expected = {name: roc_auc(*case) for name, case in cases.items()} | {"uniform": None}
     assert found == pytest.approx(expected, abs=AUC_ERROR)
+
+
+def test_the_auc_estimate_is_the_same_however_the_rows_are_partitioned(spark):
+    assessed = spark.range(60_000).selectExpr(
+        "string(id % 2) AS name",
+        "hash(id) % 3 = 0 AS bad_outcome_8w",
+        f"0.3 + (sin(id) + int(bad_outcome_8w)) * if(name = '0', 0.2, 1e-6) AS {RISK}",
+    )
+    first, *others = (
+        sorted(evaluation.estimated_auc(assessed.repartition(count), "name").collect())
+        for count in (1, 3, 7)
+    )
+    assert others == [first, first]

@@ -11,7 +11,8 @@ from tests import brute_force
 from tests.brute_force import ExactLogistic, average_precision, keyed, roc_auc
 from tests.tables import frame, read_rows, week, write_table
 from tierline.jobs import training as training_jobs
-from tierline.model import training
+from tierline.model import boosting, training
+from tierline.model.boosted import BoostedModel
 from tierline.model.features import BEHAVIORAL_FEATURES, FINANCIAL_FEATURES
 from tierline.model.split import InsufficientDataError, TimeSplit
 from tierline.operators.scoring import RISK
@@ -156,6 +157,7 @@ def test_boosted_trees_have_the_quality_that_their_metrics_report(spark, sample_
     assert table[RISK].between(0, 1).all()
     metrics = json.loads((folder / "metrics.json").read_text())
     assert (metrics["kind"], metrics["target"]) == ("boosted", TARGET)
+    assert metrics["feature_groups"]["behavioral"] == list(BEHAVIORAL_FEATURES)
     assert list(metrics["splits"]) == ["train", "validation", "test"]
     for name, written in metrics["splits"].items():
         rows = table[table.split == name].reset_index()
@@ -178,18 +180,50 @@ def test_the_published_scores_come_from_the_saved_model_best_first(spark, sample
     assert written[RISK].corr(written.capital_ready_rule_score) < 0
 
 
-def test_boosting_ignores_test_labels_and_row_order(spark, sample_dir, boosted_run, tmp_path):
+def test_boosting_ignores_test_labels_and_file_layout(spark, sample_dir, boosted_run, tmp_path):
     first_test_week = TimeSplit.of(inputs.reports(spark, sample_dir)).parts["test"][0]
     rows = read_rows(sample_dir, WEEKLY_REPORTS)[::-1]
     for row in rows:
         if row["week_start"] >= first_test_week and row[TARGET] is not None:
             row[TARGET] = not row[TARGET]
-    write_table(tmp_path, WEEKLY_REPORTS, rows[::2])
-    write_table(tmp_path, WEEKLY_REPORTS, rows[1::2])
+    for piece in range(3):
+        write_table(tmp_path, WEEKLY_REPORTS, rows[piece::3])
+    tasks = [inputs.reports(spark, str(at)).rdd.getNumPartitions() for at in (sample_dir, tmp_path)]
+    assert tasks == [1, 3]
     flipped = keyed(models.boosted_risk_model(spark, str(tmp_path)).toPandas())
     assert flipped[RISK].equals(predictions(spark, boosted_run[0] / "model", sample_dir))
 
 
+def test_boosting_beats_the_rule_score_clearly_on_thousands_of_test_rows(spark, large_dir):
+    featured = inputs.featured_reports(spark, large_dir)
+    split = TimeSplit.of(featured)
+    test = BoostedModel.fit(featured, split).predict(split.rows(featured, "test")).toPandas()
+    assert len(test) >= 5000
+    by_rules = roc_auc(test[TARGET], -test.capital_ready_rule_score)
+    assert roc_auc(test[TARGET], test[RISK]) >= by_rules + 0.03
+
+
+def test_validation_picks_the_best_count_even_after_a_tree_that_did_harm(spark):
+    half_bad = boosting.Block(np.zeros((1, 2), int), np.array([True, False]), np.ones(2))
+    trees = [boosting.Tree(values=[step]) for step in (-0.5, 1.0, -1.5, -0.1)]
+    assert boosting.best_tree_count(spark.sparkContext.parallelize([half_bad]), trees) == 3
+
+
+def test_thousands_of_segments_are_learnt_encoded_and_scored(spark, sample_dir, tmp_path):
+    rows = read_rows(sample_dir, WEEKLY_REPORTS)
+    for number, row in enumerate(rows):
+        row["company_segment"] = "failing" if row[TARGET] else f"niche {number}"
+    write_table(tmp_path, WEEKLY_REPORTS, rows)
+    featured = inputs.featured_reports(spark, str(tmp_path))
+    split = TimeSplit.of(featured)
+    for model in (training.train(featured, split, "logistic"), BoostedModel.fit(featured, split, 3)):
+        test = model.predict(split.rows(featured, "test")).toPandas()
+        assert roc_auc(test[TARGET], test[RISK]) > 0.99
+    matrix = models.model_matrix(spark, str(tmp_path)).where("split = 'train'")
+    vector = matrix.first().segment_vector
+    assert len(vector) > 2000 and sum(vector) == 1
+
+
 def test_a_built_dataset_trains_on_its_known_labels_only(spark, sample_dir, tmp_path):
     latest = training_jobs.train_on_connected_companies(spark, sample_dir, str(tmp_path)).toPandas()
     dataset = spark.read.parquet(f"{tmp_path}/weekly_dataset.parquet").toPandas()

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline import storage
+from tierline import policy, storage
 from tierline.jobs import datasets
 from tierline.model import evaluation, training
 from tierline.model.boosted import BoostedModel
-from tierline.model.features import PRIMARY_TARGET, TARGETS, with_features
+from tierline.model.features import FEATURE_GROUPS, PRIMARY_TARGET, TARGETS, with_features
 from tierline.model.logistic import LogisticModel
 from tierline.model.split import TEST, TimeSplit
 from tierline.operators import portfolio
@@ -38,7 +38,12 @@ def _write_risks(assessed: DataFrame, columns: Sequence[str], output_dir: str) -
 
 def _save(spark: SparkSession, model: training.RiskModel, metrics: dict, output_dir: str) -> None:
     training.save_model(spark, model, f"{output_dir}/{MODEL}")
-    document = {"kind": model.kind, "target": model.target, "splits": metrics}
+    document = {
+        "kind": model.kind,
+        "target": model.target,
+        "feature_groups": FEATURE_GROUPS,
+        "splits": metrics,
+    }
     storage.write_json(spark, f"{output_dir}/{METRICS}", document)
     logger.info("saved a %s model of %s; on its test: %s", model.kind, model.target, metrics[TEST])
 
@@ -49,6 +54,7 @@ def train_from_table(
     output_dir: str,
     target: str = PRIMARY_TARGET,
     kind: str = BoostedModel.kind,
+    rule_weight_pct: float = policy.RULE_WEIGHT_PCT,
 ) -> DataFrame:
     """Train on a weekly table's time split, and publish the newest week's decisions, best first.
 
@@ -61,7 +67,7 @@ def train_from_table(
     model = training.train(featured, split, kind)
     assessed = _write_risks(model.predict(split.label(featured)), ["split", RISK], output_dir)
     _save(spark, model, evaluation.metrics_by_split(assessed, {RISK: split})[RISK], output_dir)
-    decisions = training.decide(newest_week_rows(reports), model)
+    decisions = training.decide(newest_week_rows(reports), model, rule_weight_pct)
     latest = portfolio.present(decisions, portfolio.LATEST_COLUMNS)
     write_csv(latest.orderBy(*portfolio.best_first()), f"{output_dir}/{LATEST_SCORES_FILE}")
     return read_written_csv(spark, f"{output_dir}/{LATEST_SCORES_FILE}", latest.schema)

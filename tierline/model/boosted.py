@@ -1,79 +1,123 @@
 """The gradient-boosted risk model."""
 
+import math
+import pickle
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import Any, ClassVar, Self
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.model.preprocessing import Preprocessing
+from tierline.model import boosting
+from tierline.model.boosting import Block, Tree
+from tierline.model.features import NUMERIC_FEATURES
 from tierline.model.split import TRAIN, VALIDATION, TimeSplit
 from tierline.operators.scoring import RISK
-from tierline.operators.weeks import COMPANY_WEEK
-from tierline.storage import checkpoint
+from tierline.operators.summaries import quantile_edges
+from tierline.session import ship_package
 
 MAX_TREES = 300
-MAX_DEPTH = 4
-LEARNING_RATE = 0.05
-SEED = 42
+QUANTILES = 32
 
-# Boosting stops once a tree improves the validation loss by less than this share.
-MIN_IMPROVEMENT = 0.001
 
-# Every level of every tree is a job, so tasks should fill the cluster once and not be trivial.
-MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 2_000_000
+@dataclass(frozen=True)
+class Binning:
+    """Turns each feature into its bin among exact training quantiles, and the segment into one."""
+
+    edges: Mapping[str, Sequence[float]]
+    segments: Sequence[str]
+
+    @property
+    def n_bins(self) -> list[int]:
+        return [len(edges) + 1 for edges in (*self.edges.values(), self.segments)]
+
+    def inputs(self) -> Column:
+        """The struct that ``bins`` takes."""
+        numbers = (F.col(name).cast("double").alias(name) for name in self.edges)
+        return F.struct(*numbers, "company_segment")
+
+    def bins(self, inputs: pa.StructArray) -> np.ndarray:
+        """One row per input. A missing value counts as the median; unseen segments share a bin."""
+        bins = np.zeros((len(self.n_bins), len(inputs)), np.min_scalar_type(max(self.n_bins)))
+        for position, (name, edges) in enumerate(self.edges.items()):
+            if edges:
+                values = inputs.field(name).to_numpy(zero_copy_only=False)
+                filled = np.where(np.isfinite(values), values, edges[len(edges) // 2])
+                bins[position] = np.searchsorted(edges, filled)
+        segment = pc.index_in(inputs.field("company_segment"), pa.array(self.segments, pa.string()))
+        bins[-1] = segment.fill_null(len(self.segments)).to_numpy()
+        return bins
+
+
+def _blocks(reports: DataFrame, target: str, binning: Binning, log_odds: float) -> RDD:
+    """The reports as an RDD of ``Block``, on which a pass needs no query planning."""
 
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bad = batch[target].to_numpy(zero_copy_only=False)
+            block = Block(binning.bins(batch["inputs"]), bad, np.full(len(batch), log_odds))
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-def _task_count(rows: int, cores: int) -> int:
-    return max(min(cores, rows // MIN_ROWS_PER_TASK), 1 + rows // MAX_ROWS_PER_TASK)
+    packed = reports.select(binning.inputs().alias("inputs"), target)
+    return packed.mapInArrow(to_blocks, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Shallow trees over filled features and segment entries."""
+    """Shallow trees over binned features and the segment. Nothing about them is random."""
 
     kind: ClassVar[str] = "boosted"
 
     target: str
-    preprocessing: Preprocessing
-    trees: GBTClassificationModel
+    binning: Binning
+    base_log_odds: float
+    trees: Sequence[Tree]
 
     @classmethod
-    def fit(cls, featured: DataFrame, split: TimeSplit) -> "BoostedModel":
-        """Grow trees on the training rows; the validation rows only decide how many are kept."""
+    def fit(cls, featured: DataFrame, split: TimeSplit, max_trees: int = MAX_TREES) -> Self:
+        """Grow all trees on the training rows, and keep as many as suit the validation rows best."""
+        ship_package(featured.sparkSession)
         training = split.training_set(featured)
         training.require_both_outcomes()
-        (preprocessing,) = Preprocessing.fit_all(featured, [training])
-        tasks = _task_count(training.rows, featured.sparkSession.sparkContext.defaultParallelism)
-        # Candidate thresholds are sampled by position. Placing rows by key makes the model
-        # independent of how the input is stored, and of which tasks had to be run again.
-        arranged = (
-            split.rows(featured, TRAIN, VALIDATION)
-            .repartition(tasks, *COMPANY_WEEK)
-            .sortWithinPartitions(*COMPANY_WEEK)
+        edges = quantile_edges(featured.where(training.condition), NUMERIC_FEATURES, QUANTILES)
+        binning = Binning(edges, training.segments)
+        base = math.log(training.positives / (training.rows - training.positives))
+        train, validation = (
+            _blocks(split.rows(featured, part), split.target, binning, base)
+            for part in (TRAIN, VALIDATION)
         )
-        examples = arranged.select(
-            preprocessing.vector().alias("features"),
-            F.expr(f"double({split.target}) AS label"),
-            F.expr(f"split = '{VALIDATION}' AS is_validation"),
-        )
-        trees = GBTClassifier(
-            maxIter=MAX_TREES,
-            maxDepth=MAX_DEPTH,
-            stepSize=LEARNING_RATE,
-            lossType="logistic",
-            seed=SEED,
-            validationIndicatorCol="is_validation",
-            validationTol=MIN_IMPROVEMENT,
-        ).fit(checkpoint(examples))
-        return cls(split.target, preprocessing, trees)
+        trees = boosting.grow_trees(train, binning.n_bins, max_trees)
+        kept = trees[: boosting.best_tree_count(validation, trees)]
+        return cls(split.target, binning, base, kept)
+
+    def to_document(self) -> dict[str, Any]:
+        """Everything that ``from_document`` needs, as plain values."""
+        return {
+            "target": self.target,
+            "features": self.binning.edges,
+            "segments": list(self.binning.segments),
+            "base_log_odds": self.base_log_odds,
+            "trees": [tree._asdict() for tree in self.trees],
+        }
+
+    @classmethod
+    def from_document(cls, document: Mapping[str, Any]) -> Self:
+        binning = Binning(document["features"], tuple(document["segments"]))
+        trees = [Tree(**tree) for tree in document["trees"]]
+        return cls(document["target"], binning, document["base_log_odds"], trees)
 
     def predict(self, featured: DataFrame, column: str = RISK) -> DataFrame:
         """Add each report's probability of a bad outcome."""
-        scored = self.trees.transform(featured.withColumn("features", self.preprocessing.vector()))
-        return scored.withColumn(column, vector_to_array(F.col("probability"))[1]).drop(
-            "features", "rawPrediction", "probability", "prediction"
-        )
+        ship_package(featured.sparkSession)
+
+        @F.arrow_udf("double")
+        def risk(inputs: pa.Array) -> pa.Array:
+            start = np.full(len(inputs), self.base_log_odds)
+            return pa.array(boosting.risks(self.binning.bins(inputs), start, self.trees))
+
+        return featured.withColumn(column, risk(self.binning.inputs()))

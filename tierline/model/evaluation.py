@@ -1,24 +1,31 @@
 """How well risks and scores foretell bad outcomes. No measure sorts a whole split in one task."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.frames import aggregate, derive
-from tierline.functions.numeric import double, round_score
+from tierline.functions.numeric import round_score
 from tierline.model.features import PRIMARY_TARGET, SCORE_FEATURES
 from tierline.model.split import UNUSED, TimeSplit
+from tierline.operators.lookup import join_lookup
 from tierline.operators.ranking import with_position, with_running_totals
 from tierline.operators.scoring import RISK
 from tierline.operators.weeks import COMPANY_WEEK
+from tierline.storage import checkpoint
 
 CALIBRATION_GROUPS = 10
 
-# Each outcome's risks are summarised by this many quantiles, at this sketch accuracy.
-AUC_QUANTILES = 1000
-QUANTILE_ACCURACY = 10_000
+AUC_BINS = 2048
+
+# A group's bins are split while they leave over this share of its pairs unordered, and then only
+# those that hold over this share of its bad outcomes.
+AUC_DOUBT = 0.002
+
+_OUTCOME_COUNTS = {"bad": "count_if(is_bad)", "good": "count_if(NOT is_bad)"}
 
 
 def risk_metrics(
@@ -97,11 +104,8 @@ def calibration(assessed: DataFrame) -> DataFrame:
     )
 
 
-def _auc_of_few_levels(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """ROC AUC per group from rows of ``risk`` and ``is_bad``, where risk takes few values."""
-    levels = aggregate(
-        outcomes.groupBy(*by, "risk"), bad="count_if(is_bad)", good="count_if(NOT is_bad)"
-    )
+def _auc_of_few_levels(levels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """ROC AUC per group from the ``_OUTCOME_COUNTS`` at each of its few levels of ``risk``."""
     upward = f"PARTITION BY {', '.join(by)} ORDER BY risk"
     compared = derive(levels, good_below=f"sum(good) OVER ({upward}) - good / 2")
     return aggregate(
@@ -123,24 +127,38 @@ def score_discrimination(scored: DataFrame) -> DataFrame:
         f"{PRIMARY_TARGET} AS is_bad",
         f"stack({len(SCORE_FEATURES)}, {pairs}) AS (score_name, score)",
     )
-    outcomes = derive(long, risk=f"-{round_score('score')}")
-    return _auc_of_few_levels(outcomes, ["week_start", "score_name"])
+    outcomes, by = derive(long, risk=f"-{round_score('score')}"), ["week_start", "score_name"]
+    return _auc_of_few_levels(aggregate(outcomes.groupBy(*by, "risk"), **_OUTCOME_COUNTS), by)
 
 
 def estimated_auc(assessed: DataFrame, by: str) -> DataFrame:
-    """ROC AUC per group in one pass without a sort, within 0.0012 of the exact value.
+    """ROC AUC per group without a sort, within ``AUC_DOUBT`` of the exact value in any row order.
 
-    Evenly spaced quantiles stand in for each outcome's risks. They misplace at most half a step
-    plus the sketch's error of either distribution, however tightly the risks cluster.
+    Outcomes are counted in fixed bins of risk, and a pair within one bin counts half. One pass
+    does unless risks cluster so tightly that some bins have to be split again.
     """
-    steps = ", ".join(double((step + 0.5) / AUC_QUANTILES) for step in range(AUC_QUANTILES))
-    per_outcome = aggregate(
-        derive(assessed, is_bad=PRIMARY_TARGET).groupBy(by, "is_bad"),
-        risks=f"approx_percentile({RISK}, array({steps}), {QUANTILE_ACCURACY})",
-        reports=f"sum(count(*)) OVER (PARTITION BY {by})",
-        bad_reports=f"sum(count_if(is_bad)) OVER (PARTITION BY {by})",
+    outcomes = assessed.selectExpr(
+        by,
+        f"{RISK} AS risk",
+        f"{PRIMARY_TARGET} AS is_bad",
+        f"array(width_bucket({RISK}, 0D, 1D, {AUC_BINS})) AS bin",
     )
-    outcomes = derive(per_outcome, risk="explode(risks)")
-    return _auc_of_few_levels(outcomes, [by, "reports", "bad_reports"]).selectExpr(
-        by, "reports AS row_count", "bad_reports AS positives", "roc_auc"
+    group = f"OVER (PARTITION BY {by})"
+    totals = {f"all_{name}": f"sum({count}) {group}" for name, count in _OUTCOME_COUNTS.items()}
+    unordered = f"sum(if(low < high, CAST(bad AS decimal(18)) * good, 0)) {group}"
+    is_coarse = (
+        f"{unordered} > {AUC_DOUBT}D * all_bad * all_good"
+        f" AND low < high AND good > 0 AND bad > {AUC_DOUBT}D * all_bad"
     )
+    settled = []
+    while True:
+        extent = {"low": "min(risk)", "high": "max(risk)"}
+        counted = aggregate(outcomes.groupBy(by, "bin"), **extent, **_OUTCOME_COUNTS, **totals)
+        bins = checkpoint(derive(counted, is_coarse=is_coarse))
+        settled.append(bins.where("NOT is_coarse").selectExpr(by, "low AS risk", *_OUTCOME_COUNTS))
+        coarse = bins.where("is_coarse").select(by, "bin", *extent, *totals)
+        if coarse.isEmpty():
+            return _auc_of_few_levels(reduce(DataFrame.union, settled), [by])
+        inside = join_lookup(outcomes.drop(*extent, *totals), coarse, [by, "bin"], ["risk"], "inner")
+        outcomes = derive(inside, bin=f"bin || array(width_bucket(risk, low, high, {AUC_BINS}))")
+        totals = {name: f"max({name})" for name in totals}

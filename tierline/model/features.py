@@ -37,6 +37,12 @@ BEHAVIORAL_FEATURES = (
 )
 SCORE_FEATURES = (*policy.RULE_SCORE_WEIGHTS, "capital_ready_rule_score")
 NUMERIC_FEATURES = (*FINANCIAL_FEATURES, *BEHAVIORAL_FEATURES, *SCORE_FEATURES)
+FEATURE_GROUPS = {
+    "financial": FINANCIAL_FEATURES,
+    "behavioral": BEHAVIORAL_FEATURES,
+    "rule_scores": SCORE_FEATURES,
+    "categorical": ("company_segment",),
+}
 
 TARGETS = {weeks: f"bad_outcome_{weeks}w" for weeks in policy.HORIZONS}
 PRIMARY_TARGET = TARGETS[policy.PRIMARY_HORIZON]

@@ -1,23 +1,22 @@
 """The logistic risk model: a weight per term, which can be kept as a readable table.
 
-Scoring is one arithmetic expression over a report's own columns, so it needs no join, no vector
-and no Python.
+Scoring is one arithmetic expression over a report's columns and its segment's weight, so it needs
+no vector and no Python.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Self
+from typing import Any, ClassVar, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tierline.functions.frames import derive, derive_apart, small_frame
 from tierline.functions.numeric import clip, double
 from tierline.model import newton
 from tierline.model.features import NUMERIC_FEATURES, PRIMARY_TARGET
-from tierline.model.preprocessing import Preprocessing, Scale
-from tierline.model.split import MAX_SEGMENTS, TrainingSet
+from tierline.model.preprocessing import Preprocessing, Scale, with_segment_value
+from tierline.model.split import TrainingSet
 from tierline.operators.scoring import RISK
 from tierline.operators.weeks import COMPANY_WEEK
 from tierline.sources.schemas import MODEL_TERMS
@@ -30,9 +29,6 @@ WEIGHT_PENALTY = 0.01
 LOGIT_LIMIT = 35.0
 REASONS = 3
 
-# A table with more terms than training can yield is not a model.
-MAX_TERMS = 1 + len(NUMERIC_FEATURES) + MAX_SEGMENTS
-
 _UNSCALED = Scale(0.0, 0.0, 1.0)
 
 
@@ -71,9 +67,7 @@ class LogisticModel:
     @classmethod
     def from_terms(cls, terms: DataFrame) -> Self:
         """The model in a table of terms. Unknown terms and non-finite ones are ignored."""
-        rows = terms.selectExpr(*MODEL_TERMS.columns).take(MAX_TERMS + 1)
-        if len(rows) > MAX_TERMS:
-            raise ValueError(f"a model may have at most {MAX_TERMS} terms")
+        rows = terms.selectExpr(*MODEL_TERMS.columns).collect()
         usable = {
             row.term: row
             for row in rows
@@ -107,18 +101,33 @@ class LogisticModel:
         ]
         return small_frame(spark, rows, MODEL_TERMS.ddl)
 
-    def _segment_weight(self) -> Column:
-        """The weight of the report's segment; 0 for one that the model does not know."""
-        entries = (F.lit(part) for entry in self.segment_weights.items() for part in entry)
-        weights = F.create_map(*entries).cast("map<string, double>")
-        return F.coalesce(F.try_element_at(weights, "company_segment"), F.lit(0.0))
+    def to_document(self) -> dict[str, Any]:
+        """Everything that ``from_document`` needs, as plain values."""
+        scales = self.preprocessing.scales
+        return {
+            "target": self.target,
+            "features": {name: scale._asdict() for name, scale in scales.items()},
+            "segments": list(self.preprocessing.segments),
+            "coefficients": {
+                "intercept": self.intercept,
+                "weights": self.weights,
+                "segment_weights": self.segment_weights,
+            },
+        }
+
+    @classmethod
+    def from_document(cls, document: Mapping[str, Any]) -> Self:
+        scales = {name: Scale(**scale) for name, scale in document["features"].items()}
+        preprocessing = Preprocessing(scales, tuple(document["segments"]))
+        return cls(document["target"], preprocessing, **document["coefficients"])
 
     def predict(self, featured: DataFrame, column: str = RISK) -> DataFrame:
-        """Add each report's probability of a bad outcome."""
+        """Add each report's probability of a bad outcome. An unknown segment has no weight."""
+        weighted = with_segment_value(featured.drop(column), column, self.segment_weights)
         products = (self.preprocessing.weighted(*term) for term in self.weights.items())
-        logit = F.expr(" + ".join([double(self.intercept), *products])) + self._segment_weight()
+        logit = " + ".join([double(self.intercept), *products, f"coalesce({column}, 0D)"])
         probability = f"1 / (1 + exp(-{clip(column, -LOGIT_LIMIT, LOGIT_LIMIT)}))"
-        return derive(derive_apart(featured, column, logit), **{column: probability})
+        return derive(derive_apart(weighted, column, logit), **{column: probability})
 
     def reasons(self, featured: DataFrame, count: int = REASONS) -> DataFrame:
         """One row for each of the features that raise a report's risk most, by name on ties.

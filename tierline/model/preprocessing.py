@@ -5,15 +5,32 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.frames import small_frame
+from tierline.functions.frames import derive_apart, small_frame
 from tierline.functions.numeric import double, is_finite
 from tierline.model.features import NUMERIC_FEATURES, SCORE_FEATURES
 from tierline.model.split import TrainingSet
+from tierline.operators.lookup import join_lookup
 from tierline.operators.summaries import VALUES_PER_TASK, Summary, summarise
+from tierline.operators.weeks import COMPANY_WEEK
+
+# Spark searches a literal map entry by entry, so more segments than this are joined instead.
+MAX_LITERAL_SEGMENTS = 64
+
+
+def with_segment_value(featured: DataFrame, name: str, values: Mapping[str, float]) -> DataFrame:
+    """Add the number that belongs to each report's segment, or null if none does."""
+    if len(values) <= MAX_LITERAL_SEGMENTS:
+        literal = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
+        found = F.try_element_at(literal.cast("map<string, double>"), "company_segment")
+        return featured.withColumn(name, found)
+    schema = f"company_segment string, {name} double"
+    table = small_frame(featured.sparkSession, values.items(), schema)
+    if featured.isStreaming:
+        return featured.join(table, "company_segment", "left")
+    return join_lookup(featured, table, ["company_segment"], spread_by=COMPANY_WEEK)
 
 
 class Scale(NamedTuple):
@@ -83,12 +100,10 @@ class Preprocessing:
         _, center, spread = self.scales[name]
         return f"({self.filled(name)} - {double(center)}) * {double(weight / spread)}"
 
-    def segment_vector(self) -> Column:
-        """One 0/1 entry per training segment; all zeros for a segment unseen in training."""
-        own = F.col("company_segment")
-        return F.array(*(own == segment for segment in self.segments)).cast("array<int>")
-
-    def vector(self) -> Column:
-        """The filled features followed by the segment entries, as a Spark ML vector."""
-        numbers = F.expr(f"array({', '.join(map(self.filled, self.scales))})")
-        return array_to_vector(F.concat(numbers, self.segment_vector().cast("array<double>")))
+    def with_segment_vector(self, featured: DataFrame, name: str) -> DataFrame:
+        """Add one 0/1 entry per training segment; all zeros for a segment unseen in training."""
+        count, place = len(self.segments), f"int({name})"
+        places = {segment: float(number) for number, segment in enumerate(self.segments)}
+        seen = f"concat(array_repeat(0, {place}), array(1), array_repeat(0, {count - 1} - {place}))"
+        vector = f"coalesce({seen}, array_repeat(0, {count}))"
+        return derive_apart(with_segment_value(featured, name, places), name, vector)

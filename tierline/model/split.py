@@ -17,9 +17,6 @@ TRAIN_END = 0.70
 VALIDATION_END = 0.85
 MIN_WEEKS = 10
 
-# A model has a term per segment. A column with more values than this holds ids, not segments.
-MAX_SEGMENTS = 100_000
-
 
 class InsufficientDataError(ValueError):
     """The reports are too few, or too uniform, to learn from."""
@@ -53,9 +50,7 @@ def training_sets(featured: DataFrame, choices: Sequence[tuple[str, str]]) -> li
         positives="array({})".format(
             ", ".join(f"count_if({chosen} AND {target})" for chosen, target in choices)
         ),
-    ).take(MAX_SEGMENTS + 1)
-    if len(counts) > MAX_SEGMENTS:
-        raise ValueError(f"the reports name more than {MAX_SEGMENTS} company segments")
+    ).collect()
     return [
         TrainingSet(
             condition,

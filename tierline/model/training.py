@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline import storage
+from tierline import policy, storage
 from tierline.model.boosted import BoostedModel
 from tierline.model.features import with_features
 from tierline.model.logistic import LogisticModel
-from tierline.model.preprocessing import Preprocessing, Scale
 from tierline.model.split import TRAIN, TimeSplit, training_sets
 from tierline.operators.scoring import with_decision
 from tierline.session import concurrently
@@ -18,7 +16,7 @@ from tierline.sources.schemas import MODEL_TERMS
 from tierline.sources.tables import read_path
 
 RiskModel = BoostedModel | LogisticModel
-MODEL_KINDS = (BoostedModel.kind, LogisticModel.kind)
+MODEL_KINDS = {BoostedModel.kind: BoostedModel, LogisticModel.kind: LogisticModel}
 
 _DESCRIPTION = "model.json"
 
@@ -38,27 +36,16 @@ def train(featured: DataFrame, split: TimeSplit, kind: str) -> RiskModel:
     return train_all(featured, [split], kind)[0]
 
 
-def decide(reports: DataFrame, model: RiskModel) -> DataFrame:
+def decide(
+    reports: DataFrame, model: RiskModel, rule_weight_pct: float = policy.RULE_WEIGHT_PCT
+) -> DataFrame:
     """Add to each weekly report its rule scores, its risk and the blended credit decision."""
-    return with_decision(model.predict(with_features(reports)))
+    return with_decision(model.predict(with_features(reports)), rule_weight_pct)
 
 
 def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
     """Save a model with its kind, target, features and preprocessing."""
-    description = {
-        "kind": model.kind,
-        "target": model.target,
-        "features": {name: scale._asdict() for name, scale in model.preprocessing.scales.items()},
-        "segments": list(model.preprocessing.segments),
-    }
-    if isinstance(model, BoostedModel):
-        model.trees.write().overwrite().save(f"{folder}/trees")
-    else:
-        description["coefficients"] = {
-            "intercept": model.intercept,
-            "weights": model.weights,
-            "segment_weights": model.segment_weights,
-        }
+    description = {"kind": model.kind, **model.to_document()}
     storage.write_json(spark, f"{folder}/{_DESCRIPTION}", description)
 
 
@@ -67,11 +54,4 @@ def load_model(spark: SparkSession, path: str) -> RiskModel:
     if not storage.exists(spark, f"{path}/{_DESCRIPTION}"):
         return LogisticModel.from_terms(read_path(spark, path, MODEL_TERMS))
     description = storage.read_json(spark, f"{path}/{_DESCRIPTION}")
-    preprocessing = Preprocessing(
-        {name: Scale(**scale) for name, scale in description["features"].items()},
-        tuple(description["segments"]),
-    )
-    if description["kind"] == BoostedModel.kind:
-        trees = GBTClassificationModel.load(f"{path}/trees")
-        return BoostedModel(description["target"], preprocessing, trees)
-    return LogisticModel(description["target"], preprocessing, **description["coefficients"])
+    return MODEL_KINDS[description["kind"]].from_document(description)

@@ -1,7 +1,5 @@
 """Credit decisions: the threshold score, and its blend with model risk. No step shuffles."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from tierline import policy
@@ -53,15 +51,30 @@ def with_rule_scores(weekly: DataFrame) -> DataFrame:
     )
 
 
+def _blended_score(rule_weight_pct: float) -> str:
+    if not 0 <= rule_weight_pct <= 100:
+        raise ValueError(f"the rules' weight must be from 0 to 100 percent, not {rule_weight_pct}")
+    weights = {
+        "capital_ready_rule_score": rule_weight_pct / 100,
+        "ml_health_score": (100 - rule_weight_pct) / 100,
+    }
+    return round_score(weighted_sum(weights))
+
+
+def tier_under(rule_weight_pct: float) -> str:
+    """The tier that a decided row would have under another blend."""
+    return credit.tier_of(_blended_score(rule_weight_pct))
+
+
 def with_decision(
-    assessed: DataFrame, weights: Mapping[str, float] = policy.BLEND_WEIGHTS
+    assessed: DataFrame, rule_weight_pct: float = policy.RULE_WEIGHT_PCT
 ) -> DataFrame:
     """Blend the rule score with model risk into the final score, tier, action and advance rate.
 
     The tier follows the score as it is shown, to two decimals, so 84.996 reaches the edge at 85.
     """
     blended = derive(assessed, ml_health_score=f"100 * (1 - {RISK})")
-    blended = derive(blended, capital_ready_score=round_score(weighted_sum(weights)))
+    blended = derive(blended, capital_ready_score=_blended_score(rule_weight_pct))
     return derive(
         derive(blended, final_tier=credit.tier_of("capital_ready_score")),
         final_credit_action=credit.action_of("final_tier"),

@@ -1,4 +1,4 @@
-"""Exact medians, means and variances of numeric columns of any length.
+"""Exact medians, quantiles, means and variances of numeric columns of any length.
 
 Spark's ``median`` gathers all distinct values of a column in one task. Here a first scan counts
 the values in bins, which yields the moments and the bin that holds the middle. Each further scan
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.frames import aggregate, derive, small_frame
 from tierline.functions.numeric import finite
+from tierline.operators.ranking import with_running_totals
 
 VALUES_PER_TASK = 1_000_000
 BINS = 1024
@@ -168,3 +169,21 @@ def summarise(
         for some in batched(subsets, SUBSETS_PER_SCAN)
         for summary in _summarise_together(rows, columns, some, values_per_task)
     ]
+
+
+def quantile_edges(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
+    """The values that cut each column into equal parts; none for a column without finite values.
+
+    Of ``n`` finite values in ascending order, edge ``k`` is number ``k * n / parts`` rounded up.
+    """
+    values = finite_values(rows, columns).where("value IS NOT NULL")
+    distinct = aggregate(values.groupBy("position", "value"), times="count(*)")
+    ranked = with_running_totals(distinct, ["value"], "position", through="times")
+    # One row per column.
+    sizes = F.broadcast(aggregate(ranked.groupBy("position"), n="sum(times)"))
+    first, last = (f"{rank} * {parts} DIV n" for rank in ("(through - times)", "through"))
+    found = derive(ranked.join(sizes, "position"), edges=f"least({last}, {parts - 1}) - {first}")
+    edges = {name: [] for name in columns}
+    for row in sorted(found.where("edges > 0").select("value", "position", "edges").collect()):
+        edges[columns[row.position]] += [row.value] * row.edges
+    return edges

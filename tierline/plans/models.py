@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline import storage
-from tierline.functions.frames import derive_apart
-from tierline.model import evaluation, experiments, training
+from tierline.model import drift, evaluation, experiments, training
 from tierline.model.boosted import BoostedModel
 from tierline.model.features import PRIMARY_TARGET, is_trainable
 from tierline.model.logistic import LogisticModel
@@ -32,7 +31,7 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     featured = inputs.featured_reports(spark, data_dir)
     split = TimeSplit.of(featured)
     (preprocessing,) = Preprocessing.fit_all(featured, [split.training_set(featured)])
-    encoded = derive_apart(split.label(featured), "segment_vector", preprocessing.segment_vector())
+    encoded = preprocessing.with_segment_vector(split.label(featured), "segment_vector")
     return encoded.selectExpr(
         *COMPANY_WEEK,
         "split",
@@ -112,3 +111,9 @@ def behavior_signal_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much product behaviour adds to risk prediction beyond financial figures alone."""
     featured = inputs.featured_reports(spark, data_dir)
     return experiments.compare_feature_sets(featured, TimeSplit.of(featured))
+
+
+def weekly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how far each input of the risk model has moved from the training weeks."""
+    featured = inputs.featured_reports(spark, data_dir)
+    return drift.weekly_drift(featured, TimeSplit.of(featured).condition(TRAIN))

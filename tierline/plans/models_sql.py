@@ -103,3 +103,25 @@ SELECT week_start, score_name, count(*) AS row_count, sum(y)::BIGINT AS positive
 FROM (SELECT *, {good_below("week_start, score_name", "risk")} AS beaten FROM scores)
 GROUP BY week_start, score_name
 """
+
+WEEKLY_FEATURE_DRIFT = f"""
+WITH baseline AS ({TRAINING_FEATURE_VALUES}),
+cuts AS (
+    SELECT feature, [ordered[(k * len(ordered) + 9) // 10] FOR k IN range(1, 10)] AS edges
+    FROM (SELECT feature, list(value ORDER BY value) FILTER (value IS NOT NULL) AS ordered
+          FROM baseline GROUP BY feature)),
+binned AS (
+    SELECT *, if(value IS NULL, -1, len([edge FOR edge IN edges IF edge < value])) AS bin,
+           unnest(range(-1, 10)) AS asked
+    FROM (SELECT *, true AS is_baseline FROM baseline
+          UNION ALL SELECT *, false FROM ({feature_values(f"({with_rule_scores()})")}))
+    JOIN cuts USING (feature)),
+shares AS (
+    SELECT if(is_baseline, NULL, week_start) AS week, feature, asked, count(*) AS reports,
+           avg((bin = asked)::INT) AS share, greatest(share, 0.0001) AS raised
+    FROM binned GROUP BY week, feature, asked)
+SELECT a.week AS week_start, feature, a.reports, max(a.share) FILTER (asked = -1) AS missing_share,
+       sum((a.raised - b.raised) * ln(a.raised / b.raised)) AS stability_index
+FROM shares a JOIN shares b USING (feature, asked) WHERE a.week IS NOT NULL AND b.week IS NULL
+GROUP BY a.week, feature, a.reports
+"""

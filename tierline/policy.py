@@ -45,7 +45,7 @@ BANDS = {
     ),
 }
 
-# Weights of the three composite scores.
+# Weights of the composite scores. The model has the part of the blend that the rules leave.
 RETENTION_WEIGHTS = {"champion_user_score": 0.65, "mrr_trend_score": 0.35}
 RULE_SCORE_WEIGHTS = {
     "output_acceptance_score": 0.25,
@@ -54,7 +54,7 @@ RULE_SCORE_WEIGHTS = {
     "sentiment_score": 0.20,
     "concentration_score": 0.15,
 }
-BLEND_WEIGHTS = {"capital_ready_rule_score": 0.65, "ml_health_score": 0.35}
+RULE_WEIGHT_PCT = 65
 
 # Revenue run rate and trends.
 WEEKS_PER_MONTH = 4.345
