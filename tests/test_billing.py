@@ -42,6 +42,21 @@ def test_one_weeks_totals(spark):
     assert row.cancellation_rate == 2 / 6
 
 
+def test_a_cent_survives_beside_the_largest_amounts(spark):
+    largest = "9999999999.99"
+    lines = [line(0, largest, 100_000), line(0, "0.01"), line(0, largest, -100_000)]
+    assert labelled(spark, lines)["a", week(0)].net_revenue == 0.01
+
+
+def test_the_newest_week_alone_equals_that_of_the_whole_calendar(spark):
+    lines = [line(number, 10 + number**2, customer_id=number) for number in range(20)]
+    lines += [line(number, 5, company_id=f"left after {number}") for number in (0, 11, 12, 16)]
+    newest, weeks = revenue.newest_features(frame(spark, INVOICE_LINES, lines))
+    whole = [row for row in labelled(spark, lines).values() if row.week_start == week(19)]
+    assert weeks == [week(19)]
+    assert_same_rows(rows_of(newest), [[row[name] for name in newest.columns] for row in whole])
+
+
 def test_silent_weeks_count_as_zero_on_the_common_calendar(spark):
     table = labelled(spark, [line(0, 100), line(5, 40, company_id="b")])
     assert len(table) == 12

@@ -13,7 +13,7 @@ from tierline import storage
 from tierline.functions.frames import small_frame
 from tierline.jobs import refresh
 from tierline.jobs.results_sql import REFRESHED_FINANCIALS
-from tierline.sources.incremental import UpsertTable
+from tierline.sources.incremental import SubtotalLog, UpsertTable
 from tierline.sources.schemas import INVOICE_LINES
 
 COLUMNS = "id int, value string"
@@ -49,6 +49,28 @@ def test_a_partition_lost_in_mid_swap_is_restored_by_the_next_writer(spark, tabl
     assert sorted(rows_of(table.read(spark))) == [(1, "old"), (2, "new"), (11, "old"), (12, "new")]
 
 
+def test_a_log_stays_small_and_survives_a_stop_in_mid_compaction(spark, tmp_path):
+    def add(batch_id):
+        rows = [(week(0), 1), (week(batch_id + 1), 1)]
+        return dict(log.add(batch_id, small_frame(spark, rows, "week date, n bigint")).collect())
+
+    def lose_partition(*_):
+        for file in busy_week.rglob("*.parquet"):
+            file.unlink()
+        raise RuntimeError("stopped on purpose")
+
+    log = SubtotalLog(str(tmp_path), ["week"], max_batches=2)
+    busy_week = tmp_path / "current" / f"part={(week(0) - date(1970, 1, 1)).days}"
+    add(0)
+    add(1)
+    with patch.object(storage, "replace_partitions", lose_partition):
+        with pytest.raises(RuntimeError, match="on purpose"):
+            add(2)
+    for batch_id in (2, 2, 3, 3, 4, 4, 5):
+        assert add(batch_id) == {week(0): batch_id + 1, week(batch_id + 1): 1}
+        assert len(list(busy_week.rglob("*.parquet"))) <= 3
+
+
 def test_a_late_line_restates_later_trends_and_earlier_labels_once(spark, tmp_path):
     store = str(tmp_path)
     steady = frame(spark, INVOICE_LINES, [line(number, 100) for number in range(10)])

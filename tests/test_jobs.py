@@ -10,7 +10,7 @@ from tests.compare import assert_matches_sql, database
 from tests.tables import event, line, read_rows, week, write_table
 from tierline import cli
 from tierline.jobs import results_sql
-from tierline.plans import behavior_sql, billing_sql, dashboard_sql, scores, scores_sql
+from tierline.plans import behavior_sql, billing, billing_sql, dashboard_sql, scores, scores_sql
 from tierline.sources import schemas
 from tierline.sources.csv_files import read_written_csv
 
@@ -132,13 +132,76 @@ def test_one_config_may_serve_every_company(run, out, tmp_path):
     assert list(signals.session_duration_change_pct) == ["0.0", "0.0", "0.0", "0.0", "1.0"] * 2
 
 
+def test_a_shared_contract_that_cannot_be_met_stops_the_job(run, out, tmp_path, tiny_dir, capsys):
+    (tmp_path / "config.json").write_text(json.dumps({"output_contract": ["seat_count"]}))
+    options = ["--config", tmp_path / "config.json", "--shared-config"]
+    run("connect-events", f"{tiny_dir}/product_events.parquet", *options, status=1)
+    assert "seat_count" in capsys.readouterr().err
+    assert not out.exists()
+
+
+def test_the_event_connector_takes_a_time_format_and_counts_what_it_skips(run, out, tmp_path):
+    def report(*options):
+        run("connect-events", tmp_path / "events.csv", "--config", tmp_path / "c.json", *options)
+        return list(json.loads((out / "line_report.json").read_text()).values())
+
+    (tmp_path / "c.json").write_text("{}")
+    rows = ["a,u,x,2025-01-13T01:00:00+02:00", "a,u,x,soon", ",u,x,2025-01-08 10:00:00"]
+    header = "company_id,user_id,event_name,timestamp"
+    (tmp_path / "events.csv").write_text("\n".join([header, *rows]))
+    assert report() == [3, 3, 1, 2]
+    assert report("--time-format", "yyyy-MM-dd'T'HH:mm:ssXXX") == [3, 2, 1, 1]
+    assert list(read_csv(out / "behavioral_signals.csv").week_start) == ["2025-01-06"]
+
+
+def test_landed_deliveries_feed_the_weekly_jobs(spark, run, out, tmp_path, capsys):
+    folder = tmp_path / "billing"
+    folder.mkdir()
+    header = "invoice_no,company_id,customer_id,quantity,unit_price,invoice_date"
+    (folder / "1.csv").write_text(f"{header}\n1,a,1,2,2.50,3/9/2025 2:30\n2,a,1,1,1,13/13/2025\n")
+    delivery = f"invoice_lines,7,{folder},M/d/yyyy H:mm"
+    for _ in range(2):
+        run("land", delivery)
+    (folder / "2.csv").write_text(header.replace("quantity", "pieces"))
+    run("land", delivery, status=1)
+    assert "2.csv lacks required columns: quantity" in capsys.readouterr().err
+
+    (landed,) = billing.clean_invoice_lines(spark, str(out)).collect()
+    assert (str(landed.invoice_date), landed.line_revenue) == ("2025-03-09 02:30:00", 5)
+    (unread,) = spark.read.parquet(f"{out}/quarantine/invoice_lines").collect()
+    assert (unread.invoice_date, unread.delivery, unread.reason) == ("13/13/2025", 7, "bad_time")
+    assert unread.file.endswith("billing/1.csv")
+
+
+def test_policy_options_change_tiers_and_labels(spark, run, out, tmp_path):
+    for table in CONNECTED_TABLES:
+        write_table(tmp_path, table, [])
+    write_table(tmp_path, schemas.INVOICE_LINES, [line(0, 10), line(1, 1)])
+    safe = {"term": "intercept", "fill_value": 0.0, "center": 0.0, "spread": 1.0, "weight": -30.0}
+    write_table(tmp_path, schemas.MODEL_TERMS, [safe])
+    for options, tier in (([], 4), (["--rule-weight", 10], 1)):
+        run("score", tmp_path, *options)
+        assert spark.read.parquet(f"{out}/score_history/current").first().final_tier == tier
+    run("build-dataset", tmp_path, "--horizons", 1, "--min-mrr", 40)
+    dataset = spark.read.parquet(f"{out}/weekly_dataset.parquet").orderBy("week_start")
+    assert [row.bad_outcome_1w for row in dataset.collect()] == [1, 0]
+    run("backtest", tmp_path, "--rule-weights", 10, "--horizons", 1, "--min-mrrs", 40)
+    tiers = spark.read.parquet(f"{out}/policy_comparison.parquet").orderBy("final_tier").collect()
+    assert [row[3:] for row in tiers[:2]] == [(1, 1, 1, 0, 1, 1.0), (2, 0, 0, 0, 0, None)]
+
+
 def test_the_export_connector_reports_skipped_lines_and_refusals(run, out, awkward_dir):
     configs = f"{awkward_dir}/connector_configs.parquet"
     run("connect-exports", f"{awkward_dir}/vendor_exports.parquet", "--config", configs)
     lines = len(read_rows(awkward_dir, schemas.VENDOR_EXPORTS))
     skipped = lines - len(fetch(results_sql.EXPORTED_EVENTS, awkward_dir))
     report = json.loads((out / "line_report.json").read_text())
-    assert report == {"lines": lines, "skipped_lines": skipped}
+    assert report == {
+        "lines": lines,
+        "skipped_lines": skipped,
+        "without_company": 0,
+        "unreadable_time": skipped,
+    }
     violations = fetch(behavior_sql.OUTPUT_CONTRACT_VIOLATIONS, awkward_dir)
     assert len(read_csv(out / "refused_companies.csv")) == len(violations) > 0
     assert "data_sources" in read_csv(out / "behavioral_signals.csv")
@@ -227,3 +290,15 @@ def test_lookups_print_their_rows(spark, tmp_path, capsys):
     assert "low lab" in scorecard and "top lab" not in scorecard
     events = shown("events", "--company", "a", "--start", str(week(1)), "--end", str(week(2)))
     assert "later" in events and "early" not in events
+
+
+def test_lookups_write_every_row_that_they_find(spark, run, out, tmp_path):
+    lines = [{"row_no": n, "feed": "latest", "company_id": f"lab {n}"} for n in range(25)]
+    write_table(tmp_path, schemas.SCORE_FEED, lines)
+    write_table(tmp_path, schemas.COMPANY_NAMES, [])
+    write_table(tmp_path, schemas.PRODUCT_EVENTS, [event(0, "open")] * 30)
+    run("search", tmp_path, "--text", "lab")
+    run("scorecard", tmp_path, "--company", "lab 3")
+    run("events", tmp_path, "--company", "a", "--start", week(0), "--end", week(1))
+    for name, count in {"search": 25, "scorecard": 1, "events": 30}.items():
+        assert spark.read.parquet(f"{out}/{name}.parquet").count() == count

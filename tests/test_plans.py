@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from tests.compare import assert_matches_sql
+from tierline.jobs.dashboard import load_dashboard
+from tierline.operators import revenue
 from tierline.operators.ranking import with_position
-from tierline.plans import behavior, billing, dashboard, models, scores
+from tierline.plans import behavior, billing, dashboard, dashboard_sql, models, scores
 
 
 @pytest.fixture
@@ -37,6 +40,26 @@ def test_a_company_and_a_time_range_reach_the_scan(spark, tiny_dir, plan_of):
     assert "EqualTo(company_id" in pushed and "GreaterThanOrEqual(event_time" in pushed
 
 
+def test_weekly_scoring_reads_only_the_last_eight_weeks_in_full(spark, tiny_dir, plan_of):
+    newest, _ = revenue.newest_features(spark.read.parquet(f"{tiny_dir}/invoice_lines.parquet"))
+    pushed = scan_details(plan_of(newest), "PushedFilters")
+    assert "GreaterThanOrEqual(invoice_date,2026-01-05)" in pushed
+
+
+def test_events_are_summed_before_they_are_joined_to_settings(wide_spark, tiny_dir, plan_of):
+    plan = plan_of(behavior.session_duration_trend(wide_spark, tiny_dir))
+    upward = re.findall(r"^\(\d+\) (\w*(?:Aggregate|Exchange|Join))", plan, re.MULTILINE)
+    assert upward[:2] == ["HashAggregate", "Exchange"] and "ShuffledHashJoin" in upward
+
+
+def test_a_scorecard_lookup_reaches_the_scans_of_the_marts(spark, awkward_dir, tmp_path, plan_of):
+    load_dashboard(spark, awkward_dir, str(tmp_path))
+    plan = plan_of(dashboard.company_scorecard(spark, str(tmp_path), "hot"))
+    assert scan_details(plan, "PushedFilters").count("EqualTo(company_id,hot)") == 2
+    cards = dashboard.company_scorecard(spark, str(tmp_path))
+    assert_matches_sql(cards, dashboard_sql.COMPANY_SCORECARDS, awkward_dir)
+
+
 def test_scoring_needs_no_shuffle_no_join_and_no_python(spark, tiny_dir, plan_of):
     plan = plan_of(scores.blended_scores(spark, tiny_dir))
     assert steps(plan, r"\w*(Exchange|Join|Python|Pandas|Arrow)\w*") == 0

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.compare import assert_matches_sql
-from tierline.jobs import connectors, datasets, refresh, scoring
+from tierline.jobs import connectors, datasets, refresh, replays, scoring
 from tierline.jobs import dashboard as dashboard_job
 from tierline.jobs import results_sql as job_sql
 from tierline.model.split import InsufficientDataError
@@ -29,10 +29,13 @@ from tierline.streaming import results_sql as stream_sql
 STATED_IN_SQL = {
     datasets.build_weekly_dataset: job_sql.WEEKLY_DATASET,
     datasets.build_proxy_dataset: job_sql.PROXY_DATASET,
+    datasets.build_dealt_proxy_dataset: job_sql.DEALT_PROXY_DATASET,
     connectors.run_signal_connector: job_sql.EVENT_SIGNALS,
+    connectors.run_shared_config_connector: job_sql.SHARED_CONFIG_SIGNALS,
     connectors.run_export_connector: job_sql.EXPORT_SIGNALS,
     refresh.refresh_weekly_financials: job_sql.REFRESHED_FINANCIALS,
     scoring.score_connected_companies: job_sql.CONNECTED_DECISIONS,
+    replays.backtest_credit_policies: job_sql.POLICY_COMPARISON,
     scoring.publish_handoff_marts: job_sql.HANDOFF_SCORES,
     dashboard_job.load_dashboard: job_sql.DASHBOARD_OVERVIEW,
     billing.clean_invoice_lines: billing_sql.CLEAN_INVOICE_LINES,
@@ -79,6 +82,7 @@ STATED_IN_SQL = {
     models.risk_metrics_by_split: models_sql.RISK_METRICS_BY_SPLIT,
     models.risk_calibration: models_sql.RISK_CALIBRATION,
     models.rule_score_discrimination: models_sql.RULE_SCORE_DISCRIMINATION,
+    models.weekly_feature_drift: models_sql.WEEKLY_FEATURE_DRIFT,
     dashboard.company_name_lookup: dashboard_sql.COMPANY_NAME_LOOKUP,
     dashboard.score_records: dashboard_sql.SCORE_RECORDS,
     dashboard.trend_records: dashboard_sql.TREND_RECORDS,

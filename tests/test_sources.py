@@ -7,16 +7,17 @@ import os
 from datetime import datetime
 from decimal import Decimal
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import frame, line
+from tests.tables import frame, line, write_table
 from tierline import storage
 from tierline.functions.frames import small_frame
 from tierline.operators import configs, exports
 from tierline.plans import behavior, billing, inputs
-from tierline.sources import schemas
+from tierline.sources import headings, schemas
 from tierline.sources.connectors import read_configs, read_exports
 from tierline.sources.csv_files import read_written_csv, write_csv
 from tierline.sources.feeds import read_feed_csv
@@ -59,6 +60,36 @@ def test_all_missing_columns_are_named(spark, tmp_path):
         billing.clean_invoice_lines(spark, str(tmp_path))
 
 
+def test_a_later_file_without_a_required_column_is_named(spark, tmp_path):
+    unpriced = {name: kind for name, kind in schemas.LEDGER.columns.items() if name != "unit_price"}
+    for table in (schemas.LEDGER, schemas.Table(schemas.LEDGER.name, unpriced), schemas.LEDGER):
+        write_table(tmp_path, table, [line(0, 1)])
+    complaint = "part-1.parquet lacks required columns: unit_price"
+    with pytest.raises(MissingColumnsError, match=complaint):
+        billing.clean_invoice_lines(spark, str(tmp_path))
+    only_spark_can_open = patch.object(headings, "_read_directly", side_effect=OSError)
+    with only_spark_can_open, pytest.raises(MissingColumnsError, match=complaint):
+        billing.clean_invoice_lines(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("price", ["0.004", "0.015", "1e11"])
+def test_a_price_is_never_rounded_or_dropped_silently(spark, tmp_path, price):
+    header = ["country", "customer_id", "invoice_no", "quantity", "invoice_date", "unit_price"]
+    path = write_rows(tmp_path / "ledger.csv", [header, ["FR", 1, 1, 1_000_000, NOON, price]])
+    with pytest.raises(Exception, match=f"ledger.csv: unit_price {price} does not fit"):
+        read_path(spark, path, schemas.LEDGER).collect()
+
+
+def test_an_export_line_may_repeat_a_key_in_any_session(wide_spark):
+    payloads = {
+        "mixpanel": '{"event":"x","properties":{"time":60,"distinct_id":"u","os":"a","os":"b"}}',
+        "amplitude": f'{{"event_type":"y","event_time":"{NOON}","os":1,"os":2}}',
+    }
+    lines = small_frame(wide_spark, payloads.items(), "vendor string, payload string")
+    events = exports.parse_lines(lines).where(exports.IS_MAPPED)
+    assert sorted(row.event_name for row in events.select("event_name").collect()) == ["x", "y"]
+
+
 def test_a_ledger_saved_from_a_spreadsheet(spark, tmp_path):
     rows = [
         ["Country", "CustomerID", "Item.No", "InvoiceNo", "Quantity", "InvoiceDate", "Unit Price"],

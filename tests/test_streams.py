@@ -14,8 +14,9 @@ from tierline import storage
 from tierline.jobs.results_sql import EXPORTED_EVENTS
 from tierline.plans.behavior_sql import COUNTED_EVENTS
 from tierline.sources import schemas
+from tierline.sources.tables import table_source
 from tierline.streaming import decisions, landing, results_sql, weekly
-from tierline.streaming.runner import Pace
+from tierline.streaming.runner import Pace, run_stream
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 
@@ -108,6 +109,51 @@ def test_a_late_report_withdraws_one_alert_and_raises_another(spark, tmp_path):
     assert alerts_after((4, {})) == [(week(0), week(4))]
 
 
+def test_a_batch_writes_only_the_decisions_that_it_changes(spark, tmp_path):
+    def stored_after(reports):
+        write_table(tmp_path, REPORTS, reports)
+        assert decisions.stream_current_scores(spark, str(tmp_path), str(out)).count() == 50
+        return spark.read.parquet(f"{out}/current_scores/current").count()
+
+    out = tmp_path / "out"
+    write_table(tmp_path, schemas.MODEL_TERMS, [])
+    assert stored_after([{"company_id": f"c{n}", "week_start": week(0)} for n in range(50)]) == 50
+    assert stored_after([{"company_id": "c7", "week_start": week(1)}]) == 51
+
+
+def test_a_batch_reads_only_the_weeks_that_it_can_change(spark, tmp_path):
+    def deliver(events):
+        write_table(tmp_path, EVENTS, events)
+        return weekly.stream_weekly_signals(spark, str(tmp_path), str(tmp_path / "out"))
+
+    config = {"config_id": 1, "company_id": "a", "mixpanel": {"session_end_event": "close"}}
+    write_table(tmp_path, schemas.CONNECTOR_CONFIGS, [config])
+    deliver([event(2 * n, "open", duration_seconds=10.0 + n) for n in range(12)])
+    oldest = min((tmp_path / "out" / "weekly_signals" / "current").rglob("*.parquet"))
+    content = oldest.read_bytes()
+    oldest.write_bytes(b"corrupted on purpose, so that reading it would fail")
+    deliver([event(13, "open", duration_seconds=99.0)])
+    oldest.write_bytes(content)
+    assert_matches_sql(deliver([]), results_sql.WEEKLY_SIGNALS, str(tmp_path))
+
+    # The company's first session end changes where all of its durations come from.
+    table = deliver([event(22, "close", duration_seconds=5.0)])
+    assert_matches_sql(table, results_sql.WEEKLY_SIGNALS, str(tmp_path))
+
+
+def test_a_file_without_a_required_column_stops_a_running_stream(spark, tmp_path):
+    def land_faulty_file(_rows, batch_id):
+        applied.append(batch_id)
+        write_table(tmp_path, schemas.Table(LINES.name, {"invoice_no": "string"}), [line(0, 1)])
+
+    applied, source = [], table_source(spark, str(tmp_path), LINES)
+    for number in range(2):
+        write_table(tmp_path, LINES, [line(number, 1)])
+    with pytest.raises(Exception, match="part-2.parquet lacks required columns: company_id"):
+        run_stream(source.stream(1), [source], land_faulty_file, str(tmp_path / "out"), Pace())
+    assert applied == [0]
+
+
 def test_one_source_may_run_ahead_and_a_batch_may_hold_nothing_usable(spark, tmp_path):
     def coverage():
         table = weekly.stream_revenue_with_usage(spark, str(tmp_path), str(tmp_path / "out"))

@@ -2,8 +2,10 @@
 
 from datetime import datetime, timedelta, timezone
 
+import pytest
+
 from tests.tables import event, frame, week
-from tierline.operators import configs, usage
+from tierline.operators import configs, scoring, usage
 from tierline.sources.schemas import CONNECTOR_CONFIGS, PRODUCT_EVENTS
 
 MAPPING = {
@@ -23,9 +25,13 @@ CONFIGS = [
 ]
 
 
-def classified(spark, events):
+def with_settings(spark, events):
     settings = configs.resolve_settings(frame(spark, CONNECTOR_CONFIGS, CONFIGS))
-    return usage.classify(frame(spark, PRODUCT_EVENTS, events), settings)
+    return frame(spark, PRODUCT_EVENTS, events).coalesce(1), settings
+
+
+def classified(spark, events):
+    return usage.classify(*with_settings(spark, events))
 
 
 def by_key(weekly):
@@ -67,7 +73,7 @@ def test_durations_come_from_session_ends_only_if_the_company_ever_sent_one(spar
 def test_the_signal_skips_silent_weeks_and_the_calendar_view_does_not(spark):
     seconds = {0: 100.0, 1: 80.0, 2: 1.0, 3: 1.0, 5: 120.0}
     events = [event(number, "close", duration_seconds=value) for number, value in seconds.items()]
-    tallies = usage.weekly_tallies(classified(spark, events))
+    tallies = usage.weekly_tallies(*with_settings(spark, events))
     observed = by_key(usage.with_duration_trend(tallies))
     calendar = by_key(usage.calendar_duration_trend(tallies))
     assert observed["a", week(5)].session_duration_change_pct == 0.2
@@ -75,6 +81,22 @@ def test_the_signal_skips_silent_weeks_and_the_calendar_view_does_not(spark):
     assert tuple(calendar["a", week(4)])[2:] == (False, None, 0)
 
 
+@pytest.mark.parametrize("last_week", [(0.1, 0.2, 0.3), (0.3, 0.2, 0.1), (0.2,) * 7])
+def test_equal_mean_durations_are_no_change_in_any_order(spark, last_week):
+    weeks = [*[(0.1, 0.2, 0.3)] * 4, last_week]
+    events = [event(n, "close", duration_seconds=s) for n, own in enumerate(weeks) for s in own]
+    signals = usage.weekly_signals(classified(spark, events))
+    row = by_key(scoring.with_band_scores(signals, "engagement_score"))["a", week(4)]
+    assert (row.session_duration_change_pct, row.engagement_score) == (0, 92)
+
+
+def test_huge_and_tiny_durations_count(spark):
+    weeks = [(1e300, 1.0), (1e-200, 0.0), (3e12, -1e12, float("inf"))]
+    events = [event(n, "close", duration_seconds=s) for n, own in enumerate(weeks) for s in own]
+    table = by_key(usage.weekly_signals(classified(spark, events)))
+    assert [table["a", week(n)].avg_session_duration for n in range(3)] == [5e299, 5e-201, 1e12]
+
+
 def test_adjoining_time_ranges_share_no_event(spark):
     events = frame(spark, PRODUCT_EVENTS, [event(n, "open", event_id=n) for n in range(3)])
 

@@ -8,11 +8,11 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from types import ModuleType
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline import storage
-from tierline.jobs import connectors, datasets, refresh, scoring, training
+from tierline.jobs import connectors, datasets, deliveries, refresh, replays, scoring, training
 from tierline.jobs.dashboard import load_dashboard
 from tierline.model.features import TARGETS
 from tierline.model.training import MODEL_KINDS
@@ -24,6 +24,18 @@ from tierline.streaming.runner import CATCH_UP, Pace
 
 PREVIEW_ROWS = 10
 
+# The options that a command has whenever its job has a parameter of that name.
+_SHARED_OPTIONS = {
+    "model_path": ("--model", {"help": "saved model or table of terms"}),
+    "time_format": ("--time-format", {"help": "pattern of the times, such as 'M/d/yyyy H:mm'"}),
+    "horizons": ("--horizons", {"type": int, "nargs": "+", "help": "weeks to look ahead"}),
+    "min_mrr": ("--min-mrr", {"type": float, "help": "least mrr that is labelled (default 50)"}),
+    "rule_weight_pct": (
+        "--rule-weight",
+        {"type": float, "help": "percent of the final score that the rules decide (default 65)"},
+    ),
+}
+
 
 def _over_data_folder(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     """The modules' public functions that need nothing but a session and a data folder."""
@@ -81,6 +93,11 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _delivery(text: str) -> deliveries.Delivery:
+    source, number, path, time_format = text.split(",", 3)
+    return deliveries.Delivery(source, int(number), path, time_format)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierline", description="Weekly credit scoring on Spark.")
     parser.add_argument(
@@ -93,27 +110,42 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, job: Callable, source: str, source_help: str) -> Callable:
+    def command(name: str, job: Callable, source: str, source_help: str, **how) -> Callable:
         """Declare a job's command. Options that are left out keep the job's own defaults."""
         about = inspect.getdoc(job)
         options = commands.add_parser(
             name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
         )
-        options.set_defaults(job=job)
+        options.set_defaults(job=job, command=name)
         option = options.add_argument
-        option("--input", dest=source, required=True, help=source_help)
+        option("--input", dest=source, required=True, help=source_help, **how)
         if _writes(job):
             option("--output", dest="output_dir", required=job is not run_query, help="a folder")
+        else:
+            option("--output", dest="result_dir", help=f"a folder for all rows, as {name}.parquet")
+        for parameter, (flag, settings) in _SHARED_OPTIONS.items():
+            if parameter in inspect.signature(job).parameters:
+                option(flag, dest=parameter, **settings)
         return option
 
     folder = ("data_dir", "data folder")
     command("build-dataset", datasets.build_weekly_dataset, *folder)
 
+    command(
+        "land",
+        deliveries.land_deliveries,
+        "deliveries",
+        "one delivery, such as 'invoice_lines,1,in/billing,M/d/yyyy H:mm'; may be repeated",
+        type=_delivery,
+        action="append",
+        metavar="SOURCE,NUMBER,PATH,FORMAT",
+    )
+
     option = command(
         "build-proxy-dataset", datasets.build_ledger_dataset, "ledger_path", "Parquet or CSV ledger"
     )
     option("--companies", dest="company_count", type=int, help="proxy companies (default 80)")
-    option("--method", choices=datasets.ASSIGNMENT_METHODS, help="placement (default greedy)")
+    option("--method", choices=datasets.ASSIGNMENT_METHODS, help="placement (default dealt)")
 
     for name, job, source in (
         ("connect-events", connectors.connect_events, ("events_path", "table or CSV files")),
@@ -131,12 +163,15 @@ def _parser() -> argparse.ArgumentParser:
     option = command("train-horizons", training.multi_horizon_risk, *folder)
     option("--kind", choices=MODEL_KINDS, help="kind of model (default logistic)")
 
-    for name, job in (
-        ("score", scoring.score_connected_companies),
-        ("publish", scoring.publish_handoff_marts),
-    ):
-        option = command(name, job, *folder)
-        option("--model", dest="model_path", help="saved model or table of terms")
+    command("score", scoring.score_connected_companies, *folder)
+    command("publish", scoring.publish_handoff_marts, *folder)
+
+    option = command("backtest", replays.backtest_credit_policies, *folder)
+    option("--rule-weights", dest="rule_weights_pct", type=int, nargs="+", help="percents to try")
+    option("--min-mrrs", type=int, nargs="+", help="revenue floors to try")
+
+    option = command("backfill", replays.backfill_score_history, *folder)
+    option("--cut-off-days", type=int, help="days from a week's Monday to its cut-off (default 8)")
 
     option = command("refresh", refresh.apply_delivery_file, "lines_path", "Parquet or CSV lines")
     option("--delivery", type=int, required=True, help="number of this delivery")
@@ -171,11 +206,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and show the first rows of its result. Returns the exit status."""
     options = vars(_parser().parse_args(arguments))
     job, settings = options.pop("job"), dict(options.pop("conf"))
+    command, result_dir = options.pop("command"), options.pop("result_dir", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tierline").setLevel(logging.INFO)
     try:
-        job(spark or build_session(settings), **options).show(PREVIEW_ROWS, truncate=False)
-    except (ValueError, AnalysisException) as error:
+        result = job(spark or build_session(settings), **options)
+        if result_dir is not None:
+            result = storage.write_parquet(result, f"{result_dir}/{command}.parquet")
+        result.show(PREVIEW_ROWS, truncate=False)
+    except (ValueError, AnalysisException, SparkRuntimeException) as error:
         print(f"tierline: {error}", file=sys.stderr)
         return 1
     return 0

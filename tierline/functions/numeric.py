@@ -56,15 +56,15 @@ def trend_change(value: str, base: str) -> str:
 
 
 def cents(amount: str) -> str:
-    """An amount of money as a whole number of cents.
-
-    Doubles add whole numbers without error up to 2**53, some 90 trillion in money, which is also
-    where a double stops telling cents apart. They cannot overflow, and sum far faster than wide
-    decimals.
-    """
+    """A total of money as a whole number of cents, so that equal totals compare as equal."""
     return f"rint({amount} * 100)"
 
 
+def money(exact_cents: str) -> str:
+    """An exact decimal number of cents as an amount of money."""
+    return f"(double({exact_cents}) / 100)"
+
+
 def round_score(score: str) -> str:
     """A score to two decimals, halves to even."""
     return f"(rint({score} * 100) / 100)"

@@ -1,6 +1,9 @@
 """Times and weeks. All times are UTC without a zone, so the session's zone never matters."""
 
+import re
+
 _FRACTION = r"^(\.\d{1,6})?\z"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def is_valid_time(text: str) -> str:
@@ -34,9 +37,33 @@ def to_time(valid_text: str) -> str:
     return f"try_cast({valid_text} AS timestamp_ntz)"
 
 
+def parsed_time(text: str, pattern: str) -> str:
+    """The time that a text states in one of Spark's datetime patterns, or null.
+
+    A time with a zone or an offset is converted to UTC, and any other is taken to be UTC.
+    """
+    if not re.search("[XxZzVO]", re.sub("'[^']*'", "", pattern)):
+        text, pattern = f"({text} || ' Z')", f"{pattern} X"
+    quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
+    micros = f"unix_micros(try_to_timestamp({text}, '{quoted}'))"
+    return f"({_EPOCH} + {micros} * INTERVAL 1 MICROSECOND)"
+
+
+def standard_text(time: str) -> str:
+    """A time written ``yyyy-MM-dd HH:mm:ss``, without any fraction of a second."""
+    return f"substring(string({time}), 1, 19)"
+
+
+def in_standard_format(text: str, pattern: str | None) -> str:
+    """A time's text rewritten from ``pattern``, if there is one and the text fits it."""
+    if pattern is None:
+        return text
+    return f"coalesce({standard_text(parsed_time(text, pattern))}, {text})"
+
+
 def from_epoch_seconds(seconds: str) -> str:
     """The time that many seconds after the start of 1970."""
-    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + {seconds} * INTERVAL 1 SECOND)"
+    return f"({_EPOCH} + {seconds} * INTERVAL 1 SECOND)"
 
 
 def monday_of(time: str) -> str:

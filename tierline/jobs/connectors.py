@@ -1,10 +1,12 @@
 """Jobs that turn companies' raw events or vendor exports into the standard weekly signals.
 
-A company whose output contract asks for a field that the connector lacks gets no signals, and is
-listed in ``refused_companies.csv``. It does not hold up the others.
+Each company's events are read by its own newest config. One whose output contract asks for a field
+that the connector lacks gets no signals, and is listed in ``refused_companies.csv``.
 
-Each company's events are read by its own newest config. With ``shared_config``, the newest config
-of all applies to every company, whichever company it names.
+With ``shared_config``, one config applies to every company. Durations then come from session ends
+everywhere or nowhere, and a contract that cannot be met stops the job before it writes.
+
+``line_report.json`` tells how many lines were read, and how many were skipped and why.
 """
 
 import logging
@@ -13,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline import storage
 from tierline.functions.frames import aggregate, derive
-from tierline.functions.times import monday_of
+from tierline.functions.times import in_standard_format, monday_of
 from tierline.operators import configs, exports, usage
 from tierline.operators.configs import SIGNAL_COLUMNS
 from tierline.operators.weeks import COMPANY_WEEK
+from tierline.plans import inputs
 from tierline.sources import schemas
 from tierline.sources.connectors import read_configs, read_events, read_exports
 from tierline.sources.csv_files import read_written_csv, write_csv
 from tierline.sources.feeds import SIGNALS_FILE
-from tierline.sources.tables import table_path
+from tierline.sources.schemas import MissingColumnsError
+from tierline.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -38,9 +42,40 @@ _SIGNAL_LAYOUT = (
 )
 
 
+def _require_deliverable(shared: DataFrame) -> DataFrame:
+    if missing := [row.missing_field for row in configs.contract_violations(shared).collect()]:
+        raise MissingColumnsError("the connector's output", missing)
+    return shared
+
+
 def _settings(spark: SparkSession, config_path: str, shared_config: bool) -> DataFrame:
-    resolve = configs.shared_settings if shared_config else configs.resolve_settings
-    return resolve(read_configs(spark, config_path))
+    documents = read_configs(spark, config_path)
+    if shared_config:
+        return _require_deliverable(configs.shared_settings(documents))
+    return configs.resolve_settings(documents)
+
+
+def _reported_signals(tallies: DataFrame, settings: DataFrame, output_dir: str) -> DataFrame:
+    """The signals of the tallies that have a company and a week; the others are reported."""
+    totals = storage.checkpoint(usage.weekly_totals(tallies))
+    counted = "company_id IS NOT NULL AND week_start IS NOT NULL"
+    lines_where = "coalesce(sum(total_events) FILTER (WHERE {}), 0)".format
+    report = aggregate(
+        totals,
+        lines=lines_where("true"),
+        skipped_lines=lines_where(f"NOT ({counted})"),
+        without_company=lines_where("company_id IS NULL"),
+        unreadable_time=lines_where("company_id IS NOT NULL AND week_start IS NULL"),
+        has_ends="count_if(week_start IS NOT NULL AND session_ends > 0) > 0",
+    )
+    counts = report.first().asDict()
+    has_ends = counts.pop("has_ends")
+    storage.write_json(totals.sparkSession, f"{output_dir}/{LINE_REPORT}", counts)
+    level = logging.WARNING if counts["skipped_lines"] else logging.INFO
+    logger.log(level, "read %(lines)d lines and skipped %(skipped_lines)d", counts)
+    if "company_id" in settings.columns:
+        return usage.with_duration_trend(totals.where(counted))
+    return usage.with_duration_trend(totals.where(counted), use_session_ends=str(has_ends))
 
 
 def _deliver(
@@ -52,6 +87,14 @@ def _deliver(
     return read_written_csv(rows.sparkSession, f"{output_dir}/{SIGNALS_FILE}", rows.schema)
 
 
+def _connect(
+    events: DataFrame, settings: DataFrame, output_dir: str, identity_note: str = ""
+) -> DataFrame:
+    tallies = usage.user_tallies(usage.classify_all(events, settings))
+    signals = _reported_signals(tallies, settings, output_dir)
+    return _deliver(signals, settings, output_dir, identity_note)
+
+
 def connect_events(
     spark: SparkSession,
     config_path: str,
@@ -59,12 +102,13 @@ def connect_events(
     output_dir: str,
     identity_note: str = "",
     shared_config: bool = False,
+    time_format: str | None = None,
 ) -> DataFrame:
     """Map raw product events, as a table or CSV files, to weekly signals with provenance."""
     settings = _settings(spark, config_path, shared_config)
     events = read_events(spark, events_path, settings)
-    signals = usage.weekly_signals(usage.classify(events, settings))
-    return _deliver(signals, settings, output_dir, identity_note)
+    events = derive(events, event_time=in_standard_format("event_time", time_format))
+    return _connect(events, settings, output_dir, identity_note)
 
 
 def connect_exports(
@@ -82,20 +126,10 @@ def connect_exports(
     # Unreadable lines are tallied too, under a null week, so the JSON is parsed only once.
     classified = usage.with_roles(derive(parsed, week_start=monday_of("event_time")))
     by_vendor = {f"{vendor}_events": f"count_if(vendor = '{vendor}')" for vendor in exports.VENDORS}
-    totals = storage.checkpoint(usage.weekly_totals(usage.user_tallies(classified, **by_vendor)))
-
-    line_counts = aggregate(
-        totals,
-        lines="coalesce(sum(total_events), 0)",
-        skipped_lines="coalesce(sum(total_events) FILTER (WHERE week_start IS NULL), 0)",
-    ).first()
-    storage.write_json(spark, f"{output_dir}/{LINE_REPORT}", line_counts.asDict())
-    logger.info("read %d export lines and skipped %d", *line_counts)
-
+    tallies = usage.user_tallies(classified, **by_vendor)
     seen = ", ".join(f"if({vendor}_events > 0, '{vendor}', NULL)" for vendor in exports.VENDORS)
     signals = derive(
-        usage.with_duration_trend(totals.where("week_start IS NOT NULL")),
-        vendors=f"concat_ws(',', {seen})",
+        _reported_signals(tallies, settings, output_dir), vendors=f"concat_ws(',', {seen})"
     )
     written = _deliver(signals, settings, output_dir, identity_note, "total_events", "vendors")
     return written.selectExpr(*COMPANY_WEEK, "total_events", *SIGNAL_COLUMNS, "vendors")
@@ -113,6 +147,18 @@ def run_signal_connector(
     )
 
 
+def run_shared_config_connector(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Map all of a data folder's product events by its config that names no company."""
+    unowned = inputs.settings(spark, data_dir).where(f"company_id = '{configs.UNKNOWN_COMPANY}'")
+    return _connect(
+        read_table(spark, data_dir, schemas.PRODUCT_EVENTS),
+        _require_deliverable(unowned.drop("company_id")),
+        output_dir or storage.new_folder(spark, "shared-connector"),
+    )
+
+
 def run_export_connector(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -48,7 +48,9 @@ def load_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None =
     names = records.name_lookup(name_lines)
 
     def write(mart: DataFrame, name: str) -> DataFrame:
-        return storage.write_parquet(mart, f"{output_dir}/{name}.parquet")
+        # In company order, Parquet's statistics let a lookup skip almost all of a mart.
+        by_company = mart.sortWithinPartitions("company_id")
+        return storage.write_parquet(by_company, f"{output_dir}/{name}.parquet")
 
     def load_scores() -> DataFrame:
         mart = write(records.scores(scores, names), "score_records")

@@ -1,11 +1,13 @@
 """Jobs that build a labelled weekly training table from raw data."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline import storage
+from tierline import policy, storage
 from tierline.functions.frames import derive
+from tierline.functions.times import in_standard_format
 from tierline.model.features import PRIMARY_TARGET
 from tierline.operators import features, invoices, labels, proxies, revenue, scoring, usage
 from tierline.operators.weeks import COMPANY_WEEK
@@ -20,16 +22,19 @@ WEEKLY_DATASET = "weekly_dataset.parquet"
 PROXY_DATASET = "proxy_dataset.csv"
 METADATA = "metadata.json"
 
-ASSIGNMENT_METHODS = {"greedy": proxies.place_customers, "dealt": proxies.deal_customers}
+ASSIGNMENT_METHODS = {"dealt": proxies.deal_customers, "greedy": proxies.place_customers}
 
 _FINANCIAL_SCORES = ("mrr_trend_score", "concentration_score")
 
 
-def _write_metadata(dataset: DataFrame, source: str, output_dir: str, name: str) -> None:
+def _write_metadata(
+    dataset: DataFrame, source: str, output_dir: str, name: str, **details: object
+) -> None:
     document = {
         "input": source,
         "output": f"{output_dir}/{name}",
         "primary_label": PRIMARY_TARGET,
+        **details,
         **labels.profile(dataset).first().asDict(),
     }
     storage.write_json(dataset.sparkSession, f"{output_dir}/{METADATA}", document)
@@ -37,7 +42,11 @@ def _write_metadata(dataset: DataFrame, source: str, output_dir: str, name: str)
 
 
 def build_weekly_dataset(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    horizons: Sequence[int] = policy.HORIZONS,
+    min_mrr: float = policy.MIN_LABELLED_MRR,
 ) -> DataFrame:
     """Turn invoice lines, events and tickets into the scored, labelled table and its metadata.
 
@@ -46,9 +55,8 @@ def build_weekly_dataset(
     """
     output_dir = output_dir or storage.new_folder(spark, "weekly-dataset")
     # Labels come first, while the rows are still arranged by company for the trends.
-    labelled = labels.with_labels(
-        revenue.financial_features(billing.weekly_totals(spark, data_dir))
-    )
+    financials = revenue.financial_features(billing.weekly_totals(spark, data_dir))
+    labelled = labels.with_labels(financials, horizons, min_mrr)
     tagged = derive(
         scoring.with_rule_scores(behavior.with_usage_and_support(spark, data_dir, labelled)),
         financial_feature_source="'invoice_lines_v1'",
@@ -58,10 +66,9 @@ def build_weekly_dataset(
     # In week order, Parquet's statistics let readers skip weeks, without a shuffle to partition.
     in_week_order = tagged.sortWithinPartitions("week_start")
     dataset = storage.write_parquet(in_week_order, f"{output_dir}/{WEEKLY_DATASET}")
-    _write_metadata(dataset, data_dir, output_dir, WEEKLY_DATASET)
-    return dataset.selectExpr(
-        *COMPANY_WEEK, *features.FEATURE_COLUMNS, *scoring.RULE_COLUMNS, *labels.LABEL_COLUMNS
-    )
+    _write_metadata(dataset, data_dir, output_dir, WEEKLY_DATASET, min_mrr=min_mrr)
+    scored = (*COMPANY_WEEK, *features.FEATURE_COLUMNS, *scoring.RULE_COLUMNS)
+    return dataset.selectExpr(*scored, *labels.label_columns(horizons))
 
 
 def build_ledger_dataset(
@@ -69,7 +76,10 @@ def build_ledger_dataset(
     ledger_path: str,
     output_dir: str,
     company_count: int = proxies.DEFAULT_COMPANY_COUNT,
-    method: str = "greedy",
+    method: str = "dealt",
+    horizons: Sequence[int] = policy.HORIZONS,
+    min_mrr: float = policy.MIN_LABELLED_MRR,
+    time_format: str | None = None,
 ) -> DataFrame:
     """Group a ledger's customers into proxy companies and build their labelled weekly table.
 
@@ -77,30 +87,50 @@ def build_ledger_dataset(
     table also tells which labels are known, so a model can be trained on its financial features.
     """
     proxies.check_company_count(company_count)
-    lines = invoices.clean_lines(read_path(spark, ledger_path, schemas.LEDGER))
+    raw = read_path(spark, ledger_path, schemas.LEDGER)
+    dated = derive(raw, invoice_date=in_standard_format("invoice_date", time_format))
+    lines = storage.checkpoint(revenue.condensed(invoices.clean_lines(dated)))
     assignment = storage.write_parquet(
         ASSIGNMENT_METHODS[method](lines, company_count), f"{output_dir}/assignment.parquet"
     )
     totals = revenue.weekly_totals(revenue.subtotals(proxies.regroup_lines(lines, assignment)))
-    labelled = labels.with_labels(revenue.financial_features(totals))
-    columns = (*COMPANY_WEEK, *revenue.FINANCIAL_COLUMNS, *_FINANCIAL_SCORES, *labels.LABEL_COLUMNS)
+    labelled = labels.with_labels(revenue.financial_features(totals), horizons, min_mrr)
+    outcomes = labels.label_columns(horizons)
+    columns = (*COMPANY_WEEK, *revenue.FINANCIAL_COLUMNS, *_FINANCIAL_SCORES, *outcomes)
     weekly = scoring.with_band_scores(labelled, *_FINANCIAL_SCORES).selectExpr(
-        *columns, *labels.AVAILABILITY_COLUMNS
+        *columns, *(name for name in labelled.columns if name.startswith("label_available"))
     )
     write_csv(weekly, f"{output_dir}/{PROXY_DATASET}")
     dataset = read_written_csv(spark, f"{output_dir}/{PROXY_DATASET}", weekly.schema)
-    _write_metadata(dataset, ledger_path, output_dir, PROXY_DATASET)
+    (kept,) = lines.selectExpr("coalesce(sum(line_count), 0)").first()
+    counts = {"kept_lines": kept, "skipped_lines": raw.count() - kept}
+    _write_metadata(dataset, ledger_path, output_dir, PROXY_DATASET, min_mrr=min_mrr, **counts)
     return dataset.selectExpr(*columns)
 
 
-def build_proxy_dataset(
+def _from_data_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None, company_count: int, method: str
+) -> DataFrame:
+    output_dir = output_dir or storage.new_folder(spark, "proxy-dataset")
+    ledger_path = table_path(data_dir, schemas.LEDGER)
+    return build_ledger_dataset(spark, ledger_path, output_dir, company_count, method)
+
+
+def build_dealt_proxy_dataset(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     company_count: int = proxies.DEFAULT_COMPANY_COUNT,
 ) -> DataFrame:
     """``build_ledger_dataset`` on a data folder's invoice lines, ignoring their company ids."""
-    output_dir = output_dir or storage.new_folder(spark, "proxy-dataset")
-    return build_ledger_dataset(
-        spark, table_path(data_dir, schemas.LEDGER), output_dir, company_count
-    )
+    return _from_data_folder(spark, data_dir, output_dir, company_count, "dealt")
+
+
+def build_proxy_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    company_count: int = proxies.DEFAULT_COMPANY_COUNT,
+) -> DataFrame:
+    """The same with greedy placement: a finer balance, for up to some ten million customers."""
+    return _from_data_folder(spark, data_dir, output_dir, company_count, "greedy")

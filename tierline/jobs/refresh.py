@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tierline import policy, storage
 from tierline.functions.frames import derive
-from tierline.functions.times import month_of
+from tierline.functions.times import in_standard_format, month_of
 from tierline.operators import invoices, labels, revenue
 from tierline.operators.weeks import COMPANY_WEEK, Span, in_weeks, week_span
 from tierline.session import concurrently
@@ -30,7 +30,7 @@ DELIVERY_CUTS = (date(2026, 1, 5), date(2026, 2, 16))
 
 # A week's sales bear on the labels this far back, and its trends need this much history.
 _LABEL_REACH = timedelta(weeks=max(policy.HORIZONS))
-_TREND_HISTORY = timedelta(weeks=2 * policy.TREND_WEEKS - 1)
+_TREND_HISTORY = timedelta(weeks=revenue.TREND_HISTORY_WEEKS)
 
 _COLUMNS = """
     company_id string, week_start date, gross_revenue double, net_revenue double,
@@ -98,8 +98,13 @@ def apply_delivery(lines: DataFrame, delivery: int, store_dir: str) -> bool:
     if storage.exists(spark, receipt):
         logger.info("delivery %d was applied before", delivery)
         return False
+    # Deliveries may be numbered and retried in any order, so they stay apart in the log.
     log = SubtotalLog(
-        f"{store_dir}/subtotals", COMPANY_WEEK, revenue.SUBTOTAL_DETAILS, {"last_delivery": "max"}
+        f"{store_dir}/subtotals",
+        COMPANY_WEEK,
+        revenue.SUBTOTAL_DETAILS,
+        {"last_delivery": "max"},
+        max_batches=None,
     )
     subtotals = revenue.subtotals(invoices.clean_lines(lines))
     touched = log.add(delivery, derive(subtotals, last_delivery=f"int({delivery})"))
@@ -113,10 +118,22 @@ def apply_delivery(lines: DataFrame, delivery: int, store_dir: str) -> bool:
 
 
 def apply_delivery_file(
-    spark: SparkSession, lines_path: str, output_dir: str, delivery: int
+    spark: SparkSession,
+    lines_path: str,
+    output_dir: str,
+    delivery: int,
+    time_format: str | None = None,
 ) -> DataFrame:
-    """Merge a Parquet or CSV delivery of invoice lines into the weekly table, and return that."""
-    apply_delivery(read_path(spark, lines_path, schemas.INVOICE_LINES), delivery, output_dir)
+    """Merge a Parquet or CSV delivery of invoice lines into the weekly table, and return that.
+
+    ``line_reports`` gets the delivery's number of lines by outcome: kept, or why they were not.
+    """
+    lines = read_path(spark, lines_path, schemas.INVOICE_LINES)
+    lines = derive(lines, invoice_date=in_standard_format("invoice_date", time_format))
+    if apply_delivery(lines, delivery, output_dir):
+        outcomes = dict(invoices.with_outcome(lines).groupBy("outcome").count().collect())
+        storage.write_json(spark, f"{output_dir}/line_reports/{delivery}.json", outcomes)
+        logger.info("lines of delivery %d: %s", delivery, outcomes)
     return weekly_table(output_dir).read(spark)
 
 

@@ -17,19 +17,24 @@ JOIN (SELECT * EXCLUDE (mrr) FROM ({billing_sql.DETERIORATION_LABELS}))
 USING (company_id, week_start)
 """
 
-_PROXY_LINES = f"""
+
+def _proxy_dataset(assignment: str) -> str:
+    lines = f"""
 SELECT lines.* REPLACE (proxy_company_id AS company_id)
-FROM ({KEPT_LINES}) lines JOIN ({billing_sql.GREEDY_CUSTOMER_ASSIGNMENT}) USING (customer_id)
+FROM ({KEPT_LINES}) lines JOIN ({assignment}) USING (customer_id)
 """
-
-PROXY_DATASET = f"""
-WITH {financial_steps(_PROXY_LINES)}
+    return f"""
+WITH {financial_steps(lines)}
 SELECT company_id, week_start, {DENSE_COLUMNS}, {TREND_COLUMNS},
        {scores_sql.MRR_TREND_POINTS} AS mrr_trend_score,
        {scores_sql.CONCENTRATION_POINTS} AS concentration_score, {LABEL_COLUMNS}
 FROM labelled
 """
 
+
+PROXY_DATASET = _proxy_dataset(billing_sql.GREEDY_CUSTOMER_ASSIGNMENT)
+DEALT_PROXY_DATASET = _proxy_dataset(billing_sql.DEALT_CUSTOMER_ASSIGNMENT)
+
 _NOT_REFUSED = f"""
 company_id NOT IN (SELECT company_id FROM ({behavior_sql.OUTPUT_CONTRACT_VIOLATIONS}))
 """
@@ -42,6 +47,16 @@ FROM ({usage_measures()}) LEFT JOIN ({behavior_sql.CONNECTOR_SETTINGS}) USING (c
 WHERE {_NOT_REFUSED}
 """
 
+SHARED_CONFIG_SIGNALS = f"""
+SELECT company_id, '' AS company_identity_note, week_start, {SIGNAL_COLUMNS},
+       coalesce((SELECT array_to_string(analytics_sources, ',')
+                 FROM ({behavior_sql.CONNECTOR_SETTINGS}) WHERE company_id = 'unknown_company'), '')
+       AS data_sources,
+       'behavioral_connector_v1' AS behavioral_feature_source
+FROM ({usage_measures(behavior_sql.TIMED_EVENTS, config_owner="'unknown_company'")})
+WHERE company_id IS NOT NULL
+"""
+
 EXPORTED_EVENTS = f"""
 SELECT *, date_trunc('week', event_time)::DATE AS week_start
 FROM (SELECT *, 'mixpanel' AS source FROM ({behavior_sql.MIXPANEL_EVENTS})
@@ -75,6 +90,31 @@ CONNECTED_DECISIONS = f"""
 SELECT {scores_sql.LATEST_COLUMNS} FROM ({scores_sql.with_decisions(_NEWEST_FEATURES)})
 """
 
+POLICY_COMPARISON = f"""
+WITH outcomes AS (
+    WITH {financial_steps(horizons="4, 8, 12, 26")}
+    SELECT company_id, week_start, horizon_weeks, deteriorated FROM outlook WHERE label_available),
+blends AS (
+    SELECT company_id, week_start, mrr, rule_weight_pct, final_tier AS current_tier,
+           round_even((rule_weight_pct / 100 * capital_ready_rule_score
+                       + (100 - rule_weight_pct) / 100 * ml_health_score) * 100, 0) / 100 AS score
+    FROM (SELECT *, unnest([0, 50, 65, 100]) AS rule_weight_pct
+          FROM ({scores_sql.with_decisions(behavior_sql.COMPANY_WEEK_FEATURES)}))),
+eligible AS (
+    SELECT *, 4 - (score >= 55)::INT - (score >= 70)::INT - (score >= 85)::INT AS final_tier
+    FROM (SELECT *, unnest([50, 1000]) AS min_mrr FROM blends)
+    JOIN outcomes USING (company_id, week_start) WHERE mrr >= min_mrr),
+policies AS (
+    FROM unnest([0, 50, 65, 100]) a(rule_weight_pct), unnest([4, 8, 12, 26]) b(horizon_weeks),
+         unnest([50, 1000]) c(min_mrr), unnest([1, 2, 3, 4]) d(final_tier))
+SELECT rule_weight_pct, horizon_weeks, min_mrr, final_tier, count(score) AS company_weeks,
+       count(*) FILTER (final_tier < current_tier) AS upgraded,
+       count(*) FILTER (final_tier > current_tier) AS downgraded,
+       count(*) FILTER (deteriorated) AS bad_outcomes, avg(deteriorated::INT) AS bad_rate
+FROM policies LEFT JOIN eligible USING (rule_weight_pct, horizon_weeks, min_mrr, final_tier)
+GROUP BY rule_weight_pct, horizon_weeks, min_mrr, final_tier
+"""
+
 HANDOFF_SCORES = f"""
 SELECT company_id, week_start AS scoring_date, {scores_sql.SCORECARD_COLUMNS},
        'weekly_reports,risk_model' AS data_sources

@@ -2,30 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline import storage
+from tierline import policy, storage
 from tierline.functions.frames import derive
 from tierline.model import training
 from tierline.operators import portfolio, revenue
-from tierline.operators.weeks import COMPANY_WEEK, in_weeks, newest_weeks, week_span
-from tierline.plans import behavior, billing, inputs
+from tierline.operators.weeks import COMPANY_WEEK, in_weeks, newest_weeks
+from tierline.plans import behavior, inputs
 from tierline.session import concurrently
 from tierline.sources import feeds, schemas
 from tierline.sources.csv_files import read_written_csv, write_csv
 from tierline.sources.incremental import UpsertTable
-from tierline.sources.tables import table_path
+from tierline.sources.tables import read_table
 
 SCORE_HISTORY = "score_history"
 
 
-def _model(spark: SparkSession, data_dir: str, model_path: str | None) -> training.RiskModel:
-    return training.load_model(spark, model_path or table_path(data_dir, schemas.MODEL_TERMS))
-
-
 def score_connected_companies(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     model_path: str | None = None,
+    rule_weight_pct: float = policy.RULE_WEIGHT_PCT,
 ) -> DataFrame:
     """Decide the newest week for every company that has ever billed, even if it has gone silent.
 
@@ -33,15 +30,11 @@ def score_connected_companies(
     table of terms, and defaults to the data folder's.
     """
     output_dir = output_dir or storage.new_folder(spark, "connected-scores")
-    model = _model(spark, data_dir, model_path)
-    totals = storage.checkpoint(billing.weekly_totals(spark, data_dir))
-    span = week_span(totals)
-    newest = [span.last] if span else []
-    financials = in_weeks(revenue.financial_features(totals, span), newest)
+    model = inputs.chosen_model(spark, data_dir, model_path)
+    financials, newest = revenue.newest_features(read_table(spark, data_dir, schemas.INVOICE_LINES))
     reports = behavior.with_usage_and_support(spark, data_dir, financials, newest)
-    decisions = storage.checkpoint(
-        portfolio.present(training.decide(reports, model), portfolio.LATEST_COLUMNS)
-    )
+    decided = training.decide(reports, model, rule_weight_pct)
+    decisions = storage.checkpoint(portfolio.present(decided, portfolio.LATEST_COLUMNS))
     history = UpsertTable(
         f"{output_dir}/{SCORE_HISTORY}", decisions.schema, COMPANY_WEEK, "unix_date(week_start)"
     )
@@ -54,6 +47,7 @@ def publish_handoff_marts(
     data_dir: str,
     output_dir: str | None = None,
     model_path: str | None = None,
+    rule_weight_pct: float = policy.RULE_WEIGHT_PCT,
 ) -> DataFrame:
     """Write the four CSV files that the dashboard, finance and product teams receive.
 
@@ -64,7 +58,7 @@ def publish_handoff_marts(
     reports = inputs.reports(spark, data_dir)
     recent = newest_weeks(reports, portfolio.RECENT_WEEKS)
     decisions = derive(
-        training.decide(reports, _model(spark, data_dir, model_path)),
+        training.decide(reports, inputs.chosen_model(spark, data_dir, model_path), rule_weight_pct),
         scoring_date="week_start",
         data_sources="'weekly_reports,risk_model'",
     )

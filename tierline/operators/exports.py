@@ -34,6 +34,8 @@ def _with_document(lines: DataFrame) -> DataFrame:
     The parser stops after one value and would overlook whatever follows it. So the payload is
     put in an array before its own hash, which is the second element only if nothing came between.
     """
+    # JSON allows a key to repeat, and Spark's parser can only be told so by a session setting.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sealed = derive(lines, seal="xxhash64(payload)")
     return derive_apart(sealed, "document", "try_parse_json(concat('[', payload, ',', seal, ']'))")
 

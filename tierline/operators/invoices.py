@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tierline.functions.frames import aggregate, derive
-from tierline.functions.numeric import cents
+from tierline.functions.numeric import money
 from tierline.functions.times import is_valid_time, monday_of, to_time
 
 KEPT = "kept"
@@ -21,14 +21,14 @@ REJECT_REASONS = {
     "bad_date": f"NOT {is_valid_time('invoice_date')}",
 }
 
-_LINE_CENTS = f"(quantity * {cents('double(unit_price)')})"
+_LINE_CENTS = "(quantity * CAST(unit_price * 100 AS decimal(12, 0)))"
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Keep lines with a customer, a quantity, a positive price and a valid time, and price them.
 
     A line is a cancellation if its quantity is negative or its invoice number starts with "C".
-    Repeated lines all count. Amounts are whole cents, so their sums are exact in any order.
+    Repeated lines all count. Amounts are decimal cents, so their sums are exact in any order.
     """
     usable = lines.where(
         "customer_id IS NOT NULL AND quantity IS NOT NULL AND unit_price > 0"
@@ -45,8 +45,10 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     )
     return derive(
         priced,
-        gross_cents="greatest(net_cents, 0D)",
-        cancelled_cents="if(is_cancellation, abs(net_cents), 0D)",
+        gross_cents="greatest(net_cents, 0)",
+        cancellation_count="if(is_cancellation, 1L, 0L)",
+        units_sold="bigint(quantity)",
+        cancelled_cents="if(is_cancellation, abs(net_cents), 0)",
     )
 
 
@@ -62,5 +64,5 @@ def outcome_report(judged_lines: DataFrame) -> DataFrame:
         judged_lines.groupBy("company_id", "outcome"),
         line_count="count(*)",
         line_share="count(*) / sum(count(*)) OVER (PARTITION BY company_id)",
-        absolute_amount=f"coalesce(sum(abs({_LINE_CENTS})), 0D) / 100",
+        absolute_amount=money(f"coalesce(sum(abs({_LINE_CENTS})), 0)"),
     )

@@ -14,8 +14,6 @@ from tierline.functions.numeric import cents, clip, double, relative_change, wei
 from tierline.operators.revenue import REVENUE_LEVEL
 from tierline.operators.weeks import COMPANY_WEEK, HISTORY, rows_later
 
-LABEL_COLUMNS = (*(f"bad_outcome_{weeks}w" for weeks in policy.HORIZONS), "is_trainable_8w")
-AVAILABILITY_COLUMNS = tuple(f"label_available_{weeks}w" for weeks in policy.HORIZONS)
 FORWARD_MEASURES = (
     "mrr_change_next",
     "active_customer_change_next",
@@ -24,6 +22,17 @@ FORWARD_MEASURES = (
 )
 
 
+def _labelled_horizons(horizons: Sequence[int]) -> list[int]:
+    if min(horizons, default=1) < 1:
+        raise ValueError("a horizon must be at least one week")
+    return sorted({*horizons, policy.PRIMARY_HORIZON})
+
+
+def label_columns(horizons: Sequence[int] = policy.HORIZONS) -> list[str]:
+    """The outcomes that ``with_labels`` adds, and the mark of rows that are fit for training."""
+    return [*(f"bad_outcome_{weeks}w" for weeks in _labelled_horizons(horizons)), "is_trainable_8w"]
+
+
 def _change_ahead(value: str, weeks: int) -> str:
     """The relative change to come; null if either end is 0, so silence is not read as a fall."""
     return relative_change(f"nullif({rows_later(value, weeks)}, 0)", value)
@@ -71,7 +80,7 @@ def with_labels(
     A row whose horizon lies past the calendar, or whose mrr is below ``min_mrr``, is labelled 0.
     The primary horizon is always labelled, since it decides which rows are fit for training.
     """
-    suffixes = {weeks: f"_{weeks}w" for weeks in sorted({*horizons, policy.PRIMARY_HORIZON})}
+    suffixes = {weeks: f"_{weeks}w" for weeks in _labelled_horizons(horizons)}
     measures = {
         name + suffix: measure
         for weeks, suffix in suffixes.items()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.frames import aggregate, derive
+from tierline.functions.numeric import money
 from tierline.operators.lookup import join_lookup
 from tierline.operators.ranking import with_position
 
@@ -32,7 +33,7 @@ def _named(placed: DataFrame) -> DataFrame:
     return placed.selectExpr(
         "customer_id",
         "cents",
-        "cents / 100 AS gross_revenue",
+        f"{money('cents')} AS gross_revenue",
         "format_string('company_%03d', company) AS proxy_company_id",
     )
 
@@ -108,12 +109,13 @@ def place_customers(
     ranked = derive(_ranked_customers(lines), block=f"(place - 1) DIV {customers_per_block}")
     starts = _loads_before_blocks(ranked, company_count)
     blocks = ranked.groupBy("block").cogroup(starts.groupBy("block"))
-    return _named(blocks.applyInPandas(place_block, "customer_id long, cents double, company int"))
+    placed = "customer_id long, cents decimal(38, 0), company int"
+    return _named(blocks.applyInPandas(place_block, placed))
 
 
 def with_company_load(assignment: DataFrame) -> DataFrame:
     """Add to each customer the total revenue of its proxy company."""
-    loads = aggregate(assignment.groupBy("proxy_company_id"), company_load="sum(cents) / 100")
+    loads = aggregate(assignment.groupBy("proxy_company_id"), company_load=money("sum(cents)"))
     # One row per proxy company, however many customers there are.
     return assignment.join(F.broadcast(loads), "proxy_company_id")
 
@@ -122,5 +124,5 @@ def regroup_lines(lines: DataFrame, assignment: DataFrame) -> DataFrame:
     """Make each cleaned line's ``company_id`` the proxy company of its customer."""
     owners = assignment.selectExpr("customer_id", "proxy_company_id AS company_id")
     return join_lookup(
-        lines.drop("company_id"), owners, ["customer_id"], ["invoice_no", "invoice_date"], "inner"
+        lines.drop("company_id"), owners, ["customer_id"], ["invoice_no", "week_start"], "inner"
     )

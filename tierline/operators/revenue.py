@@ -5,12 +5,23 @@ enough to spread even the largest company over the cluster, and what follows is
 and maxima that combine before they shuffle.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 
 from tierline import policy
 from tierline.functions.frames import aggregate, aggregate_sorted, derive
-from tierline.functions.numeric import cents, double, ratio, trend_change
-from tierline.operators.weeks import COMPANY_WEEK, HISTORY, Span, fill_calendar, rows_earlier
+from tierline.functions.numeric import cents, double, money, ratio, trend_change
+from tierline.operators.invoices import clean_lines
+from tierline.operators.weeks import (
+    COMPANY_WEEK,
+    HISTORY,
+    Span,
+    fill_calendar,
+    in_weeks,
+    rows_earlier,
+)
+from tierline.storage import checkpoint
 
 SALES_COLUMNS = (
     "gross_revenue",
@@ -38,23 +49,31 @@ REVENUE_LEVEL = "rint(rolling_4w_revenue * 1200)"
 
 SUBTOTAL_DETAILS = ("customer_id", "invoice_no")
 
+# The weeks before its own that a week's trends depend on.
+TREND_HISTORY_WEEKS = 2 * policy.TREND_WEEKS - 1
+
 _LINE_SUMS = {
-    "gross_cents": "sum(gross_cents)",
-    "net_cents": "sum(net_cents)",
-    "cancelled_cents": "sum(cancelled_cents)",
-    "cancellation_count": "count_if(is_cancellation)",
-    "units_sold": "sum(quantity)",
+    name: f"sum({name})"
+    for name in ("gross_cents", "net_cents", "cancelled_cents", "cancellation_count", "units_sold")
 }
 _CONCENTRATION = ratio(cents("top_customer_revenue"), cents("gross_revenue"))
 
 
-def subtotals(lines: DataFrame) -> DataFrame:
+def condensed(lines: DataFrame) -> DataFrame:
+    """One line per customer, week and invoice, which stands for ``line_count`` cleaned lines."""
+    return aggregate(
+        lines.groupBy("week_start", *SUBTOTAL_DETAILS), **_LINE_SUMS, line_count="count(*)"
+    )
+
+
+def subtotals(lines: DataFrame, *apart_by: str) -> DataFrame:
     """Sums per customer and per invoice of each company-week; the other of the two ids is null.
 
     The subtotals of separate deliveries add up.
     """
-    sets = [[*COMPANY_WEEK, detail] for detail in SUBTOTAL_DETAILS]
-    return aggregate(lines.groupingSets(sets, *COMPANY_WEEK, *SUBTOTAL_DETAILS), **_LINE_SUMS)
+    keys = [*COMPANY_WEEK, *apart_by]
+    sets = [[*keys, detail] for detail in SUBTOTAL_DETAILS]
+    return aggregate(lines.groupingSets(sets, *keys, *SUBTOTAL_DETAILS), **_LINE_SUMS)
 
 
 def weekly_totals(parts: DataFrame, **extra_measures: str) -> DataFrame:
@@ -62,14 +81,14 @@ def weekly_totals(parts: DataFrame, **extra_measures: str) -> DataFrame:
     of_customers = "FILTER (WHERE customer_id IS NOT NULL)"
     return aggregate(
         parts.groupBy(*COMPANY_WEEK),
-        gross_revenue=f"sum(gross_cents) {of_customers} / 100",
-        net_revenue=f"sum(net_cents) {of_customers} / 100",
-        cancellation_amount=f"sum(cancelled_cents) {of_customers} / 100",
+        gross_revenue=money(f"sum(gross_cents) {of_customers}"),
+        net_revenue=money(f"sum(net_cents) {of_customers}"),
+        cancellation_amount=money(f"sum(cancelled_cents) {of_customers}"),
         invoice_count="count(invoice_no)",
         cancellation_count=f"sum(cancellation_count) {of_customers}",
         active_customers="count(customer_id)",
         units_sold=f"sum(units_sold) {of_customers}",
-        top_customer_revenue=f"max(gross_cents) {of_customers} / 100",
+        top_customer_revenue=money(f"max(gross_cents) {of_customers}"),
         **extra_measures,
     )
 
@@ -84,9 +103,9 @@ def top_customers(lines: DataFrame) -> DataFrame:
     weekly = aggregate_sorted(
         _per_customer(lines),
         COMPANY_WEEK,
-        gross_revenue="sum(gross_cents) / 100",
+        gross_revenue=money("sum(gross_cents)"),
         top_customer_id=f"{largest} FILTER (WHERE gross_cents > 0)",
-        top_customer_revenue="max(gross_cents) / 100",
+        top_customer_revenue=money("max(gross_cents)"),
     )
     return derive(weekly, top_customer_concentration=_CONCENTRATION)
 
@@ -129,12 +148,34 @@ def financial_features(totals: DataFrame, span: Span | None = None) -> DataFrame
     return with_trend(with_ratios(fill_silent_weeks(totals, span)))
 
 
+def newest_features(raw_lines: DataFrame) -> tuple[DataFrame, list[date]]:
+    """Every company's ``financial_features`` in the newest week, and that week if there is one.
+
+    One narrow pass finds the companies and the calendar. Only the weeks that the trends reach are
+    then summed, chosen by a filter on the date's text, which the scan can use to skip files.
+    """
+    lines = clean_lines(raw_lines)
+    companies = checkpoint(
+        aggregate(lines.groupBy("company_id"), first="min(week_start)", last="max(week_start)")
+    )
+    first, last = aggregate(companies, first="min(first)", last="max(last)").first()
+    if last is None:
+        return financial_features(weekly_totals(subtotals(lines))), []
+    span = Span(max(first, last - timedelta(weeks=TREND_HISTORY_WEEKS)), last)
+    recent = clean_lines(raw_lines.where(f"invoice_date >= '{span.first}'"))
+    gone_silent = companies.where(f"last < DATE '{span.first}'").selectExpr(
+        "company_id", f"DATE '{last}' AS week_start", *(f"0L AS {name}" for name in TOTAL_COLUMNS)
+    )
+    totals = weekly_totals(subtotals(recent)).unionByName(gone_silent)
+    return in_weeks(financial_features(totals, span), [last]), [last]
+
+
 def revenue_history(lines: DataFrame) -> DataFrame:
     """The part of ``financial_features`` that trends and labels need; it counts no invoices."""
     totals = aggregate(
         _per_customer(lines).groupBy(*COMPANY_WEEK),
-        gross_revenue="sum(gross_cents) / 100",
-        cancellation_amount="sum(cancelled_cents) / 100",
+        gross_revenue=money("sum(gross_cents)"),
+        cancellation_amount=money("sum(cancelled_cents)"),
         active_customers="count(*)",
     )
     return with_trend(fill_silent_weeks(totals))

@@ -4,7 +4,7 @@ Measures about users go through one row per company, week and user. That key spr
 company over the cluster, and makes exact user counts a matter of counting rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -37,19 +37,26 @@ _ROLES = {
 }
 
 _IS_TIMED = is_finite("duration_seconds")
-
-# Tallies that add up across users and across deliveries.
-_TALLIES = {
-    "total_events": "count(*)",
-    "session_count": "count_if(is_session_start)",
-    "accepted_outputs": "count_if(is_accepted)",
-    "regenerated_outputs": "count_if(is_rejected)",
-    "session_ends": "count_if(is_session_end)",
-    "timed_session_ends": f"count_if(is_session_end AND {_IS_TIMED})",
-    "session_end_seconds": f"sum(if(is_session_end AND {_IS_TIMED}, duration_seconds, 0D))",
-    "timed_events": f"count_if({_IS_TIMED})",
-    "event_seconds": f"sum(if({_IS_TIMED}, duration_seconds, 0D))",
+_FITS_DECIMAL = "(duration_seconds = 0 OR abs(duration_seconds) BETWEEN 1e-6 AND 1e12)"
+
+# What one event adds to the tallies. Seconds are summed as decimals, so that equal means are equal
+# in any order of rows. The rare durations that no decimal can hold are summed apart, as doubles.
+_AMOUNTS = {
+    "events": "1L",
+    "timed": f"if({_IS_TIMED}, 1L, 0L)",
+    "seconds": f"CAST(if({_FITS_DECIMAL}, duration_seconds, NULL) AS decimal(28, 15))",
+    "extreme_seconds": f"if({_IS_TIMED} AND NOT {_FITS_DECIMAL}, duration_seconds, 0D)",
 }
+_DURATION_AMOUNTS = ("timed", "seconds", "extreme_seconds")
+
+# The tallies that mean durations follow from: over session ends, and over all events.
+DURATION_TALLIES = (
+    "session_ends",
+    *(f"{source}_{amount}" for source in ("ends", "all") for amount in _DURATION_AMOUNTS),
+)
+
+_ALL_WEEKS = f"{HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_EVER_SENT_AN_END = f"max(session_ends) OVER ({_ALL_WEEKS}) > 0"
 _USER_WEEK = (*COMPANY_WEEK, "user_id")
 
 
@@ -88,24 +95,62 @@ def with_roles(events: DataFrame) -> DataFrame:
     return derive(events, **_ROLES)
 
 
+def _with_own_roles(rows: DataFrame, settings: DataFrame, raw: DataFrame) -> DataFrame:
+    # Split by user, a large company's rows still combine before the next shuffle.
+    spread_by = ["week_start", "user_id"]
+    return with_roles(with_settings(rows, settings, USAGE_SETTINGS, spread_by, sized_like=raw))
+
+
 def classify(events: DataFrame, settings: DataFrame) -> DataFrame:
     """The counted ones of raw events, each with the roles that its company gives its name."""
-    return with_roles(
-        with_settings(counted_events(events), settings, USAGE_SETTINGS, ["event_time"], events)
+    return _with_own_roles(counted_events(events), settings, events)
+
+
+def classify_all(events: DataFrame, settings: DataFrame) -> DataFrame:
+    """``classify``, but events that do not count stay, under a null company or a null week."""
+    dated = derive(
+        events, week_start=f"if({is_valid_time('event_time')}, {monday_of('event_time')}, NULL)"
     )
+    return _with_own_roles(dated, settings, events)
+
+
+def _tallies(amounts: Mapping[str, str]) -> dict[str, str]:
+    """Sums of the ``_AMOUNTS`` by role, which add up across users and across deliveries."""
 
+    def total(amount: str, role: str = "true") -> str:
+        return f"coalesce(sum({amounts[amount]}) FILTER (WHERE {role}), 0)"
 
-def weekly_tallies(classified: DataFrame) -> DataFrame:
-    """Event tallies per company and week, for measures that do not involve users."""
-    return aggregate(classified.groupBy(*COMPANY_WEEK), **_TALLIES)
+    return {
+        "total_events": total("events"),
+        "session_count": total("events", "is_session_start"),
+        "accepted_outputs": total("events", "is_accepted"),
+        "regenerated_outputs": total("events", "is_rejected"),
+        "session_ends": total("events", "is_session_end"),
+        **{f"ends_{amount}": total(amount, "is_session_end") for amount in _DURATION_AMOUNTS},
+        **{f"all_{amount}": total(amount) for amount in _DURATION_AMOUNTS},
+    }
+
+
+def weekly_tallies(events: DataFrame, settings: DataFrame) -> DataFrame:
+    """Tallies of raw events per company and week, for measures that do not involve users.
+
+    Events are summed by name before they meet the settings, so no raw event is shuffled.
+    """
+    by_name = aggregate(
+        counted_events(events).groupBy(*COMPANY_WEEK, "event_name"),
+        **{name: f"sum({amount})" for name, amount in _AMOUNTS.items()},
+    )
+    named = with_settings(by_name, settings, _NAME_SETTINGS, ["week_start", "event_name"], events)
+    summed = {name: name for name in _AMOUNTS}
+    return aggregate(with_roles(named).groupBy(*COMPANY_WEEK), **_tallies(summed))
 
 
-def user_tallies(classified: DataFrame, **extra_tallies: str) -> DataFrame:
+def user_tallies(classified: DataFrame, *apart_by: str, **extra_tallies: str) -> DataFrame:
     """Event tallies per company, week and user; events without a user share a null one."""
     return aggregate(
-        classified.groupBy(*_USER_WEEK),
+        classified.groupBy(*_USER_WEEK, *apart_by),
         champion_min_sessions="max(champion_min_sessions)",
-        **_TALLIES,
+        **_tallies(_AMOUNTS),
         **extra_tallies,
     )
 
@@ -137,15 +182,19 @@ def with_acceptance(weekly: DataFrame) -> DataFrame:
     )
 
 
-def with_mean_duration(weekly: DataFrame) -> DataFrame:
+def with_mean_duration(weekly: DataFrame, use_session_ends: str = _EVER_SENT_AN_END) -> DataFrame:
     """Add the week's mean duration: of session ends if the company ever sent one, else of all."""
-    ever = f"OVER ({HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+
+    def mean(source: str) -> str:
+        ordinary, extreme = (
+            f"try_divide({source}_{seconds}, {source}_timed)"
+            for seconds in ("seconds", "extreme_seconds")
+        )
+        return f"double({ordinary}) + {extreme}"
+
     return derive(
-        derive(weekly, used_session_end=f"max(session_ends) {ever} > 0"),
-        avg_session_duration=(
-            "if(used_session_end, try_divide(session_end_seconds, timed_session_ends),"
-            " try_divide(event_seconds, timed_events))"
-        ),
+        derive(weekly, used_session_end=use_session_ends),
+        avg_session_duration=f"if(used_session_end, {mean('ends')}, {mean('all')})",
     )
 
 
@@ -154,9 +203,9 @@ def _with_duration_change(weekly: DataFrame) -> DataFrame:
     return derive(weekly, session_duration_change_pct=trend_change("avg_session_duration", earlier))
 
 
-def with_duration_trend(weekly: DataFrame) -> DataFrame:
+def with_duration_trend(weekly: DataFrame, use_session_ends: str = _EVER_SENT_AN_END) -> DataFrame:
     """Add mean session duration and its change over four observed weeks, skipping silent ones."""
-    return _with_duration_change(with_mean_duration(weekly))
+    return _with_duration_change(with_mean_duration(weekly, use_session_ends))
 
 
 def calendar_duration_trend(weekly: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def _user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _event_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.weekly_tallies(inputs.classified_events(spark, data_dir))
+    events = read_table(spark, data_dir, schemas.PRODUCT_EVENTS)
+    return usage.weekly_tallies(events, inputs.settings(spark, data_dir))
 
 
 def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +136,18 @@ def weekly_support_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.with_band_scores(_weekly_tickets(spark, data_dir), "sentiment_score")
 
 
+def with_signals_and_support(
+    spark: SparkSession, data_dir: str, financials: DataFrame, signals: DataFrame
+) -> DataFrame:
+    """Add the given usage signals, and the data folder's support and segments, to financial rows."""
+    names = read_table(
+        spark, data_dir, schemas.COMPANY_NAMES.requiring("company_id", "company_segment")
+    )
+    return features.line_up(
+        financials, signals, _weekly_tickets(spark, data_dir), features.company_segments(names)
+    )
+
+
 def with_usage_and_support(
     spark: SparkSession, data_dir: str, financials: DataFrame, weeks: Sequence[date] | None = None
 ) -> DataFrame:
@@ -142,14 +155,9 @@ def with_usage_and_support(
 
     If those rows cover only a few ``weeks``, naming them spares most of the work on events.
     """
-    names = schemas.COMPANY_NAMES.requiring("company_id", "company_segment")
     events = inputs.classified_events(spark, data_dir)
-    return features.line_up(
-        financials,
-        usage.weekly_signals(events) if weeks is None else usage.signals_in(events, weeks),
-        _weekly_tickets(spark, data_dir),
-        features.company_segments(read_table(spark, data_dir, names)),
-    )
+    signals = usage.weekly_signals(events) if weeks is None else usage.signals_in(events, weeks)
+    return with_signals_and_support(spark, data_dir, financials, signals)
 
 
 def company_week_features(spark: SparkSession, data_dir: str) -> DataFrame:

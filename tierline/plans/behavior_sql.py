@@ -47,12 +47,14 @@ SELECT DISTINCT * FROM (
 WHERE NOT list_contains({_DELIVERED}, missing_field)
 """
 
-COUNTED_EVENTS = f"""
+TIMED_EVENTS = f"""
 SELECT *, date_trunc('week', event_time)::DATE AS week_start
 FROM (SELECT * REPLACE ({valid_time("event_time")} AS event_time) FROM product_events)
-WHERE company_id IS NOT NULL AND event_time IS NOT NULL
+WHERE event_time IS NOT NULL
 """
 
+COUNTED_EVENTS = f"SELECT * FROM ({TIMED_EVENTS}) WHERE company_id IS NOT NULL"
+
 COMPANY_EVENTS_IN_RANGE = f"""
 SELECT event_id, company_id, user_id, event_name, event_time,
        CASE WHEN NOT isnan(duration_seconds) THEN duration_seconds END AS duration_seconds
@@ -99,21 +101,22 @@ coalesce(list_contains(rejected_output_events, event_name), false) AS is_rejecte
 """
 
 
-def _classified(events: str) -> str:
+def _classified(events: str, config_owner: str) -> str:
     return f"""
 SELECT e.*, {_ROLES}, coalesce(champion_min_sessions, 3) AS threshold
-FROM ({events}) e LEFT JOIN ({CONNECTOR_SETTINGS}) USING (company_id)
+FROM (SELECT *, {config_owner} AS config_owner FROM ({events})) e
+LEFT JOIN ({CONNECTOR_SETTINGS}) s ON s.company_id = e.config_owner
 """
 
 
-def usage_measures(events: str = COUNTED_EVENTS) -> str:
+def usage_measures(events: str = COUNTED_EVENTS, config_owner: str = "company_id") -> str:
     """Every usage measure per company and week with one of the given events."""
     earlier = "lag(avg_session_duration, 4) OVER (PARTITION BY company_id ORDER BY week_start)"
     return f"""
 WITH flagged AS (
-    SELECT *, bool_or(is_session_end) OVER (PARTITION BY company_id) AS sends_ends,
+    SELECT *, bool_or(is_session_end) OVER (PARTITION BY config_owner) AS sends_ends,
            sum(is_session_start::INT) OVER (PARTITION BY company_id, week_start, user_id) AS visits
-    FROM ({_classified(events)})),
+    FROM ({_classified(events, config_owner)})),
 weekly AS (
     SELECT company_id, week_start, count(*) AS total_events,
            count(*) FILTER (is_session_start) AS session_count,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline import storage
 from tierline.functions.frames import small_frame
+from tierline.functions.numeric import money
 from tierline.operators import invoices, labels, proxies, revenue
 from tierline.operators.weeks import COMPANY_WEEK
 from tierline.plans import inputs
@@ -30,10 +31,10 @@ def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "week_start",
         "quantity",
         "double(unit_price) AS unit_price",
-        "net_cents / 100 AS line_revenue",
+        f"{money('net_cents')} AS line_revenue",
         "is_cancellation",
-        "gross_cents / 100 AS gross_line_revenue",
-        "cancelled_cents / 100 AS cancellation_line_amount",
+        f"{money('gross_cents')} AS gross_line_revenue",
+        f"{money('cancelled_cents')} AS cancellation_line_amount",
     )
 
 
@@ -91,7 +92,7 @@ def forward_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def deterioration_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each company deteriorated within 4, 8 and 12 weeks, and which rows can train."""
     return labels.with_labels(_history(spark, data_dir)).selectExpr(
-        *COMPANY_WEEK, "mrr", *labels.LABEL_COLUMNS
+        *COMPANY_WEEK, "mrr", *labels.label_columns()
     )
 
 

@@ -84,7 +84,7 @@ TREND_COLUMNS = "rolling_4w_revenue, mrr, arr, mrr_change_pct, active_customer_c
 LABEL_COLUMNS = "bad_outcome_4w, bad_outcome_8w, bad_outcome_12w, is_trainable_8w"
 
 
-def financial_steps(lines: str = KEPT_LINES) -> str:
+def financial_steps(lines: str = KEPT_LINES, horizons: str = "4, 8, 12") -> str:
     """The tables ``financials``, ``outlook`` and ``labelled``, to follow ``WITH``."""
     return f"""
 totals AS ({totals_in_cents(lines)}),
@@ -112,7 +112,7 @@ financials AS (
            AS mrr_change_pct,
            {limited_change("customers", "lag(customers, 4) OVER w")} AS active_customer_change_pct
     FROM rolling WINDOW w AS (PARTITION BY company_id ORDER BY week_start)),
-horizons AS (SELECT *, unnest([4, 8, 12]) AS horizon_weeks FROM financials),
+horizons AS (SELECT *, unnest([{horizons}]) AS horizon_weeks FROM financials),
 coming AS (
     SELECT h.company_id, h.week_start, h.horizon_weeks,
            coalesce(sum(d.refunded), 0) AS refunds, coalesce(sum(d.gross), 0) AS sales
@@ -218,6 +218,12 @@ CUSTOMER_REVENUE_IN_CENTS = f"""
 SELECT customer_id, sum(greatest(cents, 0)) AS cents FROM ({KEPT_LINES}) GROUP BY customer_id
 """
 
+DEALT_CUSTOMER_ASSIGNMENT = f"""
+SELECT customer_id, printf('company_%03d', if(step < 80, step, 159 - step)) AS proxy_company_id
+FROM (SELECT *, (row_number() OVER (ORDER BY cents DESC, customer_id) - 1) % 160 AS step
+      FROM ({CUSTOMER_REVENUE_IN_CENTS}))
+"""
+
 GREEDY_CUSTOMER_ASSIGNMENT = f"""
 WITH RECURSIVE queue AS MATERIALIZED (
     SELECT *, row_number() OVER (ORDER BY cents DESC, customer_id) AS place

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline import storage
 from tierline.operators import dashboard, records
 from tierline.operators.dashboard import Search
 from tierline.plans import inputs
@@ -109,13 +110,22 @@ def search_scores(
 def company_scorecard(
     spark: SparkSession, data_dir: str, company_id: str | None = None
 ) -> DataFrame:
-    """Each company's current decision with its score and risk history, or just one company's."""
-    lines = inputs.score_lines(spark, data_dir)
-    latest, history = records.latest_lines(lines), records.trend_lines(lines)
+    """Each company's current decision with its score and risk history, or just one company's.
+
+    The folder holds either the feeds or the marts that ``load_dashboard`` made of them. In the
+    marts, a lookup reads little more than that company's rows.
+    """
+    marts = [f"{data_dir}/{name}_records.parquet" for name in ("score", "trend")]
+    if storage.exists(spark, marts[0]):
+        latest, history = map(spark.read.parquet, marts)
+    else:
+        lines = inputs.score_lines(spark, data_dir)
+        latest = records.with_names(records.latest_lines(lines), inputs.names(spark, data_dir))
+        history = records.trend_lines(lines)
     if company_id is not None:
         is_wanted = F.col("company_id") == company_id
         latest, history = latest.where(is_wanted), history.where(is_wanted)
-    return dashboard.scorecards(records.with_names(latest, inputs.names(spark, data_dir)), history)
+    return dashboard.scorecards(latest, history)
 
 
 def application_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.model.features import with_features
 from tierline.model.logistic import LogisticModel
-from tierline.model.training import decide
+from tierline.model.training import RiskModel, decide, load_model
 from tierline.operators import configs, invoices, records, usage
 from tierline.sources import schemas
 from tierline.sources.feeds import read_feed
 from tierline.sources.tables import read_table
 
 
-def kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def kept_lines(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
     """Cleaned invoice lines."""
-    return invoices.clean_lines(read_table(spark, data_dir, schemas.INVOICE_LINES))
+    lines = read_table(spark, data_dir, schemas.INVOICE_LINES.requiring(*required))
+    return invoices.clean_lines(lines)
 
 
 def settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,11 @@ def stored_model(spark: SparkSession, data_dir: str) -> LogisticModel:
     return LogisticModel.from_terms(read_table(spark, data_dir, schemas.MODEL_TERMS))
 
 
+def chosen_model(spark: SparkSession, data_dir: str, model_path: str | None) -> RiskModel:
+    """The saved model or table of terms at ``model_path``, or else the model in service."""
+    return load_model(spark, model_path) if model_path else stored_model(spark, data_dir)
+
+
 def decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly reports with rule scores, the stored model's risk and the credit decision."""
     return decide(reports(spark, data_dir), stored_model(spark, data_dir))

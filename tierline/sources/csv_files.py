@@ -5,9 +5,10 @@ import re
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tierline.sources.headings import CSV, read_headings, require_headings
 from tierline.sources.schemas import Table, require_columns
 
-_WHOLE_NUMBER_TYPES = ("int", "bigint")
+_EXACT_NUMBER_TYPES = ("int", "bigint", "decimal")
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
@@ -37,25 +38,33 @@ def _plain(heading: str) -> str:
     return re.sub(r"[\s_]", "", heading).lower()
 
 
-def _typed(cell: str, kind: str) -> str:
-    if kind in _WHOLE_NUMBER_TYPES:
-        # Spreadsheets write whole numbers as "17850.0".
-        cell = f"try_cast({cell} AS decimal(38, 6))"
-    return f"try_cast({cell} AS {kind})"
+def _typed(cell: str, name: str, kind: str) -> str:
+    if not kind.startswith(_EXACT_NUMBER_TYPES):
+        return f"try_cast({cell} AS {kind})"
+    # Spreadsheets write whole numbers as "17850.0".
+    written = f"try_cast({cell} AS decimal(38, 12))"
+    typed = f"try_cast({written} AS {kind})"
+    complaint = f"concat(_metadata.file_path, ': {name} ', {cell}, ' does not fit {kind}')"
+    return f"if({typed} <=> {written}, {typed}, raise_error({complaint}))"
 
 
 def read_csv_table(spark: SparkSession, path: str, table: Table, *extra: str) -> DataFrame:
     """Read CSV files that share one header as the declared columns of ``table``.
 
     Headings match in any order and whatever their case, spaces and underscores, so ``UnitPrice``
-    is ``unit_price``. A cell that does not fit its type is null. ``extra`` expressions, such as
-    file metadata, are selected alongside.
+    is ``unit_price``. A cell that is not of its type is null, but a number that would have to be
+    rounded is an error that names it. ``extra`` expressions are selected alongside.
     """
     cells = csv_reader(spark).option("enforceSchema", False).load(path)
     quoted = {_plain(heading): "`" + heading.replace("`", "``") + "`" for heading in cells.columns}
     found = {name: quoted[_plain(name)] for name in table.columns if _plain(name) in quoted}
-    require_columns(found, table.required, path)
+    if len(files := cells.inputFiles()) > 1:
+        declared = {_plain(name): name for name in table.columns}
+        layouts = read_headings(spark, files, CSV, lambda heading: declared.get(_plain(heading), ""))
+        require_headings(layouts.where("size(headings) > 0"), table.required)
+    require_columns(found, table.required, files[0] if files else path)
     typed = (
-        f"{_typed(found.get(name, 'NULL'), kind)} AS {name}" for name, kind in table.columns.items()
+        f"{_typed(found.get(name, 'NULL'), name, kind)} AS {name}"
+        for name, kind in table.columns.items()
     )
     return cells.selectExpr(*typed, *extra)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline import storage
 from tierline.functions import cells
-from tierline.functions.frames import aggregate, derive, derive_apart
+from tierline.functions.frames import derive, derive_apart
 from tierline.operators.configs import with_settings
 from tierline.operators.lookup import join_lookup
 from tierline.sources.csv_files import csv_reader
-from tierline.sources.schemas import require_columns
+from tierline.sources.headings import CSV, read_headings, require_headings
 
 # The standard event columns, by the heading that every file must give them.
 REQUIRED_HEADINGS = {
@@ -20,29 +20,11 @@ REQUIRED_HEADINGS = {
 
 _FILE = "_metadata.file_path"
 
-# One heading with the comma before it: quoted, with inner quotes doubled, or plain.
-_HEADING = r',("(?:[^"]|"")*+"|[^,\r]*)'
 
-
-def _read_headings(spark: SparkSession, path: str) -> DataFrame:
-    """The headings of each file: its first line that names a required column, if there is one.
-
-    The executors look for it in the file's first block alone.
-    """
-    reader = spark.read.options(recursiveFileLookup=True, lineSep="\n")
-    has_heading = " OR ".join(f"contains(value, '{heading}')" for heading in REQUIRED_HEADINGS)
-    lines = reader.text(path).where(f"_metadata.file_block_start = 0 AND ({has_heading})")
-    numbered = derive(lines, file=_FILE, line="monotonically_increasing_id()")
-    found = aggregate(numbered.groupBy("file"), header="min_by(value, line)")
-    files = reader.load(path, "binaryFile").where("length > 0").selectExpr(f"{_FILE} AS file")
-    headers = files.join(found, "file", "left").fillna("")
-    unquoted = """if(h LIKE '"%"', replace(substring(h, 2, length(h) - 2), '""', '"'), h)"""
-    written = f"regexp_extract_all(',' || header, '{_HEADING}')"
-    return headers.selectExpr(
-        "file",
-        f"transform({written}, h -> {unquoted}) AS headings",
-        r"endswith(header, '\r') AS has_returns",
-    )
+def _list_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that are not empty, named as their rows will name them."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where("length > 0")
+    return [file for (file,) in files.selectExpr(_FILE).collect()]
 
 
 def _read_cells(spark: SparkSession, path: str, layouts: DataFrame, places: range) -> DataFrame:
@@ -73,18 +55,13 @@ def read_event_files(spark: SparkSession, path: str, settings: DataFrame) -> Dat
     found = {f"{name}_at": f"array_position(headings, '{name}')" for name in REQUIRED_HEADINGS}
     taken = f"({', '.join(found)})"
     layouts = derive(
-        derive(_read_headings(spark, path), **found),
+        derive(read_headings(spark, _list_files(spark, path), CSV), **found),
         other_headings=f"transform(headings, (h, index) -> if(index + 1 IN {taken}, NULL, h))",
     )
     layouts = storage.write_parquet(layouts, storage.new_folder(spark, "headings"))
-    overview = aggregate(
-        layouts,
-        width="coalesce(max(size(headings)), 1)",
-        faulty=f"min(struct(file, headings)) FILTER (WHERE 0 IN {taken})",
-    ).first()
-    if overview.faulty:
-        require_columns(overview.faulty.headings, REQUIRED_HEADINGS, overview.faulty.file)
-    places = range(1, overview.width + 1)
+    require_headings(layouts, list(REQUIRED_HEADINGS))
+    (width,) = layouts.selectExpr("coalesce(max(size(headings)), 1)").first()
+    places = range(1, width + 1)
 
     def cell_at(place: str) -> str:
         return f"CASE {place} {' '.join(f'WHEN {at} THEN cell_{at}' for at in places)} END"

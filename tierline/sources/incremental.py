@@ -1,6 +1,6 @@
 """Plain Parquet tables that are kept up to date batch by batch.
 
-Both kinds rest on Spark's dynamic partition overwrite, so a batch only touches the partitions
+All kinds rest on Spark's dynamic partition overwrite, so a batch only touches the partitions
 that it has rows for, and running a batch again gives the same table. Each has a single writer.
 """
 
@@ -14,9 +14,12 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tierline import storage
 from tierline.functions.frames import aggregate, derive
-from tierline.functions.times import month_of
+from tierline.functions.times import monday_of
 from tierline.operators.lookup import join_lookup
 
+# A partition of a log is merged into one piece once it has this many batches.
+MAX_BATCHES = 16
+
 _PART = StructField("part", IntegerType())
 
 
@@ -24,6 +27,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """A Parquet table, which has no rows as long as nothing was written to it."""
     if storage.exists(spark, path):
         return spark.read.schema(schema).parquet(path)
+    return read_files_under(spark, [], schema)
+
+
+def read_files_under(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """All Parquet files at or below some paths, without listing anything beside them."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
     return spark.createDataFrame([], schema).limit(0)
 
 
@@ -32,122 +42,149 @@ def overlay(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     return new.unionByName(old.join(new, list(keys), "left_anti").selectExpr(*new.columns))
 
 
+def _swap_in(rows: DataFrame, folder: str) -> None:
+    """Replace partitions of ``folder/current`` by rows that were computed from them.
+
+    The rows are staged in full first, and a journal tells whether the swap has finished. A writer
+    that stops in between loses nothing: the next one repeats the swap.
+    """
+    spark = rows.sparkSession
+    storage.write_parquet(rows, f"{folder}/staged")
+    storage.write_json(spark, f"{folder}/journal.json", {"swap_pending": True})
+    _finish_swap(spark, folder, rows.drop(_PART.name).schema)
+
+
+def _finish_swap(spark: SparkSession, folder: str, schema: StructType) -> None:
+    journal = f"{folder}/journal.json"
+    try:
+        pending = storage.exists(spark, journal) and storage.read_json(spark, journal)["swap_pending"]
+    except json.JSONDecodeError:
+        # The journal is only written before a swap begins and after it has ended.
+        pending = False
+    if pending:
+        staged = read_or_empty(spark, f"{folder}/staged", StructType([*schema, _PART]))
+        storage.replace_partitions(staged, f"{folder}/current", _PART.name)
+        storage.write_json(spark, journal, {"swap_pending": False})
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """Every batch's rows, by partition, under ``folder/current``. A batch writes only its own.
+
+    Before a batch joins a partition that has ``max_batches`` already, ``merge`` reduces those to
+    fewer rows that mean the same. After that they cannot be written again, so this needs batches
+    that come in order, as a stream's do. With None, nothing is merged.
+    """
+
+    folder: str
+    partition: str
+    merge: Callable[[DataFrame], DataFrame]
+    max_batches: int | None = MAX_BATCHES
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """All rows, merged."""
+        return self.merge(read_files_under(spark, self._paths(spark, "*"), schema))
+
+    def append(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Log a batch. Returns its rows, and those of other batches in its partitions if any."""
+        spark, schema, own = rows.sparkSession, rows.schema, f"/batch_id={batch_id}"
+        _finish_swap(spark, self.folder, schema)
+        self._compact(spark, schema, batch_id)
+        entries = derive(rows, part=self.partition, batch_id=f"{batch_id}L")
+        storage.replace_partitions(entries, f"{self.folder}/current", _PART.name, "batch_id")
+        written = self._paths(spark, f"*{own}")
+        parts = ",".join(path.removesuffix(own).rpartition("=")[2] for path in written)
+        others = set(self._paths(spark, f"{{{parts}}}/{{batch_id=,part-}}*")) - set(written)
+        earlier = read_files_under(spark, sorted(others), schema) if others else None
+        return read_files_under(spark, written, schema), earlier
+
+    def _paths(self, spark: SparkSession, pattern: str) -> list[str]:
+        return storage.matching_paths(spark, f"{self.folder}/current/{_PART.name}={pattern}")
+
+    def _compact(self, spark: SparkSession, schema: StructType, batch_id: int) -> None:
+        """Merge the partitions that the previous batch filled, unless this one has begun there."""
+        if self.max_batches is None:
+            return
+        full = []
+        for previous in self._paths(spark, f"*/batch_id={batch_id - 1}"):
+            part = previous.rpartition("/")[0]
+            batches = storage.matching_paths(spark, f"{part}/batch_id=*")
+            if len(batches) >= self.max_batches and f"{part}/batch_id={batch_id}" not in batches:
+                full.append(part)
+        if full:
+            merged = self.merge(read_files_under(spark, full, schema))
+            as_logged = merged.select([F.col(each.name).cast(each.dataType) for each in schema])
+            _swap_in(derive(as_logged, part=self.partition), self.folder)
+
+
 @dataclass(frozen=True)
 class SubtotalLog:
     """Every batch's pre-aggregated rows, from which a key's totals can be restated at any time.
 
-    Results that accept late data for ever cannot let go of their state. Keeping it here, by month
-    of the last key column, means that a quiet month costs neither memory nor reads.
+    Results that accept late data for ever cannot let go of their state. Keeping it here, by week
+    of the last key column, means that a quiet week costs neither memory nor reads.
 
     A batch has one row per value of ``keys`` and ``details``. Its other columns are summed across
     batches, unless ``combine`` names another aggregate function for them.
     """
 
-    path: str
+    folder: str
     keys: Sequence[str]
     details: Sequence[str] = ()
     combine: Mapping[str, str] = field(default_factory=dict)
+    max_batches: int | None = MAX_BATCHES
 
     def add(self, batch_id: int, subtotals: DataFrame) -> DataFrame:
         """Log one batch, and return the subtotals over all batches of the keys that it has."""
-        spark = subtotals.sparkSession
-        is_first = not storage.exists(spark, self.path)
-        entries = derive(subtotals, part=month_of(self.keys[-1]), batch_id=f"{batch_id}L")
-        storage.replace_partitions(entries, self.path, _PART.name, "batch_id", gather=False)
-
-        def read(folders: Sequence[str]) -> DataFrame:
-            return spark.read.schema(subtotals.schema).parquet(*folders, recursiveFileLookup=True)
-
-        own = storage.matching_paths(spark, f"{self.path}/part=*/batch_id={batch_id}")
-        if not own:
-            return subtotals.limit(0)
-        if is_first:
-            return read(own)
-        months = read([folder.rpartition("/")[0] for folder in own])
-        touched = read(own).select(*self.keys).distinct()
+        week = f"unix_date({monday_of(self.keys[-1])})"
+        log = BatchLog(self.folder, week, self._merge, self.max_batches)
+        own, others = log.append(batch_id, subtotals)
+        if others is None:
+            return own
+        touched, grain = own.select(*self.keys).distinct(), [*self.keys, *self.details]
+        earlier = join_lookup(others, touched, self.keys, spread_by=grain, how="left_semi")
+        return self._merge(own.unionByName(earlier))
+
+    def _merge(self, subtotals: DataFrame) -> DataFrame:
         grain = [*self.keys, *self.details]
-        logged = join_lookup(months, touched, self.keys, spread_by=grain, how="left_semi")
         measures = [name for name in subtotals.columns if name not in grain]
         return aggregate(
-            logged.groupBy(*grain),
+            subtotals.groupBy(*grain),
             **{name: f"{self.combine.get(name, 'sum')}({name})" for name in measures},
         )
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per key under ``folder/current``, partitioned by a function of the key.
-
-    Merged partitions are staged in full before they replace the live ones, and a journal tells
-    whether that swap has finished. A writer that stops in between loses nothing: the next one
-    repeats the swap.
-    """
+    """A table with one row per key under ``folder/current``, partitioned by a function of the key."""
 
     folder: str
     schema: StructType
     keys: Sequence[str]
     partition: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows."""
-        return self._read(spark, "current").drop(_PART.name)
+    def read(self, spark: SparkSession, parts: Sequence[int] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions."""
+        wanted = "*" if parts is None else "{" + ",".join(map(str, parts)) + "}"
+        folders = storage.matching_paths(spark, f"{self.folder}/current/{_PART.name}={wanted}")
+        return read_files_under(spark, folders, self.schema)
+
+    def parts_of(self, keys: DataFrame) -> list[int]:
+        """The partitions that some keys belong to."""
+        return [part for (part,) in keys.selectExpr(self.partition).distinct().collect()]
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, replacing those with the same key."""
-        spark = rows.sparkSession
-        self.recover(spark)
-        rows = rows.selectExpr(*self.schema.names, f"{self.partition} AS {_PART.name}")
-        if not self._exists(spark):
-            storage.replace_partitions(rows, f"{self.folder}/current", _PART.name)
-            return
-        rows = storage.checkpoint(rows)
-        parts = [row.part for row in rows.select(_PART.name).distinct().collect()]
-        neighbours = self._read(spark, "current").where(F.col(_PART.name).isin(parts))
-        storage.write_parquet(overlay(neighbours, rows, self.keys), f"{self.folder}/staged")
-        self._note(spark, swap_pending=True)
-        self.recover(spark)
-
-    def restate(
-        self, rows: DataFrame, complete: Callable[[DataFrame], DataFrame], within: str
-    ) -> None:
-        """Upsert rows whose remaining columns depend on, and affect, other rows.
-
-        ``complete`` computes all of the table's columns from those that ``rows`` has. It is given
-        the new and stored rows that share a value of ``within``. Only rows that come out
-        differently are written.
-        """
-        spark = rows.sparkSession
+        spark, rows = rows.sparkSession, rows.selectExpr(*self.schema.names)
         self.recover(spark)
-        if not self._exists(spark):
-            self.upsert(complete(rows))
+        if not storage.exists(spark, f"{self.folder}/current"):
+            first_rows = derive(rows, part=self.partition)
+            storage.replace_partitions(first_rows, f"{self.folder}/current", _PART.name)
             return
         rows = storage.checkpoint(rows)
-        stored = self.read(spark).join(rows.select(within).distinct(), within, "left_semi")
-        restated = complete(overlay(stored, rows, self.keys)).selectExpr(*self.schema.names)
-        self.upsert(restated.exceptAll(stored.selectExpr(*self.schema.names)))
+        merged = overlay(self.read(spark, self.parts_of(rows)), rows, self.keys)
+        _swap_in(derive(merged, part=self.partition), self.folder)
 
     def recover(self, spark: SparkSession) -> None:
         """Finish the swap of staged partitions, if one is pending."""
-        if self._swap_pending(spark):
-            staged = self._read(spark, "staged")
-            storage.replace_partitions(staged, f"{self.folder}/current", _PART.name)
-            self._note(spark, swap_pending=False)
-
-    def _exists(self, spark: SparkSession) -> bool:
-        return storage.exists(spark, f"{self.folder}/current")
-
-    def _read(self, spark: SparkSession, copy: str) -> DataFrame:
-        return read_or_empty(spark, f"{self.folder}/{copy}", StructType([*self.schema, _PART]))
-
-    def _note(self, spark: SparkSession, swap_pending: bool) -> None:
-        storage.write_json(spark, f"{self.folder}/journal.json", {"swap_pending": swap_pending})
-
-    def _swap_pending(self, spark: SparkSession) -> bool:
-        journal = f"{self.folder}/journal.json"
-        if not storage.exists(spark, journal):
-            return False
-        try:
-            return storage.read_json(spark, journal)["swap_pending"]
-        except json.JSONDecodeError:
-            # The journal is only written before a swap begins and after it has ended.
-            return False
+        _finish_swap(spark, self.folder, self.schema)

@@ -152,7 +152,7 @@ WEEKLY_REPORTS = Table(
 )
 
 # What the dataset jobs write: labels are 0 or 1, with a flag for whether they are known yet. A
-# table of proxy companies has no segments and no behaviour.
+# table of proxy companies has no segments and no behaviour. Only the 8-week label is a must.
 WEEKLY_DATASET = Table(
     "weekly_dataset",
     {
@@ -165,6 +165,10 @@ WEEKLY_DATASET = Table(
         "label_available_12w": "boolean",
     },
     optional=(
+        "bad_outcome_4w",
+        "bad_outcome_12w",
+        "label_available_4w",
+        "label_available_12w",
         "company_segment",
         "acceptance_rate",
         "session_count",

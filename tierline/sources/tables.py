@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline import storage
 from tierline.sources.csv_files import csv_reader, read_csv_table
+from tierline.sources.headings import PARQUET, read_headings, require_headings
 from tierline.sources.schemas import Table, require_columns
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
@@ -25,33 +26,52 @@ def stored_columns(spark: SparkSession, path: str) -> list[str]:
     return reader.load(path).columns
 
 
-def read_path(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read ``table`` with its declared types: as CSV if the path is named so, else as Parquet.
+class ParquetSource:
+    """The Parquet files of a declared table.
 
-    A declared column that the files lack would silently read as null, so required columns are
-    checked first.
+    A declared column that a file lacks would silently read as null, so every file is checked.
     """
+
+    def __init__(self, spark: SparkSession, path: str, table: Table) -> None:
+        self._spark, self._path, self._table = spark, path, table
+        self._checked: set[str] = set()
+
+    def read(self) -> DataFrame:
+        """All rows, once the files that no earlier call saw prove to have the required columns."""
+        spark, required = self._spark, self._table.required
+        rows = spark.read.schema(self._table.ddl).parquet(self._path)
+        files = set(rows.inputFiles())
+        if new := sorted(files - self._checked):
+            if len(files) == 1:
+                require_columns(stored_columns(spark, self._path), required, self._path)
+            else:
+                require_headings(read_headings(spark, new, PARQUET), required)
+        self._checked = files
+        return rows
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The files as they land. Calling ``read`` before each batch checks the new ones."""
+        path = self._path
+        if storage.is_file(self._spark, path):
+            # A file stream takes a folder or a pattern, so name the file by a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
+        # By default Spark skips a file that was modified a week before the newest that it has seen.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        return self._spark.readStream.options(**options).schema(self._table.ddl).parquet(path)
+
+
+def table_source(spark: SparkSession, data_dir: str, table: Table) -> ParquetSource:
+    """One table of a data folder."""
+    return ParquetSource(spark, table_path(data_dir, table), table)
+
+
+def read_path(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read ``table`` with its declared types: as CSV if the path is named so, else as Parquet."""
     if has_suffix(path, *_CSV_SUFFIXES):
         return read_csv_table(spark, path, table)
-    require_columns(stored_columns(spark, path), table.required, path)
-    return spark.read.schema(table.ddl).parquet(path)
+    return ParquetSource(spark, path, table).read()
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read one table of a data folder."""
-    return read_path(spark, table_path(data_dir, table), table)
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int
-) -> DataFrame:
-    """Read one table of a data folder as a stream of the files that land in it."""
-    path = table_path(data_dir, table)
-    if spark.read.schema(table.ddl).parquet(path).inputFiles():
-        require_columns(stored_columns(spark, path), table.required, path)
-    if storage.is_file(spark, path):
-        # A file stream takes a folder or a pattern, so name the file by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    # By default Spark skips a file that was modified a week before the newest that it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.schema(table.ddl).parquet(path)
+    return table_source(spark, data_dir, table).read()

@@ -48,16 +48,9 @@ def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
 
 
-def replace_partitions(
-    frame: DataFrame, path: str, *partition_by: str, gather: bool = True
-) -> None:
-    """Write the partitions that ``frame`` has rows for, and leave all others as they are.
-
-    With ``gather``, a shuffle first brings each partition's rows together in few, full files.
-    """
-    if gather:
-        frame = frame.hint("rebalance", *partition_by)
-    writer = frame.write.partitionBy(*partition_by)
+def replace_partitions(frame: DataFrame, path: str, *partition_by: str) -> None:
+    """Write the partitions that ``frame`` has rows for, in few files, and leave all others."""
+    writer = frame.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 

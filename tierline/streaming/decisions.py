@@ -5,19 +5,19 @@ from pyspark.sql.types import StructType
 
 from tierline import storage
 from tierline.functions.frames import aggregate
-from tierline.functions.times import month_of
 from tierline.model.features import with_features
 from tierline.operators import portfolio
 from tierline.operators.scoring import DECISION_COLUMNS, RISK, with_decision
 from tierline.operators.weeks import COMPANY_WEEK
 from tierline.plans import inputs
 from tierline.sources import schemas
-from tierline.sources.incremental import UpsertTable
-from tierline.sources.tables import stream_table
+from tierline.sources.incremental import BatchLog
+from tierline.sources.tables import ParquetSource, table_source
+from tierline.streaming.history import History, weekly_table
 from tierline.streaming.runner import CATCH_UP, Pace, run_stream
 
-# Part of the stored layout of the current scores: an existing table must keep its number.
-COMPANY_BUCKETS = 16
+# Superseded decisions are cleared out of the current scores after this many batches.
+BATCHES_PER_COMPACTION = 64
 
 _CURRENT_COLUMNS = """
     company_id string, week_start date, capital_ready_rule_score double,
@@ -31,9 +31,27 @@ _TIER_CHANGE_COLUMNS = """
 """
 
 
-def _assessed_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    reports = stream_table(spark, data_dir, schemas.WEEKLY_REPORTS, pace.files_per_batch)
-    return inputs.stored_model(spark, data_dir).predict(with_features(reports))
+def _assessed_stream(
+    spark: SparkSession, data_dir: str, pace: Pace
+) -> tuple[DataFrame, list[ParquetSource]]:
+    source = table_source(spark, data_dir, schemas.WEEKLY_REPORTS)
+    featured = with_features(source.stream(pace.files_per_batch))
+    return inputs.stored_model(spark, data_dir).predict(featured), [source]
+
+
+def _newest_per_company(decisions: DataFrame) -> DataFrame:
+    newest = aggregate(decisions.groupBy("company_id"), row="max_by(struct(*), reports_seen)")
+    return newest.select("row.*")
+
+
+def _decision_log(output_dir: str) -> BatchLog:
+    folder = f"{output_dir}/current_scores"
+    return BatchLog(folder, "0", _newest_per_company, BATCHES_PER_COMPACTION)
+
+
+def current_scores(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The decisions that ``stream_current_scores`` keeps in a folder, one per company."""
+    return _decision_log(output_dir).read(spark, StructType.fromDDL(_CURRENT_COLUMNS))
 
 
 def stream_current_scores(
@@ -41,27 +59,24 @@ def stream_current_scores(
 ) -> DataFrame:
     """Keep one credit decision per company, that of its newest report, and count its reports.
 
-    The state is one fixed-size row per company, so it stays in Spark's own state store.
+    The state is one fixed-size row per company, so it stays in Spark's own state store. A batch
+    appends just the decisions that it changes; ``current_scores`` reads the newest of each company.
     """
     output_dir = output_dir or storage.new_folder(spark, "current-scores")
-    table = UpsertTable(
-        f"{output_dir}/current_scores",
-        StructType.fromDDL(_CURRENT_COLUMNS),
-        ["company_id"],
-        f"pmod(hash(company_id), {COMPANY_BUCKETS})",
-    )
+    assessed, sources = _assessed_stream(spark, data_dir, pace)
     newest = aggregate(
-        _assessed_stream(spark, data_dir, pace).groupBy("company_id"),
+        assessed.groupBy("company_id"),
         week_start="max(week_start)",
         **{name: f"max_by({name}, week_start)" for name in ("capital_ready_rule_score", RISK)},
         reports_seen="count(*)",
     )
 
-    def apply_batch(changed: DataFrame, _batch_id: int) -> None:
-        table.upsert(changed)
+    def apply_batch(changed: DataFrame, batch_id: int) -> None:
+        _decision_log(output_dir).append(batch_id, changed)
 
-    run_stream(with_decision(newest), apply_batch, output_dir, pace, output_mode="update")
-    return table.read(spark)
+    decided = with_decision(newest).select(StructType.fromDDL(_CURRENT_COLUMNS).names)
+    run_stream(decided, sources, apply_batch, output_dir, pace, output_mode="update")
+    return current_scores(spark, output_dir)
 
 
 def stream_tier_downgrades(
@@ -74,18 +89,13 @@ def stream_tier_downgrades(
     adds, corrects or withdraws that alert.
     """
     output_dir = output_dir or storage.new_folder(spark, "tier-downgrades")
-    table = UpsertTable(
-        f"{output_dir}/tier_changes",
-        StructType.fromDDL(_TIER_CHANGE_COLUMNS),
-        COMPANY_WEEK,
-        month_of("week_start"),
-    )
-    decisions = with_decision(_assessed_stream(spark, data_dir, pace))
+    table = weekly_table(f"{output_dir}/tier_changes", _TIER_CHANGE_COLUMNS)
+    history = History(table, portfolio.with_previous_decision, reach=1)
+    assessed, sources = _assessed_stream(spark, data_dir, pace)
 
-    def apply_batch(arrived: DataFrame, _batch_id: int) -> None:
-        table.restate(arrived, portfolio.with_previous_decision, "company_id")
+    def apply_batch(arrived: DataFrame, batch_id: int) -> None:
+        history.restate(batch_id, arrived)
 
-    run_stream(
-        decisions.selectExpr(*COMPANY_WEEK, *DECISION_COLUMNS), apply_batch, output_dir, pace
-    )
+    decisions = with_decision(assessed).selectExpr(*COMPANY_WEEK, *DECISION_COLUMNS)
+    run_stream(decisions, sources, apply_batch, output_dir, pace)
     return table.read(spark).where("final_tier > previous_tier")

@@ -7,13 +7,12 @@ from pyspark.sql.types import StructType
 from tierline import storage
 from tierline.functions.frames import aggregate, derive
 from tierline.functions.numeric import nan_to_null
-from tierline.functions.times import is_valid_time, month_of
+from tierline.functions.times import is_valid_time, monday_of
 from tierline.operators import exports, usage
-from tierline.operators.weeks import in_weeks
 from tierline.plans import inputs
 from tierline.sources import schemas
-from tierline.sources.incremental import SubtotalLog, UpsertTable, read_or_empty
-from tierline.sources.tables import stream_table
+from tierline.sources.incremental import SubtotalLog, UpsertTable, read_files_under, read_or_empty
+from tierline.sources.tables import table_source
 from tierline.streaming.runner import CATCH_UP, Pace, run_stream
 
 _UNUSABLE_REASON = f"""
@@ -33,12 +32,16 @@ _TALLY_COLUMNS = """
 """
 
 
-def _within_reach(landed: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The landed events of the weeks and range of ids that arrived, so that the scan skips most."""
+def _landed_before(arrived: DataFrame, store: str, batch_id: int) -> DataFrame:
+    """The ids that earlier batches landed, within the weeks and the range of ids that arrived."""
+    spark = arrived.sparkSession
     reach = aggregate(
-        arrived, weeks="collect_set(week_start)", low="min(event_id)", high="max(event_id)"
+        arrived, weeks="collect_set(string(week_start))", low="min(event_id)", high="max(event_id)"
     ).first()
-    return in_weeks(landed, reach.weeks).where(F.col("event_id").between(reach.low, reach.high))
+    batches = storage.matching_paths(spark, f"{store}/week_start={{{','.join(reach.weeks)}}}/*")
+    earlier = [path for path in batches if not path.endswith(f"/batch_id={batch_id}")]
+    landed = read_files_under(spark, earlier, arrived.select("event_id").schema)
+    return landed.where(F.col("event_id").between(reach.low, reach.high))
 
 
 def stream_event_landing(
@@ -52,8 +55,7 @@ def stream_event_landing(
     output_dir = output_dir or storage.new_folder(spark, "event-landing")
     store, schema = f"{output_dir}/events", StructType.fromDDL(_STORE_COLUMNS)
 
-    def apply_batch(events: DataFrame, batch_id: int) -> None:
-        events = derive(events, batch_id=f"{batch_id}L")
+    def land(events: DataFrame, batch_id: int) -> None:
         unusable = derive(events, reason=_UNUSABLE_REASON).where("reason IS NOT NULL")
         storage.replace_partitions(unusable, f"{output_dir}/quarantine", "batch_id")
 
@@ -62,14 +64,18 @@ def stream_event_landing(
         ).selectExpr(*schema.names)
         fresh = usable.dropDuplicates(["event_id"])
         if storage.exists(spark, store):
-            landed = read_or_empty(events.sparkSession, store, schema)
-            earlier = _within_reach(landed.where(f"batch_id < {batch_id}"), usable)
-            fresh = fresh.join(earlier, "event_id", "left_anti")
+            fresh = fresh.join(_landed_before(usable, store, batch_id), "event_id", "left_anti")
         storage.replace_partitions(fresh, store, "week_start", "batch_id")
 
-    table = schemas.PRODUCT_EVENTS.requiring("event_id")
-    events = stream_table(spark, data_dir, table, pace.files_per_batch)
-    run_stream(events, apply_batch, output_dir, pace)
+    def apply_batch(events: DataFrame, batch_id: int) -> None:
+        events.persist()
+        try:
+            land(derive(events, batch_id=f"{batch_id}L"), batch_id)
+        finally:
+            events.unpersist()
+
+    source = table_source(spark, data_dir, schemas.PRODUCT_EVENTS.requiring("event_id"))
+    run_stream(source.stream(pace.files_per_batch), [source], apply_batch, output_dir, pace)
     return read_or_empty(spark, store, schema).selectExpr(*schema.names).drop("batch_id")
 
 
@@ -85,7 +91,7 @@ def stream_export_ingest(
         f"{output_dir}/daily_tally",
         StructType.fromDDL(_TALLY_COLUMNS),
         exports.TALLY_KEYS,
-        month_of("landed_date"),
+        f"unix_date({monday_of('landed_date')})",
     )
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
@@ -100,7 +106,6 @@ def stream_export_ingest(
         finally:
             parsed.unpersist()
 
-    table = schemas.VENDOR_EXPORTS.requiring("landed_at")
-    lines = stream_table(spark, data_dir, table, pace.files_per_batch)
-    run_stream(lines, apply_batch, output_dir, pace)
+    source = table_source(spark, data_dir, schemas.VENDOR_EXPORTS.requiring("landed_at"))
+    run_stream(source.stream(pace.files_per_batch), [source], apply_batch, output_dir, pace)
     return tally.read(spark)

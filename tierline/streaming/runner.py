@@ -1,10 +1,12 @@
 """Starting a stream and feeding its batches to a table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tierline.sources.tables import ParquetSource
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -23,17 +25,31 @@ CATCH_UP = Pace()
 
 def run_stream(
     stream: DataFrame,
+    sources: Sequence[ParquetSource],
     apply_batch: Callable[[DataFrame, int], None],
     output_dir: str,
     pace: Pace,
     output_mode: str = "append",
 ) -> None:
-    """Run a stream to its end, keeping its progress in ``output_dir/checkpoint``."""
+    """Run a stream to its end, keeping its progress in ``output_dir/checkpoint``.
+
+    A file of the ``sources`` that lacks a required column stops it before that file's batch.
+    """
+
+    def check_new_files() -> None:
+        for source in sources:
+            source.read()
+
+    def checked_batch(rows: DataFrame, batch_id: int) -> None:
+        check_new_files()
+        apply_batch(rows, batch_id)
+
+    check_new_files()
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .foreachBatch(apply_batch)
+        .foreachBatch(checked_batch)
         .trigger(**trigger)
         .start()
     )

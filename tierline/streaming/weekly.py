@@ -1,18 +1,19 @@
 """Weekly revenue and usage tables, kept current by the same operators as the batch queries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tierline import storage
+from tierline import policy, storage
 from tierline.functions.frames import derive
-from tierline.functions.times import month_of
 from tierline.operators import invoices, revenue, usage
 from tierline.operators.configs import SIGNAL_COLUMNS
 from tierline.operators.weeks import COMPANY_WEEK
 from tierline.plans import inputs
 from tierline.sources import schemas
-from tierline.sources.incremental import SubtotalLog, UpsertTable
-from tierline.sources.tables import stream_table
+from tierline.sources.incremental import SubtotalLog
+from tierline.sources.tables import ParquetSource, table_source
+from tierline.streaming.history import History, weekly_table
 from tierline.streaming.runner import CATCH_UP, Pace, run_stream
 
 _REVENUE_COLUMNS = """
@@ -21,13 +22,14 @@ _REVENUE_COLUMNS = """
     active_customers bigint, units_sold bigint, top_customer_revenue double,
     top_customer_concentration double, cancellation_rate double
 """
-# The last five columns let a late event restate the duration change of other weeks.
+# The last seven columns let a late event restate the duration change of other weeks.
 _SIGNAL_COLUMNS = """
     company_id string, week_start date, total_events bigint, acceptance_rate double,
     session_count bigint, session_duration_change_pct double, active_users bigint,
     events_per_session double, champion_user_rate double,
-    session_ends bigint, timed_session_ends bigint, session_end_seconds double,
-    timed_events bigint, event_seconds double
+    session_ends bigint,
+    ends_timed bigint, ends_seconds decimal(38, 15), ends_extreme_seconds double,
+    all_timed bigint, all_seconds decimal(38, 15), all_extreme_seconds double
 """
 _COMBINED_COLUMNS = """
     company_id string, week_start date, gross_revenue double, net_revenue double,
@@ -36,22 +38,17 @@ _COMBINED_COLUMNS = """
 """
 
 
-def _weekly_table(folder: str, columns: str) -> UpsertTable:
-    return UpsertTable(folder, StructType.fromDDL(columns), COMPANY_WEEK, month_of("week_start"))
-
-
 def _log(output_dir: str, *details: str) -> SubtotalLog:
     threshold = {"champion_min_sessions": "max"}
     return SubtotalLog(f"{output_dir}/subtotals", COMPANY_WEEK, details, threshold)
 
 
-def _line_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    lines = stream_table(spark, data_dir, schemas.INVOICE_LINES, pace.files_per_batch)
-    return lines.selectExpr(*schemas.INVOICE_LINES.required)
+def _line_stream(source: ParquetSource, pace: Pace) -> DataFrame:
+    return source.stream(pace.files_per_batch).selectExpr(*schemas.INVOICE_LINES.required)
 
 
-def _event_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    events = stream_table(spark, data_dir, schemas.PRODUCT_EVENTS, pace.files_per_batch)
+def _event_stream(source: ParquetSource, pace: Pace) -> DataFrame:
+    events = source.stream(pace.files_per_batch)
     return events.selectExpr(*schemas.PRODUCT_EVENTS.required, "duration_seconds")
 
 
@@ -69,13 +66,14 @@ def stream_weekly_revenue(
     """Keep weekly revenue, cancellation and concentration figures current as lines arrive."""
     output_dir = output_dir or storage.new_folder(spark, "revenue-stream")
     log = _log(output_dir, *revenue.SUBTOTAL_DETAILS)
-    table = _weekly_table(f"{output_dir}/weekly_revenue", _REVENUE_COLUMNS)
+    table = weekly_table(f"{output_dir}/weekly_revenue", _REVENUE_COLUMNS)
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
         touched = log.add(batch_id, _line_subtotals(lines))
         table.upsert(revenue.with_ratios(revenue.weekly_totals(touched)))
 
-    run_stream(_line_stream(spark, data_dir, pace), apply_batch, output_dir, pace)
+    source = table_source(spark, data_dir, schemas.INVOICE_LINES)
+    run_stream(_line_stream(source, pace), [source], apply_batch, output_dir, pace)
     return table.read(spark)
 
 
@@ -86,14 +84,17 @@ def stream_weekly_signals(
     output_dir = output_dir or storage.new_folder(spark, "signal-stream")
     settings = inputs.settings(spark, data_dir)
     log = _log(output_dir, "user_id")
-    table = _weekly_table(f"{output_dir}/weekly_signals", _SIGNAL_COLUMNS)
+    table = weekly_table(f"{output_dir}/weekly_signals", _SIGNAL_COLUMNS)
     own_columns = [name for name in table.schema.names if name != "session_duration_change_pct"]
+    with_trend = partial(usage.with_duration_trend, use_session_ends="ever")
+    history = History(table, with_trend, reach=policy.TREND_WEEKS, ever="session_ends > 0")
 
     def apply_batch(events: DataFrame, batch_id: int) -> None:
         totals = usage.weekly_totals(log.add(batch_id, _event_tallies(events, settings)))
-        table.restate(totals.selectExpr(*own_columns), usage.with_duration_trend, "company_id")
+        history.restate(batch_id, totals.selectExpr(*own_columns))
 
-    run_stream(_event_stream(spark, data_dir, pace), apply_batch, output_dir, pace)
+    source = table_source(spark, data_dir, schemas.PRODUCT_EVENTS)
+    run_stream(_event_stream(source, pace), [source], apply_batch, output_dir, pace)
     return table.read(spark).selectExpr(*COMPANY_WEEK, "total_events", *SIGNAL_COLUMNS)
 
 
@@ -107,7 +108,7 @@ def stream_revenue_with_usage(
     output_dir = output_dir or storage.new_folder(spark, "revenue-usage-stream")
     settings = inputs.settings(spark, data_dir)
     log = _log(output_dir, *revenue.SUBTOTAL_DETAILS, "user_id")
-    table = _weekly_table(f"{output_dir}/revenue_with_usage", _COMBINED_COLUMNS)
+    table = weekly_table(f"{output_dir}/revenue_with_usage", _COMBINED_COLUMNS)
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
         sales = _line_subtotals(rows.where("is_billing"))
@@ -122,7 +123,10 @@ def stream_revenue_with_usage(
         )
         table.upsert(derive(both, coverage=coverage))
 
-    lines = derive(_line_stream(spark, data_dir, pace), is_billing="true")
-    events = derive(_event_stream(spark, data_dir, pace), is_billing="false")
-    run_stream(lines.unionByName(events, allowMissingColumns=True), apply_batch, output_dir, pace)
+    billing = table_source(spark, data_dir, schemas.INVOICE_LINES)
+    product = table_source(spark, data_dir, schemas.PRODUCT_EVENTS)
+    lines = derive(_line_stream(billing, pace), is_billing="true")
+    events = derive(_event_stream(product, pace), is_billing="false")
+    stream = lines.unionByName(events, allowMissingColumns=True)
+    run_stream(stream, [billing, product], apply_batch, output_dir, pace)
     return table.read(spark)
