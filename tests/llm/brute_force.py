@@ -28,7 +28,9 @@ def text_counts(text: str) -> tuple[int, ...]:
 
 def without_repeats(texts: Sequence[bytes], window: int) -> list[tuple[list, bytes]]:
     """For each text, the removed spans and the remaining bytes."""
-    times = Counter(text[at : at + window] for text in texts for at in range(len(text) - window + 1))
+    times = Counter(
+        text[at : at + window] for text in texts for at in range(len(text) - window + 1)
+    )
     results = []
     for text in texts:
         gone = np.zeros(len(text), bool)

@@ -78,10 +78,11 @@ class Vocabulary:
         return survives_merging
 
     def encode(self, text: bytes) -> list[int]:
-        """The ids of a text, each match of the split pattern on its own."""
+        """The ids of a text, each match of the split pattern on its own and whole if it can be."""
         ids = []
         for match in self.pattern.findall(text.decode(errors="surrogateescape")):
-            ids += PrefixTable(self, match.encode(errors="surrogateescape")).ids()
+            piece = match.encode(errors="surrogateescape")
+            ids += [self.ranks[piece]] if piece in self.ranks else PrefixTable(self, piece).ids()
         return ids
 
 
@@ -145,7 +146,8 @@ class PrefixTable:
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and ``ids``, as little-endian 32-bit numbers, for each row and without a shuffle.
 
-    There are no special tokens, and an empty text has no ids.
+    There are no special tokens. A null or empty text has no ids, a repeated row is encoded each
+    time, and a row without an id is left out. Other columns are ignored.
     """
     cache = WordCache(vocabulary.encode, may_cut=vocabulary.pattern.pattern == SPLIT_PATTERN)
     encoder = docs.sparkSession.sparkContext.broadcast(cache)

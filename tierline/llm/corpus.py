@@ -55,7 +55,7 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame, once: bool = False) ->
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``frame`` once, as a compressed table in the shared folder that outlives executors."""
+    """Compute ``frame`` once, as a table in the shared folder, where it outlives executors."""
     spark = frame.sparkSession
     path = storage.new_folder(spark, purpose)
     frame.write.parquet(path, compression="zstd")

@@ -67,7 +67,7 @@ class DigestIndex:
         delivery again, as after a failure, adds nothing and gives the same verdicts.
 
         Returns ``doc_id``, ``keep_id``, ``group_size`` (within the delivery), ``kept``, ``digest``
-        and ``text_key``.
+        and ``text_key``. Rows without an id are left out, and other columns are ignored.
         """
         digests = materialize(
             keyed(docs, digest=text_digest(), brevity=-F.length(whole_text())), "digests"

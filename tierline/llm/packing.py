@@ -124,7 +124,7 @@ def pack_documents(
     end id alone, and a repeated row is packed each time. ``ids`` holds little-endian 32-bit
     numbers, padded to ``capacity`` unless ``n_tokens`` is a power of two. A ``sequence_id`` is the
     pool in the upper half and a running number in the lower. The result does not depend on how the
-    table is stored.
+    table is stored. A null text is empty; rows without an id and other columns are left out.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

@@ -96,7 +96,7 @@ class PlaneWriter:
 
 
 class PlaneReader:
-    """Random access to a file. Document ``doc_ids[i]`` has the ids ``offsets[i]:offsets[i + 1]``."""
+    """Random access to a file. Document ``doc_ids[i]`` has ids ``offsets[i]:offsets[i + 1]``."""
 
     def __init__(self, stream: BinaryIO) -> None:
         self._stream = stream

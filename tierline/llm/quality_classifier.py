@@ -143,7 +143,8 @@ class QualityClassifier:
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """``doc_id``, the scorer's ``score``, ``kept`` from ``threshold`` on, and ``weak_label``.
 
-        A text without words has the score 0. Equal texts get equal scores. There is no shuffle.
+        A null or wordless text has the score 0, and equal texts get equal scores. Rows without an
+        id and other columns are left out. There is no shuffle.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

@@ -88,6 +88,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     ``base_failed`` marks a text with too few words, as an empty one has, or with too many in
     repeated phrases. Any other is kept unless its perplexity lies outside the band; one on a bound
     is kept. Rows with a null ``lang``, or all if there is no such column, form one more language.
+    A null text is empty, repeated rows get equal verdicts, and rows without an id are left out.
     """
     language = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
     texts = derive(keyed_texts(docs, language=language), half="pmod(text_key, 2)")

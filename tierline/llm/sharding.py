@@ -68,7 +68,8 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
 
     Shards differ by one row at most and their slots have no gaps. Places depend only on the ids,
     the shard count and the seed, not on how the table is stored, and copies of a text are spread
-    like any other rows. Rows that share an id are numbered by their text's checksum.
+    like any other rows. Rows that share an id are numbered by their text's checksum, and rows
+    without one are left out. Texts and all other columns pass through as they are, nulls included.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

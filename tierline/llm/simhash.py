@@ -71,7 +71,7 @@ def _signed(bits: int) -> int:
 
 
 def _split(entries: DataFrame, free_bits: Iterable[int], radius: int) -> DataFrame:
-    """Put each entry in one bucket per mask over the ``free`` bits, in which it may still differ."""
+    """Put each entry in one bucket per mask over the ``free`` bits, which may still differ."""
     tables = {
         (free, _signed(free & ~mask)) for free in free_bits for mask in covering_masks(free, radius)
     }
@@ -152,7 +152,8 @@ def find_near_duplicates(
 
     Returns ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest id), ``kept`` for
     that document, and ``text_key``. Texts without words all have the fingerprint 0 and so form
-    one group. ``max_bucket`` bounds the work of a task and does not change the result.
+    one group, null ones too. Repeated rows get equal results; rows without an id and other columns
+    are left out. ``max_bucket`` bounds the work of a task and does not change the result.
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")

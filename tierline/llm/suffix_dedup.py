@@ -262,7 +262,8 @@ def find_repeats(
     """Find each byte that lies in ``window`` bytes of UTF-8 which also start anywhere else.
 
     Every occurrence counts, the first and overlapping ones too, but none spans two documents. A
-    text shorter than the window is never touched, and repeated rows repeat each other.
+    null text or one shorter than the window is never touched, and repeated rows repeat each other.
+    Rows without an id are left out, and other columns are ignored.
 
     Returns ``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, ``stop``) in order, and the
     remaining bytes as ``kept``. ``max_bucket_runs`` bounds memory and does not change the result.

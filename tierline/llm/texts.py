@@ -19,7 +19,7 @@ _ROW_BYTES = 256
 def in_chunks(
     batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Slice batches so that each slice has at most ``max_bytes`` of ``text`` before its last row."""
+    """Slice batches so that each has at most ``max_bytes`` of ``text`` before its last row."""
     for batch in batches:
         before = offsets_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)[:-1]
         firsts = np.flatnonzero(changes(before // max_bytes)).tolist()

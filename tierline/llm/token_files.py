@@ -43,7 +43,8 @@ def write_token_files(
 
     ``path`` is a new folder that every executor can reach through ``pyarrow.fs``. A task starts
     another file once it has written ``ids_per_file``; no document spans two. An empty text is its
-    end id alone. Rows that share an id are all written, ordered by their text's checksum.
+    end id alone. Rows that share an id are all written, ordered by their text's checksum. A null
+    text is empty, rows without an id are left out, and no rows give a manifest without files.
     """
     spark, path = docs.sparkSession, _absolute(path)
     if storage.exists(spark, f"{path}/manifest"):

@@ -69,8 +69,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, machine: SentenceSvm) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 on.
 
-    Only the text counts, and it is as toxic as its worst sentence. A text without words scores as
-    a sentence that resembles no landmark.
+    Only the text counts, and it is as toxic as its worst sentence. A null or wordless text scores
+    as a sentence that resembles no landmark. Each row with an id gets a score, repeated ones too.
     """
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 

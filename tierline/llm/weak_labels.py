@@ -27,7 +27,7 @@ _PRIOR_VOTES = np.array([[2.0, 4.0, 2.0], [2.0, 0.1, 6.0]])
 
 @dataclass(frozen=True)
 class Labeller:
-    """Votes good where a measure is at most ``good_up_to``, and bad where it exceeds ``bad_over``."""
+    """Votes good where a measure is at most ``good_up_to``, and bad beyond ``bad_over``."""
 
     name: str
     measure: Callable[[TextStatistics], np.ndarray]
