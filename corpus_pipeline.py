@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences: filter, deduplicate three ways, and pack.
 
 Each stage's output is written to the cluster's shared folder and read back by the next, so the
-loss of an executor repeats part of one stage at most.
+loss of an executor repeats part of one stage at most. Every stage leaves out rows without an id,
+takes a null text as empty, and gives no rows for none. All but the last keep every other column.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from tierline.llm.quality_rules import apply_quality_rules
 from tierline.llm.queries import read_documents, training_sequences
 from tierline.llm.simhash import find_near_duplicates
 from tierline.llm.suffix_dedup import remove_repeats
+from tierline.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 200 bytes that occur twice. Every row stays, even if it is emptied."""
+    """Cut out all passages of 200 bytes that occur twice. Every row stays, even if emptied."""
     shortened = remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -61,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="a data folder with documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
