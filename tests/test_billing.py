@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import frame, line, week, write_table
+from tierline.jobs import datasets
 from tierline.operators import invoices, labels, proxies, revenue
 from tierline.plans import billing
 from tierline.sources.schemas import INVOICE_LINES
@@ -166,6 +167,14 @@ def test_dealt_companies_differ_by_at_most_the_largest_customer(spark, sample_di
     assert max(loads.values()) - min(loads.values()) <= largest[0].gross_revenue
 
 
+def test_proxy_companies_together_have_each_weeks_net_revenue(spark, tiny_dir):
+    def by_week(weekly):
+        return rows_of(weekly.groupBy("week_start").sum("net_revenue"))
+
+    dealt = datasets.build_dealt_proxy_dataset(spark, tiny_dir)
+    assert_same_rows(by_week(dealt), by_week(billing.weekly_revenue(spark, tiny_dir)))
+
+
 def test_dealing_does_not_depend_on_order_or_partitioning(spark, wide_spark, spending):
     backwards = ledger(wide_spark, dict(reversed(spending.items())))
     assert_same_rows(

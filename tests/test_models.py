@@ -216,7 +216,8 @@ def test_thousands_of_segments_are_learnt_encoded_and_scored(spark, sample_dir,
     write_table(tmp_path, WEEKLY_REPORTS, rows)
     featured = inputs.featured_reports(spark, str(tmp_path))
     split = TimeSplit.of(featured)
-    for model in (training.train(featured, split, "logistic"), BoostedModel.fit(featured, split, 3)):
+    boosted = BoostedModel.fit(featured, split, max_trees=3)
+    for model in (training.train(featured, split, "logistic"), boosted):
         test = model.predict(split.rows(featured, "test")).toPandas()
         assert roc_auc(test[TARGET], test[RISK]) > 0.99
     matrix = models.model_matrix(spark, str(tmp_path)).where("split = 'train'")

@@ -43,7 +43,8 @@ def _read(spark: SparkSession, delivery: Delivery) -> DataFrame:
 
 def _land(source: str, lines: DataFrame, output_dir: str) -> DataFrame:
     table, time = SOURCES[source]
-    readable = derive(lines.where("occurred_at IS NOT NULL"), **{time: standard_text("occurred_at")})
+    timed = lines.where("occurred_at IS NOT NULL")
+    readable = derive(timed, **{time: standard_text("occurred_at")})
     reason = f"if({time} IS NULL, 'missing_time', 'bad_time')"
     unreadable = derive(lines.where("occurred_at IS NULL"), reason=reason)
     landed = storage.write_parquet(readable.drop("file"), table_path(output_dir, table))

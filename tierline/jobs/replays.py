@@ -26,7 +26,7 @@ def backtest_credit_policies(
     horizons: Sequence[int] = (4, 8, 12, 26),
     min_mrrs: Sequence[int] = (50, 1000),
 ) -> DataFrame:
-    """Show each tier's size and outcomes under other blend weights, horizons and minimum revenue."""
+    """Show each tier's size and outcomes under other blend weights, horizons and minimum mrr."""
     output_dir = output_dir or storage.new_folder(spark, "policy-backtest")
     model = inputs.chosen_model(spark, data_dir, model_path)
     financials = revenue.financial_features(billing.weekly_totals(spark, data_dir))

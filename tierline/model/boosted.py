@@ -80,7 +80,7 @@ class BoostedModel:
 
     @classmethod
     def fit(cls, featured: DataFrame, split: TimeSplit, max_trees: int = MAX_TREES) -> Self:
-        """Grow all trees on the training rows, and keep as many as suit the validation rows best."""
+        """Grow all trees on the training rows, and keep as many as are best on validation rows."""
         ship_package(featured.sparkSession)
         training = split.training_set(featured)
         training.require_both_outcomes()

@@ -159,6 +159,7 @@ def estimated_auc(assessed: DataFrame, by: str) -> DataFrame:
         coarse = bins.where("is_coarse").select(by, "bin", *extent, *totals)
         if coarse.isEmpty():
             return _auc_of_few_levels(reduce(DataFrame.union, settled), [by])
-        inside = join_lookup(outcomes.drop(*extent, *totals), coarse, [by, "bin"], ["risk"], "inner")
+        outcomes = outcomes.drop(*extent, *totals)
+        inside = join_lookup(outcomes, coarse, [by, "bin"], ["risk"], "inner")
         outcomes = derive(inside, bin=f"bin || array(width_bucket(risk, low, high, {AUC_BINS}))")
         totals = {name: f"max({name})" for name in totals}

@@ -101,7 +101,8 @@ def signals_as_known(classified: DataFrame, cut_off_days: int = CUT_OFF_DAYS) ->
     arrivals = aggregate(tallies.groupBy(*COMPANY_WEEK, "known_from"), **sums)
     # A week is out of the trend's reach once that many weeks after it are all known.
     successors = policy.TREND_WEEKS + 1
-    all_known = f"max(first_known) OVER ({HISTORY} ROWS BETWEEN 1 FOLLOWING AND {successors} FOLLOWING)"
+    following = f"{HISTORY} ROWS BETWEEN 1 FOLLOWING AND {successors} FOLLOWING"
+    all_known = f"max(first_known) OVER ({following})"
     company = "OVER (PARTITION BY company_id)"
     weekly = aggregate(
         arrivals.groupBy(*COMPANY_WEEK),

@@ -23,8 +23,10 @@ def compare_policies(
     ``decided`` has the current policy's decisions and, for every horizon, labels that ignore the
     size of a company. Upgrades and downgrades are counted against the current policy's tier.
     """
-    weights, horizons, floors = (sorted(set(each)) for each in (rule_weights_pct, horizons, min_mrrs))
-    blends = (f"struct({pct} AS rule_weight_pct, {tier_under(pct)} AS final_tier)" for pct in weights)
+    weights, horizons, floors = map(set, (rule_weights_pct, horizons, min_mrrs))
+    blends = (
+        f"struct({pct} AS rule_weight_pct, {tier_under(pct)} AS final_tier)" for pct in weights
+    )
     outlooks = (
         f"struct({weeks} AS horizon_weeks,"
         f" if(label_available_{weeks}w, bad_outcome_{weeks}w, NULL) AS bad)"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierline import policy
 from tierline.functions.frames import aggregate, aggregate_sorted, derive
-from tierline.functions.numeric import double
+from tierline.functions.numeric import double, money
 from tierline.operators.summaries import finite_values
 from tierline.operators.weeks import COMPANY_WEEK
 
@@ -70,7 +70,7 @@ def customer_reach(lines: DataFrame) -> DataFrame:
         ),
         scope_value="coalesce(company_id, string(week_start), 'all')",
         line_count="sum(line_count)",
-        gross_revenue="sum(gross_cents) / 100",
+        gross_revenue=money("sum(gross_cents)"),
         customers="hll_sketch_estimate(hll_union_agg(customers))",
         invoices="hll_sketch_estimate(hll_union_agg(invoices))",
     ).drop(*COMPANY_WEEK)

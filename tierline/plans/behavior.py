@@ -139,7 +139,7 @@ def weekly_support_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_signals_and_support(
     spark: SparkSession, data_dir: str, financials: DataFrame, signals: DataFrame
 ) -> DataFrame:
-    """Add the given usage signals, and the data folder's support and segments, to financial rows."""
+    """Add the given signals, and the data folder's support and segments, to financial rows."""
     names = read_table(
         spark, data_dir, schemas.COMPANY_NAMES.requiring("company_id", "company_segment")
     )

@@ -60,7 +60,7 @@ def read_csv_table(spark: SparkSession, path: str, table: Table, *extra: str) ->
     found = {name: quoted[_plain(name)] for name in table.columns if _plain(name) in quoted}
     if len(files := cells.inputFiles()) > 1:
         declared = {_plain(name): name for name in table.columns}
-        layouts = read_headings(spark, files, CSV, lambda heading: declared.get(_plain(heading), ""))
+        layouts = read_headings(spark, files, CSV, lambda name: declared.get(_plain(name), name))
         require_headings(layouts.where("size(headings) > 0"), table.required)
     require_columns(found, table.required, files[0] if files else path)
     typed = (

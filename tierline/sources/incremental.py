@@ -56,8 +56,10 @@ def _swap_in(rows: DataFrame, folder: str) -> None:
 
 def _finish_swap(spark: SparkSession, folder: str, schema: StructType) -> None:
     journal = f"{folder}/journal.json"
+    if not storage.exists(spark, journal):
+        return
     try:
-        pending = storage.exists(spark, journal) and storage.read_json(spark, journal)["swap_pending"]
+        pending = storage.read_json(spark, journal)["swap_pending"]
     except json.JSONDecodeError:
         # The journal is only written before a swap begins and after it has ended.
         pending = False
@@ -156,7 +158,7 @@ class SubtotalLog:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per key under ``folder/current``, partitioned by a function of the key."""
+    """One row per key under ``folder/current``, partitioned by a function of the key."""
 
     folder: str
     schema: StructType

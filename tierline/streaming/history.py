@@ -55,7 +55,8 @@ class History:
 
         scopes = storage.checkpoint(self._scopes(arrived, earlier))
         needed = scopes.selectExpr("company_id", "explode(weeks) AS week_start")
-        stored = table.read(spark, table.parts_of(needed)).join(needed, [*COMPANY_WEEK], "left_semi")
+        nearby = table.read(spark, table.parts_of(needed))
+        stored = nearby.join(needed, [*COMPANY_WEEK], "left_semi")
         in_scope = overlay(stored, rows, COMPANY_WEEK).join(scopes.drop("weeks"), "company_id")
         restated = self.complete(in_scope).where("week_start >= since").selectExpr(*columns)
         table.upsert(restated.exceptAll(stored.selectExpr(*columns)))
