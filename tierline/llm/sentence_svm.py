@@ -18,6 +18,9 @@ from tierline.llm.texts import Texts, changes, offsets_of, owners_of, ranges
 _SUSPICION_BITS = 22
 _PRIOR_TEXTS = 6
 
+# This bounds the size of a fitted machine, which is broadcast.
+_MAX_LANDMARK_BYTES = 200
+
 
 @dataclass(frozen=True)
 class SvmSettings:
@@ -164,9 +167,10 @@ class SentenceSvm:
 
         counts = _texts_per_word(sentences, toxic)
         suspicion = _suspicion(sentences.vocabulary, counts, kernel)
-        everything, half = np.arange(len(words)), settings.n_landmarks // 2
-        lookalikes = _greatest(suspicion, np.flatnonzero(counts[0]), half)
-        chosen = np.union1d(_greatest(suspicion, everything, half), lookalikes)
+        short = np.flatnonzero(sentences.vocabulary.lengths <= _MAX_LANDMARK_BYTES)
+        suspects = _greatest(suspicion, short, settings.n_landmarks // 2)
+        lookalikes = _greatest(suspicion, short[counts[0, short] > 0], settings.n_landmarks // 2)
+        chosen = np.union1d(suspects, lookalikes)
         landmarks = Landmarks(Texts.of(words.take(chosen)), kernel)
         whitening = landmarks.whitening()
 
