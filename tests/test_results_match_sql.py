@@ -114,6 +114,7 @@ NEED_A_TIME_SPLIT = (
     models.model_matrix,
     models.risk_metrics_by_split,
     models.risk_calibration,
+    models.weekly_feature_drift,
 )
 
 
