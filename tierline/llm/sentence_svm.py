@@ -91,10 +91,9 @@ def _toxic_examples(
 
 
 def _with_inserted_byte(words: Texts) -> Texts:
-    """Each word with a stray byte somewhere in it, as a writer puts one to get past a filter."""
-    number = np.arange(len(words) + 1)
-    places = words.offsets[:-1] + 1 + number[:-1] % words.lengths
-    return Texts(np.insert(words.data, places, ord("*")), words.offsets + number)
+    """Each word with a stray byte in its middle, where that breaks the most subsequences."""
+    data = np.insert(words.data, words.offsets[:-1] + words.lengths // 2, ord("*"))
+    return Texts(data, words.offsets + np.arange(len(words) + 1))
 
 
 def fit_squared_hinge(features: np.ndarray, signs: np.ndarray, penalty: float) -> np.ndarray:
