@@ -4,6 +4,7 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
+from unittest.mock import PropertyMock, patch
 
 import pytest
 
@@ -14,6 +15,7 @@ from tierline import storage
 from tierline.jobs.results_sql import EXPORTED_EVENTS
 from tierline.plans.behavior_sql import COUNTED_EVENTS
 from tierline.sources import schemas
+from tierline.sources.incremental import BatchLog
 from tierline.sources.tables import table_source
 from tierline.streaming import decisions, landing, results_sql, weekly
 from tierline.streaming.runner import Pace, run_stream
@@ -24,7 +26,10 @@ LINES, EVENTS, REPORTS = schemas.INVOICE_LINES, schemas.PRODUCT_EVENTS, schemas.
 
 
 def run_in_pieces(spark, stream, tables, source_dir, folder):
-    """Deliver the tables shuffled in three files, and cut the stream off in the second batch."""
+    """Deliver the tables shuffled in three files, and cut the stream off in the second batch.
+
+    The third batch compacts all logs.
+    """
     for static in (schemas.CONNECTOR_CONFIGS, schemas.MODEL_TERMS):
         write_table(folder, static, read_rows(source_dir, static))
     shuffled = [read_rows(source_dir, table) for table in tables]
@@ -45,7 +50,8 @@ def run_in_pieces(spark, stream, tables, source_dir, folder):
     writes = 1 if tables == [REPORTS] else 2
     with stopping_after(storage, "replace_partitions", writes):
         run()
-    return run()
+    with patch.object(BatchLog, "max_batches", PropertyMock(return_value=2)):
+        return run()
 
 
 @pytest.mark.parametrize(
@@ -62,6 +68,8 @@ def run_in_pieces(spark, stream, tables, source_dir, folder):
 def test_an_interrupted_stream_of_shuffled_rows(spark, awkward_dir, tmp_path, stream, tables, sql):
     final_table = run_in_pieces(spark, stream, tables, awkward_dir, tmp_path)
     assert_matches_sql(final_table, sql, awkward_dir)
+    third_batch = (tmp_path / "out").rglob("batch_id=2")
+    assert any(list(folder.parent.glob("*.parquet")) for folder in third_batch)
 
 
 def test_events_land_once_by_week_and_unusable_ones_aside(spark, awkward_dir, tmp_path):

@@ -115,8 +115,8 @@ class BatchLog:
                 full.append(part)
         if full:
             merged = self.merge(read_files_under(spark, full, schema))
-            as_logged = merged.select([F.col(each.name).cast(each.dataType) for each in schema])
-            _swap_in(derive(as_logged, part=self.partition), self.folder)
+            as_logged = [F.col(each.name).cast(each.dataType.simpleString()) for each in schema]
+            _swap_in(derive(merged.select(as_logged), part=self.partition), self.folder)
 
 
 @dataclass(frozen=True)
