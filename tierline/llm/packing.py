@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierline.functions.frames import derive
 from tierline.llm.corpus import keyed_texts, map_batches
 from tierline.llm.texts import ranges
 from tierline.llm.tokenizing import TOKEN_ID, broadcast_tokenizer, ids_as_binary
@@ -84,26 +85,25 @@ def balance(lengths: Sequence[int], capacity: int, cost: AttentionCost) -> list[
 
 
 def _pack_pool(pool: pa.Table, capacity: int, cost: AttentionCost, pad_id: int) -> Iterator[dict]:
-    width = TOKEN_ID.itemsize
     order = [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]
     chunks = pool.sort_by(order).to_pylist()
-    lengths = [len(chunk["ids"]) // width for chunk in chunks]
-    for number, placed in enumerate(balance(lengths, capacity, cost)):
-        ids, pieces = bytearray(), []
+    contents = [np.frombuffer(chunk["ids"], f"<u{chunk['id_bytes']}") for chunk in chunks]
+    for number, placed in enumerate(balance(list(map(len, contents)), capacity, cost)):
+        ids, pieces, n_tokens = np.full(capacity, pad_id, TOKEN_ID), [], 0
         for item, start, length in placed:
-            chunk, offset = chunks[item], len(ids) // width
+            chunk = chunks[item]
             pieces.append(
-                (chunk["doc_id"], chunk["start"] + start, length, chunk["doc_tokens"], offset)
+                (chunk["doc_id"], chunk["start"] + start, length, chunk["doc_tokens"], n_tokens)
             )
-            ids += chunk["ids"][start * width : (start + length) * width]
-        n_tokens = len(ids) // width
-        if n_tokens.bit_count() > 1:
-            ids += np.full(capacity - n_tokens, pad_id, TOKEN_ID).tobytes()
+            ids[n_tokens : n_tokens + length] = contents[item][start : start + length]
+            n_tokens += length
+        if n_tokens.bit_count() == 1:
+            ids = ids[:n_tokens]
         yield {
             "sequence_id": chunks[0]["pool"] << 32 | number,
             "n_tokens": n_tokens,
             "cost": sum(cost(piece.length) for piece in placed),
-            "ids": bytes(ids),
+            "ids": ids.tobytes(),
             "pieces": pieces,
         }
 
@@ -138,8 +138,11 @@ def pack_documents(
             counts = -(-doc_tokens // capacity)
             owner = np.repeat(np.arange(len(doc_ids)), counts)
             begins = ranges(offsets[:-1], counts, capacity)
-            content = ids_as_binary(ids, np.append(begins, len(ids)))
-            yield doc_ids[owner], begins - offsets[owner], doc_tokens[owner], content
+            # Most vocabularies need only two bytes an id on the way to the pools.
+            width = 2 if ids.max() < 2**16 else 4
+            content = ids_as_binary(ids, np.append(begins, len(ids)), np.dtype(f"<u{width}"))
+            widths = np.full(len(owner), width)
+            yield doc_ids[owner], begins - offsets[owner], doc_tokens[owner], widths, content
 
     def pack(pool: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(_pack_pool(pool, capacity, cost, pad_id)), schema)
@@ -148,10 +151,13 @@ def pack_documents(
     (most_chunks,) = texts.selectExpr(f"sum(length(text) div {capacity} + 1)").first()
     n_pools = math.ceil((most_chunks or 1) / chunks_per_pool)
     chunks = map_batches(
-        texts, encode_chunks, "doc_id long, start long, doc_tokens long, ids binary"
+        texts, encode_chunks, "doc_id long, start long, doc_tokens long, id_bytes int, ids binary"
     )
     pooled = chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_pools)))
-    return pooled.groupBy("pool").applyInArrow(pack, SEQUENCES)
+    # Hashing the pool numbers would give some tasks twice the pools of others.
+    n_tasks = min(n_pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = derive(pooled, task=f"int(pool % {n_tasks})").repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "pool").applyInArrow(pack, SEQUENCES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

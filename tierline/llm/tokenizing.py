@@ -112,10 +112,9 @@ class WordCache:
             yield chunk["doc_id"].to_numpy(), ids, offsets
 
 
-def ids_as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """One binary value of ``TOKEN_ID`` numbers for each part of ``ids``."""
-    data = ids.astype(TOKEN_ID, copy=False).view(np.uint8)
-    return Texts(data, offsets * TOKEN_ID.itemsize).to_arrow()
+def ids_as_binary(ids: np.ndarray, offsets: np.ndarray, kind: np.dtype = TOKEN_ID) -> pa.Array:
+    """One binary value for each part of ``ids``."""
+    return Texts(ids.astype(kind, copy=False).view(np.uint8), offsets * kind.itemsize).to_arrow()
 
 
 class _DefinedTokenizer:
