@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline import storage
-from tierline.llm.corpus import kept_documents, materialize
+from tierline.llm.corpus import column, kept_documents, materialize
 from tierline.llm.exact_dedup import DigestIndex
 from tierline.llm.packing import pieces_of
 from tierline.llm.quality_rules import apply_quality_rules
@@ -39,10 +39,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out all passages of 200 bytes that occur twice. Every row stays, even if emptied."""
-    shortened = remove_repeats(docs)
     if "n_chars" not in docs.columns:
-        return shortened
-    return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return remove_repeats(docs)
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    recounted = remove_repeats(docs.drop("n_chars")).withColumn("n_chars", n_chars)
+    return recounted.select(*map(column, docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
