@@ -31,7 +31,7 @@ MAX_BROADCAST_ENTRIES = 8_000_000
 # For counts of 1, 2 and more, where a model has too few n-grams to estimate its own.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**20
 _BLOCK_BYTES = 2**25
 _GRAMS_MERGED_AT_ONCE = 2**21
 _TAG_BITS = 63 - 8 * MAX_ORDER
