@@ -2,6 +2,9 @@
 
 import hashlib
 
+import pyarrow.parquet as pq
+import pytest
+
 from tests.compare import assert_matches_sql
 from tests.llm.documents import documents, odd_rows
 from tierline.llm import queries, queries_sql
@@ -52,6 +55,22 @@ def test_later_deliveries_yield_to_the_index_and_may_be_repeated(spark, tmp_path
     assert reopened.entries().count() == 2
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_index_has_one_sorted_file_per_bucket(spark, tmp_path, buckets):
+    index = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    for first in (0, 40):
+        index.ingest(documents(spark, [(n, str(n)) for n in range(first, first + 40)]))
+    for _ in range(2):
+        compact = index.compacted(str(tmp_path / "new"), buckets)
+
+    files = [pq.read_table(file) for file in tmp_path.glob("new/digests/*.parquet")]
+    assert len(files) == (buckets or 2)
+    assert all(file == file.sort_by("digest") for file in files)
+    assert sorted(compact.entries().collect()) == sorted(index.entries().collect())
+    delivery = [(90, " 4 1"), (91, "new")]
+    assert verdicts(compact, spark, delivery) == [(90, 41, 1, False), (91, 91, 1, True)]
+
+
 def test_the_index_is_merged_without_being_shuffled(spark, tmp_path, capsys):
     index = DigestIndex(spark, str(tmp_path), buckets=3)
     index.unseen(spark.range(9).selectExpr("binary(string(id)) AS digest")).explain()

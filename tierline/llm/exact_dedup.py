@@ -25,7 +25,7 @@ class DigestIndex:
 
     It lives in the folder ``path`` and can be opened again from any session, by one writer at a
     time. ``buckets`` only counts when the index is first made, and defaults to the session's
-    shuffle partitions; choose it for the size that the index will reach.
+    shuffle partitions; ``compacted`` changes it later.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
@@ -54,6 +54,20 @@ class DigestIndex:
         """The rows whose ``digest`` the index lacks."""
         return self._merged(rows, "left_anti")
 
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy of the index in a new folder, with one sorted file per bucket.
+
+        Each delivery adds a file to every bucket, so an index that is fed for long should move now
+        and then, to more ``buckets`` if it has outgrown them. This one is left as it is, and a
+        copy that was cut off is finished by calling again.
+        """
+        copy = DigestIndex(self._spark, path, buckets or self._buckets)
+        copy._append_unseen(self.entries())
+        return copy
+
+    def _append_unseen(self, entries: DataFrame) -> None:
+        self.unseen(entries).write.insertInto(self._table)
+
     def _merged(self, rows: DataFrame, how: str) -> DataFrame:
         by_bucket = rows.repartition(self._buckets, "digest")
         return by_bucket.join(self.entries().hint("merge"), "digest", how)
@@ -79,7 +93,7 @@ class DigestIndex:
             ),
             "digest-groups",
         )
-        self.unseen(groups).select("digest", "best_id").write.insertInto(self._table)
+        self._append_unseen(groups.select("digest", "best_id"))
 
         resolved = self._merged(groups.drop("best_id"), "inner")
         same_id = Window.partitionBy("doc_id", "digest").orderBy("brevity", "text_key")
