@@ -75,7 +75,7 @@ def test_broadcast_and_distributed_scoring_give_the_textbook_probabilities(spark
     assert total == pytest.approx(1)
 
     model = LanguageModel.train(by_parity(corpus), order)
-    for max_broadcast_entries in (10**6, 0):
+    for max_broadcast_entries in (10**6, model.entries.count() // 2, 0):
         scored = model.map_surprise(
             by_parity(unseen),
             lambda chunk, surprise: (chunk["doc_id"], surprise),
@@ -85,6 +85,20 @@ def test_broadcast_and_distributed_scoring_give_the_textbook_probabilities(spark
         assert dict(scored.collect()) == pytest.approx(expected, rel=1e-5)
 
 
+def test_texts_that_need_no_rare_entry_are_scored_from_the_broadcast_alone(spark):
+    def of_one_model(texts):
+        return derive(keyed_texts(documents(spark, enumerate(texts))), model="xxhash64(0)")
+
+    model = LanguageModel.train(of_one_model(["usual"] * 9 + ["odd"]), 3)
+    whole, in_two_parts = (
+        model.map_surprise(
+            of_one_model(["usual"]), lambda _, surprise: [surprise], "surprise double", bound
+        ).collect()
+        for bound in (model.entries.count(), model.entries.count() - 1)
+    )
+    assert len(whole) == 1 and in_two_parts == whole
+
+
 def test_each_language_rejects_what_is_too_surprising_or_too_predictable_for_it(spark):
     dice = Random(1)
     # Made-up junk: random letters, a stream of the shortest words, and mislabelled prose.

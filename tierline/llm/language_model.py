@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,9 @@ _BLOCK_BYTES = 2**25
 _GRAMS_MERGED_AT_ONCE = 2**21
 _TAG_BITS = 63 - 8 * MAX_ORDER
 
+# An entry's popularity rises by this much when its uses double, so it has at most 253 values.
+_POPULARITY_STEPS = 4
+
 # UTF-8 never has these two bytes, so they can mark where a text begins and ends.
 _BEGIN, _END = 0xFF, 0xFE
 _SYMBOL_OF_BYTE = np.minimum(np.arange(256), _END - 1).astype(np.uint8)
@@ -128,14 +132,28 @@ class HashArrays:
             found[order] = np.where(self.hashes[places] == wanted, values[places], missing)
         return found
 
-    def surprise(self, chunk: pa.RecordBatch, order: int) -> np.ndarray:
-        """Minus the log probability of each ``text`` under its ``model``, uniform below order 1."""
-        grams = _Grams(chunk, order)
-        probability = np.full(len(grams.model_ids), 1 / 256)
-        for hashes, contexts, suffixes in reversed(list(grams.levels())):
-            weight = self._look_up(self.backoff, contexts, 1.0)
-            probability = self._look_up(self.mass, hashes, 0.0) + weight * probability[suffixes]
-        return np.bincount(grams.owner, np.repeat(-np.log(probability), grams.counts))
+    def mass_of(self, hashes: np.ndarray) -> np.ndarray:
+        return self._look_up(self.mass, hashes, 0.0)
+
+    def backoff_of(self, hashes: np.ndarray) -> np.ndarray:
+        return self._look_up(self.backoff, hashes, 1.0)
+
+    def lacking(self, hashes: np.ndarray) -> np.ndarray:
+        """Those of ``hashes`` that have no entry here."""
+        return hashes[np.isnan(self._look_up(self.mass, hashes, np.nan))]
+
+
+def _surprise(chunk: pa.RecordBatch, order: int, *parts: HashArrays) -> np.ndarray:
+    """Minus the log probability of each ``text`` under its ``model``, uniform below order 1.
+
+    No entry may be in more than one of the ``parts``.
+    """
+    grams = _Grams(chunk, order)
+    probability = np.full(len(grams.model_ids), 1 / 256)
+    for hashes, contexts, suffixes in reversed(list(grams.levels())):
+        weight = math.prod(part.backoff_of(contexts) for part in parts)
+        probability = sum(part.mass_of(hashes) for part in parts) + weight * probability[suffixes]
+    return np.bincount(grams.owner, np.repeat(-np.log(probability), grams.counts))
 
 
 def _count_grams(texts: DataFrame, order: int) -> DataFrame:
@@ -165,13 +183,16 @@ def _suffix(code: str, order: str) -> str:
 
 
 def _with_continuation_counts(top: DataFrame, order: int) -> DataFrame:
-    """Add the lower orders, where an n-gram counts the different bytes that come before it."""
-    longer = top.selectExpr(
-        "model", f"explode(sequence(1, {order - 1})) AS level", "code"
-    ).selectExpr("model", "level", f"{_suffix('code', 'level + 1')} AS code")
-    shorter = derive(longer.distinct(), code=_suffix("code", "level"))
-    lower = aggregate(shorter.groupBy("model", "level", "code"), n="count(*)")
-    return lower.unionByName(derive(top, level=str(order)))
+    """Add the lower orders, where an n-gram counts the different bytes that come before it.
+
+    At every order, ``uses`` is how often the n-gram itself occurs.
+    """
+    gram = ("model", "level", "code")
+    longer = derive(top, level=f"explode(sequence(1, {order - 1}))")
+    longer = derive(longer, code=_suffix("code", "level + 1"))
+    shorter = derive(aggregate(longer.groupBy(*gram), uses="sum(n)"), code=_suffix("code", "level"))
+    lower = aggregate(shorter.groupBy(*gram), n="count(*)", uses="sum(uses)")
+    return lower.unionByName(derive(top, level=str(order), uses="n"))
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
@@ -190,7 +211,7 @@ def _discounts(counts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A table of ``hash``, ``mass`` and ``backoff``, each file of it sorted by hash."""
+    """A table of ``hash``, ``mass``, ``backoff`` and ``popularity``, each file sorted by hash."""
 
     entries: DataFrame
     order: int
@@ -214,17 +235,20 @@ class LanguageModel:
             discounted,
             mass=f"float((n - discount) / sum(n) {context})",
             backoff=f"float(sum(CAST(discount AS decimal(8, 7))) {context} / sum(n) {context})",
+            context_uses=f"sum(uses) {context}",
             opens_context=f"code = min(code) {context}",
         )
         as_gram_and_context = weighted.selectExpr(
             "model",
-            "stack(2, code, mass, float(NULL), IF(opens_context, context, NULL), float(0), backoff)"
-            " AS (code, mass, backoff)",
+            "stack(2, code, mass, float(NULL), uses,"
+            " IF(opens_context, context, NULL), float(0), backoff, context_uses)"
+            " AS (code, mass, backoff, uses)",
         ).where("code IS NOT NULL")
         entries = aggregate(
             as_gram_and_context.groupBy(F.expr("xxhash64(model ^ code) AS hash")),
             mass="max(mass)",
             backoff="coalesce(max(backoff), float(1))",
+            popularity=f"int({_POPULARITY_STEPS} * log2(max(uses)))",
         )
         return cls(materialize(entries.sortWithinPartitions("hash"), "ngram-model"), order)
 
@@ -237,35 +261,49 @@ class LanguageModel:
     ) -> DataFrame:
         """Call ``describe`` with each chunk of ``texts`` and their surprise, for result columns.
 
-        A model within ``max_broadcast_entries`` is broadcast. A larger one stays distributed: each
-        block of texts fetches just the entries that it needs by a join. The result is the same.
+        The most used entries are broadcast, ``max_broadcast_entries`` at most. Any others stay
+        distributed, and each block of texts fetches those that it needs by a join, in which no
+        frequent n-gram is thus a key. The bound does not change the result.
         """
-        if self.entries.count() > max_broadcast_entries:
-            return self._map_by_block(texts, describe, schema)
-        order = self.order
-        arrays = texts.sparkSession.sparkContext.broadcast(HashArrays.of(self.entries.toArrow()))
+        order, cut = self.order, self._popularity_cut(max_broadcast_entries)
+        popular = self.entries.where(f"popularity > {cut}").drop("popularity")
+        common = texts.sparkSession.sparkContext.broadcast(HashArrays.of(popular.toArrow()))
+        if cut >= 0:
+            rare = self.entries.where(f"popularity <= {cut}").drop("popularity")
+            return self._map_by_block(texts, common, rare, describe, schema)
 
         def score(batches):
             for chunk in in_chunks(batches, _CHUNK_BYTES):
-                yield describe(chunk, arrays.value.surprise(chunk, order))
+                yield describe(chunk, _surprise(chunk, order, common.value))
 
         return map_batches(texts, score, schema)
 
-    def _map_by_block(self, texts: DataFrame, describe: Callable, schema: str) -> DataFrame:
+    def _popularity_cut(self, max_entries: int) -> int:
+        """The least popularity that at most ``max_entries`` exceed; -1 if all entries fit."""
+        sizes = self.entries.groupBy("popularity").count().collect()
+        for popularity, n_entries in sorted(sizes, reverse=True):
+            max_entries -= n_entries
+            if max_entries < 0:
+                return popularity
+        return -1
+
+    def _map_by_block(
+        self, texts: DataFrame, common: Broadcast, rare: DataFrame, describe: Callable, schema: str
+    ) -> DataFrame:
         order, to_batch = self.order, batch_maker(schema)
 
         def list_wanted(rows: pa.Table) -> pa.Table:
             wanted = np.empty(0, np.int64)
             for chunk in in_chunks(rows.to_batches(), _CHUNK_BYTES):
                 hashes = [part for level in _Grams(chunk, order).levels() for part in level[:2]]
-                wanted = np.sort(np.concatenate([wanted, *hashes]))
+                wanted = np.sort(np.concatenate([wanted, *map(common.value.lacking, hashes)]))
                 wanted = wanted[changes(wanted)]
             return pa.table({"asker": pa.repeat(rows["block"][0], len(wanted)), "hash": wanted})
 
         def score(rows: pa.Table, entries: pa.Table) -> pa.Table:
             arrays = HashArrays.of(entries)
             return pa.Table.from_batches(
-                to_batch(describe(chunk, arrays.surprise(chunk, order)))
+                to_batch(describe(chunk, _surprise(chunk, order, common.value, arrays)))
                 for chunk in in_chunks(rows.to_batches(), _CHUNK_BYTES)
             )
 
@@ -273,5 +311,5 @@ class LanguageModel:
         n_blocks = math.ceil((n_bytes or 1) / _BLOCK_BYTES)
         blocks = derive(texts, block=f"pmod(xxhash64(*), {n_blocks})").groupBy("block")
         wanted = blocks.applyInArrow(list_wanted, "asker long, hash long")
-        fetched = wanted.join(self.entries, "hash").groupBy("asker")
+        fetched = wanted.join(rare, "hash").groupBy("asker")
         return blocks.cogroup(fetched).applyInArrow(score, schema)
