@@ -46,7 +46,8 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame, once: bool = False) ->
 
     With ``once``, only one of the rows that repeat both id and text stays.
     """
-    winners = verdicts.where("kept").select(DOCUMENT_KEY)
+    # Keys are small beside texts, so a task holds its keys and lets the texts pass unsorted.
+    winners = verdicts.where("kept").select(DOCUMENT_KEY).hint("shuffle_hash")
     rows = keyed(docs, row=F.struct("*")).join(winners, DOCUMENT_KEY, "left_semi")
     if once:
         copies = Window.partitionBy(DOCUMENT_KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
