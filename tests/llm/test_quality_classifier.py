@@ -1,11 +1,14 @@
 """The label model on votes of known accuracy, and the scorer on documents it has not seen."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.documents import documents, odd_rows, prose
 from tierline.llm import queries
-from tierline.llm.quality_classifier import QualityClassifier
+from tierline.llm.quality_classifier import QualityClassifier, hashed_features
+from tierline.llm.text_statistics import TextStatistics
+from tierline.llm.texts import Texts
 from tierline.llm.weak_labels import ABSTAIN, BAD, GOOD, LABELLERS, LabelModel
 
 
@@ -24,6 +27,15 @@ def test_labeller_accuracies_are_recovered_without_true_labels():
     assert np.mean((model.posterior(patterns) > 0.5) == good) > np.mean(majority == good)
 
 
+@pytest.mark.parametrize("text", ["", "a", "a a", "a b a b", prose(1)])
+def test_features_do_not_depend_on_the_texts_that_share_a_chunk(text):
+    def features_of_last(texts):
+        offsets, buckets, values = hashed_features(TextStatistics(Texts.of(pa.array(texts))))
+        return dict(zip(buckets[offsets[-2] :], values[offsets[-2] :]))
+
+    assert features_of_last([text]) == features_of_last(["b a", text, text])
+
+
 @pytest.fixture(scope="module")
 def classifier(spark, sample_dir):
     training = queries.read_documents(spark, sample_dir).where("doc_id % 2 = 0")

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tierline.llm.corpus import DOCUMENT_KEY, keyed_texts, map_batches
-from tierline.llm.text_statistics import TextStatistics
-from tierline.llm.texts import Texts, changes, in_chunks, owners_of, pair_ids
+from tierline.llm.text_statistics import TextStatistics, occurrences
+from tierline.llm.texts import Texts, changes, in_chunks, owners_of
 from tierline.llm.weak_labels import LabelModel, vote_patterns
 
 FEATURE_BITS = 16
@@ -46,21 +46,23 @@ def hashed_features(statistics: TextStatistics) -> tuple[np.ndarray, np.ndarray,
     how often the text has it and the pair of words that it ends.
     """
     words, word_ids, own = statistics.vocabulary, statistics.word_ids, statistics.own_word_ids
-    spelled = np.fromiter(map(xxhash.xxh64_intdigest, words.to_arrow().to_pylist()), np.uint64)
+    spellings = words.to_arrow().to_numpy(zero_copy_only=False)
+    spelled = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64, len(words))
     first, last = words.offsets[:-1], words.offsets[1:] - 1
     kinds = [_KIND_OF_BYTE[words.data[at]] for at in (first, np.maximum(first, last - 1), last)]
-    pairs = pair_ids(own, np.roll(own, 1))
+    pair_counts = np.zeros_like(own)
+    pair_counts[1:] = occurrences(statistics.own_pair_ids)
     families = (
         _bucket(spelled, 0)[word_ids],
         _bucket(kinds[0] << 16 | kinds[1] << 8 | kinds[2], 1)[word_ids],
-        _bucket(20 * (np.bincount(own)[own] - 1) // statistics.n_words[statistics.word_owner], 2),
-        _bucket(np.minimum(np.bincount(pairs)[pairs], 4) * ~changes(statistics.word_owner), 3),
+        _bucket(20 * (occurrences(own) - 1) // statistics.n_words[statistics.word_owner], 2),
+        _bucket(np.minimum(pair_counts, 4) * ~changes(statistics.word_owner), 3),
     )
     cells, counts = np.unique(
         np.concatenate([statistics.word_owner << FEATURE_BITS | family for family in families]),
         return_counts=True,
     )
-    owner, buckets = np.divmod(cells, 2**FEATURE_BITS)
+    owner, buckets = cells >> FEATURE_BITS, cells & 2**FEATURE_BITS - 1
     offsets = np.searchsorted(owner, np.arange(len(statistics.texts) + 1))
     return offsets, buckets, np.sqrt(counts / statistics.n_words[owner])
 

@@ -7,8 +7,10 @@ import numpy as np
 from tierline.llm.texts import (
     Texts,
     byte_set,
+    changes,
     count_per_part,
     is_space,
+    offsets_of,
     owners_of,
     pair_ids,
 )
@@ -19,6 +21,24 @@ SYMBOLS = b"#*$%&|<>"
 PHRASE_WORDS = 8
 
 
+def occurrences(ids: np.ndarray) -> np.ndarray:
+    """For each of some small numbers, how often it is among them."""
+    return np.bincount(ids)[ids]
+
+
+def _doubled(phrases: np.ndarray, length: int) -> np.ndarray:
+    """From where each phrase of ``length`` words first occurs, the same for twice that length.
+
+    A phrase can only repeat if both its halves do, so in prose few have to be compared.
+    """
+    repeated = occurrences(phrases) > 1
+    starts = np.flatnonzero(repeated[:-length] & repeated[length:])
+    numbers = pair_ids(phrases[starts], phrases[starts + length])
+    longer = np.arange(len(phrases) - length)
+    longer[starts] = starts[changes(np.maximum.accumulate(numbers))][numbers]
+    return longer
+
+
 class TextStatistics:
     """Counts for each of some texts. Words are parted by ASCII white space; case matters."""
 
@@ -31,12 +51,12 @@ class TextStatistics:
 
     def sum_over_words(self, per_distinct_word: np.ndarray) -> np.ndarray:
         """Per text, the sum over its words of a count given for each entry of ``vocabulary``."""
-        sums = np.bincount(self.word_owner, per_distinct_word[self.word_ids], len(self.texts))
-        return sums.astype(np.int64)
+        return np.diff(offsets_of(per_distinct_word.take(self.word_ids))[self.word_offsets])
 
     def bytes_per_distinct_word(self, members: bytes) -> np.ndarray:
         """For each entry of ``vocabulary``, how many of its bytes are among ``members``."""
-        return count_per_part(byte_set(members)[self.vocabulary.data], self.vocabulary.offsets)
+        marks = byte_set(members).take(self.vocabulary.data)
+        return np.diff(offsets_of(marks)[self.vocabulary.offsets])
 
     def count_bytes(self, members: bytes) -> np.ndarray:
         """Per text, how many bytes of its words are among ``members``."""
@@ -53,8 +73,18 @@ class TextStatistics:
 
     @cached_property
     def own_word_ids(self) -> np.ndarray:
-        """A number for each word that it shares only with the equal words of the same text."""
-        return pair_ids(self.word_owner, self.word_ids)
+        """For each word, the place among all words where its own text first has it."""
+        ordered = np.sort(self.word_ids.astype(np.int64) << 32 | np.arange(len(self.word_ids)))
+        places = ordered & 2**32 - 1
+        opens = changes(ordered >> 32) | changes(self.word_owner[places])
+        ids = np.empty_like(places)
+        ids[places] = places[np.flatnonzero(opens)][np.cumsum(opens) - 1]
+        return ids
+
+    @cached_property
+    def own_pair_ids(self) -> np.ndarray:
+        """``own_word_ids`` for each word together with the next."""
+        return _doubled(self.own_word_ids, 1)
 
     @cached_property
     def n_dup_lines(self) -> np.ndarray:
@@ -69,11 +99,11 @@ class TextStatistics:
     @cached_property
     def n_repeat_words(self) -> np.ndarray:
         """Words that lie in any phrase of ``PHRASE_WORDS`` which the text has more than once."""
-        phrases, length = self.own_word_ids, 1
+        phrases, length = self.own_pair_ids, 2
         while length < PHRASE_WORDS:
-            phrases, length = pair_ids(phrases[:-length], phrases[length:]), 2 * length
+            phrases, length = _doubled(phrases, length), 2 * length
         # A phrase across two texts has the numbers of both, so no other phrase equals it.
-        repeated = np.bincount(phrases)[phrases] > 1
+        repeated = occurrences(phrases) > 1
         covered = np.zeros(len(self.word_ids), bool)
         for skipped in range(PHRASE_WORDS):
             covered[skipped : skipped + len(repeated)] |= repeated
