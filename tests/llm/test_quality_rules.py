@@ -6,6 +6,7 @@ import string
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -15,7 +16,7 @@ from tests.llm.brute_force import text_counts
 from tests.llm.documents import documents, identified, odd_rows, prose
 from tierline.functions.frames import derive
 from tierline.llm.corpus import keyed_texts
-from tierline.llm.language_model import FALLBACK_DISCOUNTS, LanguageModel
+from tierline.llm.language_model import FALLBACK_DISCOUNTS, HashArrays, LanguageModel
 from tierline.llm.quality_rules import COUNTS, apply_quality_rules
 from tierline.llm.text_statistics import TextStatistics
 from tierline.llm.texts import Texts
@@ -60,6 +61,25 @@ def test_counts_match_their_definitions(texts):
     assert list(found) == [text_counts(text) for text in texts]
 
 
+@given(st.lists(st.lists(st.sampled_from(["a b c ", "d e f g ", "a ", "h "])).map("".join)))
+def test_phrases_repeat_within_a_text_and_never_across_two(texts):
+    statistics = TextStatistics(Texts.of(pa.array(texts * 2, pa.string())))
+    assert statistics.n_repeat_words.tolist() == [text_counts(text)[-1] for text in texts * 2]
+
+
+any_hashes = st.sampled_from([-(2**63), 2**63 - 1]) | st.integers(-(2**63), 2**63 - 1)
+
+
+@given(st.dictionaries(any_hashes, st.floats(0, 1, width=32)), st.lists(any_hashes))
+def test_hash_arrays_find_just_the_entries_that_they_hold(entries, others):
+    values = np.array(list(entries.values()), np.float32)
+    table = pa.table({"hash": np.array(list(entries), np.int64), "mass": values, "backoff": values})
+    arrays, wanted = HashArrays.of(table), np.array([*others, *entries], np.int64)
+    assert arrays.mass_of(wanted).tolist() == [entries.get(key, 0) for key in wanted.tolist()]
+    assert arrays.backoff_of(wanted).tolist() == [entries.get(key, 1) for key in wanted.tolist()]
+    assert arrays.lacking(wanted).tolist() == [key for key in others if key not in entries]
+
+
 @pytest.mark.parametrize("order", [2, 5])
 def test_broadcast_and_distributed_scoring_give_the_textbook_probabilities(spark, order):
     def by_parity(texts):

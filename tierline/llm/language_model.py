@@ -2,7 +2,8 @@
 
 Bytes need no tokenizer for any language, and keep the model small enough to go unpruned. Many
 models share one table: each text names the model that it trains or is scored by, as a number. The
-table is stored as arrays sorted by a 64-bit hash of model and n-gram, and read by binary search.
+table is stored as arrays sorted by a 64-bit hash of model and n-gram. Hashes are spread evenly, so
+their leading bits tell an entry's place to within a few steps.
 
 An n-gram is coded as its bytes behind a leading 1 bit, so that its context is ``code >> 8``.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +23,12 @@ from pyspark.sql import functions as F
 
 from tierline.functions.frames import aggregate, derive
 from tierline.llm.corpus import batch_maker, map_batches, materialize
-from tierline.llm.texts import Texts, changes, in_chunks, owners_of
+from tierline.llm.texts import Texts, changes, in_chunks, offsets_of, owners_of
 from tierline.operators.lookup import join_lookup
 
 MAX_ORDER = 6
 
-# At 16 bytes an entry, this is 128 MB in each Python worker.
+# At 20 bytes an entry, this is 160 MB in each Python worker.
 MAX_BROADCAST_ENTRIES = 8_000_000
 
 # For counts of 1, 2 and more, where a model has too few n-grams to estimate its own.
@@ -122,15 +124,25 @@ class HashArrays:
         order = np.argsort(entries["hash"].to_numpy())
         return cls(*(entries[name].to_numpy()[order] for name in ("hash", "mass", "backoff")))
 
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        """Enough leading bits of each hash, counted from zero, that few entries share them."""
+        bits = len(self.hashes).bit_length()
+        return (hashes >> 64 - bits) + 2 ** (bits - 1)
+
+    @cached_property
+    def _first_of_slot(self) -> np.ndarray:
+        sizes = np.bincount(self._slots(self.hashes))
+        return offsets_of(sizes)[:-1].astype(np.int32)
+
     def _look_up(self, values: np.ndarray, hashes: np.ndarray, missing: float) -> np.ndarray:
-        found = np.full(len(hashes), missing)
-        if len(self.hashes):
-            # Searching in order keeps the arrays in the processor's cache.
-            order = np.argsort(hashes)
-            wanted = hashes[order]
-            places = np.searchsorted(self.hashes[:-1], wanted)
-            found[order] = np.where(self.hashes[places] == wanted, values[places], missing)
-        return found
+        if not len(self.hashes):
+            return np.full(len(hashes), missing)
+        places = self._first_of_slot.take(self._slots(hashes), mode="clip").astype(np.int64)
+        behind = np.flatnonzero(self.hashes[places] < hashes)
+        while len(behind := behind[places[behind] < len(self.hashes) - 1]):
+            places[behind] += 1
+            behind = behind[self.hashes[places[behind]] < hashes[behind]]
+        return np.where(self.hashes[places] == hashes, values[places], np.float64(missing))
 
     def mass_of(self, hashes: np.ndarray) -> np.ndarray:
         return self._look_up(self.mass, hashes, 0.0)
