@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -84,20 +85,30 @@ class WordCache:
             offsets.append(len(ids))
         return pa.ListArray.from_arrays(offsets, np.array(ids, np.uint32))
 
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end, and the offsets of each text's ids."""
-        words, bounds = cut_into_words(texts) if self._may_cut else (texts, slice(None))
-        known = len(self._words)
-        found = pa.concat_arrays([self._words, words.to_arrow()]).dictionary_encode()
-        vocabulary = found.dictionary
-        ids = pa.concat_arrays([self._ids, self._encode_each(Texts.of(vocabulary[known:]))])
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        words, ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, ids])
         # Frequent words tend to turn up first, so the latest ones make room.
         keep = len(ids)
-        while keep and vocabulary[:keep].nbytes + ids[:keep].nbytes > self._max_bytes:
+        while keep and words[:keep].nbytes + ids[:keep].nbytes > self._max_bytes:
             keep = keep * 3 // 4
-        self._words, self._ids = vocabulary[:keep], ids[:keep]
+        self._words, self._ids = words[:keep], ids[:keep]
+
+    def _ids_of_distinct(self, words: pa.Array) -> pa.Array:
+        # Seeking the known words among these keeps the hash table small as the cache fills.
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids = self._encode_each(Texts.of(new_words))
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+        self._remember(new_words, new_ids)
+        return ids.take(np.argsort(np.concatenate([known, new])))
 
-        per_word = ids.take(found.indices[known:])
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """All ids end to end, and the offsets of each text's ids."""
+        words, bounds = cut_into_words(texts) if self._may_cut else (texts, slice(None))
+        vocabulary, word_ids = words.distinct()
+        per_word = self._ids_of_distinct(vocabulary.to_arrow()).take(word_ids)
         return per_word.values.to_numpy(), per_word.offsets.to_numpy()[bounds].astype(np.int64)
 
     def encode_documents(
