@@ -6,12 +6,14 @@ takes a null text as empty, and gives no rows for none. All but the last keep ev
 """
 
 import argparse
+import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline import storage
-from tierline.llm.corpus import column, kept_documents, materialize
+from tierline.llm.corpus import column, kept_documents, materialize_once
 from tierline.llm.exact_dedup import DigestIndex
 from tierline.llm.packing import pieces_of
 from tierline.llm.quality_rules import apply_quality_rules
@@ -60,11 +62,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages in turn to the table ``documents`` of a data folder."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages in turn to the table ``documents`` of a data folder.
+
+    Stages are kept in ``work_dir``, by default a new part of the shared folder. Given the same
+    one and input files of the same names, a run goes on after the last stage that was finished.
+    """
     docs = read_documents(spark, sf_dir)
+    work_dir = work_dir or storage.new_folder(spark, "corpus-pipeline")
+    input_key = hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()[:16]
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = f"{work_dir}/{input_key}/{name}"
+        docs = materialize_once(spark, partial(stage, spark, docs, sf_dir), folder)
     return docs
 
 
@@ -73,8 +82,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("input", help="a data folder with documents.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--work", help="a shared folder for the stages; name it again to resume")
     arguments = parser.parse_args()
-    run(build_session(), arguments.input).write.parquet(arguments.output, compression="zstd")
+    pieces = run(build_session(), arguments.input, arguments.work)
+    pieces.write.parquet(arguments.output, compression="zstd")
 
 
 if __name__ == "__main__":

@@ -1,4 +1,4 @@
-"""The pipeline's stages in turn, and every query on a table without rows."""
+"""The pipeline's stages in turn, resuming it, and every query on a table without rows."""
 
 import pytest
 
@@ -51,6 +51,33 @@ def test_a_stage_on_odd_rows(spark, stage, small_ids):
     assert sorted(row.doc_id for row in result.collect()) == [-(2**63), *small_ids, 2**63 - 1]
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def shout(spark, docs, sf_dir):
+        started.append("shout")
+        return docs.selectExpr("doc_id", "upper(text) AS text")
+
+    def echo(spark, docs, sf_dir):
+        text = "repeat(text, 2)" if "echo" in started else "string(raise_error('on purpose'))"
+        started.append("echo")
+        return derive(docs, text=text)
+
+    def texts_after_run():
+        result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+        return sorted(row.text for row in result.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("shout", shout), ("echo", echo)])
+    documents(spark, [(1, "a")]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="on purpose"):
+        texts_after_run()
+    assert texts_after_run() == texts_after_run() == ["AA"]
+    assert started == ["shout", "echo", "echo"]
+
+    documents(spark, [(2, "b")]).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert texts_after_run() == ["AA", "BB"]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     small_frame(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

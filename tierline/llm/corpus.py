@@ -1,9 +1,10 @@
 """The Spark side that all corpus operators share: keys, intermediate tables and Python tasks."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -63,6 +64,18 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_once(spark: SparkSession, build: Callable[[], DataFrame], folder: str) -> DataFrame:
+    """The table that an earlier run finished in ``folder``, or else the one that ``build`` gives.
+
+    Each attempt writes to a new place, so what a stopped one left is neither read nor replaced.
+    """
+    if finished := storage.matching_paths(spark, f"{folder}/attempt-*/_SUCCESS"):
+        return spark.read.parquet(min(finished).removesuffix("/_SUCCESS"))
+    path = f"{folder}/attempt-{uuid.uuid4().hex}"
+    build().write.parquet(path, compression="zstd")
+    return spark.read.parquet(path)
+
+
 def batch_maker(schema: str | StructType) -> Callable[[Sequence], pa.RecordBatch]:
     """A function that makes a batch from Arrow arrays, NumPy arrays or lists, one per column."""
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
