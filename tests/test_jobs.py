@@ -4,11 +4,12 @@ import json
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql, database
 from tests.tables import event, line, read_rows, week, write_table
-from tierline import cli
+from tierline import cli, storage
 from tierline.jobs import results_sql
 from tierline.plans import behavior_sql, billing, billing_sql, dashboard_sql, scores, scores_sql
 from tierline.sources import schemas
@@ -173,6 +174,25 @@ def test_landed_deliveries_feed_the_weekly_jobs(spark, run, out, tmp_path, capsy
     assert unread.file.endswith("billing/1.csv")
 
 
+def test_landing_stages_each_time_once_and_compresses_its_tables(spark, run, out, tmp_path):
+    # Made up for the test: a readable time, a corrupted one and a missing one.
+    rows = [f"a,u,opened,{time}" for time in ("3/9/2025 2:30", "13/13/2025", "")]
+    header = "company_id,user_id,event_name,event_time"
+    (tmp_path / "events.csv").write_text("\n".join([header, *rows]))
+    shared = Path(storage.shared_folder(spark))
+    earlier = set(shared.glob("delivered-*"))
+    run("land", f"product_events,1,{tmp_path}/events.csv,M/d/yyyy H:mm")
+
+    (staged,) = set(shared.glob("delivered-*")) - earlier
+    assert pq.read_table(staged)["event_time"].to_pylist() == [None, "13/13/2025", None]
+    parts = [pq.read_metadata(part) for folder in (staged, out) for part in folder.rglob("part-*")]
+    assert [part.row_group(0).column(0).compression for part in parts] == ["ZSTD"] * 3
+    (landed,) = read_rows(str(out), schemas.PRODUCT_EVENTS)
+    assert landed["event_time"] == "2025-03-09 02:30:00"
+    unread = spark.read.parquet(f"{out}/quarantine/product_events").select("reason", "event_time")
+    assert sorted(unread.collect()) == [("bad_time", "13/13/2025"), ("missing_time", None)]
+
+
 def test_policy_options_change_tiers_and_labels(spark, run, out, tmp_path):
     for table in CONNECTED_TABLES:
         write_table(tmp_path, table, [])

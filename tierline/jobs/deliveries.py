@@ -38,7 +38,14 @@ def _read(spark: SparkSession, delivery: Delivery) -> DataFrame:
     table, time = SOURCES[delivery.source]
     origin = (f"{delivery.number} AS delivery", "_metadata.file_path AS file")
     lines = read_csv_table(spark, delivery.path, table, *origin)
-    return derive(lines, occurred_at=parsed_time(time, delivery.time_format))
+    parsed = derive(lines, occurred_at=parsed_time(time, delivery.time_format))
+    # Only the quarantine needs a time as it was sent; a landed line gets its text from occurred_at.
+    return derive(parsed, **{time: f"if(occurred_at IS NULL, {time}, NULL)"})
+
+
+def _write(lines: DataFrame, path: str) -> DataFrame:
+    """Every line is written twice, staged and then landed, so a denser codec pays off."""
+    return storage.write_parquet(lines, path, compression="zstd")
 
 
 def _land(source: str, lines: DataFrame, output_dir: str) -> DataFrame:
@@ -47,8 +54,8 @@ def _land(source: str, lines: DataFrame, output_dir: str) -> DataFrame:
     readable = derive(timed, **{time: standard_text("occurred_at")})
     reason = f"if({time} IS NULL, 'missing_time', 'bad_time')"
     unreadable = derive(lines.where("occurred_at IS NULL"), reason=reason)
-    landed = storage.write_parquet(readable.drop("file"), table_path(output_dir, table))
-    set_aside = storage.write_parquet(unreadable, f"{output_dir}/{QUARANTINE}/{source}")
+    landed = _write(readable.drop("file"), table_path(output_dir, table))
+    set_aside = _write(unreadable, f"{output_dir}/{QUARANTINE}/{source}")
     return derive(landed.unionByName(set_aside, allowMissingColumns=True), source=f"'{source}'")
 
 
@@ -69,7 +76,7 @@ def land_deliveries(
     def stage(source: str) -> tuple[str, DataFrame]:
         own = [lines for lines, each in zip(read, deliveries) if each.source == source]
         folder = storage.new_folder(spark, "delivered")
-        return source, storage.write_parquet(reduce(DataFrame.union, own), folder)
+        return source, _write(reduce(DataFrame.union, own), folder)
 
     def land(staged: tuple[str, DataFrame]) -> DataFrame:
         week = f"coalesce(string({monday_of('occurred_at')}), 'unreadable') AS week"

@@ -38,13 +38,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a table, replacing an earlier run's, and return it as read back."""
+def write_parquet(
+    frame: DataFrame, path: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
+    """Write a table, replacing an earlier run's, and return it as read back.
+
+    Without a ``compression``, the session's codec is used.
+    """
     if partition_by is None:
         writer = frame.write
     else:
         writer = frame.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    writer = writer.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
 
 
